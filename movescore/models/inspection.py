@@ -11,7 +11,7 @@ from movescore.functions.values import each_of, named, sum_if
 from movescore.models.forests import SHARE, load_forests
 from movescore.operators.evaluation import class_sums, squared_error_sum, with_class_counts
 from movescore.operators.features import training_examples
-from movescore.operators.skew import expand_copies
+from movescore.operators.skew import expand_copies, join_lookup
 from movescore.schemas import FEATURES, LABEL, LEAF
 
 # The values at which each feature is tried, and the numbers of trees that are compared.
@@ -125,12 +125,14 @@ def shuffled_feature_error(rows: DataFrame, nodes: DataFrame, seed: int = SEED)
     So any row can get the value of any other, every value is used once, and no task sorts a whole network.
     """
     forests = load_forests(nodes)
-    circles = rows.count() // ROWS_PER_CIRCLE + 1
-    dealt = expand_copies(training_examples(rows.where(forests.is_scorable()))).select(
+    usable = rows.where(forests.is_scorable() & is_labelled())
+    circles = usable.groupBy("network").agg(F.expr(f"count(*) div {ROWS_PER_CIRCLE} + 1 AS circles"))
+    numbered = expand_copies(training_examples(usable))
+    dealt = join_lookup(numbered, circles, ["network"], len(forests.networks)).select(
         "network",
         LABEL,
         *FEATURES,
-        random_index("circle", circles, "rec_id", "copy_no", seed=seed).alias("circle"),
+        random_index("circle", F.col("circles"), "rec_id", "copy_no", seed=seed).alias("circle"),
         random_bits("seat", "rec_id", "copy_no", seed=seed).alias("seat"),
     )
     seats, own = Window.partitionBy("network", "circle").orderBy("seat"), F.struct(*FEATURES)

@@ -27,7 +27,7 @@ from movescore.schemas import FEATURES, LABEL
 BINS = 32
 EXAMPLES_FOR_EDGES = 10_000
 # The rows of a cell are kept in several portions, so that bagging varies a cell's weight instead of dropping it.
-PORTIONS_PER_CELL = 4
+PORTIONS_PER_CELL = 8
 CELLS_PER_TASK = 12_000
 MOST_TASKS_PER_FIT = 64
 

@@ -59,6 +59,23 @@ def match_by_features(prepared: DataFrame, scored_combinations: DataFrame) -> Da
     return join_salted(prepared.drop(LABEL), scored_combinations.select(*keys, LABEL, "probability"), keys)
 
 
+def reconcile(published: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Compare two sets of prediction tables on the business columns and `prediction`, repeats included.
+
+    Per network: the rows of each, those they share, and those that only one has. No row ids are needed.
+    """
+    columns = ["network", *BUSINESS_COLUMNS, "prediction"]
+    both = published.select(*columns, F.lit(True).alias("is_new")).union(earlier.select(*columns, F.lit(False)))
+    times = both.groupBy(columns).agg(F.expr("count_if(is_new) AS new"), F.expr("count_if(NOT is_new) AS old"))
+    return times.groupBy("network").agg(
+        F.sum("new").alias("published_rows"),
+        F.sum("old").alias("earlier_rows"),
+        F.expr("sum(least(new, old)) AS shared_rows"),
+        F.expr("sum(greatest(new - old, 0)) AS only_published"),
+        F.expr("sum(greatest(old - new, 0)) AS only_earlier"),
+    )
+
+
 def merge_with_history(typed_history: DataFrame, scored_daily: DataFrame) -> DataFrame:
     """All history rows and all daily rows, told apart by `origin`. Columns that one side lacks are null."""
     history = typed_history.withColumn("origin", F.lit("history"))

@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from movescore.functions.decision import CONFIDENT_CUTOFF, is_executed, is_flagged, is_labelled
+from movescore.functions.draws import SEED
 from movescore.functions.text import read_code
 from movescore.functions.values import is_finite, named, sum_if
 from movescore.operators.attach import latest_deliveries, latest_scores, settled_outcomes
 from movescore.operators.evaluation import confusion_sums, rates, with_class_counts
+from movescore.operators.features import is_usable
+from movescore.operators.sampling import TRAIN, half
 from movescore.operators.skew import first_per_key, join_salted
-from movescore.runtime import materialize
+from movescore.runtime import scratch_table
 from movescore.schemas import LABEL, MOVE_CODES
 
 LANE = ("sourcedc", "destinationdc")
@@ -34,7 +37,7 @@ def _coded(prepared: DataFrame, codes: Sequence[str], *kept: str) -> DataFrame:
 def prior_rates(history: DataFrame, days: int = 90) -> DataFrame:
     """For each recommendation, how often its lane and its material were executed in the days before its run."""
     all_codes = [code for codes in _PRIOR_CODES.values() for code in codes]
-    recommendations = materialize(_coded(history, all_codes, LABEL).distinct())
+    recommendations = scratch_table(_coded(history, all_codes, LABEL).distinct(), "recommendations")
     result = recommendations
     for name, codes in _PRIOR_CODES.items():
         keys = ["network", *codes]
@@ -72,6 +75,28 @@ def streaks(history: DataFrame) -> DataFrame:
     )
 
 
+def leakage_between_halves(history: DataFrame, seed: int = SEED) -> DataFrame:
+    """Per network, how many test recommendations are about a move that the train half has seen as well.
+
+    Where the train half saw that move executed, a model can recall the answer instead of predicting it.
+    """
+    recommendations = _coded(history.where(is_usable()), MOVE_CODES, LABEL).dropna(subset=MOVE_CODES).distinct()
+    in_train = half(seed) == TRAIN
+    per_move = recommendations.groupBy(*_MOVE).agg(
+        F.bool_or(in_train).alias("seen"),
+        F.bool_or(in_train & is_executed()).alias("seen_executed"),
+        F.count_if(~in_train).alias("tested"),
+        F.count_if(~in_train & is_executed()).alias("tested_executed"),
+    )
+    return per_move.groupBy("network").agg(
+        F.sum("tested").alias("test_recs"),
+        sum_if(F.col("seen"), "tested").alias("seen_recs"),
+        F.sum("tested_executed").alias("test_executed"),
+        sum_if(F.col("seen_executed"), "tested_executed").alias("seen_executed"),
+        F.try_divide(sum_if(F.col("seen"), "tested"), F.sum("tested")).alias("seen_share"),
+    )
+
+
 def changes_between_runs(daily: DataFrame) -> DataFrame:
     """Per network and planning run, the moves that are continued from the run before, new or dropped."""
     current = latest_deliveries(_coded(daily, MOVE_CODES, "delivered_at"))

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from movescore.models.forests import Forests
 from movescore.operators.attach import latest_scores
 from movescore.operators.features import prepare
+from movescore.operators.skew import first_per_key
 from movescore.schemas import FEATURES
 from movescore.sources.tables import PartitionedTable
 
@@ -19,7 +20,7 @@ class HistoryScores:
     """One row per recommendation of the history, stored by the month of its planning run."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = PartitionedTable(spark, path, StructType.fromDDL(_COLUMNS), "run_month")
+        self._table = PartitionedTable(spark, path, StructType.fromDDL(_COLUMNS), "month", F.col("run_month"))
 
     def read(self) -> DataFrame:
         """All rows. `origin` says whether a probability comes from the 'log' or from a 'forest'."""
@@ -27,9 +28,9 @@ class HistoryScores:
 
     def store_logged(self, history: DataFrame, score_log: DataFrame) -> None:
         """Start the table afresh with each recommendation's latest logged champion score, if it has one."""
-        recommendations = _by_month(history).select("rec_id", "network", "run_month").distinct()
-        logged = recommendations.join(latest_scores(score_log), "rec_id", "left")
-        self._table.replace(logged.withColumn("origin", F.lit("log")))
+        recommendations = _by_month(history).select("rec_id", "network", "run_month")
+        logged = first_per_key(recommendations, ["rec_id"]).join(latest_scores(score_log), "rec_id", "left")
+        self._table.replace(logged.withColumn("origin", F.lit("log")), self._table.partitions_of(recommendations))
 
     def rescore(self, history: DataFrame, forests: Forests, first_month: date, last_month: date) -> None:
         """Replace the months of the range, both ends included, with the forests' scores. No other is touched."""

@@ -56,13 +56,18 @@ def scored_combinations(daily: DataFrame, forests: Forests) -> DataFrame:
     return forests.score(distinct_combinations(prepare(daily).where(forests.is_scorable())))
 
 
+def rows_matched_by_features(daily: DataFrame, forests: Forests) -> DataFrame:
+    """Rows in the published layout: each scorable row once per label that its features occur with."""
+    matched = match_by_features(prepare(daily).where(forests.is_scorable()), scored_combinations(daily, forests))
+    return published_columns(matched, "rec_id", "network")
+
+
 def publish_matched_by_features(daily: DataFrame, forests: Forests, output: NetworkTables) -> DataFrame:
     """Publish with predictions matched to rows by feature values, to reconcile with tables built that way.
 
     Rows whose features occur with several labels are multiplied; `publication_report` shows by how much.
     """
-    matched = match_by_features(prepare(daily).where(forests.is_scorable()), scored_combinations(daily, forests))
-    published = output.replace(published_columns(matched, "rec_id", "network"), forests.networks)
+    published = output.replace(rows_matched_by_features(daily, forests), forests.networks)
     report_beside(output, publication_report=publication_counts(daily, published))
     return published
 

@@ -32,12 +32,12 @@ class TrainingTable:
 
     def store(self, history: DataFrame) -> None:
         """Start the table afresh from a history."""
-        self._table.replace(_from_history(first_per_key(history, ["rec_id"])))
+        self._table.replace(_from_history(first_per_key(history, ["rec_id"])), self._table.partitions_of(history))
 
     def merge_deliveries(self, daily: DataFrame) -> None:
         """Let each recommendation's latest delivery replace its row, unless a newer one is stored already."""
         blocks = self._table.partitions_of(daily)
-        stored = self._table.read_for_update(blocks).selectExpr("rec_id", "delivered_at AS stored_at", "merge_action")
+        stored = self._table.read(blocks).selectExpr("rec_id", "delivered_at AS stored_at", "merge_action")
         newer = (
             typed(latest_deliveries(daily))
             .join(stored, "rec_id", "left")
@@ -59,8 +59,8 @@ class TrainingTable:
         }
         first_report = report_wins & F.isnull("outcome_id")
         changes["old_label"] = F.when(first_report, F.col(LABEL)).otherwise(F.col("old_label"))
-        merged = self._table.read_for_update(blocks).join(reports, "rec_id", "left").withColumns(changes)
-        self._table.replace_partitions(merged, [])
+        merged = self._table.read(blocks).join(reports, "rec_id", "left").withColumns(changes)
+        self._table.replace_partitions(merged, blocks)
 
     def unusable_reports(self, outcomes: DataFrame) -> DataFrame:
         """The reports that can change no label, with the `reason`: 'label' or 'unknown_recommendation'."""

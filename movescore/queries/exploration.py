@@ -144,6 +144,11 @@ RECOMMENDATION_STREAKS_SQL = f"""
     GROUP BY {_MOVE}, streak"""
 
 
+def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each network's test half repeats moves that the train half holds too."""
+    return moves.leakage_between_halves(_history(spark, data_dir))
+
+
 def daily_output_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves that each planning run adds, continues or drops for readers of the published tables."""
     return moves.changes_between_runs(prepare(load(spark, data_dir, "move_daily")))

@@ -4,14 +4,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from movescore.functions.decision import is_labelled
+from movescore.functions.decision import is_executed, is_labelled, is_unexecuted
 from movescore.operators import sampling
 from movescore.operators.features import assemble, prepare, typed
 from movescore.operators.quality import quality_counts, usable_counts
 from movescore.operators.skew import expand_copies
 from movescore.plans.quarantine import separate_faulty_rows
 from movescore.queries import sql_parts as sql
-from movescore.runtime import log_report, scratch_folder
+from movescore.runtime import log_report, scratch_folder, scratch_table
 from movescore.schemas import DELIVERY_KEY, FEATURES, LABEL, LEAD_TIME
 from movescore.sources.datasets import load
 from movescore.sources.inputs import DAILY, TRAINING
@@ -23,6 +23,10 @@ def _both_kinds(training: DataFrame, daily: DataFrame) -> DataFrame:
     return training.select(F.lit(TRAINING).alias("kind"), "*").union(daily.select(F.lit(DAILY), "*"))
 
 
+def _model_input(prepared: DataFrame) -> DataFrame:
+    return assemble(prepared).select("rec_id", "network", vector_to_array("features").alias("features"), LABEL)
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fail-safe before fitting: faults per input and network, and whether a model can be trained."""
     return _both_kinds(
@@ -80,7 +84,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model input of every history row with finite features; the rows left out are counted in the log."""
     history = prepare(load(spark, data_dir, "move_history"))
     log_report("feature assembly", usable_counts(history).select("network", "input_rows", "incomplete_rows"))
-    return assemble(history).select("rec_id", "network", vector_to_array("features").alias("features"), LABEL)
+    return _model_input(history)
 
 
 ASSEMBLE_FEATURES_SQL = f"""
@@ -102,18 +106,55 @@ CLASS_RATIO_SQL = f"""
     FROM {sql.HISTORY} GROUP BY network"""
 
 
+def minority_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model input of the executed history rows: the class that is resampled."""
+    return _model_input(prepare(load(spark, data_dir, "move_history")).where(is_executed()))
+
+
+MINORITY_ROWS_SQL = f"{ASSEMBLE_FEATURES_SQL} AND isexecuted = 1"
+
+
+def majority_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model input of the unexecuted history rows: the class that is kept as it is."""
+    return _model_input(prepare(load(spark, data_dir, "move_history")).where(is_unexecuted()))
+
+
+MAJORITY_ROWS_SQL = f"{ASSEMBLE_FEATURES_SQL} AND isexecuted = 0"
+
+
+def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of history rows in the train and the test half of each network."""
+    halves = load(spark, data_dir, "move_history").groupBy("network", sampling.half().alias("half"))
+    return halves.agg(F.count("*").alias("row_count"))
+
+
 def split_halves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The half, train or test, of every recommendation; the row counts of the halves go to the log."""
-    rows = load(spark, data_dir, "move_history").withColumn("half", sampling.half())
-    log_report("split", rows.groupBy("network", "half").agg(F.count("*").alias("row_count")))
-    return rows.groupBy("rec_id", "network", "half").count().selectExpr("rec_id", "network", "count AS copies", "half")
+    log_report("split", split_counts(spark, data_dir))
+    recommendations = load(spark, data_dir, "move_history").groupBy("rec_id", "network")
+    return recommendations.agg(F.count("*").alias("copies")).withColumn("half", sampling.half())
+
+
+def balanced_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per network, the resampling rate and the rows of each class that the labelled history has afterwards."""
+    history = typed(load(spark, data_dir, "move_history"))
+    return _rebalancing_report(history, _rebalanced(history))
 
 
 def rebalance_minority(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled history after resampling, one row per kept or drawn copy; rates and counts go to the log."""
     history = typed(load(spark, data_dir, "move_history"))
+    balanced = _rebalanced(history)
+    log_report("rebalancing", _rebalancing_report(history, balanced))
+    return expand_copies(balanced).selectExpr("rec_id", "int(copy_no) AS copy_no", "network", LABEL)
+
+
+def _rebalanced(history: DataFrame) -> DataFrame:
     examples = history.where(is_labelled()).groupBy("rec_id", "network", LABEL).agg(F.count("*").alias("copies"))
-    balanced = sampling.rebalance(examples)
+    return sampling.rebalance(scratch_table(examples, "labelled"))
+
+
+def _rebalancing_report(history: DataFrame, balanced: DataFrame) -> DataFrame:
     rates = sampling.class_ratios(history).select("network", "sample_rate")
-    log_report("rebalancing", rates.join(sampling.class_sizes(balanced, ["network"], "balanced"), "network", "left"))
-    return expand_copies(balanced).selectExpr("rec_id", "int(copy_no) AS copy_no", "network", LABEL)
+    sizes = sampling.class_sizes(balanced, ["network"], "balanced")
+    return rates.join(sizes, "network", "left").fillna(0, sizes.columns)

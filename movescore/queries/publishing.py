@@ -7,7 +7,7 @@ from movescore.functions.decision import confident, has_probability, prediction
 from movescore.functions.values import utc_day
 from movescore.models.forests import Forests, load_forests
 from movescore.operators import moves
-from movescore.operators.attach import attach_scores, published_columns
+from movescore.operators.attach import attach_scores, published_columns, reconcile
 from movescore.operators.features import prepare, typed
 from movescore.plans import scoring
 from movescore.queries import sql_parts as sql
@@ -51,6 +51,25 @@ PUBLISH_BY_FEATURE_MATCH_SQL = f"""
     JOIN (SELECT DISTINCT {sql.POINT}, isexecuted FROM {sql.DAILY}) USING ({sql.POINT})"""
 
 
+def publication_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changes for readers when tables matched by feature values give way to one row per daily row."""
+    daily, forests = load(spark, data_dir, "move_daily"), saved_forests(spark, data_dir)
+    return reconcile(scoring.prediction_rows(daily, forests), scoring.rows_matched_by_features(daily, forests))
+
+
+PUBLICATION_AUDIT_SQL = f"""
+    WITH published AS MATERIALIZED (SELECT network, {sql.BUSINESS}, prediction FROM ({DAILY_SCORE_PUBLISH_SQL})),
+    earlier AS MATERIALIZED (SELECT network, {sql.BUSINESS}, prediction FROM ({PUBLISH_BY_FEATURE_MATCH_SQL}))
+    SELECT network, {sql.rows_where("side <> 'earlier'")} AS published_rows,
+           {sql.rows_where("side <> 'published'")} AS earlier_rows, {sql.rows_where("side = 'both'")} AS shared_rows,
+           {sql.rows_where("side = 'published'")} AS only_published,
+           {sql.rows_where("side = 'earlier'")} AS only_earlier
+    FROM (SELECT network, 'both' AS side FROM (FROM published INTERSECT ALL FROM earlier)
+          UNION ALL SELECT network, 'published' FROM (FROM published EXCEPT ALL FROM earlier)
+          UNION ALL SELECT network, 'earlier' FROM (FROM earlier EXCEPT ALL FROM published))
+    GROUP BY network"""
+
+
 def overwrite_daily_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the earlier deliveries, then those of the latest day over them, and return what remains."""
     daily, forests, output = load(spark, data_dir, "move_daily"), saved_forests(spark, data_dir), fresh_output(spark)

@@ -41,7 +41,7 @@ class NetworkTables:
 
     def networks(self) -> list[str]:
         """The networks that have a table here."""
-        return self._networks_among(self.root.names())
+        return self._networks_among(sorted(self.root.entries()))
 
     def refuse_to_overwrite(self, inputs: Iterable[str]) -> None:
         """Stop if an input lies in the output folder, where publishing could replace it."""
@@ -60,7 +60,6 @@ class NetworkTables:
         `networks` are those that readers expect a table for. They, and networks published here
         before, get an empty table if they have no row, so that no stale row stays behind.
         """
-        self.root.undo_broken_swaps()
         expected = {*networks, *self._networks_among(self.root.swapped_in())}
         if self.fmt in TRANSACTIONAL_FORMATS:
             with cached(rows):
@@ -100,7 +99,8 @@ class NetworkTables:
         if self.fmt not in TRANSACTIONAL_FORMATS:
             reader = reader.schema(schema)
         with naming_networks("read the prediction table", network):
-            return reader.load(self.path(network)).select(schema.names)
+            table = self.root.entries().get(self._name(network), self.path(network))
+            return reader.load(str(table)).select(schema.names)
 
     @staticmethod
     def _name(network: str) -> str:

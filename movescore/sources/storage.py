@@ -118,20 +118,21 @@ class Location:
             if target.exists():
                 target.move_to(earlier.next_in_sequence())
             staged.move_to(target)
-        finally:
-            self._restore(name)
+        except BaseException:
+            if not target.exists() and (retired := self.entries().get(name)):
+                retired.move_to(target)
+            raise
         self.spark.catalog.refreshByPath(str(target))
 
     def swapped_in(self) -> list[str]:
-        """The entries that were put here by `swap_in`, as opposed to other content of the folder."""
-        return sorted(set(self.names()) & set((self / _REPLACED).names()))
-
-    def undo_broken_swaps(self) -> None:
-        """Put back any entry whose writer died between the two renames of a swap."""
-        for name in set((self / _REPLACED).names()) - set(self.names()):
-            self._restore(name)
-
-    def _restore(self, name: str) -> None:
-        target, earlier = self / name, self / _REPLACED / name
-        if not target.exists() and (versions := earlier.names()):
-            (earlier / versions[-1]).move_to(target)
+        """The entries that `swap_in` has put here, as opposed to other content of the folder."""
+        return (self / _REPLACED).names()
+
+    def entries(self) -> dict[str, Location]:
+        """Where each entry's content lies. If its writer died in the middle of a swap, that is the earlier version."""
+        found = {name: self / name for name in self.names()}
+        for name in set(self.swapped_in()).difference(found):
+            earlier = self / _REPLACED / name
+            if versions := earlier.names():
+                found[name] = earlier / versions[-1]
+        return found

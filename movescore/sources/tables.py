@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,8 @@ from movescore.sources.storage import Location
 ID_BLOCKS = 1024
 IDS_PER_BLOCK = 2**24
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A task writes a file into each partition it has rows for. Beyond this many, rows are first grouped by partition.
+FEW_PARTITIONS = 4
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -29,18 +30,17 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 class PartitionedTable:
     """A Parquet table that is changed a few partitions at a time.
 
-    Work follows the partitions that a change touches, not the size of the table. `partition`
-    names a date or integer column of `schema`, or the folders' name for the expression `derived_from`.
+    Work follows the partitions that a change touches, not the size of the table. A row lies in the
+    folder `<partition>=<value>`, where `value` is a date or integer expression. All new partitions
+    are complete before the first is swapped in, so readers find each either as it was or as it will be.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition: str, derived_from: Column | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: str, value: Column):
         self.spark = spark
         self.schema = schema
         self._folder = Location(spark, path)
         self._partition = partition
-        self._value = F.col(partition) if derived_from is None else derived_from
+        self._value = F.coalesce(value.cast("string"), F.lit("unknown"))
 
     @classmethod
     def by_id(
@@ -53,59 +53,56 @@ class PartitionedTable:
         """
         return cls(spark, path, schema, "id_block", F.expr(f"pmod(rec_id div {ids_per_block}, {ID_BLOCKS})"))
 
-    def partitions_of(self, rows: DataFrame) -> list:
+    def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that these rows belong in: at most one value per folder of the table."""
         return [row[0] for row in rows.select(self._value).distinct().collect()]
 
-    def read(self) -> DataFrame:
-        """All rows; none if the table has not been written yet."""
-        return self._read([self._folder] if self._folder.names() else [])
-
-    def read_for_update(self, partitions: Iterable) -> DataFrame:
-        """The rows of some partitions, after repairing what an earlier writer left half done."""
-        self._folder.undo_broken_swaps()
-        wanted = set(map(self._folder_of, partitions))
-        return self._read([self._folder / name for name in self._folder.names() if name in wanted])
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        """The rows of the given partitions, or of all; none if the table has not been written yet."""
+        stored = self._folder.entries()
+        wanted = stored.keys() if partitions is None else stored.keys() & self._folders_of(partitions)
+        if not wanted:
+            return local_table(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(str(stored[name]) for name in sorted(wanted)))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
-        self._swap_in(rows, self._folder.names())
+    def replace(self, rows: DataFrame, partitions: Collection) -> None:
+        """Make these rows, which belong in the given partitions, the whole table."""
+        self._swap_in(rows, self._folders_of(partitions).union(self._folder.entries()))
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Collection) -> None:
         """Make these rows the content of the given partitions, emptying those that get no row."""
-        self._swap_in(rows, map(self._folder_of, partitions))
+        self._swap_in(rows, self._folders_of(partitions))
 
-    def upsert(self, rows: DataFrame, replaced_keys: DataFrame, partitions: Sequence) -> None:
+    def upsert(self, rows: DataFrame, replaced_keys: DataFrame, partitions: Collection) -> None:
         """Within the given partitions, put `rows` in the place of all stored rows with one of the keys."""
-        kept = self.read_for_update(partitions).join(replaced_keys, replaced_keys.columns, "left_anti")
+        kept = self.read(partitions).join(replaced_keys, replaced_keys.columns, "left_anti")
         self.replace_partitions(kept.unionByName(rows.select(kept.columns)), partitions)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. Only complete files enter the table, and none of a write that failed."""
+    def append(self, rows: DataFrame, partitions: Collection) -> None:
+        """Add rows to the given partitions. Only complete files enter the table, and none of a failed write."""
         with self._folder.staging() as staged:
-            self._write(rows, staged)
-            self._folder.undo_broken_swaps()
-            for partition in staged.names():
-                source, target = staged / partition, self._folder / partition
+            self._write(rows, staged, len(partitions))
+            stored = self._folder.entries()
+            for name in staged.names():
+                source, target = staged / name, stored.get(name) or self._folder / name
                 for file in source.names():
                     (source / file).move_to(target / file)
 
-    def _swap_in(self, rows: DataFrame, folders: Iterable[str]) -> None:
+    def _swap_in(self, rows: DataFrame, folders: set[str]) -> None:
         with self._folder.staging() as staged:
-            self._write(rows, staged)
-            for name in sorted({*folders, *staged.names()}):
+            self._write(rows, staged, len(folders))
+            if strays := set(staged.names()) - folders:
+                raise ValueError(f"Rows for {sorted(strays)} lie outside the partitions to replace")
+            for name in sorted(folders):
                 (staged / name).make_folder()
                 self._folder.swap_in(name, staged / name)
 
-    def _write(self, rows: DataFrame, folder: Location) -> None:
-        stored = rows.select(self.schema.names).withColumn(self._partition, self._value)
+    def _write(self, rows: DataFrame, folder: Location, partition_count: int) -> None:
+        stored = rows.select(*self.schema.names, self._value.alias(self._partition))
+        if partition_count > FEW_PARTITIONS:
+            stored = stored.hint("rebalance", self._partition)
         stored.write.partitionBy(self._partition).parquet(str(folder))
 
-    def _read(self, folders: Sequence[Location]) -> DataFrame:
-        if not folders:
-            return local_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", str(self._folder))
-        return reader.parquet(*map(str, folders)).select(self.schema.names)
-
-    def _folder_of(self, value: object) -> str:
-        return f"{self._partition}={_NULL_PARTITION if value is None else value}"
+    def _folders_of(self, partitions: Iterable) -> set[str]:
+        return {f"{self._partition}={value}" for value in partitions}

@@ -1,7 +1,6 @@
 """Score recommendations as they are delivered."""
 
 from collections import defaultdict
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -41,9 +40,9 @@ class DeliveryScorer:
 
     def apply(self, batch: DataFrame) -> None:
         """Score and store the deliveries of one batch that are not stored yet."""
-        days = defaultdict(list)
+        days = defaultdict(set)
         for network, day in batch.select("network", utc_day("delivered_at")).distinct().collect():
-            days[network].append(day)
+            days[network].add(day)
         deliveries = first_per_key(batch, DELIVERY_KEY)
         unscorable = unscorable_rows(deliveries, self.forests.networks)
 
@@ -52,7 +51,7 @@ class DeliveryScorer:
             def store(network: str | None) -> None:
                 if network is None:
                     with naming_networks("set aside the unscorable rows", *days):
-                        self._append_new(unscorable, self._output.beside(SET_ASIDE), sum(days.values(), []))
+                        self._append_new(unscorable, self._output.beside(SET_ASIDE), set().union(*days.values()))
                 else:
                     with naming_networks("append to the prediction table", network):
                         own = scored.where(F.col("network") == network)
@@ -72,9 +71,9 @@ class DeliveryScorer:
         """The deliveries that could not be scored, with their reasons."""
         return self._by_day(self._output.beside(SET_ASIDE), StructType([*DAILY]).add("reasons", "string")).read()
 
-    def _append_new(self, rows: DataFrame, path: str, days: Sequence[date]) -> None:
+    def _append_new(self, rows: DataFrame, path: str, days: set[date]) -> None:
         table = self._by_day(path, rows.schema)
-        table.append(rows.join(table.read_for_update(days).select(*DELIVERY_KEY), list(DELIVERY_KEY), "left_anti"))
+        table.append(rows.join(table.read(days).select(*DELIVERY_KEY), list(DELIVERY_KEY), "left_anti"), days)
 
     def _by_day(self, path: str, schema: StructType) -> PartitionedTable:
         return PartitionedTable(self.spark, path, schema, "delivery_date", utc_day("delivered_at"))

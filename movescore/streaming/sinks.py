@@ -58,9 +58,9 @@ class SummaryByRecommendation:
         blocks = self._log.partitions_of(batch)
         if not blocks:
             return
-        self._log.append(batch)
+        self._log.append(batch, blocks)
         touched = batch.select("rec_id").distinct()
-        marked = join_salted(self._log.read_for_update(blocks), touched.selectExpr("*", "true AS touched"), ["rec_id"])
+        marked = join_salted(self._log.read(blocks), touched.selectExpr("*", "true AS touched"), ["rec_id"])
         self._table.upsert(self._summarise(marked.where("touched").drop("touched")), touched, blocks)
 
     def read(self) -> DataFrame:
