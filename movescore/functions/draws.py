@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 SEED = 42
 
 _MANTISSA_BITS = 53
-_EXACT_POISSON_UP_TO = 50
+_EXACT_POISSON_UP_TO = 30
 
 
 def random_bits(purpose: str, *keys: str | Column, seed: int = SEED) -> Column:
@@ -25,23 +25,41 @@ def random_index(purpose: str, choices: int | Column, *keys: str | Column, seed:
 
 def uniform(purpose: str, *keys: str | Column, seed: int = SEED) -> Column:
     """A uniform draw from [0, 1)."""
-    bits = F.shiftrightunsigned(random_bits(purpose, *keys, seed=seed), 64 - _MANTISSA_BITS)
-    return bits / float(2**_MANTISSA_BITS)
+    return _as_chance(random_bits(purpose, *keys, seed=seed))
 
 
-def poisson(mean: str, chance: str) -> Column:
-    """The Poisson count at quantile `chance`: how often a row comes up when drawing with replacement.
+def heads(tosses: Column, bits: Column) -> Column:
+    """How many of one or more fair coins show heads: a coin per random bit, or the normal limit beyond 64."""
+    exact = F.bit_count(F.call_function("shiftrightunsigned", bits, (64 - tosses).cast("int")))
+    limit = F.floor(0.5 + (tosses + F.sqrt(tosses) * _normal_quantile(_as_chance(bits))) / 2)
+    return F.when(tosses <= 64, exact).otherwise(limit)
 
-    Small means add up the distribution term by term. Large ones use its normal limit, with
-    Tukey's lambda approximation of the normal quantile.
+
+def poisson(mean: Column, chance: Column) -> Column:
+    """The Poisson count at quantile `chance`: how often some rows come up when drawing with replacement.
+
+    Small means walk up the distribution, large ones use its normal limit.
     """
-    return F.expr(f"""
-        CASE WHEN {mean} <= {_EXACT_POISSON_UP_TO} THEN aggregate(
-            sequence(1L, ceil({mean} + 6 * sqrt({mean}) + 4)),
-            named_struct('draws', 0L, 'term', exp(-{mean}), 'total', exp(-{mean})),
-            (s, k) -> IF({chance} < s.total, s, named_struct(
-                'draws', k, 'term', s.term * {mean} / k, 'total', s.total + s.term * {mean} / k)),
-            s -> s.draws)
-        ELSE floor(0.5 + {mean} + sqrt({mean}) * 4.91 * (pow({chance}, 0.14) - pow(1 - {chance}, 0.14)))
-        END
-    """)
+
+    def pass_count(left: Column, count: Column) -> Column:
+        # `left` is the chance not yet used up, in units of this count's probability. The answer is kept negated.
+        return F.when(left < 0, left).when(left < 1, -1.0 - count).otherwise((left - 1) * (count + 1) / mean)
+
+    highest = F.ceil(mean + 6 * F.sqrt(mean) + 4)
+    walked = F.aggregate(
+        F.sequence(F.lit(0), highest),
+        chance * F.exp(mean),
+        pass_count,
+        lambda left: F.when(left < 0, F.floor(-1 - left)).otherwise(highest),
+    )
+    limit = F.floor(0.5 + mean + F.sqrt(mean) * _normal_quantile(chance))
+    return F.when(mean <= _EXACT_POISSON_UP_TO, walked).otherwise(limit)
+
+
+def _as_chance(bits: Column) -> Column:
+    return F.shiftrightunsigned(bits, 64 - _MANTISSA_BITS) / float(2**_MANTISSA_BITS)
+
+
+def _normal_quantile(chance: Column) -> Column:
+    """Tukey's lambda approximation, which is symmetric and stays within five standard deviations."""
+    return 4.91 * (F.pow(chance, 0.14) - F.pow(1 - chance, 0.14))

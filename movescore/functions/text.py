@@ -1,26 +1,29 @@
-"""Read dates, labels and codes from delivered text. Unreadable text gives null, never an error."""
+"""Read dates, labels and codes from delivered text. Unreadable text gives null, never an error.
+
+Spark's casts also accept signed or longer years and control characters, so the shape of a text is
+checked first. The usual spellings are recognised by comparisons; only the rare rest pays for a pattern match.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's casts also accept signed or longer years and control characters; these shapes rule those out.
-_DATE_TEXT = r"(?s)\A\s*(?!0000)\d{4}(?:-\d\d?(?:-\d\d?(?:[ T].*)?)?)?\s*\z"
-_INTEGER_TEXT = r"\A\s*[+-]?\d+\s*\z"
-
-
-def _cast_if_shaped(column: str, shape: str, data_type: str) -> Column:
-    text = F.col(column).cast("string")
-    return F.when(text.rlike(shape), text.try_cast(data_type))
+_DATE_SHAPE = r"(?s)\A\s*(?!0000)\d{4}(?:-\d\d?(?:-\d\d?(?:[ T].*)?)?)?\s*\z"
+_INTEGER_SHAPE = r"\A\s*[+-]?\d+\s*\z"
 
 
 def read_date(column: str) -> Column:
     """A real day written year-month-day. A missing month or day means the first; a time is ignored."""
-    return _cast_if_shaped(column, _DATE_TEXT, "date")
+    text = f"string(`{column}`)"
+    is_plain_day = f"""octet_length({text}) = 10 AND {text} >= '1' AND instr({text}, '-') = 5
+        AND substr({text}, 10) >= '0' AND substr({text}, 10) <= '9'"""
+    return F.expr(f"CASE WHEN {is_plain_day} OR {text} RLIKE r'{_DATE_SHAPE}' THEN try_cast({text} AS date) END")
 
 
 def read_integer(column: str) -> Column:
     """A 32-bit integer written in ASCII digits with an optional sign."""
-    return _cast_if_shaped(column, _INTEGER_TEXT, "int")
+    text = f"string(`{column}`)"
+    return F.expr(f"""CASE WHEN {text} = '0' THEN 0 WHEN {text} = '1' THEN 1
+        WHEN {text} RLIKE r'{_INTEGER_SHAPE}' THEN try_cast({text} AS int) END""")
 
 
 def read_code(column: str) -> Column:

@@ -1,6 +1,8 @@
 """Small expressions over numbers, timestamps and constants."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +26,11 @@ def sum_if(condition: Column, column: str) -> Column:
     return F.sum(F.when(condition, F.col(column)).otherwise(0))
 
 
+def in_group(keys: Sequence[str], group: tuple) -> Column:
+    """The row's keys have the group's values."""
+    return reduce(and_, (F.col(key) == F.lit(value) for key, value in zip(keys, group, strict=True)))
+
+
 def each_of(constants: Iterable) -> Column:
     """Repeat a row once for each of a few fixed settings."""
     return F.explode(F.lit(list(constants)))

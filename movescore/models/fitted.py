@@ -6,25 +6,27 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
-from operator import and_
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import Bucketizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from movescore.errors import NetworkError, naming_networks
-from movescore.functions.decision import DEFAULT_CUTOFF
-from movescore.functions.values import is_finite
+from movescore.functions.decision import DEFAULT_CUTOFF, is_labelled
+from movescore.functions.values import in_group, is_finite
+from movescore.models.examples import Examples
 from movescore.operators.binning import CELL, FeatureGrid
-from movescore.operators.evaluation import class_sums, model_quality, with_class_counts
+from movescore.operators.evaluation import model_quality, with_class_counts
 from movescore.operators.features import assembler
 from movescore.operators.skew import join_lookup
 from movescore.runtime import in_parallel, materialize
-from movescore.schemas import FEATURES
+from movescore.schemas import BY_NETWORK, FEATURES
 from movescore.sources.storage import Location, folder_name
 
+CELLS_PER_SCORING_TASK = 200_000
+
 
 def feature_stages(features: Sequence[str], edges: Sequence[Sequence[float]]) -> list[Transformer]:
     """The stages before the classifier: bin each feature, with a value equal to an edge below it, and assemble.
@@ -32,7 +34,8 @@ def feature_stages(features: Sequence[str], edges: Sequence[Sequence[float]]) ->
     The middle stage turns buckets into plain numbers from 1. Trees would otherwise take them for
     unordered categories, and would only estimate how often the zero occurs.
     """
-    inner_splits = ([math.nextafter(edge, math.inf) for edge in own] for own in edges)
+    # A constant feature gets an arbitrary edge, because a Bucketizer needs two buckets.
+    inner_splits = ([math.nextafter(edge, math.inf) for edge in own or [0.0]] for own in edges)
     buckets = Bucketizer(
         inputCols=list(features),
         outputCols=[f"{feature}_bucket" for feature in features],
@@ -49,11 +52,6 @@ def bin_edges(pipeline: PipelineModel) -> list[list[float]]:
     return [[math.nextafter(split, -math.inf) for split in splits[1:-1]] for splits in all_splits]
 
 
-def in_group(keys: Sequence[str], group: tuple) -> Column:
-    """The row's keys have the group's values."""
-    return reduce(and_, (F.col(key) == F.lit(value) for key, value in zip(keys, group)))
-
-
 @dataclass(frozen=True)
 class FittedModels:
     """Pipelines of binning, assembly and classifier, by the values of the columns `keys`.
@@ -70,26 +68,30 @@ class FittedModels:
     def _grid(self) -> FeatureGrid:
         return FeatureGrid(self.keys, self.features, {group: bin_edges(own) for group, own in self.pipelines.items()})
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add `probability`, the chance of execution; null without a model or without finite features."""
-        scores = self._scored_cells(rows).select(CELL, "probability")
+    def score(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """Add `probability`, the chance of execution; null without a model or without finite features.
+
+        `like` is a smaller frame that occupies the same cells as the rows, and saves scanning them for these.
+        """
+        points = (rows if like is None else like).select(*self.keys, *self.features).where(is_finite(*self.features))
+        scores = self._score_cells(materialize(self._grid.condense(points))).select(CELL, "probability")
         return join_lookup(self._grid.locate(rows), scores, [CELL], 2 * scores.count()).drop(CELL)
 
-    def evaluate(self, examples: DataFrame, cutoff: float = DEFAULT_CUTOFF, by: Sequence[str] = ()) -> DataFrame:
-        """ROC area, Brier score and confusion counts of each model on its group's examples."""
-        cells = self._scored_cells(with_class_counts(examples, "copies"), *class_sums(), by=by)
-        return model_quality(cells, [*self.keys, *by], cutoff)
+    def evaluate(self, examples: Examples, cutoff: float = DEFAULT_CUTOFF, by: Sequence[str] = ()) -> DataFrame:
+        """ROC area, Brier score and confusion counts on the test rows of the examples that the models came from."""
+        tested = with_class_counts(examples.cells.where(is_labelled() & (F.col("test") > 0)), "test")
+        return model_quality(self._score_cells(tested), [*self.keys, *by], cutoff)
 
-    def _scored_cells(self, rows: DataFrame, *aggregates: Column, by: Sequence[str] = ()) -> DataFrame:
-        """Each model scores in a job of its own, so that no task has to carry all the models."""
-        cells = materialize(self._grid.condense(rows.where(is_finite(*self.features)), *aggregates, by=by))
+    def _score_cells(self, cells: DataFrame) -> DataFrame:
+        """Each model scores in a job of its own and in few tasks, because every task has to load its model."""
 
         def scored(group: tuple) -> DataFrame:
-            own = self.pipelines[group].transform(cells.where(in_group(self.keys, group)))
+            tasks = math.ceil(self._grid.size(group) / CELLS_PER_SCORING_TASK)
+            own = self.pipelines[group].transform(cells.where(in_group(self.keys, group)).coalesce(tasks))
             return materialize(own.select(*cells.columns, vector_to_array("probability")[1].alias("probability")))
 
         nothing = cells.where(F.lit(False)).withColumn("probability", F.lit(0.0))
-        return reduce(DataFrame.union, in_parallel(rows.sparkSession, scored, self.pipelines), nothing)
+        return reduce(DataFrame.union, in_parallel(cells.sparkSession, scored, self._grid.edges), nothing)
 
 
 def save_models(spark: SparkSession, models: FittedModels, folder: str) -> list[str]:
@@ -117,4 +119,4 @@ def load_models(spark: SparkSession, folder: str, networks: Iterable[str]) -> Fi
     feature_lists = {tuple(pipeline.stages[0].getInputCols()) for pipeline in pipelines.values()}
     if len(feature_lists) > 1:
         raise NetworkError("combine the differing features in the saved models", (name for (name,) in pipelines))
-    return FittedModels(["network"], next(iter(feature_lists), FEATURES), pipelines)
+    return FittedModels(BY_NETWORK, next(iter(feature_lists), FEATURES), pipelines)

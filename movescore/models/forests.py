@@ -12,7 +12,6 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import cached_property, reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,9 +84,14 @@ class TabulatedForests(Forests):
 
     @cached_property
     def _lookup(self) -> DataFrame:
-        cells = np.hstack([boxes.tabulate(self.outputs) for boxes in self._boxes.values()])
-        arrays = self.nodes.sparkSession.createDataFrame(pa.table([[column] for column in cells], list(self.outputs)))
-        return arrays.select(F.posexplode(F.arrays_zip(*self.outputs)).alias(CELL, "scores")).select(CELL, "scores.*")
+        """The outputs of every cell. Each network's are handed over as arrays, which is far faster than as rows."""
+        tables = [boxes.tabulate(self.outputs) for boxes in self._boxes.values()]
+        arrays = pa.table([list(self._grid.first_cells.values()), *map(list, zip(*tables))], [CELL, *self.outputs])
+        return (
+            self.nodes.sparkSession.createDataFrame(arrays)
+            .select(CELL, F.posexplode(F.arrays_zip(*self.outputs)).alias("place", "scores"))
+            .selectExpr(f"{CELL} + place AS {CELL}", "scores.*")
+        )
 
     def score(self, rows: DataFrame) -> DataFrame:
         return join_lookup(self._grid.locate(rows), self._lookup, [CELL], self.lookup_values).drop(CELL)
@@ -98,17 +102,14 @@ class TabulatedForests(Forests):
     def node_sums(self, rows: DataFrame, amounts: Sequence[str]) -> DataFrame:
         """Spark sums the rows per cell; only those sums, at most one per cell of the grid, are collected."""
         located = self._grid.locate(rows.where(self.is_scorable()))
-        occupied = located.groupBy(CELL).agg(*(F.sum(amount).alias(amount) for amount in amounts)).toArrow()
-        cells = np.zeros((len(amounts), self._grid.cell_count), dtype=np.int64)
-        cells[:, occupied[CELL].to_numpy()] = [occupied[amount].to_numpy() for amount in amounts]
-        per_network = np.split(cells, list(self._grid.first_cells.values())[1:], axis=1)
-        tables = [
-            pa.table(
-                [boxes.nodes["network"], boxes.nodes["node_id"], *boxes.sum_cells(own_cells)],
-                ["network", "node_id", *amounts],
-            )
-            for boxes, own_cells in zip(self._boxes.values(), per_network)
-        ]
+        sums = located.groupBy("network", self._grid.place_in_group().alias("place")).sum(*amounts)
+        occupied = sums.toDF("network", "place", *amounts).toArrow().to_pandas()
+        tables = []
+        for network, boxes in self._boxes.items():
+            own = occupied[occupied["network"] == network]
+            reached = boxes.sum_cells(own["place"].to_numpy(), own[list(amounts)].to_numpy())
+            names = ["network", "node_id", *amounts]
+            tables.append(pa.table([boxes.nodes["network"], boxes.nodes["node_id"], *reached], names))
         return rows.sparkSession.createDataFrame(pa.concat_tables(tables))
 
 

@@ -2,17 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from movescore.functions.decision import CONFIDENT_CUTOFF, is_flagged, is_labelled
 from movescore.functions.draws import SEED, random_bits, random_index
 from movescore.functions.values import each_of, named, sum_if
 from movescore.models.forests import SHARE, load_forests
-from movescore.operators.evaluation import class_sums, squared_error_sum, with_class_counts
-from movescore.operators.features import training_examples
-from movescore.operators.skew import expand_copies, join_lookup
-from movescore.schemas import FEATURES, LABEL, LEAF
+from movescore.operators.evaluation import class_sums, squared_error, squared_error_sum, with_class_counts
+from movescore.operators.ranking import so_far
+from movescore.operators.skew import expand_copies, join_summary
+from movescore.schemas import BY_NETWORK, FEATURES, LABEL, LEAF
 
 # The values at which each feature is tried, and the numbers of trees that are compared.
 WHAT_IF_VALUES = {
@@ -23,7 +23,9 @@ WHAT_IF_VALUES = {
 TREE_LIMITS = (1, 5, 10, 20, 30, 40, 50, 60, 70)
 
 SMALLEST_TREE_GAIN = 1e-9
-ROWS_PER_CIRCLE = 5_000
+ROWS_PER_CIRCLE = 2_000
+
+_UNSHUFFLED = "none"
 
 
 def contributions(rows: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -45,14 +47,11 @@ def what_if_scores(
 ) -> DataFrame:
     """Partial dependence: each network's scores with one feature set to a fixed value for all rows."""
     forests = load_forests(nodes)
-    variants = [
-        _variant({feature: F.lit(value)}, feature=F.lit(feature), grid_value=F.lit(value))
-        for feature, tried in values.items()
-        for value in tried
-    ]
-    condensed = forests.condense(rows, F.count("*").alias("row_count"))
+    tried = ", ".join(f"('{name}' AS feature, {value} AS grid_value)" for name in values for value in values[name])
+    variants = forests.condense(rows, F.count("*").alias("row_count")).selectExpr("*", f"inline(array({tried}))")
+    replaced = {name: F.expr(f"IF(feature = '{name}', grid_value, {name})") for name in values}
     return (
-        forests.score(condensed.select("network", "row_count", F.inline(F.array(*variants))))
+        forests.score(variants.withColumns(replaced))
         .groupBy("network", "feature", "grid_value")
         .agg(
             F.sum("row_count").alias("row_count"),
@@ -127,38 +126,27 @@ def shuffled_feature_error(rows: DataFrame, nodes: DataFrame, seed: int = SEED)
     forests = load_forests(nodes)
     usable = rows.where(forests.is_scorable() & is_labelled())
     circles = usable.groupBy("network").agg(F.expr(f"count(*) div {ROWS_PER_CIRCLE} + 1 AS circles"))
-    numbered = expand_copies(training_examples(usable))
-    dealt = join_lookup(numbered, circles, ["network"], len(forests.networks)).select(
+    counted = usable.groupBy("network", "rec_id", *FEATURES, LABEL).agg(F.count("*").alias("copies"))
+    dealt = join_summary(expand_copies(counted), circles, BY_NETWORK).select(
         "network",
         LABEL,
         *FEATURES,
         random_index("circle", F.col("circles"), "rec_id", "copy_no", seed=seed).alias("circle"),
         random_bits("seat", "rec_id", "copy_no", seed=seed).alias("seat"),
     )
-    seats, own = Window.partitionBy("network", "circle").orderBy("seat"), F.struct(*FEATURES)
-    variants = [_variant({}, shuffled=F.lit(None).cast("string"))]
-    variants += [_variant({name: F.col(f"neighbour.{name}")}, shuffled=F.lit(name)) for name in FEATURES]
-    shuffled = dealt.withColumn("neighbour", F.coalesce(F.lead(own).over(seats), F.first(own).over(seats)))
-
-    def brier(variant: str) -> str:
-        return f"avg(pow(probability - {LABEL}, 2)) FILTER (WHERE shuffled {variant})"
+    seats = so_far(["circle", "network"], "seat")
+    next_seat = Window.partitionBy("circle", "network").orderBy("seat")
+    neighbours = {f"next_{name}": F.coalesce(F.lead(name).over(next_seat), F.first(name).over(seats)) for name in FEATURES}
+    variants = dealt.withColumns(neighbours).withColumn("feature", each_of([_UNSHUFFLED, *FEATURES]))
+    shuffled = variants.withColumns({name: F.expr(f"IF(feature = '{name}', next_{name}, {name})") for name in FEATURES})
 
-    per_feature = ", ".join(f"'{name}', {brier(f'= {name!r}')}" for name in FEATURES)
+    unshuffled = F.when(F.col("feature") == _UNSHUFFLED, F.col("shuffled_brier"))
     return (
-        forests.score(shuffled.select("network", LABEL, F.inline(F.array(*variants))))
-        .groupBy("network")
-        .agg(
-            F.expr("count_if(shuffled IS NULL) AS row_count"),
-            F.expr(f"{brier('IS NULL')} AS base_brier"),
-            F.expr(f"map({per_feature}) AS briers"),
-        )
-        .select("*", F.explode("briers").alias("feature", "shuffled_brier"))
+        forests.score(shuffled)
+        .groupBy("network", "feature")
+        .agg(F.count("*").alias("row_count"), F.avg(squared_error()).alias("shuffled_brier"))
+        .withColumn("base_brier", F.max(unshuffled).over(Window.partitionBy("network")))
+        .where(F.col("feature") != _UNSHUFFLED)
         .withColumn("importance", F.col("shuffled_brier") - F.col("base_brier"))
         .select("network", "feature", "row_count", "base_brier", "shuffled_brier", "importance")
     )
-
-
-def _variant(replaced: Mapping[str, Column], **tags: Column) -> Column:
-    """A row's features with some of them replaced, as a struct that begins with the tags."""
-    features = {name: replaced.get(name, F.col(name)).cast("double") for name in FEATURES}
-    return F.struct(*named(tags | features))

@@ -47,8 +47,10 @@ class NodeBoxes:
             box += path_sum
         return grid.reshape(-1, len(columns)).T / self.nodes["is_root"].sum()
 
-    def sum_cells(self, cells: np.ndarray) -> np.ndarray:
-        """For each row of per-cell amounts, the sum over each node's box, read from a summed-area table."""
+    def sum_cells(self, places: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        """For each column of amounts in the given cells, its sum over each node's box, from a summed-area table."""
+        cells = np.zeros((amounts.shape[1], np.prod(self._shape)), dtype=np.int64)
+        cells[:, places] = amounts.T
         table = np.pad(cells.reshape(-1, *self._shape), [(0, 0)] + [(1, 0)] * len(FEATURES))
         for axis in range(1, table.ndim):
             table = table.cumsum(axis)

@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from movescore.operators.features import networks_of
 from movescore.runtime import local_table
 from movescore.schemas import FOREST_NODES
-from movescore.sources.network_tables import networks_of
 from movescore.sources.storage import Location
 
 

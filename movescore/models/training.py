@@ -1,139 +1,67 @@
-"""Fit one Spark ML tree model per group, at a cost that hardly grows with the history.
-
-Tree learners see each feature only through 32 bins. So one aggregation turns the examples of all
-groups into weighted grid cells, and the learner's many passes read those instead of the rows.
-Every row counts through the weights.
-"""
+"""Fit one Spark ML tree model per group of examples."""
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
-
-from movescore.functions.draws import random_index, uniform
-from movescore.models.fitted import FittedModels, feature_stages, in_group
-from movescore.models.learners import Learner, RandomForest
-from movescore.operators.binning import FeatureGrid
-from movescore.operators.features import feature_values
-from movescore.operators.ranking import so_far
-from movescore.operators.skew import join_lookup
-from movescore.runtime import in_parallel, local_table, log, materialize
-from movescore.schemas import FEATURES, LABEL
 
-BINS = 32
-EXAMPLES_FOR_EDGES = 10_000
-# The rows of a cell are kept in several portions, so that bagging varies a cell's weight instead of dropping it.
-PORTIONS_PER_CELL = 8
-CELLS_PER_TASK = 12_000
+from movescore.functions.decision import is_labelled
+from movescore.functions.values import in_group
+from movescore.models.examples import Examples
+from movescore.models.fitted import FittedModels, feature_stages
+from movescore.models.learners import Learner
+from movescore.operators.binning import BINS
+from movescore.runtime import in_parallel, log
+from movescore.schemas import LABEL
+
+# Bagging draws whole rows of the learner's input. Heavy cells are therefore cut into portions that
+# hold at most one in this many of the group's rows, and a smaller group is bagged row by row.
+PORTIONS = 10_000
+CELLS_PER_TASK = 16_000
 MOST_TASKS_PER_FIT = 64
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-@dataclass(frozen=True)
-class TrainingCells:
-    """The weighted cells of every group that holds both classes, and how many examples each group had."""
-
-    grid: FeatureGrid
-    cells: DataFrame
-    example_counts: Mapping[tuple, int]
-
-    def fit(self, learner: Learner | Mapping[tuple, Learner]) -> FittedModels:
-        """Fit all groups with one learner, or the listed groups each with its own. The fits run side by side."""
-        learners = learner if isinstance(learner, Mapping) else dict.fromkeys(self.example_counts, learner)
-        largest_first = sorted(learners, key=self.example_counts.get, reverse=True)
-        fitted = in_parallel(self.cells.sparkSession, lambda group: self._fit(group, learners[group]), largest_first)
-        return FittedModels(self.grid.keys, self.grid.features, dict(sorted(zip(largest_first, fitted))))
-
-    def _fit(self, group: tuple, learner: Learner) -> PipelineModel:
-        """Bagging follows partitions and row order, so both are fixed by the group's own content."""
-        features = self.grid.features
-        most_cells = min(self.example_counts[group], math.prod(self.grid.shape(group)) * 2 * PORTIONS_PER_CELL)
-        tasks = min(math.ceil(most_cells / CELLS_PER_TASK), MOST_TASKS_PER_FIT)
-        content = [*features, LABEL, "portion"]
-        cells = self.cells.where(in_group(self.grid.keys, group)).repartition(tasks, *content)
-        # Spark ML reserves one of its bins for the value zero, which bin numbers never take.
-        classifier = learner.estimator(weightCol="weight", maxBins=BINS + 1)
-        pipeline = Pipeline(stages=[*feature_stages(features, self.grid.edges[group]), classifier])
-        return pipeline.fit(cells.sortWithinPartitions(content).withMetadata(LABEL, _TWO_CLASSES))
-
-
-def fit_models(
-    examples: DataFrame,
-    keys: Sequence[str] = ("network",),
-    features: Sequence[str] = FEATURES,
-    learner: Learner = RandomForest(),
-) -> FittedModels:
-    """One model per group of examples weighted by `copies`. A group that lacks a class gets none."""
-    return training_cells(examples, keys, features).fit(learner)
-
-
-def training_cells(examples: DataFrame, keys: Sequence[str], features: Sequence[str] = FEATURES) -> TrainingCells:
-    """Check the groups, choose their bins and sum their examples per cell and label."""
-    example_counts = _trainable_groups(examples, keys)
-    grid = FeatureGrid(keys, features, _bin_edges(examples, keys, features, example_counts))
-    cells = grid.condense(_deal_to_portions(examples), F.sum("copies").alias("weight"), by=[LABEL, "portion"])
-    return TrainingCells(grid, materialize(cells), example_counts)
+def fit_models(examples: Examples, learner: Learner | Mapping[tuple, Learner]) -> FittedModels:
+    """Fit all groups with one learner, or the listed groups each with its own. The fits run side by side.
 
-
-def _deal_to_portions(examples: DataFrame) -> DataFrame:
-    """Deal each example's copies to the portions in turn, starting at a random one."""
-    portions = PORTIONS_PER_CELL
-    return examples.withColumn("turn", F.expr(f"explode(sequence(0, least(copies, {portions}) - 1))")).withColumns(
-        {
-            "portion": (random_index("portion", portions, "rec_id") + F.col("turn")) % portions,
-            "copies": F.expr(f"(copies - turn + {portions - 1}) div {portions}"),
-        }
+    A group that lacks a class gets no model, where Spark ML would silently fit a useless one.
+    """
+    keys = examples.grid.keys
+    weighted = examples.cells.where(is_labelled() & (F.col("copies") > 0))
+    sizes = weighted.groupBy(*keys).agg(
+        F.count("*").alias("cells"), F.sum("copies").alias("weight"), (F.min(LABEL) < F.max(LABEL)).alias("trainable")
     )
-
-
-def _trainable_groups(examples: DataFrame, keys: Sequence[str]) -> dict[tuple, int]:
-    """The number of examples of each group with both classes. Spark would fit a one-class model silently."""
-    trainable = {}
-    for *group, count, both in examples.groupBy(*keys).agg(F.count("*"), F.min(LABEL) < F.max(LABEL)).collect():
-        if both:
-            trainable[tuple(group)] = count
-        else:
+    groups: dict[tuple, Row] = {}
+    for size in sorted(sizes.collect(), key=lambda size: -size.cells):
+        group = size[: len(keys)]
+        if not size.trainable:
             log.warning("No model is fitted for %s: its training rows hold one class only", dict(zip(keys, group)))
-    return trainable
-
+        elif not isinstance(learner, Mapping) or group in learner:
+            groups[group] = size
 
-def _bin_edges(
-    examples: DataFrame, keys: Sequence[str], features: Sequence[str], example_counts: Mapping[tuple, int]
-) -> dict[tuple, list[list[float]]]:
-    """Edges of up to 32 bins of equal weight, halfway between neighbouring values.
-
-    As in Spark ML they come from about 10,000 examples per group, but these are picked by
-    their ids, so the edges and with them the models are the same in every run.
-    """
-    shares = local_table(
-        examples.sparkSession,
-        [(*group, EXAMPLES_FOR_EDGES / count) for group, count in example_counts.items()],
-        StructType([*examples.select(*keys).schema, StructField("share", DoubleType())]),
-    )
-    picked = join_lookup(examples, shares, keys, len(example_counts)).where(uniform("edges", "rec_id") < F.col("share"))
-    feature_keys = [*keys, "feature"]
-    all_values = Window.partitionBy(feature_keys)
-    ascending = all_values.orderBy("value")
-    weight_to_middle = F.sum("weight").over(so_far(feature_keys, "value")) - F.col("weight") / 2
-    bin_no = F.when(F.count("*").over(all_values) <= BINS, F.row_number().over(ascending)).otherwise(
-        F.floor(BINS * weight_to_middle / F.sum("weight").over(all_values))
-    )
-    borders = (
-        feature_values(picked, features, [*keys, "copies"])
-        .groupBy(*feature_keys, "value")
-        .agg(F.sum("copies").alias("weight"))
-        .withColumn("bin_no", bin_no)
-        .withColumns({"next_bin_no": F.lead("bin_no").over(ascending), "next_value": F.lead("value").over(ascending)})
-        .where("next_bin_no > bin_no")
-        .selectExpr(*feature_keys, "value / 2 + next_value / 2")
+    def fit(group: tuple) -> PipelineModel:
+        own_learner = learner[group] if isinstance(learner, Mapping) else learner
+        # Spark ML reserves one of its bins for the value zero, which bin numbers never take.
+        classifier = own_learner.estimator(weightCol="weight", maxBins=BINS + 1)
+        pipeline = Pipeline(stages=[*feature_stages(examples.grid.features, examples.grid.edges[group]), classifier])
+        cells = weighted.where(in_group(keys, group)).withColumn("place", examples.grid.place_in_group())
+        return pipeline.fit(_learner_input(cells, groups[group].cells, groups[group].weight))
+
+    fitted = in_parallel(weighted.sparkSession, fit, groups)
+    return FittedModels(keys, examples.grid.features, dict(sorted(zip(groups, fitted))))
+
+
+def _learner_input(cells: DataFrame, cell_count: int, weight: int) -> DataFrame:
+    """One group's cells as weighted rows. Bagging follows partitions and row order, so the content fixes both."""
+    tasks, portion = min(math.ceil(cell_count / CELLS_PER_TASK), MOST_TASKS_PER_FIT), math.ceil(weight / PORTIONS)
+    return (
+        cells.repartition(tasks, "place", LABEL)
+        .sortWithinPartitions("place", LABEL)
+        .withColumn("dealt", F.expr(f"explode(sequence(0L, copies - 1, {portion}L))"))
+        .withColumn("weight", F.expr(f"least(copies - dealt, {portion}L)"))
+        .withMetadata(LABEL, _TWO_CLASSES)
     )
-    edges = {group: {feature: set() for feature in features} for group in example_counts}
-    for *group, feature, edge in borders.collect():
-        edges[tuple(group)][feature].add(edge)
-    # A constant feature gets an arbitrary edge, because a Bucketizer needs two buckets.
-    return {group: [sorted(found) or [0.0] for found in by_feature.values()] for group, by_feature in edges.items()}

@@ -4,23 +4,32 @@ A tree model gives all rows of a cell the same score. Counting and scoring cells
 is what keeps the cost of fitting and applying models independent of the size of the tables.
 """
 
-from collections.abc import Mapping, Sequence
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate
 from math import prod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from movescore.functions.values import is_finite
+from movescore.operators.features import feature_values
+from movescore.operators.ranking import so_far
 from movescore.operators.skew import join_lookup
 from movescore.runtime import local_table
 
 CELL = "cell"
 NO_CELL = -1
 
+# Tree learners in Spark ML tell this many ranges of a feature apart.
+BINS = 32
+# Edges are chosen among values that differ by about 0.3% or more.
+STEPS_PER_DOUBLING = 256
+
 
 def count_edges_below(rows: DataFrame, searches: Mapping[str, tuple[str, str]], most_edges: int) -> DataFrame:
     """For each `name: (edges, value)`, add the number of entries of a sorted array strictly below a value.
@@ -40,24 +49,49 @@ def count_edges_below(rows: DataFrame, searches: Mapping[str, tuple[str, str]],
 
 @dataclass(frozen=True)
 class FeatureGrid:
-    """Ascending bin edges for each group and feature. A value equal to an edge lies in the bin below it."""
+    """Ascending bin edges for each group and feature. A value equal to an edge lies in the bin below it.
+
+    A group is a tuple of values of the columns `keys`, and stands for one model.
+    """
 
     keys: Sequence[str]
     features: Sequence[str]
     edges: Mapping[tuple, Sequence[Sequence[float]]]
 
-    def shape(self, group: tuple) -> tuple[int, ...]:
-        """The number of bins of each feature."""
-        return tuple(len(edges) + 1 for edges in self.edges[group])
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> FeatureGrid:
+        """Up to `BINS` equally filled bins per group and finite feature, from one scan of all rows."""
+        edges = defaultdict(lambda: {feature: set() for feature in features})
+        for *group, feature, edge in _bin_ends(feature_values(rows, features, keys), [*keys, "feature"]).collect():
+            edges[tuple(group)][feature].add(edge)
+        return cls(keys, features, {g: [sorted(own - {None}) for own in edges[g].values()] for g in sorted(edges)})
+
+    def for_each(self, key: str, values: Iterable) -> FeatureGrid:
+        """The same edges for each value of one more key."""
+        edges = {(*group, value): own for value in values for group, own in self.edges.items()}
+        return FeatureGrid([*self.keys, key], self.features, edges)
+
+    def over(self, features: Sequence[str]) -> FeatureGrid:
+        """The grid of some of the features."""
+        axes = [self.features.index(feature) for feature in features]
+        return FeatureGrid(self.keys, features, {g: [own[axis] for axis in axes] for g, own in self.edges.items()})
+
+    def size(self, group: tuple) -> int:
+        """The number of a group's cells."""
+        return prod(len(edges) + 1 for edges in self.edges[group])
+
+    @property
+    def cell_count(self) -> int:
+        return sum(map(self.size, self.edges))
 
     @cached_property
     def first_cells(self) -> dict[tuple, int]:
         """Where each group's cells start. Within a group they are numbered in row-major order."""
-        return dict(zip(self.edges, accumulate((prod(self.shape(group)) for group in self.edges), initial=0)))
+        return {group: group_no * self._stride for group_no, group in enumerate(self.edges)}
 
-    @property
-    def cell_count(self) -> int:
-        return sum(prod(self.shape(group)) for group in self.edges)
+    def place_in_group(self) -> Column:
+        """A cell's number within its group, which no other group's data has a bearing on."""
+        return F.col(CELL) % self._stride
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add `cell`, which is `NO_CELL` for an unknown group or a feature that is not finite."""
@@ -80,3 +114,31 @@ class FeatureGrid:
         """One row per occupied cell and `by`, with feature values from inside the cell and the aggregates."""
         inside_cell = (F.min(feature).alias(feature) for feature in self.features)
         return self.locate(rows).groupBy(*self.keys, CELL, *by).agg(*inside_cell, *aggregates)
+
+    @cached_property
+    def _stride(self) -> int:
+        return max(map(self.size, self.edges), default=1)
+
+
+def _bin_ends(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group and bin, the point halfway to the next bin; null for the last.
+
+    Values are first counted on a logarithmic scale. Unlike a sample or a quantile sketch, these few
+    thousand counts are the same for any row order, and so are the edges and the models built on them.
+    """
+    step = F.floor(F.log2(F.abs("value")) * STEPS_PER_DOUBLING)
+    steps = values.groupBy(*keys, F.col("value") < 0, step).agg(
+        F.count("*").alias("weight"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    all_steps = Window.partitionBy(*keys)
+    ascending = all_steps.orderBy("low")
+    weight_to_middle = F.sum("weight").over(so_far(keys, "low")) - F.col("weight") / 2
+    bin_no = F.when(F.count("*").over(all_steps) <= BINS, F.row_number().over(ascending)).otherwise(
+        F.floor(BINS * weight_to_middle / F.sum("weight").over(all_steps))
+    )
+    return (
+        steps.withColumn("bin_no", bin_no)
+        .withColumns({"next_bin_no": F.lead("bin_no").over(ascending), "next_low": F.lead("low").over(ascending)})
+        .where("NOT next_bin_no <=> bin_no")
+        .selectExpr(*keys, "high / 2 + next_low / 2")
+    )

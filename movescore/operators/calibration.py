@@ -47,7 +47,7 @@ def isotonic_mapping(scores: DataFrame, keys: Sequence[str] = MODEL_KEY) -> Data
     counts = score_counts(scores, keys).selectExpr(
         *keys, "probability", "executed + unexecuted AS row_count", "executed AS executed_rows"
     )
-    values = ranges.assign(counts).withColumn(RANGE, F.col(RANGE).cast("int"))
+    values = ranges.assign(counts)
     last_range = len(ranges.cuts) + 1
 
     pools, width = _pooled(values, keys, 1), 1

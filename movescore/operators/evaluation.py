@@ -81,6 +81,12 @@ def rates(*names: str) -> list[Column]:
     return [F.expr(_RATES[name]).alias(name) for name in names or _RATES]
 
 
+def squared_error() -> Column:
+    """The squared difference between a row's probability and its label; its mean is the Brier score."""
+    error = F.col("probability") - F.col(LABEL)
+    return error * error
+
+
 def squared_error_sum() -> Column:
     """The aggregate over score counts that, divided by the rows, gives the Brier score."""
     return F.expr("sum(executed * (1 - probability) * (1 - probability) + unexecuted * probability * probability)")

@@ -1,4 +1,4 @@
-"""From delivered rows to typed rows, model features and training examples."""
+"""From delivered rows to typed rows and model features."""
 
 from collections.abc import Sequence
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from movescore.functions.decision import is_labelled
 from movescore.functions.text import read_date, read_integer
 from movescore.functions.values import is_finite, utc_day
-from movescore.schemas import FEATURES, LABEL, LEAD_TIME
+from movescore.schemas import BY_NETWORK, FEATURES, LABEL, LEAD_TIME
 
 
 def typed(rows: DataFrame) -> DataFrame:
@@ -49,16 +49,12 @@ def assemble(prepared: DataFrame, features: Sequence[str] = FEATURES) -> DataFra
     return assembler(features).transform(prepared.where(is_finite(*features)))
 
 
-def training_examples(prepared: DataFrame, features: Sequence[str] = FEATURES, keep: Sequence[str] = ()) -> DataFrame:
-    """One narrow row per usable recommendation, with its number of input rows in `copies`.
-
-    Repeats travel on as a count, so even a flood of copies of one row stays a single row.
-    """
-    usable = prepared.where(is_usable(features))
-    return usable.groupBy("network", "rec_id", *features, LABEL, *keep).agg(F.count("*").alias("copies"))
+def feature_values(prepared: DataFrame, features: Sequence[str], keep: Sequence[str] = BY_NETWORK) -> DataFrame:
+    """One row per input row and feature, with the feature's name in `feature` and a double in `value`."""
+    doubles = prepared.select(*keep, *(F.col(feature).cast("double") for feature in features))
+    return doubles.unpivot(list(keep), list(features), "feature", "value")
 
 
-def feature_values(prepared: DataFrame, features: Sequence[str], keep: Sequence[str] = ("network",)) -> DataFrame:
-    """One row per input row and feature, with the feature's name in `feature` and a double in `value`."""
-    pairs = ", ".join(f"named_struct('feature', '{name}', 'value', double({name}))" for name in features)
-    return prepared.select(*keep, F.expr(f"inline(array({pairs}))"))
+def networks_of(rows: DataFrame) -> list[str]:
+    """The names of the networks that occur, in ascending byte order."""
+    return sorted(row.network for row in rows.select("network").distinct().collect())

@@ -14,16 +14,15 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from movescore.runtime import parallelism
+from movescore.runtime import parallelism, rough_quantiles
 
 RANGE = "value_range"
 RANGES_PER_TASK = 4
 MAX_RANGES = 2**16
 
 
-def _range_starts(spark: SparkSession) -> list[float]:
-    count = min(RANGES_PER_TASK * parallelism(spark), MAX_RANGES)
-    return [position / count for position in range(1, count)]
+def _range_count(spark: SparkSession) -> int:
+    return min(RANGES_PER_TASK * parallelism(spark), MAX_RANGES)
 
 
 @dataclass(frozen=True)
@@ -36,18 +35,20 @@ class ValueRanges:
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> ValueRanges:
         """Ranges with similar row counts however the values cluster, from one pass without a shuffle."""
-        starts = _range_starts(rows.sparkSession)
-        return cls(column, rows.approxQuantile(column, starts, starts[0] / 4))
+        return cls(column, rough_quantiles(rows, F.col(column), _range_count(rows.sparkSession)))
 
     @classmethod
     def even(cls, spark: SparkSession, column: str) -> ValueRanges:
         """Equally wide ranges of [0, 1], for columns whose distinct values are known to be limited."""
-        return cls(column, _range_starts(spark))
+        count = _range_count(spark)
+        return cls(column, [position / count for position in range(1, count)])
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the number of each row's range."""
+        """Add the number of each row's range, from 0; -1 for a null value."""
         splits = sorted({-math.inf, 0.0, *self.cuts, math.inf})
-        return Bucketizer(splits=splits, inputCol=self.column, outputCol=RANGE, handleInvalid="keep").transform(rows)
+        ranged = Bucketizer(splits=splits, inputCol=self.column, outputCol=RANGE, handleInvalid="keep").transform(rows)
+        # A number that cannot be null gives joins no filter to push down, which would keep them from sharing a scan.
+        return ranged.withColumn(RANGE, F.coalesce(F.col(RANGE).cast("int"), F.lit(-1)))
 
 
 def so_far(keys: Sequence[str], order: str, descending: bool = False) -> WindowSpec:
@@ -70,7 +71,7 @@ def running_totals(
     Callers that look for a few positions use it to sort only the ranges that hold them.
     """
     range_keys = [*keys, RANGE]
-    ranged = ranges.assign(counts)
+    ranged = ranges.assign(counts.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)))
     across, within = so_far(keys, RANGE, descending), so_far(range_keys, ranges.column, descending)
     offset_columns = []
     for amount in amounts:

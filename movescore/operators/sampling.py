@@ -1,30 +1,30 @@
-"""Split examples into halves or folds and rebalance the classes, reproducibly.
-
-Examples have one row per recommendation, with its number of input rows in `copies`.
-"""
+"""Split recommendations into halves or folds and rebalance the classes, reproducibly."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from movescore.functions.decision import is_executed, is_unexecuted
+from movescore.functions.decision import is_executed, is_labelled, is_unexecuted
 from movescore.functions.draws import SEED, poisson, random_index, uniform
 from movescore.functions.values import sum_if
-from movescore.operators.skew import join_lookup
-from movescore.runtime import materialize
+from movescore.operators.skew import join_summary
+from movescore.runtime import scratch_table
+from movescore.schemas import BY_NETWORK, LABEL
 
 # Executed rows are resampled to about the number of unexecuted rows divided by this.
 DIVISOR = 3
 TRAIN, TEST = "train", "test"
 
-# More copies of one row than this would tip the balance of the halves if they stayed together.
-MOST_COPIES_TOGETHER = 4
+
+def in_train_half(seed: int = SEED) -> Column:
+    """True with chance one half, the same for all copies of a recommendation."""
+    return random_index("half", 2, "rec_id", seed=seed) == 0
 
 
 def half(seed: int = SEED) -> Column:
-    """'train' or 'test' with equal chance, the same for all copies of a recommendation."""
-    return F.when(random_index("half", 2, "rec_id", seed=seed) == 0, TRAIN).otherwise(TEST)
+    """The name of a recommendation's half, 'train' or 'test'."""
+    return F.when(in_train_half(seed), TRAIN).otherwise(TEST)
 
 
 def fold(folds: int, seed: int = SEED) -> Column:
@@ -32,26 +32,14 @@ def fold(folds: int, seed: int = SEED) -> Column:
     return random_index("fold", folds, "rec_id", seed=seed).cast("int")
 
 
-def split_rows(examples: DataFrame, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
-    """Train and test examples that each stand for about half of the input rows.
-
-    Ordinary repeats stay on one side, so they cannot flatter the test. A flood of copies is shared evenly.
-    """
-    copies, in_train = F.col("copies"), (half(seed) == TRAIN).cast("long")
-    train_copies = F.when(copies <= MOST_COPIES_TOGETHER, copies * in_train).otherwise(
-        F.shiftright(copies + in_train, 1)
-    )
-    train, test = (examples.withColumn("copies", share) for share in (train_copies, copies - train_copies))
-    return train.where("copies > 0"), test.where("copies > 0")
+def halves(rows: DataFrame, seed: int = SEED) -> DataFrame:
+    """One row per recommendation, with its number of rows in `copies` and its `half`."""
+    return rows.groupBy("rec_id", "network").agg(F.count("*").alias("copies")).withColumn("half", half(seed))
 
 
-def class_sizes(examples: DataFrame, keys: Sequence[str], part: str) -> DataFrame:
-    """Per group, the input rows behind the examples as `<part>_rows`, `<part>_executed` and `<part>_unexecuted`."""
-    return examples.groupBy(*keys).agg(
-        F.sum("copies").alias(f"{part}_rows"),
-        sum_if(is_executed(), "copies").alias(f"{part}_executed"),
-        sum_if(is_unexecuted(), "copies").alias(f"{part}_unexecuted"),
-    )
+def half_sizes(rows: DataFrame, seed: int = SEED) -> DataFrame:
+    """The number of rows per network and half."""
+    return rows.groupBy("network", half(seed).alias("half")).agg(F.count("*").alias("row_count"))
 
 
 def class_ratios(typed_rows: DataFrame, divisor: float = DIVISOR) -> DataFrame:
@@ -74,26 +62,43 @@ def class_ratios(typed_rows: DataFrame, divisor: float = DIVISOR) -> DataFrame:
 
 
 def rebalance(
-    examples: DataFrame, keys: Sequence[str] = ("network",), divisor: float | Column = DIVISOR, seed: int = SEED
+    counted: DataFrame,
+    identity: str | Column,
+    keys: Sequence[str] = BY_NETWORK,
+    divisor: float | Column = DIVISOR,
+    seed: int = SEED,
 ) -> DataFrame:
     """Keep all unexecuted rows and draw executed ones with replacement at (unexecuted / executed) / divisor.
 
-    The draws replace `copies`, so no row is multiplied. A divisor of 0 leaves a group as it is.
-    A group that has both classes keeps both: its luckiest executed row is drawn at least once.
+    Each row of `counted` stands for `copies` input rows and is told apart in its group by `identity`.
+    The draws replace `copies`, so nothing is multiplied, and the group's `sample_rate` is added.
+    A divisor of 0 leaves a group as it is. A group that has both classes keeps both: its luckiest
+    executed row is drawn at least once.
     """
-    with_chance = examples.withColumn("chance", uniform("resample", "rec_id", seed=seed))
+    drawable = is_executed() & (F.col("copies") > 0)
+    with_chance = counted.withColumn("chance", F.when(drawable, uniform("resample", identity, seed=seed)))
     ratio = F.try_divide(sum_if(is_unexecuted(), "copies"), sum_if(is_executed(), "copies"))
-    rates = materialize(
-        with_chance.groupBy(*keys).agg(
-            F.try_divide(ratio, F.lit(divisor)).alias("rate"),
-            F.max(F.when(is_executed(), F.col("chance"))).alias("luckiest"),
-        )
+    rates = with_chance.groupBy(*keys).agg(
+        F.try_divide(ratio, F.lit(divisor)).alias("sample_rate"), F.max("chance").alias("luckiest")
     )
-    with_rate = join_lookup(with_chance, rates, keys, rates.count() * len(rates.columns))
-    draws = F.greatest(poisson("mean_draws", "chance"), F.expr("IF(chance = luckiest AND rate > 0, 1L, 0L)"))
-    return (
-        with_rate.withColumn("mean_draws", F.when(is_executed(), F.col("rate") * F.col("copies")))
-        .withColumn("copies", F.when(F.isnotnull("mean_draws"), draws).otherwise(F.col("copies")))
-        .where("copies > 0")
-        .select(examples.columns)
+    draws = F.greatest(
+        poisson(F.col("sample_rate") * F.col("copies"), F.col("chance")),
+        F.expr("IF(chance = luckiest AND sample_rate > 0, 1L, 0L)"),
+    )
+    copies = F.when(F.isnotnull("chance") & F.isnotnull("sample_rate"), draws).otherwise(F.col("copies"))
+    return join_summary(with_chance, rates, keys).withColumn("copies", copies).select(*counted.columns, "sample_rate")
+
+
+def rebalance_recommendations(typed_rows: DataFrame, divisor: float = DIVISOR, seed: int = SEED) -> DataFrame:
+    """One row per labelled recommendation, with how often it is kept or drawn in `copies`."""
+    counted = typed_rows.where(is_labelled()).groupBy("rec_id", "network", LABEL).agg(F.count("*").alias("copies"))
+    return rebalance(scratch_table(counted, "labelled"), "rec_id", BY_NETWORK, divisor, seed)
+
+
+def balanced_sizes(balanced: DataFrame) -> DataFrame:
+    """Per network, the resampling rate and the rows of each class after `rebalance`."""
+    return balanced.groupBy("network", "sample_rate").agg(
+        F.sum("copies").alias("balanced_rows"),
+        sum_if(is_executed(), "copies").alias("balanced_executed"),
+        sum_if(is_unexecuted(), "copies").alias("balanced_unexecuted"),
     )

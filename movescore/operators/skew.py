@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from movescore.runtime import parallelism
+from movescore.runtime import materialize, parallelism, rough_quantiles
 
 BROADCAST_VALUES = 4_000_000
 MAX_SALTS = 1024
@@ -20,6 +20,12 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], lookup_va
     return join_salted(rows, lookup, on)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left join to an aggregate that is likely to be small. It is computed first, so that its size can be checked."""
+    summary = materialize(summary)
+    return join_lookup(rows, summary, on, summary.count() * len(summary.columns))
+
+
 def join_salted(
     rows: DataFrame,
     other: DataFrame,
@@ -50,9 +56,7 @@ def _hot_key_hashes(rows: DataFrame, on: Sequence[str], tasks: int) -> list[int]
 
     Such a key covers several neighbouring quantiles of the hashes, so there are at most 2 * `tasks` of them.
     """
-    points = 4 * tasks
-    hashes = rows.select(F.hash(*on).alias("key_hash"))
-    quantiles = hashes.approxQuantile("key_hash", [point / points for point in range(1, points)], 0.25 / points)
+    quantiles = rough_quantiles(rows, F.hash(*on), 4 * tasks)
     return [int(key_hash) for key_hash, times in Counter(quantiles).items() if times > 1]
 
 

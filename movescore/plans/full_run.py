@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from movescore.functions.decision import CONFIDENT_CUTOFF
 from movescore.functions.values import is_finite
+from movescore.models.fitted import FittedModels
 from movescore.operators.attach import merge_with_history, published_columns
-from movescore.operators.features import prepare, typed
+from movescore.operators.features import networks_of, prepare, typed
 from movescore.plans.scoring import publication_counts, report_beside
-from movescore.plans.training import TrainingRun, TrainingSettings, train_and_evaluate
+from movescore.plans.training import TrainingSettings, train
+from movescore.runtime import run_together
 from movescore.schemas import FEATURES_WITH_LEAD_TIME
 from movescore.sources.inputs import Input, read_inputs
-from movescore.sources.network_tables import NetworkTables, networks_of
+from movescore.sources.network_tables import NetworkTables
 
 # The days before the move count as a fourth feature, and only a chance above 80% predicts execution.
 CONFIDENT_SETTINGS = TrainingSettings(features=FEATURES_WITH_LEAD_TIME, cutoff=CONFIDENT_CUTOFF)
@@ -20,9 +22,10 @@ CONFIDENT_SETTINGS = TrainingSettings(features=FEATURES_WITH_LEAD_TIME, cutoff=C
 
 @dataclass(frozen=True)
 class FullRun:
-    """The outcome of the training, and the published tables read back from storage."""
+    """The fitted models, their counts and test results per network, and the published tables as stored."""
 
-    training: TrainingRun
+    models: FittedModels
+    training_report: DataFrame
     published: DataFrame
 
 
@@ -42,19 +45,20 @@ def train_and_publish(
     output.refuse_to_overwrite([*training.paths.values(), *daily.paths.values()])
     history, deliveries = read_inputs(spark, training, daily)
     with training.naming_networks():
-        run = train_and_evaluate(history, settings)
+        run = train(history, settings)
     with daily.naming_networks():
-        networks = networks_of(deliveries)
-        scored = run.models.score(prepare(deliveries))
+        report, scored, networks = run_together(
+            spark, run.evaluate, lambda: run.models.score(prepare(deliveries)), lambda: networks_of(deliveries)
+        )
 
     if with_history:
         rows, last_column = merge_with_history(typed(history), scored), "origin"
-        networks += networks_of(run.report)
+        networks += networks_of(report)
     else:
         rows, last_column = scored.where(is_finite(*settings.features)), "delivered_at"
     columns = published_columns(rows, "probability", "rec_id", "network", last_column, cutoff=settings.cutoff)
     published = output.replace(columns, [*networks, *daily.networks])
 
     published_daily = published.where("origin = 'daily'") if with_history else published
-    report_beside(output, training_report=run.report, publication_report=publication_counts(deliveries, published_daily))
-    return FullRun(run, published)
+    report_beside(output, training_report=report, publication_report=publication_counts(deliveries, published_daily))
+    return FullRun(run.models, report, published)

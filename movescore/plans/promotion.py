@@ -5,13 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from movescore.models.examples import Examples
+from movescore.models.export import node_table
 from movescore.models.forests import load_forests
 from movescore.models.registry import ModelRegistry
-from movescore.operators.evaluation import class_sums, model_quality, with_class_counts
-from movescore.operators.features import prepare, training_examples
-from movescore.operators.sampling import class_sizes
-from movescore.plans.training import BY_NETWORK, TrainingSettings, fit_forests
-from movescore.runtime import cached, log_report, materialize, run_together
+from movescore.models.training import fit_models
+from movescore.operators.evaluation import squared_error
+from movescore.operators.features import is_usable, prepare
+from movescore.plans.training import TrainingSettings
+from movescore.runtime import log_report, run_together
 
 
 def retrain(
@@ -22,30 +24,27 @@ def retrain(
     All candidates are stored with their results. Those with a lower Brier score, or without a
     rival, then go into service in one step. Returns a row per network with train and test rows.
     """
-    with cached(training_examples(prepare(history), keep=["report_run_date"])) as examples:
-        train = examples.where(F.col("report_run_date") < test_from)
-        test = examples.where(F.col("report_run_date") >= test_from)
-        candidates, saved = run_together(
-            history.sparkSession,
-            lambda: materialize(fit_forests(train, settings)),
-            lambda: materialize(_tested(registry.serving_nodes(), test, "saved")),
-        )
-        results = (
-            class_sizes(train, BY_NETWORK, "train")
-            .join(class_sizes(test, BY_NETWORK, "test"), "network")
-            .join(saved, "network", "left")
-            .join(_tested(candidates, test, "candidate"), "network", "left")
-            .select("network", "train_rows", "test_rows", "saved_brier", "candidate_brier", "candidate_auc")
-            .withColumn("promoted", F.expr("coalesce(candidate_brier < saved_brier, candidate_brier IS NOT NULL)"))
-        )
-        version = registry.add(candidates, results)
-
+    spark, usable = history.sparkSession, prepare(history).where(is_usable())
+    in_train = F.col("report_run_date") < test_from
+    examples = settings.rebalance(Examples.of(usable, settings.features, in_train))
+    models = fit_models(examples, settings.learner)
+    candidates, quality, in_service = run_together(
+        spark,
+        lambda: node_table(spark, models),
+        lambda: models.evaluate(examples).selectExpr("network", "brier AS candidate_brier", "auc_roc AS candidate_auc"),
+        lambda: load_forests(registry.serving_nodes()).score_scorable(usable.where(~in_train)),
+    )
+    saved_quality = in_service.groupBy("network").agg(F.avg(squared_error()).alias("saved_brier"))
+    results = (
+        examples.sizes()
+        .select("network", "train_rows", "test_rows")
+        .where("train_rows > 0 AND test_rows > 0")
+        .join(saved_quality, "network", "left")
+        .join(quality, "network", "left")
+        .withColumn("promoted", F.expr("coalesce(candidate_brier < saved_brier, candidate_brier IS NOT NULL)"))
+    )
+
+    version = registry.add(candidates, results)
     stored = registry.test_results(version)
     registry.promote(version, [row.network for row in log_report(f"candidates {version}", stored) if row.promoted])
     return stored
-
-
-def _tested(nodes: DataFrame, examples: DataFrame, role: str) -> DataFrame:
-    forests = load_forests(nodes)
-    cells = forests.score(forests.condense(with_class_counts(examples, "copies"), *class_sums()))
-    return model_quality(cells, BY_NETWORK).selectExpr("network", f"brier AS {role}_brier", f"auc_roc AS {role}_auc")

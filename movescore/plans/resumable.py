@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from movescore.operators.features import networks_of
 from movescore.runtime import local_table, log
-from movescore.sources.network_tables import NetworkTables, networks_of
+from movescore.sources.network_tables import NetworkTables
 from movescore.sources.storage import folder_name, folder_text
 
 

@@ -20,11 +20,10 @@ from movescore.functions.values import is_finite, named
 from movescore.models.learners import RandomForest
 from movescore.operators.attach import distinct_combinations, match_by_features, published_columns
 from movescore.operators.evaluation import confusion_sums, with_class_counts
-from movescore.operators.features import assemble, prepare
+from movescore.operators.features import assemble, networks_of, prepare
 from movescore.operators.sampling import DIVISOR
 from movescore.runtime import cached, in_parallel, local_table, materialize, run_together
 from movescore.schemas import FEATURES, LABEL
-from movescore.sources.network_tables import networks_of
 
 _REPORT_COLUMNS = {
     "network": "string",

@@ -8,18 +8,16 @@ from pyspark.sql import functions as F
 
 from movescore.functions.decision import DEFAULT_CUTOFF, prediction
 from movescore.functions.draws import SEED
+from movescore.models.examples import Examples
 from movescore.models.export import node_table
 from movescore.models.fitted import FittedModels
 from movescore.models.learners import Learner, RandomForest
 from movescore.models.training import fit_models
-from movescore.operators.features import prepare, training_examples
-from movescore.operators.quality import usable_counts
-from movescore.operators.sampling import DIVISOR, TRAIN, class_sizes, half, rebalance, split_rows
-from movescore.runtime import cached, materialize, run_together
+from movescore.operators.features import is_usable, prepare
+from movescore.operators.sampling import DIVISOR, half, in_train_half
+from movescore.runtime import materialize
 from movescore.schemas import FEATURES, LABEL
 
-BY_NETWORK = ("network",)
-
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -31,71 +29,54 @@ class TrainingSettings:
     cutoff: float = DEFAULT_CUTOFF
     seed: int = SEED
 
-    def rebalance(self, examples: DataFrame, keys: Sequence[str] = BY_NETWORK) -> DataFrame:
-        """Resample each group's executed examples."""
-        return rebalance(examples, keys, self.divisor, self.seed)
-
-    def fit(self, balanced: DataFrame, keys: Sequence[str] = BY_NETWORK) -> FittedModels:
-        """Fit a model to each group of examples as they are."""
-        return fit_models(balanced, keys, self.features, self.learner)
+    def rebalance(self, examples: Examples) -> Examples:
+        """Resample each group's executed training rows."""
+        return examples.rebalanced(self.divisor, self.seed)
 
-    def rebalance_and_fit(self, examples: DataFrame, keys: Sequence[str] = BY_NETWORK) -> FittedModels:
-        """Fit a model to each group of examples after resampling it."""
-        return self.fit(self.rebalance(examples, keys), keys)
+    def balanced_halves(self, prepared: DataFrame) -> Examples:
+        """Each network's rows as a rebalanced train half and an untouched test half."""
+        return self.rebalance(Examples.in_halves(prepared, self.features, self.seed))
 
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """The fitted models, and a report with one row per network of the history."""
+    """The fitted models, with the examples and settings that they came from."""
 
     models: FittedModels
-    report: DataFrame
-
-
-def train_and_evaluate(history: DataFrame, settings: TrainingSettings = TrainingSettings()) -> TrainingRun:
-    """Fit each network on the rebalanced train half of its usable rows and judge it on the untouched test half.
-
-    A network whose train half lacks a class gets no model, and nulls in the place of its results.
-    """
-    prepared = prepare(history)
-    with cached(training_examples(prepared, settings.features)) as examples:
-        train, test = split_rows(examples, settings.seed)
-        balanced = settings.rebalance(train)
-        models, counts = run_together(
-            history.sparkSession,
-            lambda: settings.fit(balanced),
-            lambda: _row_counts(usable_counts(prepared, settings.features), train=train, test=test, balanced=balanced),
-        )
-        quality = models.evaluate(test, settings.cutoff)
-    return TrainingRun(models, materialize(counts.join(quality, "network", "left")))
+    examples: Examples
+    settings: TrainingSettings
 
+    def evaluate(self) -> DataFrame:
+        """Per network of the history, its row counts and its model's results on the test half.
 
-def _row_counts(counts: DataFrame, **parts: DataFrame) -> DataFrame:
-    for part, examples in parts.items():
-        counts = counts.join(class_sizes(examples, BY_NETWORK, part), "network", "left")
-    trainable = F.expr("train_executed > 0 AND train_unexecuted > 0")
-    balanced = {name: F.when(trainable, F.col(name)) for name in counts.columns if name.startswith("balanced_")}
-    return materialize(counts.fillna(0).withColumns(balanced))
+        A network whose train half lacked a class has nulls for its rebalanced rows and its results.
+        """
+        trainable = F.expr("train_executed > 0 AND train_unexecuted > 0")
+        balanced = {name: F.when(trainable, F.col(name)) for name in ("balanced_rows", "balanced_executed")}
+        quality = self.models.evaluate(self.examples, self.settings.cutoff)
+        return materialize(self.examples.sizes().withColumns(balanced).join(quality, "network", "left"))
 
 
-def fit_on_train_half(history: DataFrame, settings: TrainingSettings = TrainingSettings()) -> FittedModels:
-    """The models of `train_and_evaluate`, without the cost of its report."""
-    with cached(training_examples(prepare(history), settings.features)) as examples:
-        train, _ = split_rows(examples, settings.seed)
-        return settings.rebalance_and_fit(train)
+def train(history: DataFrame, settings: TrainingSettings = TrainingSettings()) -> TrainingRun:
+    """Fit each network on the rebalanced train half of its usable rows."""
+    examples = settings.balanced_halves(prepare(history))
+    return TrainingRun(fit_models(examples, settings.learner), examples, settings)
 
 
 def score_both_halves(history: DataFrame, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
-    """Fit on the train half, then score every usable recommendation of both halves once."""
-    with cached(training_examples(prepare(history), settings.features)) as examples:
-        halves = examples.withColumn("half", half(settings.seed))
-        scored = settings.rebalance_and_fit(halves.where(F.col("half") == TRAIN)).score(halves)
-    predicted = prediction(settings.cutoff).alias("prediction")
-    return scored.select("rec_id", "network", LABEL, "half", "probability", predicted)
-
-
-def fit_forests(examples: DataFrame, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
-    """Fit each network's forest on all its rebalanced examples and return the trees as a node table."""
-    with cached(examples):
-        models = settings.rebalance_and_fit(examples)
-    return node_table(examples.sparkSession, models)
+    """Fit on the recommendations of the train half, then score every usable one of both halves once."""
+    usable = prepare(history).where(is_usable(settings.features))
+    examples = settings.rebalance(Examples.of(usable, settings.features, in_train_half(settings.seed)))
+    scored = fit_models(examples, settings.learner).score(usable, like=examples.cells)
+    return (
+        scored.select("rec_id", "network", LABEL, "probability")
+        .distinct()
+        .withColumns({"half": half(settings.seed), "prediction": prediction(settings.cutoff)})
+        .select("rec_id", "network", LABEL, "half", "probability", "prediction")
+    )
+
+
+def fit_forests(prepared: DataFrame, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
+    """Fit each network's forest on all its usable rows, rebalanced, and return the trees as a node table."""
+    examples = settings.rebalance(Examples.of(prepared, settings.features, F.lit(True)))
+    return node_table(prepared.sparkSession, fit_models(examples, settings.learner))

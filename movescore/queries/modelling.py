@@ -10,12 +10,12 @@ from movescore.models.fitted import load_models, save_models
 from movescore.models.learners import BoostedTrees
 from movescore.models.logistic import fit_logistic
 from movescore.models.registry import ModelRegistry
-from movescore.operators.features import prepare, training_examples
+from movescore.operators.features import prepare
 from movescore.plans import promotion, studies, training
 from movescore.plans.full_run import CONFIDENT_SETTINGS, train_and_publish
 from movescore.plans.seeded_replay import replay_seeded_run
 from movescore.queries.publishing import fresh_output
-from movescore.runtime import log_report, scratch_folder
+from movescore.runtime import log_report, run_together, scratch_folder
 from movescore.schemas import DELIVERY_KEY, FEATURES
 from movescore.sources.datasets import load, table_path
 from movescore.sources.inputs import DAILY, TRAINING, Input, read_inputs
@@ -42,10 +42,10 @@ def confident_merge_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_evaluate_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training job: fit and save a forest per network, and report counts, ROC area and confusion matrix."""
     (history,) = read_inputs(spark, _inputs(data_dir)[0])
-    run = training.train_and_evaluate(history)
-    save_models(spark, run.models, scratch_folder(spark, "models"))
+    run, folder = training.train(history), scratch_folder(spark, "models")
+    report, _ = run_together(spark, run.evaluate, lambda: save_models(spark, run.models, folder))
     rows = (f"{part}_rows" for part in ("input", "usable", "executed", "train", "test"))
-    return run.report.select("network", *rows, "train_unexecuted", "balanced_rows", "auc_roc", "tn", "fp", "fn", "tp")
+    return report.select("network", *rows, "train_unexecuted", "balanced_rows", "auc_roc", "tn", "fp", "fn", "tp")
 
 
 def seeded_run_replica(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,13 +73,13 @@ def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_export_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit each network's forest on the whole history and store its trees as a node table."""
-    nodes = training.fit_forests(training_examples(prepare(load(spark, data_dir, "move_history"))))
+    nodes = training.fit_forests(prepare(load(spark, data_dir, "move_history")))
     return replace_table(nodes, table_path(scratch_folder(spark, "forests"), "forest_nodes"))
 
 
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each network's model, load it again and score every daily delivery with both."""
-    fitted, folder = training.fit_on_train_half(load(spark, data_dir, "move_history")), scratch_folder(spark, "models")
+    fitted, folder = training.train(load(spark, data_dir, "move_history")).models, scratch_folder(spark, "models")
     loaded = load_models(spark, folder, save_models(spark, fitted, folder))
     daily = prepare(load(spark, data_dir, "move_daily")).where(is_finite(*FEATURES))
     scored = daily.select(*DELIVERY_KEY, "network", *FEATURES)

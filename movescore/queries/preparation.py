@@ -11,7 +11,7 @@ from movescore.operators.quality import quality_counts, usable_counts
 from movescore.operators.skew import expand_copies
 from movescore.plans.quarantine import separate_faulty_rows
 from movescore.queries import sql_parts as sql
-from movescore.runtime import log_report, scratch_folder, scratch_table
+from movescore.runtime import log_report, scratch_folder
 from movescore.schemas import DELIVERY_KEY, FEATURES, LABEL, LEAD_TIME
 from movescore.sources.datasets import load
 from movescore.sources.inputs import DAILY, TRAINING
@@ -124,37 +124,23 @@ MAJORITY_ROWS_SQL = f"{ASSEMBLE_FEATURES_SQL} AND isexecuted = 0"
 
 def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of history rows in the train and the test half of each network."""
-    halves = load(spark, data_dir, "move_history").groupBy("network", sampling.half().alias("half"))
-    return halves.agg(F.count("*").alias("row_count"))
+    return sampling.half_sizes(load(spark, data_dir, "move_history"))
 
 
 def split_halves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The half, train or test, of every recommendation; the row counts of the halves go to the log."""
-    log_report("split", split_counts(spark, data_dir))
-    recommendations = load(spark, data_dir, "move_history").groupBy("rec_id", "network")
-    return recommendations.agg(F.count("*").alias("copies")).withColumn("half", sampling.half())
+    history = load(spark, data_dir, "move_history")
+    log_report("split", sampling.half_sizes(history))
+    return sampling.halves(history)
 
 
 def balanced_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per network, the resampling rate and the rows of each class that the labelled history has afterwards."""
-    history = typed(load(spark, data_dir, "move_history"))
-    return _rebalancing_report(history, _rebalanced(history))
+    return sampling.balanced_sizes(sampling.rebalance_recommendations(typed(load(spark, data_dir, "move_history"))))
 
 
 def rebalance_minority(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled history after resampling, one row per kept or drawn copy; rates and counts go to the log."""
-    history = typed(load(spark, data_dir, "move_history"))
-    balanced = _rebalanced(history)
-    log_report("rebalancing", _rebalancing_report(history, balanced))
+    balanced = sampling.rebalance_recommendations(typed(load(spark, data_dir, "move_history")))
+    log_report("rebalancing", sampling.balanced_sizes(balanced))
     return expand_copies(balanced).selectExpr("rec_id", "int(copy_no) AS copy_no", "network", LABEL)
-
-
-def _rebalanced(history: DataFrame) -> DataFrame:
-    examples = history.where(is_labelled()).groupBy("rec_id", "network", LABEL).agg(F.count("*").alias("copies"))
-    return sampling.rebalance(scratch_table(examples, "labelled"))
-
-
-def _rebalancing_report(history: DataFrame, balanced: DataFrame) -> DataFrame:
-    rates = sampling.class_ratios(history).select("network", "sample_rate")
-    sizes = sampling.class_sizes(balanced, ["network"], "balanced")
-    return rates.join(sizes, "network", "left").fillna(0, sizes.columns)

@@ -10,7 +10,8 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +19,7 @@ log = logging.getLogger("movescore")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
+PROBED_SHARE = 0.01
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -73,6 +75,17 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(configured) if configured.isdigit() else 1, spark.sparkContext.defaultParallelism)
 
 
+def rough_quantiles(rows: DataFrame, value: Column, parts: int) -> list:
+    """Values that cut the rows into `parts` of about equal size, for spreading work; none if the rows are few.
+
+    They come from a sketch of a sample, in one scan without a shuffle, and must never bear on a result.
+    """
+    shares = F.expr(f"array({', '.join(f'{part / parts}D' for part in range(1, parts))})")
+    probed = rows.sample(PROBED_SHARE, seed=0).select(value.alias("value"))
+    count, quantiles = probed.agg(F.count("value"), F.percentile_approx("value", shares, 4 * parts)).first()
+    return quantiles if count >= parts else []
+
+
 def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one Spark job per item side by side and return the results in order.
 

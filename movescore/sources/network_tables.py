@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from movescore.errors import naming_networks
+from movescore.operators.features import networks_of
 from movescore.runtime import cached, in_parallel, local_table
 from movescore.sources.storage import Location, folder_name, folder_text
 
@@ -18,11 +19,6 @@ _SUFFIX = "_prediction"
 _ROUTE = "route"
 
 
-def networks_of(rows: DataFrame) -> list[str]:
-    """The names of the networks that occur, in ascending byte order."""
-    return sorted(row.network for row in rows.select("network").distinct().collect())
-
-
 class NetworkTables:
     """The prediction tables in an output folder. Other content of the folder is left alone."""
 
