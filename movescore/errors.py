@@ -9,17 +9,25 @@ from pyspark.errors import PySparkException
 STORAGE_FAILURES = (PySparkException, Py4JJavaError, OSError)
 
 
-class InputError(RuntimeError):
+class JobError(RuntimeError):
+    """A job stopped for a reason that its operator can put right."""
+
+
+class ConfigError(JobError):
+    """The configuration is unreadable or incomplete."""
+
+
+class InputError(JobError):
     """One or more inputs are missing or lack the columns that a job needs."""
 
 
-class NetworkError(RuntimeError):
+class NetworkError(JobError):
     """Reading or writing the data of the named networks failed."""
 
     def __init__(self, action: str, networks: Iterable[str]):
         self.networks = sorted(networks)
         named = ", ".join(f"network {network!r}" for network in self.networks)
-        super().__init__(f"Could not {action} of {named or 'any network'}")
+        super().__init__(f"Could not {action} of {named or 'all networks'}")
 
 
 @contextmanager

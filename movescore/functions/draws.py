@@ -45,7 +45,8 @@ def poisson(mean: Column, chance: Column) -> Column:
         # `left` is the chance not yet used up, in units of this count's probability. The answer is kept negated.
         return F.when(left < 0, left).when(left < 1, -1.0 - count).otherwise((left - 1) * (count + 1) / mean)
 
-    highest = F.ceil(mean + 6 * F.sqrt(mean) + 4)
+    small_mean = F.least(mean, F.lit(_EXACT_POISSON_UP_TO))
+    highest = F.ceil(small_mean + 6 * F.sqrt(small_mean) + 4)
     walked = F.aggregate(
         F.sequence(F.lit(0), highest),
         chance * F.exp(mean),

@@ -72,7 +72,7 @@ class Examples:
         rows = F.col("train") + F.col("test")
         tossed = heads(rows, random_bits("toss", examples.grid.place_in_group(), LABEL, seed=seed))
         train = F.when(F.col("network").isin(networks), tossed).otherwise(F.col("train"))
-        return replace(examples, cells=examples.cells.withColumns({"train": train, "test": rows - train, "copies": train}))
+        return cls(examples.grid, examples.cells.withColumns({"train": train, "test": rows - train, "copies": train}))
 
     def rebalanced(self, divisor: float | Column = DIVISOR, seed: int = SEED) -> Examples:
         """Resample each group's executed training rows. One draw per cell is the sum of one draw per row."""

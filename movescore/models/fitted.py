@@ -23,7 +23,7 @@ from movescore.operators.features import assembler
 from movescore.operators.skew import join_lookup
 from movescore.runtime import in_parallel, materialize
 from movescore.schemas import BY_NETWORK, FEATURES
-from movescore.sources.storage import Location, folder_name
+from movescore.sources.storage import Location, folder_name, folder_text
 
 CELLS_PER_SCORING_TASK = 200_000
 
@@ -94,28 +94,32 @@ class FittedModels:
         return reduce(DataFrame.union, in_parallel(cells.sparkSession, scored, self._grid.edges), nothing)
 
 
-def save_models(spark: SparkSession, models: FittedModels, folder: str) -> list[str]:
-    """Store each network's pipeline as `<folder>/<network>`, in Spark ML's format, and return the networks."""
+def save_models(spark: SparkSession, models: FittedModels, folder: str, settings: Mapping) -> None:
+    """Store each network's pipeline as `<folder>/<network>` in Spark ML's format.
+
+    A pipeline holds its feature order and its classifier's parameters. `settings` are the others it was made with.
+    """
     root = Location(spark, folder)
 
-    def save(group: tuple) -> str:
+    def save(group: tuple) -> None:
         (network,) = group
         with naming_networks("save the model", network), root.staging() as staged:
             models.pipelines[group].save(str(staged))
-            root.swap_in(folder_name(network), staged)
-        return network
+            (staged / "settings.json").write_record(dict(settings))
+            root.swap_in({folder_name(network): staged})
 
-    return in_parallel(spark, save, models.pipelines)
+    in_parallel(spark, save, models.pipelines)
 
 
-def load_models(spark: SparkSession, folder: str, networks: Iterable[str]) -> FittedModels:
-    """The saved models of the given networks. Features, their order and all settings come from storage."""
+def load_models(spark: SparkSession, folder: str, networks: Iterable[str] | None = None) -> FittedModels:
+    """The saved models of the given networks, or of all. Features and their order come from storage."""
+    saved = {folder_text(name): place for name, place in Location(spark, folder).entries().items()}
 
     def load(network: str) -> tuple[tuple, PipelineModel]:
         with naming_networks("read the saved model", network):
-            return (network,), PipelineModel.load(f"{folder}/{folder_name(network)}")
+            return (network,), PipelineModel.load(str(saved.get(network, f"{folder}/{folder_name(network)}")))
 
-    pipelines = dict(in_parallel(spark, load, networks))
+    pipelines = dict(in_parallel(spark, load, saved if networks is None else networks))
     feature_lists = {tuple(pipeline.stages[0].getInputCols()) for pipeline in pipelines.values()}
     if len(feature_lists) > 1:
         raise NetworkError("combine the differing features in the saved models", (name for (name,) in pipelines))

@@ -136,7 +136,7 @@ def shuffled_feature_error(rows: DataFrame, nodes: DataFrame, seed: int = SEED)
     )
     seats = so_far(["circle", "network"], "seat")
     next_seat = Window.partitionBy("circle", "network").orderBy("seat")
-    neighbours = {f"next_{name}": F.coalesce(F.lead(name).over(next_seat), F.first(name).over(seats)) for name in FEATURES}
+    neighbours = {f"next_{x}": F.coalesce(F.lead(x).over(next_seat), F.first(x).over(seats)) for x in FEATURES}
     variants = dealt.withColumns(neighbours).withColumn("feature", each_of([_UNSHUFFLED, *FEATURES]))
     shuffled = variants.withColumns({name: F.expr(f"IF(feature = '{name}', next_{name}, {name})") for name in FEATURES})
 

@@ -91,14 +91,15 @@ def _try(
         [(name, scales[name].means, scales[name].factors, own.tolist()) for name, own in weights.items()],
         "network string, means array<double>, factors array<double>, weights array<double>",
     )
-    terms = ["1D", *(f"(({name} - means[{i}]) * factors[{i}])" for i, name in enumerate(features))]
-    margin = " + ".join(f"weights[{i}] * {term}" for i, term in enumerate(terms))
-    gradient = ", ".join(f"avg((chance - {LABEL}) * {term})" for term in terms)
-    curvature = ", ".join(f"avg(chance * (1 - chance) * {one} * {other})" for one in terms for other in terms)
+    standardised = ["1D AS z0", *(f"({x} - means[{i}]) * factors[{i}] AS z{i + 1}" for i, x in enumerate(features))]
+    terms, upper = range(len(standardised)), np.triu_indices(len(standardised))
+    margin = " + ".join(f"weights[{i}] * z{i}" for i in terms)
+    gradient = ", ".join(f"sum((chance - {LABEL}) * z{i}) / count(*)" for i in terms)
+    curvature = ", ".join(f"sum(chance * (1 - chance) * z{i} * z{j}) / count(*)" for i, j in zip(*upper))
     unfinished = rows.where(F.col("network").isin(list(weights)))
     means = (
         join_lookup(unfinished, parameters, ["network"], 3 * len(terms) * len(weights))
-        .selectExpr("*", f"{margin} AS margin", "1 / (1 + exp(-margin)) AS chance")
+        .selectExpr("network", LABEL, *standardised, f"{margin} AS margin", "1 / (1 + exp(-margin)) AS chance")
         .groupBy("network")
         .agg(
             F.expr(f"avg(greatest(margin, 0D) + log1p(exp(-abs(margin))) - {LABEL} * margin)"),
@@ -109,7 +110,8 @@ def _try(
     ridge = np.diag([0.0] + [2 * penalty] * len(features))
     trials = {}
     for network, log_loss, slopes, bends in means.collect():
-        own = weights[network]
-        step = np.linalg.solve(np.reshape(bends, ridge.shape) + ridge, slopes + ridge @ own)
+        own, hessian = weights[network], np.zeros_like(ridge)
+        hessian[upper] = hessian.T[upper] = bends
+        step = np.linalg.solve(hessian + ridge, slopes + ridge @ own)
         trials[network] = _Trial(own, log_loss, log_loss + own @ ridge @ own / 2, step)
     return trials

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from movescore.errors import JobError
 from movescore.operators.features import networks_of
 from movescore.runtime import local_table
 from movescore.schemas import FOREST_NODES
@@ -47,7 +48,7 @@ class ModelRegistry:
         available = networks_of(self.nodes(version))
         promoted = available if networks is None else list(networks)
         if absent := sorted(set(promoted) - set(available)):
-            raise ValueError(f"Version {version} has no forest for {absent}")
+            raise JobError(f"Version {version} has no forest for {absent}")
         self._service.next_in_sequence().write_record(self.in_service() | dict.fromkeys(promoted, version))
 
     def in_service(self) -> dict[str, str]:

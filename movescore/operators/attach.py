@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from movescore.functions.decision import DEFAULT_CUTOFF, has_probability, is_labelled, prediction
-from movescore.operators.skew import first_per_key, join_salted
+from movescore.operators.skew import first_per_key, join_hot_keys_apart
 from movescore.schemas import BUSINESS_COLUMNS, FEATURES, LABEL
 
 CHAMPION, CHALLENGER = "champion", "challenger"
@@ -41,7 +41,7 @@ def settled_outcomes(outcomes: DataFrame) -> DataFrame:
 
 def attach_scores(rows: DataFrame, score_log: DataFrame, model_name: str = CHAMPION) -> DataFrame:
     """Add a model's latest stored score to each row by `rec_id`, never gaining or losing a row."""
-    return join_salted(rows, latest_scores(score_log, model_name), ["rec_id"])
+    return join_hot_keys_apart(rows, latest_scores(score_log, model_name), ["rec_id"])
 
 
 def distinct_combinations(prepared: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def match_by_features(prepared: DataFrame, scored_combinations: DataFrame) -> Da
     ids were built this way; to score rows one for one, apply the model to the rows themselves.
     """
     keys = ["network", *FEATURES]
-    return join_salted(prepared.drop(LABEL), scored_combinations.select(*keys, LABEL, "probability"), keys)
+    return join_hot_keys_apart(prepared.drop(LABEL), scored_combinations.select(*keys, LABEL, "probability"), keys)
 
 
 def reconcile(published: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -19,9 +19,11 @@ from movescore.schemas import MODEL_KEY
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RESAMPLES = 200
-SCORES_PER_STRETCH = 2_000
+SCORES_PER_STRETCH = 2_500
 
-_POISSON_1_CDF = np.cumsum(np.exp(-1) / np.cumprod([1.0, *range(1, 18)]))
+# The Poisson count with mean 1 for each value of 16 random bits.
+_POISSON_1_CDF = np.cumsum(np.exp(-1) / np.cumprod([1.0, *range(1, 12)]))
+_POISSON_1_DRAWS = np.searchsorted(_POISSON_1_CDF, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
 
 
 def auc_interval(
@@ -73,28 +75,29 @@ def _resampled_sums(stretch: pd.DataFrame, resamples: int) -> dict[str, np.ndarr
         _resampled_counts(stretch[side].to_numpy(), stretch[f"{side}_seed"].to_numpy().astype(np.uint64), resamples)
         for side in ("executed", "unexecuted")
     )
+    at_or_below, tied = (np.einsum("sr,sr->r", executed, rivals) for rivals in (unexecuted.cumsum(axis=0), unexecuted))
     return {
-        "executed": executed.sum(axis=0),
-        "unexecuted": unexecuted.sum(axis=0),
-        "ordered_pairs": (executed * (unexecuted.cumsum(axis=0) - unexecuted / 2)).sum(axis=0),
+        "executed": executed.sum(axis=0).astype(np.int64),
+        "unexecuted": unexecuted.sum(axis=0).astype(np.int64),
+        "ordered_pairs": at_or_below - tied / 2,
         "resample": np.arange(resamples + 1),
     }
 
 
 def _resampled_counts(counts: np.ndarray, seeds: np.ndarray, resamples: int) -> np.ndarray:
     """A row per score: its count, then a Poisson draw with that mean for each resample."""
-    drawn = np.zeros((len(counts), resamples + 1), dtype=np.int64)
+    drawn = np.zeros((len(counts), resamples + 1))
     drawn[:, 0] = counts
     single = counts == 1
-    drawn[single, 1:] = np.searchsorted(_POISSON_1_CDF, _uniforms(seeds[single], resamples))
+    drawn[single, 1:] = _POISSON_1_DRAWS[_random_shorts(seeds[single], resamples)]
     for tied in np.flatnonzero(counts > 1):
         drawn[tied, 1:] = np.random.default_rng(seeds[tied]).poisson(counts[tied], resamples)
     return drawn
 
 
-def _uniforms(seeds: np.ndarray, length: int) -> np.ndarray:
-    """A row of uniform draws per seed, from the SplitMix64 generator and its published constants."""
-    state = seeds[:, None] + np.arange(1, length + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+def _random_shorts(seeds: np.ndarray, length: int) -> np.ndarray:
+    """A row of 16-bit draws per seed, four from each output of the SplitMix64 generator (published constants)."""
+    state = seeds[:, None] + np.arange(1, length // 4 + 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     state = (state ^ (state >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     state = (state ^ (state >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return (state ^ (state >> np.uint64(31))) / 2.0**64
+    return (state ^ (state >> np.uint64(31))).view(np.uint16)[:, :length]

@@ -1,7 +1,7 @@
 """Check whether probabilities mean what they say, and map them to real execution rates."""
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -76,14 +76,24 @@ def isotonic_mapping(scores: DataFrame, keys: Sequence[str] = MODEL_KEY) -> Data
 
 
 def _pooled(pools: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    """Pool within each span of `width` neighbouring ranges."""
-    spans = pools.withColumn("span", F.expr(f"{RANGE} div {width}"))
-    return spans.groupBy(*keys, "span").applyInPandas(_pool_adjacent_violators, spans.schema).drop("span")
+    """Pool within each span of `width` neighbouring ranges. A task holds one batch and its pools so far."""
+    spans, span_keys = pools.withColumn("span", F.expr(f"{RANGE} div {width}")), [*keys, "span"]
+
+    def pool_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unfinished = []
+        for batch in batches:
+            by_span = pd.concat([*unfinished, batch]).groupby(span_keys, sort=False)
+            pooled = [_pool_adjacent_violators(span) for _, span in by_span]
+            yield from pooled[:-1]
+            unfinished = pooled[-1:]
+        yield from unfinished
+
+    ascending = spans.repartition(*span_keys).sortWithinPartitions(*span_keys, "probability")
+    return ascending.mapInPandas(pool_batches, spans.schema).drop("span")
 
 
 def _pool_adjacent_violators(pools: pd.DataFrame) -> pd.DataFrame:
-    """Merge neighbours until the rates rise strictly. A pool is kept as its first row with the summed counts."""
-    pools = pools.sort_values("probability")
+    """Merge ascending neighbours until the rates rise strictly. A pool is its first row with the summed counts."""
     stack = []
     for first, (rows, executed) in enumerate(zip(pools["row_count"].tolist(), pools["executed_rows"].tolist())):
         while stack and stack[-1][2] * rows >= executed * stack[-1][1]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from movescore.functions.decision import is_labelled
 from movescore.functions.text import read_date, read_integer
 from movescore.functions.values import is_finite, utc_day
-from movescore.schemas import BY_NETWORK, FEATURES, LABEL, LEAD_TIME
+from movescore.schemas import BY_NETWORK, DAILY, FEATURES, LABEL, LEAD_TIME, TRAINING
 
 
 def typed(rows: DataFrame) -> DataFrame:
@@ -55,6 +55,11 @@ def feature_values(prepared: DataFrame, features: Sequence[str], keep: Sequence[
     return doubles.unpivot(list(keep), list(features), "feature", "value")
 
 
+def both_kinds(training: DataFrame, daily: DataFrame) -> DataFrame:
+    """Two frames with the same columns as one, told apart by a first column `kind`."""
+    return training.select(F.lit(TRAINING).alias("kind"), "*").union(daily.select(F.lit(DAILY), "*"))
+
+
 def networks_of(rows: DataFrame) -> list[str]:
     """The names of the networks that occur, in ascending byte order."""
     return sorted(row.network for row in rows.select("network").distinct().collect())

@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from movescore.functions.decision import is_executed, is_labelled, is_unexecuted
 from movescore.functions.text import read_date, read_integer
 from movescore.functions.values import is_finite, utc_day
-from movescore.operators.features import days_late, is_usable, prepare, value_of_move
-from movescore.schemas import FEATURES, LABEL
+from movescore.operators.features import both_kinds, days_late, prepare, value_of_move
+from movescore.schemas import DELIVERY_KEY, FEATURES, LABEL
+
+
+def input_quality(history: DataFrame, daily: DataFrame) -> DataFrame:
+    """The `quality_counts` of both inputs."""
+    return both_kinds(quality_counts(history, ["rec_id"]), quality_counts(daily, DELIVERY_KEY))
 
 
 def quality_counts(rows: DataFrame, row_key: Sequence[str]) -> DataFrame:
@@ -33,15 +38,10 @@ def quality_counts(rows: DataFrame, row_key: Sequence[str]) -> DataFrame:
     return counts.withColumn("trainable", F.expr("usable_executed > 0 AND usable_unexecuted > 0"))
 
 
-def usable_counts(prepared: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Per network: all rows, those without finite features, the usable ones and the executed among these."""
-    flags = prepared.select("network", LABEL, *features, is_usable(features).alias("usable"))
-    return flags.groupBy("network").agg(
-        F.count("*").alias("input_rows"),
-        F.count_if(~is_finite(*features)).alias("incomplete_rows"),
-        F.count_if("usable").alias("usable_rows"),
-        F.count_if(F.col("usable") & is_executed()).alias("executed_rows"),
-    )
+def incomplete_counts(prepared: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Per network, all rows and those that no model can take because a feature is not finite."""
+    incomplete = F.count_if(~is_finite(*features))
+    return prepared.groupBy("network").agg(F.count("*").alias("input_rows"), incomplete.alias("incomplete_rows"))
 
 
 def feed_counts(daily: DataFrame) -> DataFrame:

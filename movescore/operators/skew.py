@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 from movescore.runtime import materialize, parallelism, rough_quantiles
 
 BROADCAST_VALUES = 4_000_000
-MAX_SALTS = 1024
+MAX_SALTS = 4096
+SALTS_PER_TASK = 4
 COPIES_PER_BLOCK = 10_000
 
 
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Compute a frame of short columns, and mark it for broadcast if it turns out small."""
+    frame = materialize(frame)
+    return F.broadcast(frame) if _value_count(frame) <= BROADCAST_VALUES else frame
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], lookup_values: int) -> DataFrame:
     """Left join to a table known to hold `lookup_values` numbers: broadcast if that is small, else salted."""
     if lookup_values <= BROADCAST_VALUES:
@@ -23,7 +30,24 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], lookup_va
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left join to an aggregate that is likely to be small. It is computed first, so that its size can be checked."""
     summary = materialize(summary)
-    return join_lookup(rows, summary, on, summary.count() * len(summary.columns))
+    return join_lookup(rows, summary, on, _value_count(summary))
+
+
+def join_hot_keys_apart(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left join for rows that may hold masses of exact copies, which no salt taken from their values can spread.
+
+    The rows of hot keys stay in the tasks that read them, and their partners come to them.
+    Only if those are too many for that are the rows dealt out evenly and salted by where they landed.
+    """
+    is_hot = _hot_key_condition(rows, on)
+    if is_hot is None:
+        return rows.join(other, list(on), "left")
+    hot, partners = rows.where(is_hot), materialize(other.where(is_hot))
+    if _value_count(partners) <= BROADCAST_VALUES:
+        joined_hot = hot.join(F.broadcast(partners), list(on), "left")
+    else:
+        joined_hot = join_salted(hot.repartition(_salt_count(rows)), partners, on, keys_like=hot)
+    return rows.where(~is_hot).join(other, list(on), "left").unionByName(joined_hot)
 
 
 def join_salted(
@@ -35,14 +59,15 @@ def join_salted(
 ) -> DataFrame:
     """Left join that spreads the rows of each hot key over many tasks.
 
-    Only hot keys get a salt, so only their partners are repeated. `where` narrows the matches further.
-    `keys_like` is a frame with the same keys as `rows` that is cheaper to scan for the hot ones.
+    Only hot keys get a salt, so only their partners are repeated. The salt does not depend on row order,
+    so a repeated task sends every row the same way. `where` narrows the matches further. `keys_like`
+    is a frame with the same keys as `rows` that is cheaper to scan for the hot ones.
     """
-    salts = min(parallelism(rows.sparkSession), MAX_SALTS)
-    keys = list(on)
-    if hot_hashes := _hot_key_hashes(rows if keys_like is None else keys_like, on, salts):
-        is_hot = F.hash(*on).isin(hot_hashes)
-        rows = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    keys, is_hot = list(on), _hot_key_condition(rows if keys_like is None else keys_like, on)
+    if is_hot is not None:
+        salts = _salt_count(rows)
+        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+        rows = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
         other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
         keys.append("_salt")
     theirs = {key: f"_other_{key}" for key in keys}
@@ -51,13 +76,22 @@ def join_salted(
     return joined.drop("_salt", *theirs.values())
 
 
-def _hot_key_hashes(rows: DataFrame, on: Sequence[str], tasks: int) -> list[int]:
-    """Hashes of the keys that hold more than one task's share of the rows, found without a shuffle.
+def _value_count(frame: DataFrame) -> int:
+    return frame.count() * len(frame.columns)
+
+
+def _salt_count(rows: DataFrame) -> int:
+    return min(SALTS_PER_TASK * parallelism(rows.sparkSession), MAX_SALTS)
+
+
+def _hot_key_condition(rows: DataFrame, on: Sequence[str]) -> Column | None:
+    """True for the keys that hold about a task's share of the rows or more; None if there is no such key.
 
-    Such a key covers several neighbouring quantiles of the hashes, so there are at most 2 * `tasks` of them.
+    A hot key covers several neighbouring quantiles of the key hashes, so it is found without a shuffle.
     """
-    quantiles = rough_quantiles(rows, F.hash(*on), 4 * tasks)
-    return [int(key_hash) for key_hash, times in Counter(quantiles).items() if times > 1]
+    quantiles = rough_quantiles(rows, F.hash(*on), _salt_count(rows))
+    hot_hashes = [int(key_hash) for key_hash, times in Counter(quantiles).items() if times > 1]
+    return F.hash(*on).isin(hot_hashes) if hot_hashes else None
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column) -> DataFrame:

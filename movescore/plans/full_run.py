@@ -4,11 +4,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from movescore.functions.decision import CONFIDENT_CUTOFF
+from movescore.errors import InputError
+from movescore.functions.decision import CONFIDENT_CUTOFF, DEFAULT_CUTOFF
 from movescore.functions.values import is_finite
-from movescore.models.fitted import FittedModels
+from movescore.models.fitted import FittedModels, load_models
 from movescore.operators.attach import merge_with_history, published_columns
-from movescore.operators.features import networks_of, prepare, typed
+from movescore.operators.features import prepare, typed
 from movescore.plans.scoring import publication_counts, report_beside
 from movescore.plans.training import TrainingSettings, train
 from movescore.runtime import run_together
@@ -46,19 +47,43 @@ def train_and_publish(
     history, deliveries = read_inputs(spark, training, daily)
     with training.naming_networks():
         run = train(history, settings)
-    with daily.naming_networks():
-        report, scored, networks = run_together(
-            spark, run.evaluate, lambda: run.models.score(prepare(deliveries)), lambda: networks_of(deliveries)
+        report, published = run_together(
+            spark,
+            run.evaluate,
+            lambda: _publish(run.models, daily, deliveries, output, settings.cutoff, history if with_history else None),
         )
+    report_beside(output, training_report=report)
+    return FullRun(run.models, report, published)
 
-    if with_history:
-        rows, last_column = merge_with_history(typed(history), scored), "origin"
-        networks += networks_of(report)
-    else:
-        rows, last_column = scored.where(is_finite(*settings.features)), "delivered_at"
-    columns = published_columns(rows, "probability", "rec_id", "network", last_column, cutoff=settings.cutoff)
-    published = output.replace(columns, [*networks, *daily.networks])
 
-    published_daily = published.where("origin = 'daily'") if with_history else published
-    report_beside(output, training_report=report, publication_report=publication_counts(deliveries, published_daily))
-    return FullRun(run.models, report, published)
+def publish_with_saved_models(
+    spark: SparkSession, daily: Input, models_folder: str, output: NetworkTables, cutoff: float = DEFAULT_CUTOFF
+) -> DataFrame:
+    """The second half of the run on its own, with the models of an earlier training. Returns the published tables."""
+    output.refuse_to_overwrite([*daily.paths.values(), models_folder])
+    (deliveries,) = read_inputs(spark, daily)
+    models = load_models(spark, models_folder)
+    if not models.pipelines:
+        raise InputError(f"{models_folder} holds no saved model")
+    return _publish(models, daily, deliveries, output, cutoff)
+
+
+def _publish(
+    models: FittedModels,
+    daily: Input,
+    deliveries: DataFrame,
+    output: NetworkTables,
+    cutoff: float,
+    history: DataFrame | None = None,
+) -> DataFrame:
+    with daily.naming_networks():
+        scored = models.score(prepare(deliveries))
+        if history is None:
+            rows, last_column = scored.where(is_finite(*models.features)), "delivered_at"
+        else:
+            rows, last_column = merge_with_history(typed(history), scored), "origin"
+        columns = published_columns(rows, "probability", "rec_id", "network", last_column, cutoff=cutoff)
+        published = output.replace(columns, [*daily.networks, *(network for (network,) in models.pipelines)])
+    published_daily = published if history is None else published.where("origin = 'daily'")
+    report_beside(output, publication_report=publication_counts(deliveries, published_daily))
+    return published

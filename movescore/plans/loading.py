@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from movescore.operators.features import days_late, typed
-from movescore.sources.inputs import DAILY, TRAINING, Input, read_inputs
+from movescore.schemas import DAILY, TRAINING
+from movescore.sources.inputs import Input, read_inputs
 
 
 def load_training(spark: SparkSession, folders: Mapping[str, str], fmt: str = "parquet") -> DataFrame:

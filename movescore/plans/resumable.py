@@ -29,7 +29,7 @@ class ResumableRun:
     def attempt(self, rows: DataFrame, networks: list[str] | None = None) -> None:
         """Publish the unfinished networks in ascending order of name, stopping at the first that fails."""
         networks = networks_of(rows) if networks is None else networks
-        remaining = sorted(set(networks) - set(self.finished()))
+        remaining = sorted({*networks, *self.output.published_before()}.difference(self.finished()))
         record = self._attempts.next_in_sequence()
         record.write_record({"remaining": remaining})
         attempt_no = int(record.name)

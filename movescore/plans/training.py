@@ -3,20 +3,21 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from movescore.functions.decision import DEFAULT_CUTOFF, prediction
 from movescore.functions.draws import SEED
 from movescore.models.examples import Examples
 from movescore.models.export import node_table
-from movescore.models.fitted import FittedModels
+from movescore.models.fitted import FittedModels, save_models
 from movescore.models.learners import Learner, RandomForest
 from movescore.models.training import fit_models
 from movescore.operators.features import is_usable, prepare
 from movescore.operators.sampling import DIVISOR, half, in_train_half
-from movescore.runtime import materialize
+from movescore.runtime import materialize, run_together
 from movescore.schemas import FEATURES, LABEL
+from movescore.sources.inputs import Input, read_inputs
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,10 @@ class TrainingSettings:
     cutoff: float = DEFAULT_CUTOFF
     seed: int = SEED
 
+    def as_record(self) -> dict:
+        """What a saved model does not say about itself."""
+        return {"features": list(self.features), "divisor": self.divisor, "cutoff": self.cutoff, "seed": self.seed}
+
     def rebalance(self, examples: Examples) -> Examples:
         """Resample each group's executed training rows."""
         return examples.rebalanced(self.divisor, self.seed)
@@ -63,6 +68,17 @@ def train(history: DataFrame, settings: TrainingSettings = TrainingSettings()) -
     return TrainingRun(fit_models(examples, settings.learner), examples, settings)
 
 
+def train_and_save(
+    spark: SparkSession, training: Input, folder: str, settings: TrainingSettings = TrainingSettings()
+) -> DataFrame:
+    """Check and read the input, fit a model per network and store it in `folder`. Returns their evaluation."""
+    (history,) = read_inputs(spark, training)
+    with training.naming_networks():
+        run = train(history, settings)
+    report, _ = run_together(spark, run.evaluate, lambda: save_models(spark, run.models, folder, settings.as_record()))
+    return report
+
+
 def score_both_halves(history: DataFrame, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
     """Fit on the recommendations of the train half, then score every usable one of both halves once."""
     usable = prepare(history).where(is_usable(settings.features))

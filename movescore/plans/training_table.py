@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from movescore.functions.decision import is_labelled
 from movescore.operators.attach import latest_deliveries, settled_outcomes
 from movescore.operators.features import typed
-from movescore.operators.skew import first_per_key, join_salted
+from movescore.operators.skew import broadcast_if_small, first_per_key, join_hot_keys_apart
 from movescore.runtime import cached, local_table
-from movescore.schemas import HISTORY, LABEL
+from movescore.schemas import LABEL, MOVE_HISTORY
 from movescore.sources.tables import IDS_PER_BLOCK, PartitionedTable
 
 # Where a row's label came from, if from a report: the label before any report, and the report that counts.
@@ -23,7 +23,7 @@ class TrainingTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, ids_per_block: int = IDS_PER_BLOCK):
-        schema = _from_history(local_table(spark, [], HISTORY)).schema
+        schema = _from_history(local_table(spark, [], MOVE_HISTORY)).schema
         self._table = PartitionedTable.by_id(spark, path, schema, ids_per_block)
 
     def read(self) -> DataFrame:
@@ -45,12 +45,12 @@ class TrainingTable:
             .withColumn("merge_action", F.expr("IF(merge_action IN ('kept', 'updated'), 'updated', 'inserted')"))
         )
         with cached(_without_report(newer)) as rows:
-            self._table.upsert(rows, rows.select("rec_id"), blocks)
+            self._table.upsert(rows, broadcast_if_small(rows.select("rec_id")), blocks)
 
     def merge_outcomes(self, outcomes: DataFrame) -> None:
         """Give each stored recommendation the label of its last confirmed report; nothing else changes."""
         blocks = self._table.partitions_of(outcomes.where("rec_id IS NOT NULL"))
-        reports = settled_outcomes(outcomes).select("rec_id", F.struct("*").alias("report"))
+        reports = broadcast_if_small(settled_outcomes(outcomes)).select("rec_id", F.struct("*").alias("report"))
         report_wins = F.expr("""report.outcome_id IS NOT NULL AND (outcome_id IS NULL
             OR (report.confirmed_at, report.outcome_id) > (confirmed_at, outcome_id))""")
         changes = {
@@ -64,7 +64,7 @@ class TrainingTable:
 
     def unusable_reports(self, outcomes: DataFrame) -> DataFrame:
         """The reports that can change no label, with the `reason`: 'label' or 'unknown_recommendation'."""
-        matched = join_salted(outcomes, self.read().select("rec_id", F.lit(True).alias("is_known")), ["rec_id"])
+        matched = join_hot_keys_apart(outcomes, self.read().selectExpr("rec_id", "true AS is_known"), ["rec_id"])
         reason = F.when(~F.coalesce(is_labelled(), F.lit(False)), "label").when(
             F.isnull("is_known"), "unknown_recommendation"
         )

@@ -14,11 +14,11 @@ from movescore.operators.features import prepare
 from movescore.plans import promotion, studies, training
 from movescore.plans.full_run import CONFIDENT_SETTINGS, train_and_publish
 from movescore.plans.seeded_replay import replay_seeded_run
-from movescore.queries.publishing import fresh_output
-from movescore.runtime import log_report, run_together, scratch_folder
-from movescore.schemas import DELIVERY_KEY, FEATURES
+from movescore.queries.shared import fresh_output
+from movescore.runtime import log_report, scratch_folder
+from movescore.schemas import DAILY, DELIVERY_KEY, FEATURES, TRAINING
 from movescore.sources.datasets import load, table_path
-from movescore.sources.inputs import DAILY, TRAINING, Input, read_inputs
+from movescore.sources.inputs import Input
 from movescore.sources.tables import replace_table
 
 SAME_SCORE_TOLERANCE = 1e-12
@@ -41,9 +41,7 @@ def confident_merge_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_evaluate_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training job: fit and save a forest per network, and report counts, ROC area and confusion matrix."""
-    (history,) = read_inputs(spark, _inputs(data_dir)[0])
-    run, folder = training.train(history), scratch_folder(spark, "models")
-    report, _ = run_together(spark, run.evaluate, lambda: save_models(spark, run.models, folder))
+    report = training.train_and_save(spark, _inputs(data_dir)[0], scratch_folder(spark, "models"))
     rows = (f"{part}_rows" for part in ("input", "usable", "executed", "train", "test"))
     return report.select("network", *rows, "train_unexecuted", "balanced_rows", "auc_roc", "tn", "fp", "fn", "tp")
 
@@ -79,8 +77,9 @@ def fit_export_forests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each network's model, load it again and score every daily delivery with both."""
-    fitted, folder = training.train(load(spark, data_dir, "move_history")).models, scratch_folder(spark, "models")
-    loaded = load_models(spark, folder, save_models(spark, fitted, folder))
+    run, folder = training.train(load(spark, data_dir, "move_history")), scratch_folder(spark, "models")
+    save_models(spark, run.models, folder, run.settings.as_record())
+    fitted, loaded = run.models, load_models(spark, folder)
     daily = prepare(load(spark, data_dir, "move_daily")).where(is_finite(*FEATURES))
     scored = daily.select(*DELIVERY_KEY, "network", *FEATURES)
     for name, models in {"fitted_probability": fitted, "loaded_probability": loaded}.items():
@@ -92,8 +91,9 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated ROC area of four forest sizes per network; each network's best is refitted and saved."""
-    tuning = studies.tune_forests(load(spark, data_dir, "move_history"))
-    save_models(spark, tuning.best_models, scratch_folder(spark, "models"))
+    settings = training.TrainingSettings()
+    tuning = studies.tune_forests(load(spark, data_dir, "move_history"), settings=settings)
+    save_models(spark, tuning.best_models, scratch_folder(spark, "models"), settings.as_record())
     return tuning.results
 
 

@@ -2,37 +2,28 @@
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from movescore.functions.decision import is_executed, is_labelled, is_unexecuted
+from movescore.functions.decision import is_executed, is_unexecuted
 from movescore.operators import sampling
-from movescore.operators.features import assemble, prepare, typed
-from movescore.operators.quality import quality_counts, usable_counts
+from movescore.operators.features import assemble, both_kinds, prepare, typed
+from movescore.operators.quality import incomplete_counts, input_quality
 from movescore.operators.skew import expand_copies
 from movescore.plans.quarantine import separate_faulty_rows
 from movescore.queries import sql_parts as sql
 from movescore.runtime import log_report, scratch_folder
-from movescore.schemas import DELIVERY_KEY, FEATURES, LABEL, LEAD_TIME
+from movescore.schemas import FEATURES, LABEL, LEAD_TIME
 from movescore.sources.datasets import load
-from movescore.sources.inputs import DAILY, TRAINING
 
 _PREPARED_COLUMNS = ("rec_id", "network", "report_run_date", "dispatchdate", LEAD_TIME, *FEATURES, LABEL)
 
 
-def _both_kinds(training: DataFrame, daily: DataFrame) -> DataFrame:
-    return training.select(F.lit(TRAINING).alias("kind"), "*").union(daily.select(F.lit(DAILY), "*"))
-
-
 def _model_input(prepared: DataFrame) -> DataFrame:
     return assemble(prepared).select("rec_id", "network", vector_to_array("features").alias("features"), LABEL)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fail-safe before fitting: faults per input and network, and whether a model can be trained."""
-    return _both_kinds(
-        quality_counts(load(spark, data_dir, "move_history"), ["rec_id"]),
-        quality_counts(load(spark, data_dir, "move_daily"), DELIVERY_KEY),
-    )
+    return input_quality(load(spark, data_dir, "move_history"), load(spark, data_dir, "move_daily"))
 
 
 QUALITY_REPORT_SQL = f"""
@@ -72,7 +63,7 @@ QUARANTINE_BAD_ROWS_SQL = f"""
 def feature_prep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training and daily row with typed dates and label, lead time and the value of the move."""
     tables = (load(spark, data_dir, table) for table in ("move_history", "move_daily"))
-    return _both_kinds(*(prepare(rows).select(*_PREPARED_COLUMNS) for rows in tables))
+    return both_kinds(*(prepare(rows).select(*_PREPARED_COLUMNS) for rows in tables))
 
 
 FEATURE_PREP_SQL = f"""
@@ -83,7 +74,7 @@ FEATURE_PREP_SQL = f"""
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model input of every history row with finite features; the rows left out are counted in the log."""
     history = prepare(load(spark, data_dir, "move_history"))
-    log_report("feature assembly", usable_counts(history).select("network", "input_rows", "incomplete_rows"))
+    log_report("feature assembly", incomplete_counts(history))
     return _model_input(history)
 
 

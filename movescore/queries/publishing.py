@@ -5,27 +5,16 @@ from pyspark.sql import functions as F
 
 from movescore.functions.decision import confident, has_probability, prediction
 from movescore.functions.values import utc_day
-from movescore.models.forests import Forests, load_forests
 from movescore.operators import moves
 from movescore.operators.attach import attach_scores, published_columns, reconcile
 from movescore.operators.features import prepare, typed
 from movescore.plans import scoring
 from movescore.queries import sql_parts as sql
+from movescore.queries.shared import fresh_output, saved_forests
 from movescore.runtime import scratch_folder
-from movescore.schemas import FEATURES, LABEL
+from movescore.schemas import DAILY, FEATURES, LABEL
 from movescore.sources.datasets import load, table_path
-from movescore.sources.inputs import DAILY, Input
-from movescore.sources.network_tables import NetworkTables
-
-
-def saved_forests(spark: SparkSession, data_dir: str) -> Forests:
-    """The forests in a data folder's node table."""
-    return load_forests(load(spark, data_dir, "forest_nodes"))
-
-
-def fresh_output(spark: SparkSession) -> NetworkTables:
-    """Prediction tables in a new folder of shared storage."""
-    return NetworkTables(spark, scratch_folder(spark, "predictions"))
+from movescore.sources.inputs import Input
 
 
 def daily_score_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,8 +144,8 @@ def top_moves_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_MOVES_PER_SITE_SQL = f"""
     SELECT network, site AS sourcedc, run_date,
-           (row_number() OVER (PARTITION BY network, site, run_date ORDER BY round(expected_value, 6) DESC, rec_id))::INT
-               AS rank_no,
+           (row_number() OVER (PARTITION BY network, site, run_date
+                               ORDER BY round(expected_value, 6) DESC, rec_id))::INT AS rank_no,
            rec_id, probability, expected_value
     FROM (SELECT *, {sql.code("sourcedc")} AS site, report_run_date AS run_date,
                  probability * value_of_move AS expected_value FROM {sql.scored(sql.latest(sql.DAILY))})

@@ -22,8 +22,9 @@ SETTLED_OUTCOMES = """(
 
 
 def _date(column: str) -> str:
-    year, month, day = (f"try_cast(regexp_extract({column}, '{_DATE}', {part}) AS INT)" for part in (1, 2, 3))
-    return f"try(make_date(nullif({year}, 0), coalesce({month}, 1), coalesce({day}, 1))) AS {column}"
+    year, month, day = (f"nullif(regexp_extract({column}, '{_DATE}', {part}), '')" for part in (1, 2, 3))
+    full_day = f"nullif({year}, '0000') || '-' || coalesce({month}, '1') || '-' || coalesce({day}, '1')"
+    return f"try_cast({full_day} AS DATE) AS {column}"
 
 
 def prepared(table: str) -> str:
@@ -95,8 +96,8 @@ def paths(rows: str) -> str:
 
 def scored(rows: str, join: str = "JOIN") -> str:
     """Prepared rows with the saved forests' `probability`."""
-    leaf_means = f"SELECT {POINT}, avg(share) AS probability FROM {paths(rows)} WHERE split_feature = 'leaf' GROUP BY ALL"
-    return f"(SELECT * FROM {rows} {join} ({leaf_means}) USING ({POINT}))"
+    means = f"SELECT {POINT}, avg(share) AS probability FROM {paths(rows)} WHERE split_feature = 'leaf' GROUP BY ALL"
+    return f"(SELECT * FROM {rows} {join} ({means}) USING ({POINT}))"
 
 
 HISTORY = prepared("move_history")

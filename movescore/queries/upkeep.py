@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from movescore.plans.backfill import HistoryScores
 from movescore.plans.training_table import TrainingTable
 from movescore.queries import sql_parts as sql
-from movescore.queries.publishing import saved_forests
+from movescore.queries.shared import saved_forests
 from movescore.runtime import run_together, scratch_folder
-from movescore.schemas import DAILY
+from movescore.schemas import MOVE_DAILY
 from movescore.sources.datasets import load
 from movescore.sources.tables import replace_table
 
@@ -19,7 +19,7 @@ def upsert_daily_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     table = TrainingTable(spark, scratch_folder(spark, "training-table"))
     table.store(load(spark, data_dir, "move_history"))
     table.merge_deliveries(load(spark, data_dir, "move_daily"))
-    return table.read().select(*DAILY.names, "merge_action")
+    return table.read().select(*MOVE_DAILY.names, "merge_action")
 
 
 UPSERT_DAILY_INTO_HISTORY_SQL = f"""
@@ -27,7 +27,8 @@ UPSERT_DAILY_INTO_HISTORY_SQL = f"""
            if(rec_id IN (SELECT rec_id FROM move_history), 'updated', 'inserted') AS merge_action
     FROM {sql.latest(sql.DAILY)}
     UNION ALL
-    SELECT rec_id, network, {sql.BUSINESS}, NULL, 'kept' FROM {sql.DISTINCT_HISTORY} ANTI JOIN move_daily USING (rec_id)"""
+    SELECT rec_id, network, {sql.BUSINESS}, NULL, 'kept'
+    FROM {sql.DISTINCT_HISTORY} ANTI JOIN move_daily USING (rec_id)"""
 
 
 def apply_late_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

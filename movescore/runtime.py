@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from movescore.errors import ConfigError
+
 log = logging.getLogger("movescore")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -34,7 +36,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root is None:
         if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+            raise ConfigError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="movescore-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)

@@ -21,6 +21,9 @@ def _schema(**columns: DataType) -> StructType:
 # The supply networks that deliver recommendations.
 NETWORKS = ("npw", "frozen", "ambient", "chilled")
 
+# The two kinds of input: labelled past recommendations, and the deliveries that are to be scored.
+TRAINING, DAILY = "training", "daily"
+
 # The business columns of a recommendation as delivered, in the order of the published tables.
 _BUSINESS = {
     "materialid_batchoutput": StringType(),
@@ -59,11 +62,11 @@ BY_NETWORK = ("network",)
 DELIVERY_KEY = ("rec_id", "delivered_at")
 MODEL_KEY = ("network", "model_name")
 
-HISTORY = _schema(rec_id=LongType(), network=StringType(), **_BUSINESS)
+MOVE_HISTORY = _schema(rec_id=LongType(), network=StringType(), **_BUSINESS)
 
-DAILY = _schema(rec_id=LongType(), network=StringType(), **_BUSINESS, delivered_at=TimestampType())
+MOVE_DAILY = _schema(rec_id=LongType(), network=StringType(), **_BUSINESS, delivered_at=TimestampType())
 
-OUTCOMES = _schema(
+MOVE_OUTCOMES = _schema(
     outcome_id=LongType(),
     rec_id=LongType(),
     isexecuted=IntegerType(),

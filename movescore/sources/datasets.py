@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from movescore import schemas
 
 TABLE_SCHEMAS = {
-    "move_history": schemas.HISTORY,
-    "move_daily": schemas.DAILY,
-    "move_outcomes": schemas.OUTCOMES,
+    "move_history": schemas.MOVE_HISTORY,
+    "move_daily": schemas.MOVE_DAILY,
+    "move_outcomes": schemas.MOVE_OUTCOMES,
     "score_log": schemas.SCORE_LOG,
     "forest_nodes": schemas.FOREST_NODES,
 }

@@ -2,32 +2,32 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
-from movescore import schemas
 from movescore.errors import STORAGE_FAILURES, InputError, NetworkError
 from movescore.runtime import in_parallel, local_table, log
+from movescore.schemas import BUSINESS_COLUMNS, DAILY, DELIVERY_KEY, LABEL, MOVE_DAILY, MOVE_HISTORY, TRAINING
+from movescore.sources.datasets import watch
 from movescore.sources.network_tables import TRANSACTIONAL_FORMATS
 from movescore.sources.storage import Location
 
-TRAINING = "training"
-DAILY = "daily"
-
 _NUMERIC_COLUMNS = ("qtymovedinpum", "movedvalue", "daystosalvage", "distance")
 _REQUIRED_COLUMNS = {
-    TRAINING: ("report_run_date", "dispatchdate", schemas.LABEL, *_NUMERIC_COLUMNS),
-    DAILY: schemas.BUSINESS_COLUMNS,
+    TRAINING: ("report_run_date", "dispatchdate", LABEL, *_NUMERIC_COLUMNS),
+    DAILY: BUSINESS_COLUMNS,
 }
-_DECLARED = {TRAINING: schemas.HISTORY, DAILY: schemas.DAILY}
+_DECLARED = {TRAINING: MOVE_HISTORY, DAILY: MOVE_DAILY}
 
 
 @dataclass(frozen=True)
@@ -56,11 +56,12 @@ class Input:
         """Name the network if a job inside the block fails on a file of its folder."""
         try:
             yield
-        except STORAGE_FAILURES as failure:
-            affected = [network for network in self.networks if f"{self.paths[network].rstrip('/')}/" in str(failure)]
+        except (NetworkError, *STORAGE_FAILURES) as failure:
+            told = unquote(f"{failure} {failure.__cause__}")
+            affected = [network for network, path in self.paths.items() if _mentions(told, path)]
             if not affected:
                 raise
-            raise NetworkError(f"read the {self.kind} input", affected) from failure
+            raise NetworkError(f"read the {self.kind} input", set(affected) - {None}) from failure
 
     def delivered_on(self, spark: SparkSession, day: date, day_folder: str = "{day}") -> Input:
         """Only the dated subfolders of one day. A network without one has delivered nothing."""
@@ -69,6 +70,10 @@ class Input:
         return replace(self, location={network: str(path) for network, path in folders.items() if path.exists()})
 
 
+def _mentions(message: str, path: str) -> bool:
+    return re.search(rf"{re.escape(unquote(path).rstrip('/'))}(?![\w-])", message) is not None
+
+
 class Fault(NamedTuple):
     """Why a folder cannot be used: 'missing', 'missing_column' or 'wrong_type'."""
 
@@ -117,7 +122,7 @@ class _Folder:
         rows = reader.load(self.path).select([self._column(field).alias(field.name) for field in declared])
         if "rec_id" in self.stored:
             return rows
-        return rows.withColumn("rec_id", F.xxhash64(F.to_json(F.struct("network", *schemas.BUSINESS_COLUMNS))))
+        return rows.withColumn("rec_id", F.xxhash64(F.to_json(F.struct("network", *BUSINESS_COLUMNS))))
 
     def _column(self, declared: StructField) -> Column:
         if declared.name == "network" and self.network is not None:
@@ -128,7 +133,7 @@ class _Folder:
         column = F.col(stored.name)
         if stored.dataType == declared.dataType:
             return column
-        if declared.name == schemas.LABEL and not isinstance(stored.dataType, StringType):
+        if declared.name == LABEL and not isinstance(stored.dataType, StringType):
             column = column.try_cast("int")
         return column.try_cast(declared.dataType)
 
@@ -156,6 +161,17 @@ def read_inputs(spark: SparkSession, *inputs: Input) -> list[DataFrame]:
     return [combined(source) for source in inputs]
 
 
+def watch_deliveries(spark: SparkSession, daily: Input) -> DataFrame:
+    """The Parquet files that arrive in the folders of a daily input, as one stream with a `network` column.
+
+    Streams tell deliveries apart by `rec_id` and `delivered_at`, so a row without them stops the job.
+    """
+    streams = {network: watch(spark, path, "move_daily") for network, path in daily.paths.items()}
+    named = (rows if name is None else rows.withColumn("network", F.lit(name)) for name, rows in streams.items())
+    keys = {key: F.coalesce(key, F.raise_error(f"A streamed delivery has no {key}")) for key in DELIVERY_KEY}
+    return reduce(DataFrame.union, named).withColumns(keys)
+
+
 def check_inputs(spark: SparkSession, *inputs: Input) -> DataFrame:
     """One row per fault, or per sound folder with its row count, and whether a run may start."""
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from movescore.errors import naming_networks
+from movescore.errors import ConfigError, naming_networks
 from movescore.operators.features import networks_of
 from movescore.runtime import cached, in_parallel, local_table
 from movescore.sources.storage import Location, folder_name, folder_text
@@ -39,11 +39,15 @@ class NetworkTables:
         """The networks that have a table here."""
         return self._networks_among(sorted(self.root.entries()))
 
+    def published_before(self) -> list[str]:
+        """The networks whose table an earlier publication put here, and which the next one must therefore replace."""
+        return self._networks_among(self.root.claimed())
+
     def refuse_to_overwrite(self, inputs: Iterable[str]) -> None:
         """Stop if an input lies in the output folder, where publishing could replace it."""
         for path in inputs:
             if self.root.holds(Location(self.spark, path)):
-                raise ValueError(f"The input {path} lies in the output folder {self.root}")
+                raise ConfigError(f"The input {path} lies in the output folder {self.root}")
 
     def read(self, schema: StructType, networks: Iterable[str] | None = None) -> DataFrame:
         """The tables of the given networks, or of all, as one frame."""
@@ -56,7 +60,7 @@ class NetworkTables:
         `networks` are those that readers expect a table for. They, and networks published here
         before, get an empty table if they have no row, so that no stale row stays behind.
         """
-        expected = {*networks, *self._networks_among(self.root.swapped_in())}
+        expected = {*networks, *self.published_before()}
         if self.fmt in TRANSACTIONAL_FORMATS:
             with cached(rows):
                 written = networks_of(rows)
@@ -72,11 +76,12 @@ class NetworkTables:
         writer = rows.where(F.col("network") == network).write.format(self.fmt)
         with naming_networks("write the prediction table", network):
             if self.fmt in TRANSACTIONAL_FORMATS:
+                self.root.claim(self._name(network))
                 writer.mode("overwrite").save(self.path(network))
                 return
             with self.root.staging() as staged:
                 writer.save(str(staged))
-                self.root.swap_in(self._name(network), staged)
+                self.root.swap_in({self._name(network): staged})
 
     def _replace_in_one_pass(self, rows: DataFrame, expected: Iterable[str]) -> list[str]:
         """Write all networks from one scan without a shuffle, then move each table into place."""
@@ -87,7 +92,7 @@ class NetworkTables:
             routes = {bytes.fromhex(name.removeprefix(f"{_ROUTE}=x")).decode(): name for name in staged.names()}
             for network, route in routes.items():
                 with naming_networks("replace the prediction table", network):
-                    self.root.swap_in(self._name(network), staged / route)
+                    self.root.swap_in({self._name(network): staged / route})
         return list(routes)
 
     def _read_one(self, network: str, schema: StructType) -> DataFrame:

@@ -10,10 +10,13 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from datetime import UTC, datetime
+from functools import cached_property
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _REPLACED = "_replaced"
@@ -37,11 +40,18 @@ class Location:
 
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(uri))
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._uri = str(uri)
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._uri)
+
+    @cached_property
+    def _files(self) -> JavaObject:
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._uri.rstrip("/")
 
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self}/{name}")
@@ -110,28 +120,37 @@ class Location:
         finally:
             self._files.delete(folder._path, True)
 
-    def swap_in(self, name: str, staged: Location) -> None:
-        """Make a finished folder the entry `name` of this folder, and keep the entry it replaces."""
-        target, earlier = self / name, self / _REPLACED / name
-        earlier.make_folder()
-        try:
-            if target.exists():
-                target.move_to(earlier.next_in_sequence())
-            staged.move_to(target)
-        except BaseException:
-            if not target.exists() and (retired := self.entries().get(name)):
-                retired.move_to(target)
-            raise
-        self.spark.catalog.refreshByPath(str(target))
-
-    def swapped_in(self) -> list[str]:
-        """The entries that `swap_in` has put here, as opposed to other content of the folder."""
+    def swap_in(self, finished: Mapping[str, Location]) -> None:
+        """Make finished folders the named entries of this folder, and keep the entries that they replace.
+
+        If one of them cannot be put in place, all are taken back.
+        """
+        version = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        with ExitStack() as undo:
+            for name, folder in finished.items():
+                self.claim(name)
+                target, retired = self / name, self / _REPLACED / name / version
+                if target.exists():
+                    target.move_to(retired)
+                    undo.callback(retired.move_to, target)
+                folder.move_to(target)
+                undo.callback(target.move_to, folder)
+            undo.pop_all()
+        for name in finished:
+            self.spark.catalog.refreshByPath(f"{self}/{name}")
+
+    def claim(self, name: str) -> None:
+        """Note that an entry is written by this library, as opposed to other content of the folder."""
+        (self / _REPLACED / name).make_folder()
+
+    def claimed(self) -> list[str]:
+        """The entries that were swapped in or claimed."""
         return (self / _REPLACED).names()
 
     def entries(self) -> dict[str, Location]:
         """Where each entry's content lies. If its writer died in the middle of a swap, that is the earlier version."""
         found = {name: self / name for name in self.names()}
-        for name in set(self.swapped_in()).difference(found):
+        for name in set(self.claimed()).difference(found):
             earlier = self / _REPLACED / name
             if versions := earlier.names():
                 found[name] = earlier / versions[-1]

@@ -23,7 +23,7 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     table = Location(rows.sparkSession, path)
     with table.parent.staging() as staged:
         rows.write.partitionBy(*partition_by).parquet(str(staged))
-        table.parent.swap_in(table.name, staged)
+        table.parent.swap_in({table.name: staged})
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
@@ -32,7 +32,7 @@ class PartitionedTable:
 
     Work follows the partitions that a change touches, not the size of the table. A row lies in the
     folder `<partition>=<value>`, where `value` is a date or integer expression. All new partitions
-    are complete before the first is swapped in, so readers find each either as it was or as it will be.
+    are complete before the first is swapped in, and a change that fails is taken back as a whole.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: str, value: Column):
@@ -92,11 +92,12 @@ class PartitionedTable:
     def _swap_in(self, rows: DataFrame, folders: set[str]) -> None:
         with self._folder.staging() as staged:
             self._write(rows, staged, len(folders))
-            if strays := set(staged.names()) - folders:
+            written = set(staged.names())
+            if strays := written - folders:
                 raise ValueError(f"Rows for {sorted(strays)} lie outside the partitions to replace")
-            for name in sorted(folders):
+            for name in folders - written:
                 (staged / name).make_folder()
-                self._folder.swap_in(name, staged / name)
+            self._folder.swap_in({name: staged / name for name in sorted(folders)})
 
     def _write(self, rows: DataFrame, folder: Location, partition_count: int) -> None:
         stored = rows.select(*self.schema.names, self._value.alias(self._partition))

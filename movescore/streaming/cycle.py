@@ -69,7 +69,7 @@ class Retrainer:
         )
         return (
             both.withColumns({"inputs": F.coalesce("inputs", "past_inputs"), LABEL: F.coalesce(LABEL, "past_label")})
-            .select("rec_id", "inputs.*", LABEL, F.lit(1).cast("long").alias("copies"))
+            .select("rec_id", "inputs.*", LABEL)
             .where(is_usable())
         )
 

@@ -15,7 +15,7 @@ from movescore.operators.quality import unscorable_rows
 from movescore.operators.skew import first_per_key
 from movescore.plans.scoring import SET_ASIDE, prediction_rows
 from movescore.runtime import cached, in_parallel, local_table
-from movescore.schemas import DAILY, DELIVERY_KEY
+from movescore.schemas import DELIVERY_KEY, MOVE_DAILY
 from movescore.sources.network_tables import NetworkTables
 from movescore.sources.tables import PartitionedTable
 from movescore.streaming.sinks import start
@@ -65,11 +65,11 @@ class DeliveryScorer:
 
     def read(self) -> DataFrame:
         """All prediction tables as they now stand."""
-        return self._output.read(self.predictions(local_table(self.spark, [], DAILY)).schema)
+        return self._output.read(self.predictions(local_table(self.spark, [], MOVE_DAILY)).schema)
 
     def read_set_aside(self) -> DataFrame:
         """The deliveries that could not be scored, with their reasons."""
-        return self._by_day(self._output.beside(SET_ASIDE), StructType([*DAILY]).add("reasons", "string")).read()
+        return self._by_day(self._output.beside(SET_ASIDE), StructType([*MOVE_DAILY]).add("reasons", "string")).read()
 
     def _append_new(self, rows: DataFrame, path: str, days: set[date]) -> None:
         table = self._by_day(path, rows.schema)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from movescore.operators.skew import join_salted
-from movescore.runtime import cached
+from movescore.operators.skew import broadcast_if_small, join_salted
+from movescore.runtime import cached, run_together
 from movescore.sources.tables import IDS_PER_BLOCK, PartitionedTable
 
 
@@ -58,8 +58,11 @@ class SummaryByRecommendation:
         blocks = self._log.partitions_of(batch)
         if not blocks:
             return
-        self._log.append(batch, blocks)
-        touched = batch.select("rec_id").distinct()
+        touched, _ = run_together(
+            batch.sparkSession,
+            lambda: broadcast_if_small(batch.select("rec_id").distinct()),
+            lambda: self._log.append(batch.distinct(), blocks),
+        )
         marked = join_salted(self._log.read(blocks), touched.selectExpr("*", "true AS touched"), ["rec_id"])
         self._table.upsert(self._summarise(marked.where("touched").drop("touched")), touched, blocks)
 

@@ -1,7 +1,7 @@
 """Plain single-machine versions of the measures, to compare the distributed ones with."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -48,11 +48,13 @@ class TreeWalker:
         self.nodes = {node["node_id"]: node for node in nodes}
         self.roots = grouped((node for node in nodes if node["is_root"]), "network")
 
-    def leaf(self, node: dict, row: dict) -> dict:
-        while node["split_feature"] != "leaf":
-            node = self.nodes[node["left_id" if row[node["split_feature"]] <= node["split_value"] else "right_id"]]
-        return node
+    def visited(self, row: dict) -> Iterator[dict]:
+        for node in self.roots[row["network"]]:
+            yield node
+            while node["split_feature"] != "leaf":
+                node = self.nodes[node["left_id" if row[node["split_feature"]] <= node["split_value"] else "right_id"]]
+                yield node
 
     def probability(self, row: dict) -> float:
-        leaves = [self.leaf(root, row) for root in self.roots[row["network"]]]
+        leaves = [node for node in self.visited(row) if node["split_feature"] == "leaf"]
         return sum(leaf["weight_1"] / (leaf["weight_0"] + leaf["weight_1"]) for leaf in leaves) / len(leaves)

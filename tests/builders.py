@@ -1,5 +1,7 @@
 """Build small input tables row by row. All values are made up for the tests."""
 
+import math
+import random
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 from itertools import count
@@ -46,6 +48,23 @@ def move(rec_id: int, network: str = "npw", **changes) -> dict:
     } | changes
 
 
+def learnable_moves(rows: int, network: str = "npw", first_id: int = 0) -> list[dict]:
+    """Moves over two years that are mostly executed if they are urgent and near, and more so at short notice."""
+    rng, moves = random.Random(f"{network} {first_id}"), []
+    for rec_id in range(first_id, first_id + rows):
+        days, distance, lead = rng.randint(-5, 60), rng.uniform(0, 1000), rng.randint(0, 9)
+        run_day = date(2023, 1, 1) + timedelta(rng.randrange(730))
+        chance = 1 / (1 + math.exp((days - 10) / 5 + (distance - 500) / 200 + (lead - 4) / 2))
+        values = dict(daystosalvage=days, distance=distance, movedvalue=rng.uniform(-1, 9))
+        dates = dict(report_run_date=f"{run_day}", dispatchdate=f"{run_day + timedelta(lead)}")
+        moves.append(move(rec_id, network, **values, **dates, isexecuted=str(int(rng.random() < chance))))
+    return moves
+
+
+def delivered(moves: Iterable[dict], delivered_at: datetime = at()) -> list[dict]:
+    return [row | {"delivered_at": delivered_at} for row in moves]
+
+
 def delivery(rec_id: int, delivered_at: datetime = at(), network: str = "npw", **changes) -> dict:
     return move(rec_id, network, **changes) | {"delivered_at": delivered_at}
 

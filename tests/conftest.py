@@ -1,6 +1,8 @@
 import pytest
 
+from movescore.models.forests import load_forests
 from tests import odd_tables
+from tests.builders import forest_nodes, frame
 from tests.support import data_dir, local_session
 
 
@@ -27,3 +29,10 @@ def medium_dir():
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return odd_tables.write_all(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def forests(spark):
+    """For three networks, one tree that gives 0.9 up to a distance of 100 and 0.25 beyond."""
+    trees = {1: ("distance", 100.0, (1, 9), (3, 1))}
+    return load_forests(frame(spark, "forest_nodes", forest_nodes(dict.fromkeys(["ambient", "frozen", "npw"], trees))))

@@ -3,15 +3,24 @@
 import math
 import os
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from movescore.models.learners import RandomForest
+from movescore.plans.training import TrainingSettings
 from movescore.sources.datasets import TABLE_SCHEMAS, table_path
 
+# For tests of what happens around a fit, where the size of the forest plays no part.
+SMALL_FOREST = TrainingSettings(learner=RandomForest(num_trees=8, max_depth=4))
+
 
 def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -43,10 +52,35 @@ def records(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def by(frame: DataFrame, *keys: str) -> dict:
+    """A frame's rows by their key, which must be unique."""
+    rows = records(frame)
+    keyed = {itemgetter(*keys)(row): row for row in rows}
+    assert len(keyed) == len(rows)
+    return keyed
+
+
+def failing(rows: DataFrame, column: str) -> DataFrame:
+    """The same frame, but the task that computes the column fails."""
+    return rows.withColumn(column, F.when(F.isnull("rec_id"), F.col(column)).otherwise(F.raise_error("broken")))
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def files_in(folder: Path) -> dict[str, int]:
+    """The data files under a folder, with the times they were written."""
+    return {str(file.relative_to(folder)): file.stat().st_mtime_ns for file in folder.rglob("*.parquet")}
+
+
 def _sort_key(row: dict) -> tuple:
     values = list(row.values())
     exact = [(v is None, v.timestamp() if isinstance(v, datetime) else v) for v in values if not isinstance(v, float)]
-    return repr(exact), [(math.isnan(v), 0 if math.isnan(v) else float(f"{v:.9g}")) for v in values if isinstance(v, float)]
+    inexact = [(math.isnan(v), 0 if math.isnan(v) else float(f"{v:.9g}")) for v in values if isinstance(v, float)]
+    return repr(exact), inexact
 
 
 def _same(one: object, other: object) -> bool:

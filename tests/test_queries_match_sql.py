@@ -1,11 +1,13 @@
 """Every query that has a DuckDB statement beside it returns the same columns, types and rows."""
 
+import re
+
 import pytest
 
 from movescore.queries import evaluation, exploration, inspection, preparation, publishing, upkeep
 from movescore.sources.datasets import TABLE_SCHEMAS
 from tests.builders import write_data_folder
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 PAIRS = [
     pytest.param(getattr(module, name.removesuffix("_SQL").lower()), statement, id=name.removesuffix("_SQL").lower())
@@ -24,4 +26,6 @@ def empty_dir(tmp_path_factory):
 @pytest.mark.parametrize(("query", "statement"), PAIRS)
 def test_query_matches_sql(spark, request, query, statement, tables):
     folder = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, folder), statement, folder)
+    result = query(spark, folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert_matches_sql(result, statement, folder)
