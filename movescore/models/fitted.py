@@ -17,7 +17,7 @@ from movescore.errors import NetworkError, naming_networks
 from movescore.functions.decision import DEFAULT_CUTOFF, is_labelled
 from movescore.functions.values import in_group, is_finite
 from movescore.models.examples import Examples
-from movescore.operators.binning import CELL, FeatureGrid
+from movescore.operators.binning import CELL, FeatureGrid, just_above
 from movescore.operators.evaluation import model_quality, with_class_counts
 from movescore.operators.features import assembler
 from movescore.operators.skew import join_lookup
@@ -35,11 +35,10 @@ def feature_stages(features: Sequence[str], edges: Sequence[Sequence[float]]) ->
     unordered categories, and would only estimate how often the zero occurs.
     """
     # A constant feature gets an arbitrary edge, because a Bucketizer needs two buckets.
-    inner_splits = ([math.nextafter(edge, math.inf) for edge in own or [0.0]] for own in edges)
     buckets = Bucketizer(
         inputCols=list(features),
         outputCols=[f"{feature}_bucket" for feature in features],
-        splitsArray=[[-math.inf, *splits, math.inf] for splits in inner_splits],
+        splitsArray=[[-math.inf, *map(just_above, own or [0.0]), math.inf] for own in edges],
     )
     numbers = ", ".join(f"{feature}_bucket + 1 AS {feature}_bin" for feature in features)
     bins = SQLTransformer(statement=f"SELECT *, {numbers} FROM __THIS__")

@@ -6,15 +6,17 @@ is what keeps the cost of fitting and applying models independent of the size of
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from math import prod
 
+import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType
+from pyspark.sql.types import ArrayType, LongType
 
 from movescore.functions.values import is_finite
 from movescore.operators.features import feature_values
@@ -31,20 +33,9 @@ BINS = 32
 STEPS_PER_DOUBLING = 256
 
 
-def count_edges_below(rows: DataFrame, searches: Mapping[str, tuple[str, str]], most_edges: int) -> DataFrame:
-    """For each `name: (edges, value)`, add the number of entries of a sorted array strictly below a value.
-
-    The binary search takes one projection per step, so it runs as generated code and reads the array in place.
-    """
-    rows = rows.withColumns(dict.fromkeys(searches, F.lit(0)))
-    for step in (1 << bit for bit in reversed(range(most_edges.bit_length()))):
-        rows = rows.withColumns(
-            {
-                name: F.expr(f"IF(get({edges}, {name} | {step - 1}) < {value}, {name} | {step}, {name})")
-                for name, (edges, value) in searches.items()
-            }
-        )
-    return rows
+def just_above(edge: float) -> float:
+    """The Bucketizer split that leaves a value equal to the edge in the bin below it, as trees do."""
+    return math.nextafter(edge, math.inf)
 
 
 @dataclass(frozen=True)
@@ -78,7 +69,7 @@ class FeatureGrid:
 
     def size(self, group: tuple) -> int:
         """The number of a group's cells."""
-        return prod(len(edges) + 1 for edges in self.edges[group])
+        return math.prod(len(edges) + 1 for edges in self.edges[group])
 
     @property
     def cell_count(self) -> int:
@@ -94,27 +85,46 @@ class FeatureGrid:
         return F.col(CELL) % self._stride
 
     def locate(self, rows: DataFrame) -> DataFrame:
-        """Add `cell`, which is `NO_CELL` for an unknown group or a feature that is not finite."""
-        searches = {f"_bin_{feature}": (f"_edges_{feature}", feature) for feature in self.features}
+        """Add `cell`, which is `NO_CELL` for an unknown group or a feature that is not finite.
+
+        One Bucketizer cuts each feature at the edges of all groups. A row's group then says how far
+        into its cells each bucket leads.
+        """
+        buckets, offsets = ([f"_{part}_{feature}" for feature in self.features] for part in ("bucket", "offsets"))
+        splits = [[*lows, math.inf] for lows in self._bucket_lows]
+        cut = Bucketizer(inputCols=list(self.features), outputCols=buckets, splitsArray=splits, handleInvalid="keep")
+
         schema = rows.select(*self.keys).schema.add("_first_cell", LongType())
-        position = "0L"
-        for name, (edges, _) in searches.items():
-            schema.add(edges, ArrayType(DoubleType()))
-            position = f"({position}) * (size({edges}) + 1) + {name}"
-
-        table = [(*group, self.first_cells[group], *map(list, edges)) for group, edges in self.edges.items()]
-        lengths = [len(edges) for group_edges in self.edges.values() for edges in group_edges]
-        with_edges = join_lookup(rows, local_table(rows.sparkSession, table, schema), self.keys, sum(lengths))
-        cell = F.when(is_finite(*self.features), F.expr(f"_first_cell + {position}"))
-        return count_edges_below(with_edges, searches, max(lengths, default=0)).select(
-            *rows.columns, F.coalesce(cell, F.lit(NO_CELL)).alias(CELL)
-        )
+        for name in offsets:
+            schema.add(name, ArrayType(LongType()))
+        table = [(*group, self.first_cells[group], *self._bucket_offsets(group)) for group in self.edges]
+        lookup, lookup_values = local_table(rows.sparkSession, table, schema), len(table) * sum(map(len, splits))
+
+        place = " + ".join(f"get({own}, int({bucket}))" for own, bucket in zip(offsets, buckets))
+        cell = F.coalesce(F.when(is_finite(*self.features), F.expr(f"_first_cell + {place}")), F.lit(NO_CELL))
+        located = cut.transform(join_lookup(rows, lookup, self.keys, lookup_values))
+        return located.select(*rows.columns, cell.alias(CELL))
 
     def condense(self, rows: DataFrame, *aggregates: Column, by: Sequence[str] = ()) -> DataFrame:
         """One row per occupied cell and `by`, with feature values from inside the cell and the aggregates."""
         inside_cell = (F.min(feature).alias(feature) for feature in self.features)
         return self.locate(rows).groupBy(*self.keys, CELL, *by).agg(*inside_cell, *aggregates)
 
+    @cached_property
+    def _bucket_lows(self) -> list[list[float]]:
+        """Per feature, the lowest value of each stretch that no group's edge divides; always two or more."""
+        lows = [{-math.inf, 1.0} for _ in self.features]
+        for group_edges in self.edges.values():
+            for own, edges in zip(lows, group_edges):
+                own.update(low for low in map(just_above, edges) if low < math.inf)
+        return [sorted(own) for own in lows]
+
+    def _bucket_offsets(self, group: tuple) -> Iterator[np.ndarray]:
+        cells_per_bin = self.size(group)
+        for edges, lows in zip(self.edges[group], self._bucket_lows):
+            cells_per_bin //= len(edges) + 1
+            yield np.searchsorted(edges, lows) * cells_per_bin
+
     @cached_property
     def _stride(self) -> int:
         return max(map(self.size, self.edges), default=1)

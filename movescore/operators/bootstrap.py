@@ -42,15 +42,19 @@ def auc_interval(
     seeds = {f"{side}_seed": random_bits(side, *keys, "probability", seed=seed) for side in ("executed", "unexecuted")}
     counts = score_counts(scores, keys)
 
+    def resample_stretch(stretch: pd.DataFrame) -> pd.DataFrame:
+        start = {column: stretch[column].iloc[0] for column in (*keys, "probability")}
+        return pd.DataFrame(start | _resampled_sums(stretch, resamples))
+
     def resample_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, stretch in batch.groupby([*range_keys, batch.index // SCORES_PER_STRETCH], sort=False):
-                start = {column: stretch[column].iloc[0] for column in (*keys, "probability")}
-                yield pd.DataFrame(start | _resampled_sums(stretch, resamples))
+            in_stretches = batch.groupby([*range_keys, batch.index // SCORES_PER_STRETCH], sort=False)
+            yield pd.concat(resample_stretch(stretch) for _, stretch in in_stretches)
 
+    # The task count is explicit because Spark sizes tasks by their bytes, and these are few for so much work.
     stretches = (
         ranges.assign(counts)
-        .repartition(parallelism(scores.sparkSession), *range_keys)
+        .repartition(min(parallelism(scores.sparkSession), len(ranges.cuts) + 1), *range_keys)
         .sortWithinPartitions(*range_keys, "probability")
         .withColumns(seeds)
         .mapInPandas(resample_stretches, counts.selectExpr("*", "0D AS ordered_pairs", "0L AS resample").schema)

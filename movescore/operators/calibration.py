@@ -83,9 +83,10 @@ def _pooled(pools: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
         unfinished = []
         for batch in batches:
             by_span = pd.concat([*unfinished, batch]).groupby(span_keys, sort=False)
-            pooled = [_pool_adjacent_violators(span) for _, span in by_span]
-            yield from pooled[:-1]
-            unfinished = pooled[-1:]
+            *finished, last = (_pool_adjacent_violators(span) for _, span in by_span)
+            if finished:
+                yield pd.concat(finished)
+            unfinished = [last]
         yield from unfinished
 
     ascending = spans.repartition(*span_keys).sortWithinPartitions(*span_keys, "probability")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from movescore.functions.decision import is_executed, is_unexecuted
 from movescore.functions.values import each_of
-from movescore.operators.binning import count_edges_below
 from movescore.operators.evaluation import class_sums, counted_scores, merge_stretches, score_counts, score_ranges
 from movescore.operators.ranking import ValueRanges, running_totals
 from movescore.operators.skew import join_lookup
@@ -102,10 +101,22 @@ def binned_auc(scores: DataFrame, keys: Sequence[str] = MODEL_KEY) -> DataFrame:
     most_edges = 2 * EDGES_PER_CLASS
     with_edges = join_lookup(counted, edges, keys, edges.count() * most_edges)
     bins = (
-        count_edges_below(with_edges, {"below": ("edges", "probability")}, most_edges)
+        _count_edges_below(with_edges, most_edges)
         .groupBy(*keys, F.expr("2 * below + int(get(edges, below) <=> probability) AS bin_no"))
         .agg(*class_sums())
     )
     return merge_stretches(bins, keys, "bin_no", {"bins_used": F.count("*").cast("int")}).selectExpr(
         *keys, "executed AS executed_rows", "unexecuted AS unexecuted_rows", "bins_used", "auc_roc AS auc_estimate"
     )
+
+
+def _count_edges_below(rows: DataFrame, most_edges: int) -> DataFrame:
+    """Add `below`, the number of a row's sorted `edges` that are less than its probability.
+
+    The binary search takes one projection per step, so it runs as generated code and reads the array in place.
+    """
+    rows = rows.withColumn("below", F.lit(0))
+    for step in (1 << bit for bit in reversed(range(most_edges.bit_length()))):
+        further = f"IF(get(edges, below | {step - 1}) < probability, below | {step}, below)"
+        rows = rows.withColumn("below", F.expr(further))
+    return rows

@@ -19,6 +19,7 @@ from movescore.functions.decision import (
 )
 from movescore.functions.values import each_of, named, sum_if, utc_day
 from movescore.operators.attach import CHALLENGER, CHAMPION
+from movescore.operators.probing import probe
 from movescore.operators.ranking import RANGE, ValueRanges, so_far
 from movescore.schemas import LABEL, MODEL_KEY
 
@@ -62,7 +63,7 @@ def score_counts(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def score_ranges(scores: DataFrame) -> ValueRanges:
     """Ranges that divide the valid probabilities evenly."""
-    return ValueRanges.of(scores.where(has_probability()), "probability")
+    return ValueRanges.of(probe(scores).where(has_probability()), "probability")
 
 
 def confusion_sums(cutoff: float | Column) -> dict[str, Column]:
@@ -124,10 +125,13 @@ def merge_stretches(stretches: DataFrame, keys: Sequence[str], order: str, sums:
 
 
 def model_quality(scored_cells: DataFrame, keys: Sequence[str], cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
-    """ROC area, Brier score, confusion counts and their measures from the score counts of a model's grid cells."""
-    counts = scored_cells.groupBy(*keys, "probability").agg(*class_sums())
-    ranges = ValueRanges.even(counts.sparkSession, "probability")
-    return roc_area(counts, keys, ranges, {"squared_error": squared_error_sum(), **confusion_sums(cutoff)}).select(
+    """ROC area, Brier score, confusion counts and their measures from the score counts of a model's grid cells.
+
+    A grid has the same few cells for any number of rows, so one task can rank them.
+    """
+    counts = scored_cells.repartition(*keys).groupBy(*keys, "probability").agg(*class_sums())
+    sums = {"squared_error": squared_error_sum(), **confusion_sums(cutoff)}
+    return merge_stretches(counts, keys, "probability", sums).select(
         *keys, "auc_roc", F.expr("squared_error / (executed + unexecuted) AS brier"), *CONFUSION_CELLS, *rates()
     )
 

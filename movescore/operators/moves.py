@@ -6,7 +6,7 @@ calendar day, however many recommendations a material or lane has. All functions
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from movescore.functions.decision import CONFIDENT_CUTOFF, is_executed, is_flagged, is_labelled
@@ -41,8 +41,7 @@ def prior_rates(history: DataFrame, days: int = 90) -> DataFrame:
     result = recommendations
     for name, codes in _PRIOR_CODES.items():
         keys = ["network", *codes]
-        days_before = Window.partitionBy(keys).orderBy(F.unix_date("run_date")).rangeBetween(-days, -1)
-        labelled, executed = (F.sum(column).over(days_before) for column in ("labelled", "executed"))
+        labelled, executed = (_sum_of_days_before(column, keys, days) for column in ("labelled", "executed"))
         priors = (
             recommendations.dropna(subset=[*codes, "run_date"])
             .groupBy(*keys, "run_date")
@@ -54,6 +53,13 @@ def prior_rates(history: DataFrame, days: int = 90) -> DataFrame:
     return result.drop(*all_codes, LABEL).fillna(0, [f"{name}_recs" for name in _PRIOR_CODES])
 
 
+def _sum_of_days_before(column: str, keys: Sequence[str], days: int) -> Column:
+    """The difference of two running sums, since Spark would add a sliding frame up anew for every row."""
+    by_day = Window.partitionBy(*keys).orderBy(F.unix_date("run_date"))
+    earlier, too_early = (by_day.rangeBetween(Window.unboundedPreceding, last) for last in (-1, -days - 1))
+    return F.sum(column).over(earlier) - F.coalesce(F.sum(column).over(too_early), F.lit(0))
+
+
 def streaks(history: DataFrame) -> DataFrame:
     """One row per longest run of consecutive days on which the same move was recommended."""
     recommendations = _coded(history, MOVE_CODES, LABEL).dropna(subset=[*MOVE_CODES, "run_date"]).distinct()

@@ -11,15 +11,20 @@ from pyspark.sql import functions as F
 from movescore.functions.decision import is_executed, is_labelled, is_unexecuted
 from movescore.functions.text import read_code
 from movescore.functions.values import is_finite
-from movescore.operators.features import feature_values, is_usable
+from movescore.operators.features import both_kinds, feature_values, is_usable
+from movescore.operators.probing import probe
 from movescore.operators.ranking import ValueRanges, running_totals, so_far
-from movescore.schemas import FEATURES, FEATURES_WITH_LEAD_TIME, LABEL, LEAD_TIME, MOVE_CODES
+from movescore.schemas import DAILY, FEATURES, FEATURES_WITH_LEAD_TIME, LABEL, LEAD_TIME, MOVE_CODES
 
 DRIFT_BINS = 10
 # Sketches of 2^14 registers have a standard error below 1%.
 SKETCH_BITS = 14
 
 
+def _feature_ranges(prepared: DataFrame, features: Sequence[str]) -> ValueRanges:
+    return ValueRanges.of(feature_values(probe(prepared), features).where(is_finite("value")), "value")
+
+
 def feature_statistics(
     prepared: DataFrame, features: Sequence[str] = FEATURES_WITH_LEAD_TIME, percents: Sequence[int] = (25, 50, 75, 99)
 ) -> DataFrame:
@@ -44,7 +49,7 @@ def feature_statistics(
     ranked = running_totals(
         finite.groupBy(*keys, "value").count(),
         keys,
-        ValueRanges.of(finite, "value"),
+        _feature_ranges(prepared, features),
         ["count"],
         only_ranges=F.expr(holds_a_percentile),
     )
@@ -70,12 +75,10 @@ def approximate_bin_edges(prepared: DataFrame, features: Sequence[str] = FEATURE
 def drift(history: DataFrame, daily: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Population stability index over the history's deciles, and the exact Kolmogorov-Smirnov distance."""
     keys = ["network", "feature"]
-    values = (
-        feature_values(history, features)
-        .withColumn("is_daily", F.lit(False))
-        .union(feature_values(daily, features).withColumn("is_daily", F.lit(True)))
-        .where(is_finite("value"))
-    )
+    # Filtering at the source keeps the two readers of the counts alike, so that Spark computes these only once.
+    rows = both_kinds(*(table.where("network IS NOT NULL").select("network", *features) for table in (history, daily)))
+    flagged = rows.withColumn("is_daily", F.col("kind") == DAILY)
+    values = feature_values(flagged, features, ["network", "is_daily"]).where(is_finite("value"))
     counts = values.groupBy(*keys, "value").agg(
         F.expr("count_if(NOT is_daily) AS history"), F.expr("count_if(is_daily) AS daily")
     )
@@ -94,7 +97,7 @@ def drift(history: DataFrame, daily: DataFrame, features: Sequence[str] = FEATUR
     terms = F.zip_with(bin_shares("daily"), bin_shares("history"), lambda now, then: (now - then) * F.ln(now / then))
     in_both = F.expr("total_history > 0 AND total_daily > 0")
     return (
-        running_totals(counts, keys, ValueRanges.of(values, "value"), ["history", "daily"], only_ranges=in_both)
+        running_totals(counts, keys, _feature_ranges(rows, features), ["history", "daily"], only_ranges=in_both)
         .groupBy(keys)
         .agg(
             F.max("total_history").alias("history_values"),

@@ -11,18 +11,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from movescore.runtime import parallelism, rough_quantiles
+from movescore.operators.probing import rough_quantiles
 
 RANGE = "value_range"
-RANGES_PER_TASK = 4
-MAX_RANGES = 2**16
-
-
-def _range_count(spark: SparkSession) -> int:
-    return min(RANGES_PER_TASK * parallelism(spark), MAX_RANGES)
+LEAST_ROWS_PER_RANGE = 2_000
 
 
 @dataclass(frozen=True)
@@ -33,15 +28,9 @@ class ValueRanges:
     cuts: Sequence[float]
 
     @classmethod
-    def of(cls, rows: DataFrame, column: str) -> ValueRanges:
-        """Ranges with similar row counts however the values cluster, from one pass without a shuffle."""
-        return cls(column, rough_quantiles(rows, F.col(column), _range_count(rows.sparkSession)))
-
-    @classmethod
-    def even(cls, spark: SparkSession, column: str) -> ValueRanges:
-        """Equally wide ranges of [0, 1], for columns whose distinct values are known to be limited."""
-        count = _range_count(spark)
-        return cls(column, [position / count for position in range(1, count)])
+    def of(cls, probed: DataFrame, column: str) -> ValueRanges:
+        """Ranges with similar numbers of the probed rows, however the values cluster."""
+        return cls(column, rough_quantiles(probed, F.col(column), LEAST_ROWS_PER_RANGE))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the number of each row's range, from 0; -1 for a null value."""

@@ -102,3 +102,13 @@ def balanced_sizes(balanced: DataFrame) -> DataFrame:
         sum_if(is_executed(), "copies").alias("balanced_executed"),
         sum_if(is_unexecuted(), "copies").alias("balanced_unexecuted"),
     )
+
+
+def seeded_halves(rows: DataFrame, seed: int = SEED) -> list[DataFrame]:
+    """A train and a test half from Spark's own sampler, whose draws follow the rows' order within partitions."""
+    return rows.randomSplit([0.5, 0.5], seed)
+
+
+def seeded_rebalance(typed_rows: DataFrame, sample_rate: float, seed: int = SEED) -> DataFrame:
+    """One network's unexecuted rows, then its executed ones as Spark's own sampler draws them with replacement."""
+    return typed_rows.where(is_unexecuted()).union(typed_rows.where(is_executed()).sample(True, sample_rate, seed))

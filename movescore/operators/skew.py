@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from movescore.runtime import materialize, parallelism, rough_quantiles
+from movescore.operators.probing import part_count, probe, rough_quantiles
+from movescore.runtime import materialize, parallelism
 
 BROADCAST_VALUES = 4_000_000
-MAX_SALTS = 4096
-SALTS_PER_TASK = 4
+LEAST_HOT_ROWS = 1_000
 COPIES_PER_BLOCK = 10_000
 
 
@@ -46,7 +46,7 @@ def join_hot_keys_apart(rows: DataFrame, other: DataFrame, on: Sequence[str]) ->
     if _value_count(partners) <= BROADCAST_VALUES:
         joined_hot = hot.join(F.broadcast(partners), list(on), "left")
     else:
-        joined_hot = join_salted(hot.repartition(_salt_count(rows)), partners, on, keys_like=hot)
+        joined_hot = join_salted(hot.repartition(part_count(rows)), partners, on, keys_like=hot)
     return rows.where(~is_hot).join(other, list(on), "left").unionByName(joined_hot)
 
 
@@ -65,7 +65,7 @@ def join_salted(
     """
     keys, is_hot = list(on), _hot_key_condition(rows if keys_like is None else keys_like, on)
     if is_hot is not None:
-        salts = _salt_count(rows)
+        salts = part_count(rows)
         salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
         rows = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
         other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
@@ -80,16 +80,12 @@ def _value_count(frame: DataFrame) -> int:
     return frame.count() * len(frame.columns)
 
 
-def _salt_count(rows: DataFrame) -> int:
-    return min(SALTS_PER_TASK * parallelism(rows.sparkSession), MAX_SALTS)
-
-
 def _hot_key_condition(rows: DataFrame, on: Sequence[str]) -> Column | None:
     """True for the keys that hold about a task's share of the rows or more; None if there is no such key.
 
     A hot key covers several neighbouring quantiles of the key hashes, so it is found without a shuffle.
     """
-    quantiles = rough_quantiles(rows, F.hash(*on), _salt_count(rows))
+    quantiles = rough_quantiles(probe(rows), F.hash(*on), LEAST_HOT_ROWS)
     hot_hashes = [int(key_hash) for key_hash, times in Counter(quantiles).items() if times > 1]
     return F.hash(*on).isin(hot_hashes) if hot_hashes else None
 

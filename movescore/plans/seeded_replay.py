@@ -21,7 +21,7 @@ from movescore.models.learners import RandomForest
 from movescore.operators.attach import distinct_combinations, match_by_features, published_columns
 from movescore.operators.evaluation import confusion_sums, with_class_counts
 from movescore.operators.features import assemble, networks_of, prepare
-from movescore.operators.sampling import DIVISOR
+from movescore.operators.sampling import DIVISOR, seeded_halves, seeded_rebalance
 from movescore.runtime import cached, in_parallel, local_table, materialize, run_together
 from movescore.schemas import FEATURES, LABEL
 
@@ -56,7 +56,7 @@ def replay_seeded_run(history: DataFrame, daily: DataFrame, seed: int = SEED) ->
     def replay(network: str) -> tuple[dict, DataFrame | None]:
         in_network = F.col("network") == network
         vectors = assemble(past.where(in_network)).select("features", LABEL)
-        train, test = vectors.randomSplit([0.5, 0.5], seed)
+        train, test = seeded_halves(vectors, seed)
         figures, forest = _fit(train, seed)
         if forest is None:
             return {"network": network, "test_rows": test.count(), **figures}, None
@@ -89,11 +89,10 @@ def _fit(train: DataFrame, seed: int) -> tuple[dict, RandomForestClassificationM
         ).first()
         if not (executed and unexecuted):
             return {"train_rows": rows}, None
-        drawn = train.where(is_executed()).sample(True, unexecuted / executed / DIVISOR, seed)
-        drawn_rows = drawn.count()
-        balanced = train.where(is_unexecuted()).union(drawn)
-        forest = RandomForest(seed=seed).estimator().fit(balanced) if drawn_rows else None
-    return {"train_rows": rows, "balanced_rows": unexecuted + drawn_rows}, forest
+        balanced = seeded_rebalance(train, unexecuted / executed / DIVISOR, seed)
+        balanced_rows = balanced.count()
+        forest = RandomForest(seed=seed).estimator().fit(balanced) if balanced_rows > unexecuted else None
+    return {"train_rows": rows, "balanced_rows": balanced_rows}, forest
 
 
 def _test(forest: RandomForestClassificationModel, test: DataFrame) -> dict:

@@ -1,6 +1,7 @@
 """The published output: one table `<network>_prediction` per network under one folder."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +67,10 @@ class NetworkTables:
                 written = networks_of(rows)
                 in_parallel(self.spark, lambda network: self.replace_one(rows, network), written)
         else:
-            written = self._replace_in_one_pass(rows, expected)
+            with self.staged(rows, expected) as written:
+                for network, folder in written.items():
+                    with naming_networks("replace the prediction table", network):
+                        self.root.swap_in({self._name(network): folder})
         for network in expected.difference(written):
             self.replace_one(local_table(self.spark, [], rows.schema), network)
         return self.read(rows.schema, sorted(expected.union(written)))
@@ -83,17 +87,14 @@ class NetworkTables:
                 writer.save(str(staged))
                 self.root.swap_in({self._name(network): staged})
 
-    def _replace_in_one_pass(self, rows: DataFrame, expected: Iterable[str]) -> list[str]:
-        """Write all networks from one scan without a shuffle, then move each table into place."""
+    @contextmanager
+    def staged(self, rows: DataFrame, expected: Iterable[str], *partition_by: str) -> Iterator[dict[str, Location]]:
+        """Write all networks in one pass, and give the block each one's finished folder to move into place."""
         routed = rows.withColumn(_ROUTE, F.concat(F.lit("x"), F.hex("network")))
-        with self.root.staging() as staged:
+        with self.root.staging() as folder:
             with naming_networks("write the prediction tables", *expected):
-                routed.write.format(self.fmt).partitionBy(_ROUTE).save(str(staged))
-            routes = {bytes.fromhex(name.removeprefix(f"{_ROUTE}=x")).decode(): name for name in staged.names()}
-            for network, route in routes.items():
-                with naming_networks("replace the prediction table", network):
-                    self.root.swap_in({self._name(network): staged / route})
-        return list(routes)
+                routed.write.format(self.fmt).partitionBy(_ROUTE, *partition_by).save(str(folder))
+            yield {bytes.fromhex(name.removeprefix(f"{_ROUTE}=x")).decode(): folder / name for name in folder.names()}
 
     def _read_one(self, network: str, schema: StructType) -> DataFrame:
         reader = self.spark.read.format(self.fmt)

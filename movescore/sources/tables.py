@@ -13,11 +13,14 @@ from movescore.sources.storage import Location
 
 ID_BLOCKS = 1024
 IDS_PER_BLOCK = 2**24
-
-# A task writes a file into each partition it has rows for. Beyond this many, rows are first grouped by partition.
 FEW_PARTITIONS = 4
 
 
+def in_few_files(rows: DataFrame, partition: str, partition_count: int) -> DataFrame:
+    """A task writes a file into each partition it has rows for, so rows for many partitions are grouped first."""
+    return rows.hint("rebalance", partition) if partition_count > FEW_PARTITIONS else rows
+
+
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite a Parquet table once the new one is complete, and return what it then holds."""
     table = Location(rows.sparkSession, path)
@@ -83,11 +86,18 @@ class PartitionedTable:
         """Add rows to the given partitions. Only complete files enter the table, and none of a failed write."""
         with self._folder.staging() as staged:
             self._write(rows, staged, len(partitions))
-            stored = self._folder.entries()
-            for name in staged.names():
-                source, target = staged / name, stored.get(name) or self._folder / name
-                for file in source.names():
-                    (source / file).move_to(target / file)
+            self.take_files(staged)
+
+    def take_files(self, finished: Location) -> None:
+        """Move the files of a folder that is partitioned like this table into it."""
+        stored = self._folder.entries()
+        for name in finished.names():
+            source, target = finished / name, stored.get(name) or self._folder / name
+            if name not in stored:
+                source.move_to(target)
+                continue
+            for file in source.names():
+                (source / file).move_to(target / file)
 
     def _swap_in(self, rows: DataFrame, folders: set[str]) -> None:
         with self._folder.staging() as staged:
@@ -101,9 +111,7 @@ class PartitionedTable:
 
     def _write(self, rows: DataFrame, folder: Location, partition_count: int) -> None:
         stored = rows.select(*self.schema.names, self._value.alias(self._partition))
-        if partition_count > FEW_PARTITIONS:
-            stored = stored.hint("rebalance", self._partition)
-        stored.write.partitionBy(self._partition).parquet(str(folder))
+        in_few_files(stored, self._partition, partition_count).write.partitionBy(self._partition).parquet(str(folder))
 
     def _folders_of(self, partitions: Iterable) -> set[str]:
         return {f"{self._partition}={value}" for value in partitions}

@@ -1,10 +1,11 @@
 """Score recommendations as they are delivered."""
 
 from collections import defaultdict
+from collections.abc import Mapping
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -14,12 +15,16 @@ from movescore.models.forests import Forests
 from movescore.operators.quality import unscorable_rows
 from movescore.operators.skew import first_per_key
 from movescore.plans.scoring import SET_ASIDE, prediction_rows
-from movescore.runtime import cached, in_parallel, local_table
+from movescore.runtime import local_table, run_together
 from movescore.schemas import DELIVERY_KEY, MOVE_DAILY
 from movescore.sources.network_tables import NetworkTables
-from movescore.sources.tables import PartitionedTable
+from movescore.sources.tables import PartitionedTable, in_few_files
 from movescore.streaming.sinks import start
 
+_DAY = "delivery_date"
+_KEY_SCHEMA = StructType([MOVE_DAILY[name] for name in DELIVERY_KEY])
+_SET_ASIDE_SCHEMA = StructType([*MOVE_DAILY]).add("reasons", "string")
+
 
 class DeliveryScorer:
     """Appends each distinct delivery exactly once to its network's prediction table, or to `set_aside`.
@@ -33,6 +38,7 @@ class DeliveryScorer:
         self.forests = forests
         self._deliveries = deliveries
         self._output = NetworkTables(self.spark, folder)
+        self._unscorable = self._by_day(self._output.beside(SET_ASIDE), _SET_ASIDE_SCHEMA)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume the job."""
@@ -43,21 +49,8 @@ class DeliveryScorer:
         days = defaultdict(set)
         for network, day in batch.select("network", utc_day("delivered_at")).distinct().collect():
             days[network].add(day)
-        deliveries = first_per_key(batch, DELIVERY_KEY)
-        unscorable = unscorable_rows(deliveries, self.forests.networks)
-
-        with cached(self.predictions(deliveries)) as scored:
-
-            def store(network: str | None) -> None:
-                if network is None:
-                    with naming_networks("set aside the unscorable rows", *days):
-                        self._append_new(unscorable, self._output.beside(SET_ASIDE), set().union(*days.values()))
-                else:
-                    with naming_networks("append to the prediction table", network):
-                        own = scored.where(F.col("network") == network)
-                        self._append_new(own, self._output.path(network), days[network])
-
-            in_parallel(self.spark, store, [*days, None])
+        if days:
+            run_together(self.spark, lambda: self._publish(batch, days), lambda: self._set_aside(batch, days))
 
     def predictions(self, deliveries: DataFrame) -> DataFrame:
         """The rows to publish for some distinct deliveries."""
@@ -69,11 +62,26 @@ class DeliveryScorer:
 
     def read_set_aside(self) -> DataFrame:
         """The deliveries that could not be scored, with their reasons."""
-        return self._by_day(self._output.beside(SET_ASIDE), StructType([*MOVE_DAILY]).add("reasons", "string")).read()
-
-    def _append_new(self, rows: DataFrame, path: str, days: set[date]) -> None:
-        table = self._by_day(path, rows.schema)
-        table.append(rows.join(table.read(days).select(*DELIVERY_KEY), list(DELIVERY_KEY), "left_anti"), days)
+        return self._unscorable.read()
+
+    def _publish(self, batch: DataFrame, days: Mapping[str, set[date]]) -> None:
+        tables = {network: self._by_day(self._output.path(network), _KEY_SCHEMA) for network in days}
+        stored = reduce(DataFrame.union, (tables[network].read(own) for network, own in days.items()))
+        rows = self.predictions(_not_among(batch, stored)).withColumn(_DAY, utc_day("delivered_at"))
+        with self._output.staged(in_few_files(rows, _DAY, max(map(len, days.values()))), days, _DAY) as written:
+            for network, folder in written.items():
+                with naming_networks("append to the prediction table", network):
+                    tables[network].take_files(folder)
+
+    def _set_aside(self, batch: DataFrame, days: Mapping[str, set[date]]) -> None:
+        all_days, unscorable = set().union(*days.values()), unscorable_rows(batch, self.forests.networks)
+        with naming_networks("set aside the unscorable rows", *days):
+            self._unscorable.append(_not_among(unscorable, self._unscorable.read(all_days)), all_days)
 
     def _by_day(self, path: str, schema: StructType) -> PartitionedTable:
-        return PartitionedTable(self.spark, path, schema, "delivery_date", utc_day("delivered_at"))
+        return PartitionedTable(self.spark, path, schema, _DAY, utc_day("delivered_at"))
+
+
+def _not_among(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row for each delivery that is not stored yet."""
+    return first_per_key(deliveries, DELIVERY_KEY).join(stored, list(DELIVERY_KEY), "left_anti")
