@@ -130,7 +130,10 @@ def stream(spark: SparkSession, config: Config, name: str, every: str | None = N
 
 
 def _daily(spark: SparkSession, config: Config, day: date | None) -> Input:
-    return config.input(DAILY) if day is None else config.input(DAILY).delivered_on(spark, day)
+    daily = config.input(DAILY) if day is None else config.input(DAILY).delivered_on(spark, day)
+    if not daily.paths:
+        raise InputError(f"No network has a folder for {day}, so publishing would empty every table")
+    return daily
 
 
 def _output(spark: SparkSession, config: Config) -> NetworkTables:

@@ -31,6 +31,11 @@ def in_group(keys: Sequence[str], group: tuple) -> Column:
     return reduce(and_, (F.col(key) == F.lit(value) for key, value in zip(keys, group, strict=True)))
 
 
+def doubles(numbers: Iterable[float]) -> Column:
+    """A constant array of finite numbers, handed to the JVM in one call instead of several per number."""
+    return F.expr(f"cast(array({', '.join(f'{number}D' for number in numbers)}) AS array<double>)")
+
+
 def each_of(constants: Iterable) -> Column:
     """Repeat a row once for each of a few fixed settings."""
     return F.explode(F.lit(list(constants)))

@@ -6,6 +6,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from movescore.errors import ConfigError
+from movescore.functions.values import doubles
 from movescore.models.fitted import FittedModels, bin_edges
 from movescore.runtime import in_parallel, local_table, scratch_folder
 from movescore.schemas import FEATURES, FOREST_NODES, LEAF
@@ -14,7 +16,7 @@ from movescore.schemas import FEATURES, FOREST_NODES, LEAF
 def node_table(spark: SparkSession, models: FittedModels) -> DataFrame:
     """One row per node of each network's forest, with split values on the features' own scale."""
     if tuple(models.features) != FEATURES:
-        raise ValueError(f"A node table holds forests over {FEATURES}, not over {tuple(models.features)}")
+        raise ConfigError(f"A node table holds forests over {FEATURES}, not over {tuple(models.features)}")
     folder = scratch_folder(spark, "exported-trees")
 
     def export(numbered: tuple[int, tuple]) -> DataFrame:
@@ -32,7 +34,7 @@ def _nodes(spark: SparkSession, pipeline: PipelineModel, folder: str) -> DataFra
     forest = pipeline.stages[-1]
     forest.save(folder)
     first_id = f"treeID * {2 ** (forest.getMaxDepth() + 1)}L"
-    edges = F.array(*(F.lit(own).cast("array<double>") for own in bin_edges(pipeline)))
+    edges = F.array(*map(doubles, bin_edges(pipeline)))
     feature_no, last_left_bin = F.col("split.featureIndex"), F.expr("int(get(split.leftCategoriesOrThreshold, 0))")
     is_leaf = F.col("leftChild") < 0
     nodes = (

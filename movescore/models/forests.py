@@ -2,33 +2,38 @@
 
 A forest only compares features with its split values, so those values cut the feature space into a
 grid in whose cells the forest is constant. Forests with a small grid are tabulated once, and scoring
-a row is then three binary searches and a lookup in generated code, with no shuffle. Larger forests
-are never collected: rows walk down their trees by joins.
+a row is then three binary searches and a lookup inside the JVM. That is the case for all that Spark ML
+fits. Forests with many distinct split values are sent to the tasks, which walk them. Neither way
+shuffles a row. Forests too large to send are never collected: rows descend their trees by joins.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from movescore.functions.values import is_finite
 from movescore.models.node_boxes import NodeBoxes
+from movescore.models.tree_walk import TreeWalk
 from movescore.operators.binning import CELL, FeatureGrid
 from movescore.operators.skew import BROADCAST_VALUES, join_lookup, join_salted
 from movescore.runtime import materialize
 from movescore.schemas import FEATURES, FOREST_NODES, LEAF
 
-MOST_TABULATED_NODES = 1_000_000
+MOST_COLLECTED_NODES = 1_000_000
 
 SHARE = "weight_1 / (weight_0 + weight_1)"
 
+_POINT = ("network", *FEATURES)
 
-def load_forests(nodes: DataFrame, values: Sequence[str] = (), most_nodes: int = MOST_TABULATED_NODES) -> Forests:
+
+def load_forests(nodes: DataFrame, values: Sequence[str] = (), most_nodes: int = MOST_COLLECTED_NODES) -> Forests:
     """The forests of a node table, applied in the fastest way that their size allows.
 
     `values` names further columns of doubles in `nodes`. Scoring reports each of them too, summed
@@ -37,11 +42,11 @@ def load_forests(nodes: DataFrame, values: Sequence[str] = (), most_nodes: int =
     leaf_share = F.expr(f"IF(split_feature = '{LEAF}', {SHARE}, 0D) AS probability")
     nodes, outputs = nodes.select(*FOREST_NODES.names, leaf_share, *values), ["probability", *values]
     node_count = nodes.count()
-    if 0 < node_count <= most_nodes:
-        tabulated = TabulatedForests(nodes, outputs)
-        if tabulated.lookup_values <= BROADCAST_VALUES:
-            return tabulated
-    return JoinedForests(nodes, outputs, node_count)
+    if not 0 < node_count <= most_nodes:
+        return JoinedForests(nodes, outputs, node_count)
+    collected = nodes.toArrow().to_pandas()
+    tabulated = TabulatedForests(nodes, outputs, collected)
+    return tabulated if tabulated.lookup_values <= BROADCAST_VALUES else WalkedForests(nodes, outputs, collected)
 
 
 class Forests(ABC):
@@ -60,14 +65,14 @@ class Forests(ABC):
         """Only the scorable rows, scored."""
         return self.score(rows.where(self.is_scorable()))
 
+    def condense(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """Aggregate scorable rows that no split can tell apart into one row that scores like them."""
+        return rows.where(self.is_scorable()).groupBy(*_POINT).agg(*aggregates)
+
     @abstractmethod
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `probability`, the trees' mean leaf share of label 1; null for rows that are not scorable."""
 
-    @abstractmethod
-    def condense(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
-        """Aggregate the scorable rows that no split can tell apart into one row that scores like them."""
-
     @abstractmethod
     def node_sums(self, rows: DataFrame, amounts: Sequence[str]) -> DataFrame:
         """Per `network` and `node_id`, integer columns summed over the rows that reach the node."""
@@ -76,8 +81,8 @@ class Forests(ABC):
 class TabulatedForests(Forests):
     """Forests whose nodes and grid were checked to be small."""
 
-    def __init__(self, nodes: DataFrame, outputs: Sequence[str]):
-        self._boxes = {network: NodeBoxes(part) for network, part in nodes.toArrow().to_pandas().groupby("network")}
+    def __init__(self, nodes: DataFrame, outputs: Sequence[str], collected: pd.DataFrame):
+        self._boxes = {network: NodeBoxes(own) for network, own in collected.groupby("network")}
         self._grid = FeatureGrid(["network"], FEATURES, {(name,): boxes.edges for name, boxes in self._boxes.items()})
         self.lookup_values = self._grid.cell_count * (len(outputs) + 1)
         super().__init__(nodes, outputs, list(self._boxes))
@@ -113,22 +118,42 @@ class TabulatedForests(Forests):
         return rows.sparkSession.createDataFrame(pa.concat_tables(tables))
 
 
+class WalkedForests(Forests):
+    """Forests whose nodes were checked to be few, whatever their grid."""
+
+    def __init__(self, nodes: DataFrame, outputs: Sequence[str], collected: pd.DataFrame):
+        self._walk = TreeWalk(collected, outputs)
+        super().__init__(nodes, outputs, collected["network"].unique())
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        walk = self._walk
+
+        @F.pandas_udf(", ".join(f"{output} double" for output in self.outputs))
+        def scores(points: pd.DataFrame) -> pd.DataFrame:
+            return walk.scores(points)
+
+        point = F.struct(F.when(self.is_scorable(), F.col("network")).alias("network"), *FEATURES)
+        return rows.withColumn("_scores", scores(point)).select(*rows.columns, "_scores.*")
+
+    def node_sums(self, rows: DataFrame, amounts: Sequence[str]) -> DataFrame:
+        sums = [F.sum(amount).alias(amount) for amount in amounts]
+        schema = ", ".join(["network string", *(f"{name} bigint" for name in ("node_id", *amounts))])
+        per_task = self.condense(rows, *sums).mapInPandas(partial(self._walk.node_sums, amounts=amounts), schema)
+        reached = per_task.unionByName(self.nodes.select("network", "node_id"), allowMissingColumns=True)
+        return reached.groupBy("network", "node_id").agg(*sums).fillna(0)
+
+
 class JoinedForests(Forests):
     """Forests of any size. Distinct feature values descend all trees together, one join per level."""
 
-    _POINT = ("network", *FEATURES)
-
     def __init__(self, nodes: DataFrame, outputs: Sequence[str], node_count: int):
         self._node_values = node_count * len(nodes.columns)
         super().__init__(nodes, outputs, [row.network for row in nodes.select("network").distinct().collect()])
 
     def score(self, rows: DataFrame) -> DataFrame:
-        points = rows.where(self.is_scorable()).select(*self._POINT).distinct()
+        points = rows.where(self.is_scorable()).select(*_POINT).distinct()
         means = ((F.sum(output) / F.count_if("is_root")).alias(output) for output in self.outputs)
-        return join_salted(rows, self._visits(points).groupBy(*self._POINT).agg(*means), self._POINT)
-
-    def condense(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
-        return rows.where(self.is_scorable()).groupBy(*self._POINT).agg(*aggregates)
+        return join_salted(rows, self._visits(points).groupBy(*_POINT).agg(*means), _POINT)
 
     def node_sums(self, rows: DataFrame, amounts: Sequence[str]) -> DataFrame:
         sums = [F.sum(amount).alias(amount) for amount in amounts]

@@ -2,13 +2,27 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from py4j.java_gateway import JavaObject
+from pyspark.ml.classification import GBTClassifier, RandomForestClassificationModel, RandomForestClassifier
 
 from movescore.functions.draws import SEED
 from movescore.schemas import LABEL
 
 
-@dataclass(frozen=True, order=True)
+class _ForestModel(RandomForestClassificationModel):
+    """Wraps its trees for Python only when asked. PySpark 4.1 does so after every fit, in thousands of JVM calls."""
+
+    @property
+    def trees(self) -> list:
+        return super().trees
+
+
+class _ForestClassifier(RandomForestClassifier):
+    def _create_model(self, java_model: JavaObject) -> _ForestModel:
+        return _ForestModel(java_model)
+
+
+@dataclass(frozen=True)
 class RandomForest:
     """A random forest; by default the one in production, 70 trees of depth 10."""
 
@@ -18,7 +32,7 @@ class RandomForest:
 
     def estimator(self, **params) -> RandomForestClassifier:
         # Remembering each row's node between levels grows the same trees in about two thirds of the time.
-        return RandomForestClassifier(
+        return _ForestClassifier(
             labelCol=LABEL,
             numTrees=self.num_trees,
             maxDepth=self.max_depth,

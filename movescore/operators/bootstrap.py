@@ -19,7 +19,12 @@ from movescore.schemas import MODEL_KEY
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RESAMPLES = 200
-SCORES_PER_STRETCH = 2_500
+# So many scores' draws fit into the processor's cache.
+SCORES_PER_CHUNK = 256
+# Up to this many rows with the same score are drawn one by one, which is quicker than seeding a generator for them.
+FEW_TIES = 8
+
+_SIDES = ("executed", "unexecuted")
 
 # The Poisson count with mean 1 for each value of 16 random bits.
 _POISSON_1_CDF = np.cumsum(np.exp(-1) / np.cumprod([1.0, *range(1, 12)]))
@@ -39,7 +44,7 @@ def auc_interval(
     resample. Resample 0 is the data itself. Draws depend only on the score, not on the partitioning.
     """
     ranges, range_keys = score_ranges(scores), [*keys, RANGE]
-    seeds = {f"{side}_seed": random_bits(side, *keys, "probability", seed=seed) for side in ("executed", "unexecuted")}
+    seeds = {f"{side}_seed": random_bits(side, *keys, "probability", seed=seed) for side in _SIDES}
     counts = score_counts(scores, keys)
 
     def resample_stretch(stretch: pd.DataFrame) -> pd.DataFrame:
@@ -48,8 +53,7 @@ def auc_interval(
 
     def resample_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            in_stretches = batch.groupby([*range_keys, batch.index // SCORES_PER_STRETCH], sort=False)
-            yield pd.concat(resample_stretch(stretch) for _, stretch in in_stretches)
+            yield pd.concat(resample_stretch(stretch) for _, stretch in batch.groupby(range_keys, sort=False))
 
     # The task count is explicit because Spark sizes tasks by their bytes, and these are few for so much work.
     stretches = (
@@ -75,27 +79,33 @@ def auc_interval(
 
 def _resampled_sums(stretch: pd.DataFrame, resamples: int) -> dict[str, np.ndarray]:
     """Class totals and rightly ordered pairs of an ascending stretch of score counts, per resample."""
-    executed, unexecuted = (
-        _resampled_counts(stretch[side].to_numpy(), stretch[f"{side}_seed"].to_numpy().astype(np.uint64), resamples)
-        for side in ("executed", "unexecuted")
-    )
-    at_or_below, tied = (np.einsum("sr,sr->r", executed, rivals) for rivals in (unexecuted.cumsum(axis=0), unexecuted))
+    sides = [(stretch[side].to_numpy(), stretch[f"{side}_seed"].to_numpy().astype(np.uint64)) for side in _SIDES]
+    all_executed, all_unexecuted, ordered_pairs = np.zeros((3, resamples + 1))
+    for first in range(0, len(stretch), SCORES_PER_CHUNK):
+        chunk = slice(first, first + SCORES_PER_CHUNK)
+        executed, unexecuted = (_resampled_counts(counts[chunk], seeds[chunk], resamples) for counts, seeds in sides)
+        has_executed = executed[:, 0] > 0
+        outranked = all_unexecuted + unexecuted.cumsum(axis=0)[has_executed] - unexecuted[has_executed] / 2
+        ordered_pairs += (executed[has_executed] * outranked).sum(axis=0)
+        all_executed += executed.sum(axis=0)
+        all_unexecuted += unexecuted.sum(axis=0)
     return {
-        "executed": executed.sum(axis=0).astype(np.int64),
-        "unexecuted": unexecuted.sum(axis=0).astype(np.int64),
-        "ordered_pairs": at_or_below - tied / 2,
+        "executed": all_executed.astype(np.int64),
+        "unexecuted": all_unexecuted.astype(np.int64),
+        "ordered_pairs": ordered_pairs,
         "resample": np.arange(resamples + 1),
     }
 
 
 def _resampled_counts(counts: np.ndarray, seeds: np.ndarray, resamples: int) -> np.ndarray:
     """A row per score: its count, then a Poisson draw with that mean for each resample."""
-    drawn = np.zeros((len(counts), resamples + 1))
-    drawn[:, 0] = counts
-    single = counts == 1
-    drawn[single, 1:] = _POISSON_1_DRAWS[_random_shorts(seeds[single], resamples)]
-    for tied in np.flatnonzero(counts > 1):
-        drawn[tied, 1:] = np.random.default_rng(seeds[tied]).poisson(counts[tied], resamples)
+    few = np.where(counts <= FEW_TIES, counts, 0)
+    one_by_one = np.zeros((len(counts), resamples), dtype=np.uint8)
+    for tie_no in range(few.max()):
+        one_by_one[few > tie_no] += _POISSON_1_DRAWS.take(_random_shorts(seeds[few > tie_no] + tie_no, resamples))
+    drawn = np.column_stack([counts.astype(float), one_by_one])
+    for many in np.flatnonzero(counts > FEW_TIES):
+        drawn[many, 1:] = np.random.default_rng(seeds[many]).poisson(counts[many], resamples)
     return drawn
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from movescore.functions.decision import is_executed, is_unexecuted
-from movescore.functions.values import each_of
+from movescore.functions.values import doubles, each_of
 from movescore.operators.evaluation import class_sums, counted_scores, merge_stretches, score_counts, score_ranges
 from movescore.operators.ranking import ValueRanges, running_totals
 from movescore.operators.skew import join_lookup
@@ -92,7 +92,7 @@ def binned_auc(scores: DataFrame, keys: Sequence[str] = MODEL_KEY) -> DataFrame:
     however the scores cluster, a bin that mixes probabilities holds only a sliver of either class.
     """
     counted = counted_scores(scores)
-    quantiles = F.expr(f"array({', '.join(f'{k / EDGES_PER_CLASS}D' for k in range(1, EDGES_PER_CLASS))})")
+    quantiles = doubles(k / EDGES_PER_CLASS for k in range(1, EDGES_PER_CLASS))
     per_class = [
         F.coalesce(F.percentile_approx(F.when(in_class, F.col("probability")), quantiles), F.array())
         for in_class in (is_executed(), is_unexecuted())

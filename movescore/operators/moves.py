@@ -16,9 +16,10 @@ from movescore.functions.values import is_finite, named, sum_if
 from movescore.operators.attach import latest_deliveries, latest_scores, settled_outcomes
 from movescore.operators.evaluation import confusion_sums, rates, with_class_counts
 from movescore.operators.features import is_usable
+from movescore.operators.ranking import exact_percentiles
 from movescore.operators.sampling import TRAIN, half
 from movescore.operators.skew import first_per_key, join_salted
-from movescore.runtime import scratch_table
+from movescore.runtime import materialize, scratch_table
 from movescore.schemas import LABEL, MOVE_CODES
 
 LANE = ("sourcedc", "destinationdc")
@@ -145,6 +146,25 @@ def best_moves_per_site(scored_daily: DataFrame, top: int = 5) -> DataFrame:
     )
 
 
+def value_left_for_salvage(scored_daily: DataFrame) -> DataFrame:
+    """Per sending site and week of salvage, the stock value recommended for a move and the part expected to stay.
+
+    A move that is recommended day after day counts once, as its latest planning run has it.
+    """
+    kept = ("delivered_at", "salvagedate", "probability", "value_of_move")
+    current = latest_deliveries(_coded(scored_daily, MOVE_CODES, *kept)).dropna(subset=[*MOVE_CODES, "run_date"])
+    return (
+        first_per_key(current, _MOVE, F.desc("run_date"), F.desc("rec_id"))
+        .where("probability IS NOT NULL")
+        .groupBy("network", "sourcedc", F.trunc("salvagedate", "week").alias("salvage_week"))
+        .agg(
+            F.count("*").alias("move_count"),
+            F.sum("value_of_move").alias("recommended_value"),
+            F.expr("sum((1 - probability) * value_of_move) AS expected_unmoved_value"),
+        )
+    )
+
+
 def error_value_by_lane(history: DataFrame, score_log: DataFrame, cutoff: float = CONFIDENT_CUTOFF) -> DataFrame:
     """The stock value that a cutoff catches, misses or wrongly flags, by lane, sending site and network."""
     judged = history.where(is_labelled() & is_finite("value_of_move"))
@@ -183,3 +203,19 @@ def accuracy_in_service(scored_daily: DataFrame, outcomes: DataFrame, cutoff: fl
         )
         .select("*", *rates("accuracy", "precision_rate"))
     )
+
+
+def hours_until_labelled(daily: DataFrame, outcomes: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Per network, percentiles of the whole hours from a recommendation's first delivery to its first usable report.
+
+    Runs more recent than the upper percentiles still lack labels, and should not yet train or test a model.
+    """
+    first_deliveries = first_per_key(daily, ["rec_id"], F.asc("delivered_at"))
+    first_reports = outcomes.where(is_labelled()).groupBy("rec_id").agg(F.min("received_at").alias("received_at"))
+    hours = F.expr("double((unix_micros(received_at) - unix_micros(delivered_at)) div 3600000000) AS value")
+    counts = materialize(first_deliveries.join(first_reports, "rec_id", "left").groupBy("network", hours).count())
+    sizes = counts.groupBy("network").agg(
+        F.sum("count").alias("rec_count"), sum_if(F.isnotnull("value"), "count").alias("reported_recs")
+    )
+    percentiles = exact_percentiles(counts.where("value IS NOT NULL"), ["network"], percents)
+    return sizes.join(percentiles, "network", "left").withColumnsRenamed({f"p{k}": f"p{k}_hours" for k in percents})

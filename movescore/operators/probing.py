@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from movescore.functions.values import doubles
 from movescore.runtime import parallelism
 
 PROBED_SHARE = 0.01
@@ -17,16 +18,14 @@ def part_count(rows: DataFrame) -> int:
     return min(PARTS_PER_TASK * parallelism(rows.sparkSession), MOST_PARTS)
 
 
-def probe(rows: DataFrame) -> DataFrame:
-    """The few rows to look at."""
-    return rows.sample(PROBED_SHARE, seed=0)
+def rough_quantiles(rows: DataFrame, value: Column, least_rows: int) -> list:
+    """Values that cut the rows into `part_count` similar parts, or into fewer so that each has about `least_rows`.
 
-
-def rough_quantiles(probed: DataFrame, value: Column, least_rows: int) -> list:
-    """Values that cut the table into `part_count` similar parts, or fewer so that each has about `least_rows`."""
-    parts = part_count(probed)
-    shares = F.expr(f"array({', '.join(f'{part / parts}D' for part in range(1, parts))})")
-    values = probed.select(value.alias("value"))
+    They come from a sketch of a sample, in one scan of the columns involved.
+    """
+    parts = part_count(rows)
+    shares = doubles(part / parts for part in range(1, parts))
+    values = rows.sample(PROBED_SHARE, seed=0).select(value.alias("value"))
     count, quantiles = values.agg(F.count("value"), F.percentile_approx("value", shares, 4 * parts)).first()
     if not count:
         return []

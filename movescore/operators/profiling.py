@@ -10,53 +10,44 @@ from pyspark.sql import functions as F
 
 from movescore.functions.decision import is_executed, is_labelled, is_unexecuted
 from movescore.functions.text import read_code
-from movescore.functions.values import is_finite
+from movescore.functions.values import is_finite, named
 from movescore.operators.features import both_kinds, feature_values, is_usable
-from movescore.operators.probing import probe
-from movescore.operators.ranking import ValueRanges, running_totals, so_far
-from movescore.schemas import DAILY, FEATURES, FEATURES_WITH_LEAD_TIME, LABEL, LEAD_TIME, MOVE_CODES
+from movescore.operators.ranking import ValueRanges, exact_percentiles, running_totals, so_far
+from movescore.operators.skew import join_summary
+from movescore.runtime import scratch_table
+from movescore.schemas import DAILY, FEATURES, FEATURES_WITH_LEAD_TIME, LABEL, LEAD_TIME, MOVE_CODES, TRAINING
 
 DRIFT_BINS = 10
 # Sketches of 2^14 registers have a standard error below 1%.
 SKETCH_BITS = 14
 
 
-def _feature_ranges(prepared: DataFrame, features: Sequence[str]) -> ValueRanges:
-    return ValueRanges.of(feature_values(probe(prepared), features).where(is_finite("value")), "value")
-
-
 def feature_statistics(
     prepared: DataFrame, features: Sequence[str] = FEATURES_WITH_LEAD_TIME, percents: Sequence[int] = (25, 50, 75, 99)
 ) -> DataFrame:
     """Counts, moments and exact percentiles of each feature per network and class."""
     keys = ["network", LABEL, "feature"]
     values = feature_values(prepared.where(is_labelled()), features, ["network", LABEL])
-    finite_value = F.when(is_finite("value"), F.col("value"))
-    moments = values.groupBy(keys).agg(
-        F.count(finite_value).alias("value_count"),
-        F.count_if(F.isnull(finite_value)).alias("missing_count"),
-        F.min(finite_value).alias("min_value"),
-        F.max(finite_value).alias("max_value"),
-        F.avg(finite_value).alias("mean_value"),
-        F.stddev_samp(finite_value).alias("std_value"),
-    )
+    finite_value = F.when(is_finite("value"), F.col("value")).alias("value")
+    counts = scratch_table(values.groupBy(*keys, finite_value).count(), "value-counts")
+    percentiles = exact_percentiles(counts.where("value IS NOT NULL"), keys, sorted({*percents, 50}))
 
-    finite = values.where(is_finite("value"))
-    holds_a_percentile = " OR ".join(
-        f"(100 * before_count < {percent} * total_count AND {percent} * total_count <= 100 * through_count)"
-        for percent in percents
-    )
-    ranked = running_totals(
-        finite.groupBy(*keys, "value").count(),
-        keys,
-        _feature_ranges(prepared, features),
-        ["count"],
-        only_ranges=F.expr(holds_a_percentile),
-    )
-    percentiles = ranked.groupBy(keys).agg(
-        *(F.expr(f"min(value) FILTER (WHERE 100 * running_count >= {k} * total_count) AS p{k}") for k in percents)
+    # Sums of distances from the median keep their precision however far from zero the values lie.
+    value_count, shift = "sum(IF(value IS NULL, 0, count))", "sum(count * (value - p50))"
+    squares = f"sum(count * (value - p50) * (value - p50)) - {shift} * try_divide({shift}, {value_count})"
+    return (
+        join_summary(counts, percentiles, keys)
+        .groupBy(keys)
+        .agg(
+            F.expr(f"{value_count} AS value_count"),
+            F.expr("sum(IF(value IS NULL, count, 0)) AS missing_count"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.expr(f"try_divide(sum(count * value), {value_count}) AS mean_value"),
+            F.expr(f"sqrt(try_divide({squares}, {value_count} - 1)) AS std_value"),
+            *(F.max(f"p{percent}").alias(f"p{percent}") for percent in percents),
+        )
     )
-    return moments.join(percentiles, keys, "left")
 
 
 def approximate_bin_edges(prepared: DataFrame, features: Sequence[str] = FEATURES, bins: int = 32) -> DataFrame:
@@ -75,13 +66,10 @@ def approximate_bin_edges(prepared: DataFrame, features: Sequence[str] = FEATURE
 def drift(history: DataFrame, daily: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Population stability index over the history's deciles, and the exact Kolmogorov-Smirnov distance."""
     keys = ["network", "feature"]
-    # Filtering at the source keeps the two readers of the counts alike, so that Spark computes these only once.
-    rows = both_kinds(*(table.where("network IS NOT NULL").select("network", *features) for table in (history, daily)))
-    flagged = rows.withColumn("is_daily", F.col("kind") == DAILY)
-    values = feature_values(flagged, features, ["network", "is_daily"]).where(is_finite("value"))
-    counts = values.groupBy(*keys, "value").agg(
-        F.expr("count_if(NOT is_daily) AS history"), F.expr("count_if(is_daily) AS daily")
-    )
+    rows = both_kinds(history.select("network", *features), daily.select("network", *features))
+    values = feature_values(rows, features, ["network", "kind"]).where(is_finite("value"))
+    sides = {"history": F.count_if(F.col("kind") == TRAINING), "daily": F.count_if(F.col("kind") == DAILY)}
+    counts = scratch_table(values.groupBy(*keys, "value").agg(*named(sides)), "value-counts")
 
     def up_to_each_edge(side: str) -> Column:
         at_edges = (
@@ -97,7 +85,7 @@ def drift(history: DataFrame, daily: DataFrame, features: Sequence[str] = FEATUR
     terms = F.zip_with(bin_shares("daily"), bin_shares("history"), lambda now, then: (now - then) * F.ln(now / then))
     in_both = F.expr("total_history > 0 AND total_daily > 0")
     return (
-        running_totals(counts, keys, _feature_ranges(rows, features), ["history", "daily"], only_ranges=in_both)
+        running_totals(counts, keys, ValueRanges.of(counts, "value"), list(sides), only_ranges=in_both)
         .groupBy(keys)
         .agg(
             F.max("total_history").alias("history_values"),

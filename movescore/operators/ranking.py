@@ -28,9 +28,9 @@ class ValueRanges:
     cuts: Sequence[float]
 
     @classmethod
-    def of(cls, probed: DataFrame, column: str) -> ValueRanges:
-        """Ranges with similar numbers of the probed rows, however the values cluster."""
-        return cls(column, rough_quantiles(probed, F.col(column), LEAST_ROWS_PER_RANGE))
+    def of(cls, rows: DataFrame, column: str) -> ValueRanges:
+        """Ranges with similar row counts however the values cluster, from one pass without a shuffle."""
+        return cls(column, rough_quantiles(rows, F.col(column), LEAST_ROWS_PER_RANGE))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the number of each row's range, from 0; -1 for a null value."""
@@ -79,3 +79,15 @@ def running_totals(
         *((F.col(f"before_{amount}") + F.sum(amount).over(within)).alias(f"running_{amount}") for amount in amounts),
         *(f"total_{amount}" for amount in amounts),
     )
+
+
+def exact_percentiles(counts: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """Per group, `p<percent>`: the lowest `value` with that percentage of the rows in `count` at or below it."""
+    holds_one = " OR ".join(
+        f"(100 * before_count < {percent} * total_count AND {percent} * total_count <= 100 * through_count)"
+        for percent in percents
+    )
+    ranked = running_totals(counts, keys, ValueRanges.of(counts, "value"), ["count"], only_ranges=F.expr(holds_one))
+    return ranked.groupBy(*keys).agg(
+        *(F.expr(f"min(value) FILTER (WHERE 100 * running_count >= {k} * total_count) AS p{k}") for k in percents)
+    )

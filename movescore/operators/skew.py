@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from movescore.operators.probing import part_count, probe, rough_quantiles
+from movescore.operators.probing import part_count, rough_quantiles
 from movescore.runtime import materialize, parallelism
 
 BROADCAST_VALUES = 4_000_000
@@ -85,7 +85,7 @@ def _hot_key_condition(rows: DataFrame, on: Sequence[str]) -> Column | None:
 
     A hot key covers several neighbouring quantiles of the key hashes, so it is found without a shuffle.
     """
-    quantiles = rough_quantiles(probe(rows), F.hash(*on), LEAST_HOT_ROWS)
+    quantiles = rough_quantiles(rows, F.hash(*on), LEAST_HOT_ROWS)
     hot_hashes = [int(key_hash) for key_hash, times in Counter(quantiles).items() if times > 1]
     return F.hash(*on).isin(hot_hashes) if hot_hashes else None
 

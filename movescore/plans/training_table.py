@@ -9,7 +9,7 @@ from movescore.operators.features import typed
 from movescore.operators.skew import broadcast_if_small, first_per_key, join_hot_keys_apart
 from movescore.runtime import cached, local_table
 from movescore.schemas import LABEL, MOVE_HISTORY
-from movescore.sources.tables import IDS_PER_BLOCK, PartitionedTable
+from movescore.sources.tables import ID_BLOCK, IDS_PER_BLOCK, PartitionedTable, id_block
 
 # Where a row's label came from, if from a report: the label before any report, and the report that counts.
 _REPORT_COLUMNS = {"old_label": "int", "outcome_id": "bigint", "confirmed_at": "timestamp"}
@@ -24,7 +24,7 @@ class TrainingTable:
 
     def __init__(self, spark: SparkSession, path: str, ids_per_block: int = IDS_PER_BLOCK):
         schema = _from_history(local_table(spark, [], MOVE_HISTORY)).schema
-        self._table = PartitionedTable.by_id(spark, path, schema, ids_per_block)
+        self._table = PartitionedTable(spark, path, schema, ID_BLOCK, id_block(spark, path, ids_per_block))
 
     def read(self) -> DataFrame:
         """All rows: the business columns, `delivered_at`, `merge_action` and the origin of the label."""

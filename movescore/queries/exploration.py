@@ -1,16 +1,15 @@
 """Understanding the recommendations and their features."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from movescore.operators import moves, profiling
 from movescore.operators.features import prepare
 from movescore.queries import sql_parts as sql
-from movescore.schemas import FEATURES, FEATURES_WITH_LEAD_TIME, MOVE_CODES
+from movescore.queries.shared import saved_forests
+from movescore.schemas import FEATURES, FEATURES_WITH_LEAD_TIME
 from movescore.sources.datasets import load
 
-_MOVE = ", ".join(("network", *MOVE_CODES))
-_COMPLETE_MOVE = " AND ".join(f"{column} IS NOT NULL" for column in (*MOVE_CODES, "run_date"))
-
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare(load(spark, data_dir, "move_history"))
@@ -21,9 +20,8 @@ def _values_sql(rows: str, features: tuple[str, ...]) -> str:
     return f"(SELECT network, isexecuted, unnest({list(features)}) AS feature, unnest([{values}]) AS x FROM {rows})"
 
 
-def _coded_sql(rows: str) -> str:
-    codes = ", ".join(f"{sql.code(column)} AS {column}" for column in MOVE_CODES)
-    return f"(SELECT rec_id, network, {codes}, report_run_date AS run_date, isexecuted FROM {rows})"
+def _percentile_sql(percent: int) -> str:
+    return f"list(x ORDER BY x)[({percent} * count(x) + 99) // 100]"
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +32,7 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 FEATURE_PROFILE_SQL = f"""
     SELECT network, isexecuted, feature, count(x) AS value_count, count(*) - count(x) AS missing_count,
            min(x) AS min_value, max(x) AS max_value, avg(x) AS mean_value, stddev_samp(x) AS std_value,
-           {", ".join(f"list(x ORDER BY x)[({k} * count(x) + 99) // 100] AS p{k}" for k in (25, 50, 75, 99))}
+           {", ".join(f"{_percentile_sql(k)} AS p{k}" for k in (25, 50, 75, 99))}
     FROM {_values_sql(sql.HISTORY, FEATURES_WITH_LEAD_TIME)} WHERE isexecuted IN (0, 1)
     GROUP BY network, isexecuted, feature"""
 
@@ -49,10 +47,11 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.drift(_history(spark, data_dir), prepare(load(spark, data_dir, "move_daily")))
 
 
-FEATURE_DRIFT_SQL = f"""
+def _drift_sql(history: str, daily: str, columns: tuple[str, ...]) -> str:
+    return f"""
     WITH observed AS (
-        SELECT network, feature, x, 1 AS h, 0 AS d FROM {_values_sql(sql.HISTORY, FEATURES)} WHERE x IS NOT NULL
-        UNION ALL SELECT network, feature, x, 0, 1 FROM {_values_sql(sql.DAILY, FEATURES)} WHERE x IS NOT NULL),
+        SELECT network, feature, x, 1 AS h, 0 AS d FROM {_values_sql(history, columns)} WHERE x IS NOT NULL
+        UNION ALL SELECT network, feature, x, 0, 1 FROM {_values_sql(daily, columns)} WHERE x IS NOT NULL),
     sizes AS (
         SELECT * EXCLUDE (sorted), [sorted[(k * history_values + 9) // 10] FOR k IN range(1, 10)] AS edges
         FROM (SELECT network, feature, sum(h)::BIGINT AS history_values, sum(d)::BIGINT AS daily_values,
@@ -76,6 +75,24 @@ FEATURE_DRIFT_SQL = f"""
     GROUP BY ALL"""
 
 
+FEATURE_DRIFT_SQL = _drift_sql(sql.HISTORY, sql.DAILY, FEATURES)
+
+
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the saved forests' daily scores have moved away from their scores on the history.
+
+    Unlike the features' drift, this shows whether a shift matters to the models. Scores count to nine decimals.
+    """
+    forests, tables = saved_forests(spark, data_dir), ("move_history", "move_daily")
+    scored = (forests.score_scorable(prepare(load(spark, data_dir, table))) for table in tables)
+    history, daily = (rows.withColumn("score", F.rint(F.col("probability") * 1e9)) for rows in scored)
+    return profiling.drift(history, daily, ["score"]).drop("feature")
+
+
+_SCORES = [f"(SELECT *, round(probability * 1e9) AS score FROM {sql.scored(t)})" for t in (sql.HISTORY, sql.DAILY)]
+SCORE_DRIFT_SQL = f"SELECT * EXCLUDE (feature) FROM ({_drift_sql(*_SCORES, ('score',))})"
+
+
 def feature_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often equal features carry both labels, which limits any model's accuracy."""
     return profiling.label_conflicts(_history(spark, data_dir))
@@ -122,7 +139,7 @@ LANE_PRIOR_RATE_SQL = f"""
     FROM (SELECT *, if(run_date IS NOT NULL AND isexecuted IN (0, 1), isexecuted, NULL) AS dated_label,
                  if(sourcedc IS NULL OR destinationdc IS NULL, NULL, dated_label) AS lane_label,
                  if(materialid_batchoutput IS NULL, NULL, dated_label) AS material_label
-          FROM {_coded_sql(sql.DISTINCT_HISTORY)})
+          FROM {sql.coded(sql.DISTINCT_HISTORY)})
     WINDOW lane AS (PARTITION BY network, sourcedc, destinationdc ORDER BY run_date
                     RANGE BETWEEN INTERVAL 90 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING),
            material AS (PARTITION BY network, materialid_batchoutput ORDER BY run_date
@@ -135,13 +152,13 @@ def recommendation_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RECOMMENDATION_STREAKS_SQL = f"""
-    SELECT {_MOVE}, min(run_date) AS first_date, max(run_date) AS last_date,
+    SELECT {sql.MOVE}, min(run_date) AS first_date, max(run_date) AS last_date,
            count(DISTINCT run_date)::INT AS day_count, count(*) AS rec_count,
            {sql.rows_where("isexecuted = 1")} AS executed_recs,
            min(run_date) FILTER (WHERE isexecuted = 1) AS first_executed_date
-    FROM (SELECT *, run_date - (dense_rank() OVER (PARTITION BY {_MOVE} ORDER BY run_date))::INT AS streak
-          FROM {_coded_sql(sql.DISTINCT_HISTORY)} WHERE {_COMPLETE_MOVE})
-    GROUP BY {_MOVE}, streak"""
+    FROM (SELECT *, run_date - (dense_rank() OVER (PARTITION BY {sql.MOVE} ORDER BY run_date))::INT AS streak
+          FROM {sql.coded(sql.DISTINCT_HISTORY)} WHERE {sql.COMPLETE_MOVE})
+    GROUP BY {sql.MOVE}, streak"""
 
 
 def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +172,8 @@ def daily_output_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_OUTPUT_CHANGES_SQL = f"""
-    WITH moves AS (SELECT DISTINCT {_MOVE}, run_date FROM {_coded_sql(sql.latest(sql.DAILY))} WHERE {_COMPLETE_MOVE}),
+    WITH moves AS (
+        SELECT DISTINCT {sql.MOVE}, run_date FROM {sql.coded(sql.latest(sql.DAILY))} WHERE {sql.COMPLETE_MOVE}),
     runs AS (
         SELECT network, run_date, lag(run_date) OVER in_order AS previous_run_date,
                lag(count(*), 1, 0) OVER in_order AS previous_moves
@@ -163,6 +181,21 @@ DAILY_OUTPUT_CHANGES_SQL = f"""
     SELECT network, run_date, previous_run_date, count(*) AS move_count, count(seen) AS continued_moves,
            count(*) - count(seen) AS new_moves, previous_moves - count(seen) AS dropped_moves
     FROM moves JOIN runs USING (network, run_date)
-    LEFT JOIN (SELECT {_MOVE}, run_date AS previous_run_date, true AS seen FROM moves)
-        USING ({_MOVE}, previous_run_date)
+    LEFT JOIN (SELECT {sql.MOVE}, run_date AS previous_run_date, true AS seen FROM moves)
+        USING ({sql.MOVE}, previous_run_date)
     GROUP BY network, run_date, previous_run_date, previous_moves"""
+
+
+def outcome_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long labels take to arrive, and so how far back training and testing have to end."""
+    return moves.hours_until_labelled(load(spark, data_dir, "move_daily"), load(spark, data_dir, "move_outcomes"))
+
+
+OUTCOME_DELAY_SQL = f"""
+    SELECT network, count(*) AS rec_count, count(x) AS reported_recs,
+           {", ".join(f"{_percentile_sql(k)} AS p{k}_hours" for k in (50, 90, 99))}
+    FROM (SELECT arg_min(network, delivered_at) AS network,
+                 trunc((epoch_us(min(received_at)) - epoch_us(min(delivered_at))) / 3.6e9) AS x
+          FROM move_daily LEFT JOIN (SELECT * FROM move_outcomes WHERE isexecuted IN (0, 1)) USING (rec_id)
+          GROUP BY rec_id)
+    GROUP BY network"""

@@ -152,6 +152,20 @@ TOP_MOVES_PER_SITE_SQL = f"""
     WHERE site IS NOT NULL AND run_date IS NOT NULL QUALIFY rank_no <= 5"""
 
 
+def salvage_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recommended stock value that each site is expected not to move, by the week in which it goes to salvage."""
+    daily = prepare(load(spark, data_dir, "move_daily"))
+    return moves.value_left_for_salvage(saved_forests(spark, data_dir).score(daily))
+
+
+SALVAGE_EXPOSURE_SQL = f"""
+    SELECT network, sourcedc, date_trunc('week', salvagedate)::DATE AS salvage_week, count(*) AS move_count,
+           sum(value_of_move) AS recommended_value, sum((1 - probability) * value_of_move) AS expected_unmoved_value
+    FROM (SELECT * FROM {sql.coded(sql.scored(sql.latest(sql.DAILY), "LEFT JOIN"))} WHERE {sql.COMPLETE_MOVE}
+          QUALIFY row_number() OVER (PARTITION BY {sql.MOVE} ORDER BY run_date DESC, rec_id DESC) = 1)
+    WHERE probability IS NOT NULL GROUP BY ALL"""
+
+
 def live_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy of the 80% rule in service, judged by the outcomes reported later."""
     scored = saved_forests(spark, data_dir).score_scorable(prepare(load(spark, data_dir, "move_daily")))

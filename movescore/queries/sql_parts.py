@@ -1,12 +1,14 @@
 """Building blocks of the DuckDB statements that the queries are tested against."""
 
-from movescore.schemas import BUSINESS_COLUMNS, FEATURES
+from movescore.schemas import BUSINESS_COLUMNS, FEATURES, MOVE_CODES
 
 _SPACE = r"[ \t\n\r\f\v]*"
 _DATE = rf"(?s)^{_SPACE}(\d{{4}})(?:-(\d\d?)(?:-(\d\d?)(?:[ T].*)?)?)?{_SPACE}$"
 
 BUSINESS = ", ".join(BUSINESS_COLUMNS)
 POINT = ", ".join(("network", *FEATURES))
+MOVE = ", ".join(("network", *MOVE_CODES))
+COMPLETE_MOVE = " AND ".join(f"{column} IS NOT NULL" for column in (*MOVE_CODES, "run_date"))
 FINITE = "coalesce(daystosalvage IS NOT NULL AND isfinite(distance) AND isfinite(value_of_move), false)"
 COUNTED = "(SELECT * FROM score_log WHERE probability BETWEEN 0 AND 1 AND isexecuted IN (0, 1))"
 PREDICTION = "(probability > 0.5)::DOUBLE AS prediction"
@@ -52,6 +54,12 @@ def code(column: str) -> str:
     return f"nullif(upper(trim({column}, ' ')), '')"
 
 
+def coded(rows: str) -> str:
+    """Prepared rows with `run_date` and the codes of their move in comparable form."""
+    codes = ", ".join(f"{code(column)} AS {column}" for column in MOVE_CODES)
+    return f"(SELECT * REPLACE ({codes}), report_run_date AS run_date FROM {rows})"
+
+
 def rows_where(condition: str) -> str:
     """The number of rows of a group that meet a condition."""
     return f"count(*) FILTER (WHERE {condition})"

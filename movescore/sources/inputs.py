@@ -13,7 +13,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField, StructType
+from pyspark.sql.types import NumericType, StructField, StructType
 
 from movescore.errors import STORAGE_FAILURES, InputError, NetworkError
 from movescore.runtime import in_parallel, local_table, log
@@ -119,23 +119,29 @@ class _Folder:
         reader = spark.read.format(self.source.fmt)
         if self.source.fmt not in TRANSACTIONAL_FORMATS:
             reader = reader.schema(StructType([self.stored.get(field.name, field) for field in declared]))
-        rows = reader.load(self.path).select([self._column(field).alias(field.name) for field in declared])
-        if "rec_id" in self.stored:
-            return rows
-        return rows.withColumn("rec_id", F.xxhash64(F.to_json(F.struct("network", *BUSINESS_COLUMNS))))
+        return reader.load(self.path).select([self._column(field) for field in declared])
 
-    def _column(self, declared: StructField) -> Column:
-        if declared.name == "network" and self.network is not None:
-            return F.lit(self.network)
+    def _column(self, declared: StructField) -> Column | str:
         stored = self.stored.get(declared.name)
-        if stored is None:
-            return F.lit(None).cast(declared.dataType)
-        column = F.col(stored.name)
-        if stored.dataType == declared.dataType:
-            return column
-        if declared.name == LABEL and not isinstance(stored.dataType, StringType):
-            column = column.try_cast("int")
-        return column.try_cast(declared.dataType)
+        if declared.name == "network" and self.network is not None:
+            value = F.lit(self.network)
+        elif stored is None:
+            value = self._content_id() if declared.name == "rec_id" else F.lit(None)
+        elif stored.dataType == declared.dataType:
+            return declared.name
+        elif declared.name == LABEL:
+            value = F.col(LABEL).try_cast("int")
+        else:
+            value = F.col(declared.name)
+        return value.try_cast(declared.dataType).alias(declared.name)
+
+    def _content_id(self) -> Column:
+        """A hash of the stored values, which must not be renamed beside it.
+
+        Spark's optimizer restates what it knows about the hash for every subset of renamed inputs.
+        """
+        values = [name for name in ("network", *BUSINESS_COLUMNS) if name in self.stored]
+        return F.xxhash64(F.lit(self.network or ""), *values, *map(F.isnull, values))
 
 
 def _inspect(spark: SparkSession, inputs: Sequence[Input]) -> list[_Folder]:

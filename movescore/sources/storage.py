@@ -128,7 +128,6 @@ class Location:
         version = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
         with ExitStack() as undo:
             for name, folder in finished.items():
-                self.claim(name)
                 target, retired = self / name, self / _REPLACED / name / version
                 if target.exists():
                     target.move_to(retired)
@@ -136,15 +135,14 @@ class Location:
                 folder.move_to(target)
                 undo.callback(target.move_to, folder)
             undo.pop_all()
-        for name in finished:
-            self.spark.catalog.refreshByPath(f"{self}/{name}")
+        self.spark.catalog.refreshByPath(str(target if len(finished) == 1 else self))
 
     def claim(self, name: str) -> None:
         """Note that an entry is written by this library, as opposed to other content of the folder."""
         (self / _REPLACED / name).make_folder()
 
     def claimed(self) -> list[str]:
-        """The entries that were swapped in or claimed."""
+        """The entries that were claimed, or replaced at least once."""
         return (self / _REPLACED).names()
 
     def entries(self) -> dict[str, Location]:

@@ -1,18 +1,18 @@
 """Stored tables that stay readable when a write to them fails."""
 
-from __future__ import annotations
-
 from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from movescore.runtime import local_table
+from movescore.runtime import local_table, parallelism
 from movescore.sources.storage import Location
 
-ID_BLOCKS = 1024
+ID_BLOCK = "id_block"
 IDS_PER_BLOCK = 2**24
+TASKS_PER_BLOCK = 8
+FEWEST_BLOCKS, MOST_BLOCKS = 16, 1024
 FEW_PARTITIONS = 4
 
 
@@ -30,6 +30,20 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
+def id_block(spark: SparkSession, folder: str, ids_per_block: int = IDS_PER_BLOCK) -> Column:
+    """The partition of a recommendation in a folder's tables: its run of consecutive ids, folded onto a few blocks.
+
+    A recommendation never changes partition, and the recent ones that corrections are about lie in few.
+    Choose `ids_per_block` near the ids issued per day. The number of blocks follows the size of the
+    session that first uses the folder. Both are recorded there, and hold from then on.
+    """
+    record = Location(spark, folder) / "_id_blocks"
+    if not record.exists():
+        blocks = min(max(parallelism(spark) // TASKS_PER_BLOCK, FEWEST_BLOCKS), MOST_BLOCKS)
+        record.write_record({"ids_per_block": ids_per_block, "blocks": blocks})
+    return F.expr("pmod(rec_id div {ids_per_block}, {blocks})".format_map(record.read_record()))
+
+
 class PartitionedTable:
     """A Parquet table that is changed a few partitions at a time.
 
@@ -45,17 +59,6 @@ class PartitionedTable:
         self._partition = partition
         self._value = F.coalesce(value.cast("string"), F.lit("unknown"))
 
-    @classmethod
-    def by_id(
-        cls, spark: SparkSession, path: str, schema: StructType, ids_per_block: int = IDS_PER_BLOCK
-    ) -> PartitionedTable:
-        """A table stored in blocks of consecutive `rec_id`s, folded onto a fixed number of partitions.
-
-        A recommendation never changes partition, and the recent ones that corrections are about
-        lie in a few of them. Choose `ids_per_block` near the number of ids issued per day.
-        """
-        return cls(spark, path, schema, "id_block", F.expr(f"pmod(rec_id div {ids_per_block}, {ID_BLOCKS})"))
-
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that these rows belong in: at most one value per folder of the table."""
         return [row[0] for row in rows.select(self._value).distinct().collect()]

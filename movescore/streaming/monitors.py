@@ -30,7 +30,6 @@ class Monitor:
     def __init__(self, counts: DataFrame, folder: str, report: Callable[[DataFrame], DataFrame] = lambda rows: rows):
         self.spark = counts.sparkSession
         self._counts, self._folder, self._report = counts, folder, report
-        self._table = f"{folder}/table"
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. It keeps its little state in a few partitions, not in one per shuffle task."""
@@ -43,13 +42,13 @@ class Monitor:
 
     def apply(self, counts: DataFrame) -> None:
         """Store the report on all counts so far."""
-        replace_table(self._report(counts), self._table)
+        replace_table(self._report(counts), f"{self._folder}/table")
 
     def read(self) -> DataFrame:
         """The table as it now stands."""
         nothing = self._report(local_table(self.spark, [], self._counts.schema))
-        exists = Location(self.spark, self._table).exists()
-        return self.spark.read.schema(nothing.schema).parquet(self._table) if exists else nothing
+        stored = Location(self.spark, self._folder).entries().get("table")
+        return self.spark.read.schema(nothing.schema).parquet(str(stored)) if stored else nothing
 
 
 def monitor_feed(daily: DataFrame, folder: str) -> Monitor:

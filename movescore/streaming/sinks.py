@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from movescore.operators.skew import broadcast_if_small, join_salted
 from movescore.runtime import cached, run_together
-from movescore.sources.tables import IDS_PER_BLOCK, PartitionedTable
+from movescore.sources.tables import ID_BLOCK, IDS_PER_BLOCK, PartitionedTable, id_block
 
 
 def start(
@@ -44,10 +44,10 @@ class SummaryByRecommendation:
         folder: str,
         ids_per_block: int = IDS_PER_BLOCK,
     ):
-        spark = events.sparkSession
+        spark, block = events.sparkSession, id_block(events.sparkSession, folder, ids_per_block)
         self._events, self._summarise, self._folder = events, summarise, folder
-        self._log = PartitionedTable.by_id(spark, f"{folder}/events", events.schema, ids_per_block)
-        self._table = PartitionedTable.by_id(spark, f"{folder}/table", schema, ids_per_block)
+        self._log = PartitionedTable(spark, f"{folder}/events", events.schema, ID_BLOCK, block)
+        self._table = PartitionedTable(spark, f"{folder}/table", schema, ID_BLOCK, block)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume the job."""

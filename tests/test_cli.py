@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from movescore.cli import main
@@ -9,7 +11,7 @@ from movescore.commands import STREAMS
 from movescore.config import Config
 from movescore.errors import ConfigError
 from movescore.plans.training import TrainingSettings
-from movescore.schemas import NETWORKS, TRAINING
+from movescore.schemas import BUSINESS_COLUMNS, NETWORKS, TRAINING
 from tests.builders import delivered, learnable_moves, outcome, score, write_file
 
 DAILY_ROWS = 40
@@ -79,9 +81,25 @@ def test_forests_in_service_publish_and_backfill(command, rows_in):
     assert command("retrain 2024-07-01") == command("promote 00000001 --networks npw") == 0
     for options in ("", "--run-id monday", "--match-features"):
         assert command(f"publish {options}") == 0 and rows_in("out/npw_prediction") == DAILY_ROWS
+    assert command("publish --day 2031-01-01") == 1 and rows_in("out/npw_prediction") == DAILY_ROWS
     assert command("backfill 2024-01 2024-02") == 0 and rows_in("state/history_scores") == 1200
 
 
+def test_exports_without_ids_and_with_their_own_spellings_and_types_are_published(spark, command, rows_in, tmp_path):
+    for file in [*tmp_path.glob("training_data_*/a.parquet"), *tmp_path.glob("daily/*/a.parquet")]:
+        rows = pq.read_table(file, columns=list(BUSINESS_COLUMNS))
+        other_types = {pa.float64(): pa.float32(), pa.int32(): pa.int64(), pa.date32(): pa.string()}
+        export = rows.cast(pa.schema((field.name, other_types.get(field.type, field.type)) for field in rows.schema))
+        copies = pa.concat_tables([export, *[export.slice(0, 1)] * len(export)])
+        pq.write_table(copies.rename_columns([name.title() for name in BUSINESS_COLUMNS]), file)
+
+    assert command("retrain 2024-07-01") == 0
+    for line in ("run", "publish --match-features"):
+        assert command(line) == 0 and rows_in("out/npw_prediction") == 2 * DAILY_ROWS
+        assert spark.read.parquet(f"{tmp_path}/out/npw_prediction").columns[:21] == list(BUSINESS_COLUMNS)
+    assert command("merge") == 0 and rows_in("state/training_table") == 2 * (600 + DAILY_ROWS)
+
+
 def test_merging_twice_gives_one_row_per_recommendation(command, rows_in):
     assert command("merge") == command("merge") == 0
     assert rows_in("state/training_table") == 2 * (600 + DAILY_ROWS)

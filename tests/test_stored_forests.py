@@ -1,12 +1,12 @@
-"""Both ways of applying a node table give what walking its trees gives."""
+"""All ways of applying a node table give what walking its trees gives."""
 
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from movescore.models import forests
-from movescore.models.forests import JoinedForests, TabulatedForests, load_forests
+from movescore.models import forests, tree_walk
+from movescore.models.forests import JoinedForests, TabulatedForests, WalkedForests, load_forests
 from movescore.operators.features import prepare
 from movescore.schemas import FEATURES
 from movescore.sources.datasets import load
@@ -14,8 +14,12 @@ from tests.brute_force import TreeWalker
 from tests.support import records
 
 
-@pytest.mark.parametrize(("most_nodes", "way"), [(1000, TabulatedForests), (0, JoinedForests)])
-def test_scores_and_node_sums_follow_the_trees(spark, odd_dir, most_nodes, way):
+@pytest.mark.parametrize(
+    ("most_nodes", "most_values", "way"), [(99, 999, TabulatedForests), (99, 9, WalkedForests), (9, 999, JoinedForests)]
+)
+def test_scores_and_node_sums_follow_the_trees(spark, odd_dir, monkeypatch, most_nodes, most_values, way):
+    monkeypatch.setattr(forests, "BROADCAST_VALUES", most_values)
+    monkeypatch.setattr(tree_walk, "ROWS_PER_CHUNK", 17)
     nodes = load(spark, odd_dir, "forest_nodes")
     rows = prepare(load(spark, odd_dir, "move_daily")).select("network", *FEATURES)
     applied, walker = load_forests(nodes, most_nodes=most_nodes), TreeWalker(records(nodes))
@@ -29,8 +33,3 @@ def test_scores_and_node_sums_follow_the_trees(spark, odd_dir, most_nodes, way):
     reached = Counter(node["node_id"] for row in scored if row["scorable"] for node in walker.visited(row))
     sums = records(applied.node_sums(rows.withColumn("n", F.lit(1)), ["n"]))
     assert {row["node_id"]: row["n"] for row in sums} == {node_id: reached[node_id] for node_id in walker.nodes}
-
-
-def test_a_forest_with_too_many_cells_is_not_tabulated(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(forests, "BROADCAST_VALUES", 10)
-    assert isinstance(load_forests(load(spark, odd_dir, "forest_nodes")), JoinedForests)

@@ -9,6 +9,7 @@ from movescore.plans.quarantine import separate_faulty_rows
 from movescore.plans.training_table import TrainingTable
 from movescore.sources.datasets import load
 from movescore.sources.storage import Location, folder_name, folder_text
+from movescore.sources.tables import FEWEST_BLOCKS
 from tests.builders import at, delivery, frame, move, outcome, score
 from tests.support import assert_same_rows, by, failing, files_in, records
 
@@ -36,6 +37,13 @@ def test_an_older_delivery_never_replaces_a_newer_one(spark, table, tmp_path):
     assert files_in(tmp_path / "id_block=2") == untouched
 
 
+def test_a_table_keeps_its_blocks_whoever_opens_it_and_however_the_ids_scatter(spark, table, tmp_path):
+    scattered = [21, *(7**power for power in range(1, 23))]
+    TrainingTable(spark, str(tmp_path)).merge_deliveries(frame(spark, "move_daily", map(delivery, scattered)))
+    assert by(table.read(), "rec_id").keys() == {1, 11, *scattered}
+    assert len(list(tmp_path.glob("id_block=*"))) <= FEWEST_BLOCKS
+
+
 def test_the_last_confirmed_report_wins_in_any_order_and_changes_only_the_label(spark, table):
     before = by(table.read(), "rec_id")
     late = [outcome(1, 1, 1, at(5)), outcome(2, 11, 0)]
@@ -73,6 +81,7 @@ def test_a_merge_that_fails_between_two_partitions_is_taken_back(spark, table, m
 
 def test_a_partition_survives_a_writer_that_died_between_its_two_renames(spark, table, tmp_path):
     before = records(table.read())
+    (tmp_path / "_replaced/id_block=1").mkdir(parents=True)
     (tmp_path / "id_block=1").rename(tmp_path / "_replaced/id_block=1/20250101T000000000000")
     assert_same_rows(records(table.read()), before)
     table.merge_deliveries(frame(spark, "move_daily", [delivery(12)]))
