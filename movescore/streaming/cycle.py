@@ -14,7 +14,7 @@ from movescore.models.registry import ModelRegistry
 from movescore.operators.attach import usable_reports
 from movescore.operators.features import is_usable, prepare
 from movescore.plans.training import TrainingSettings, fit_forests
-from movescore.runtime import local_table, log
+from movescore.runtime import cached, local_table, log
 from movescore.schemas import DELIVERY_KEY, FEATURES, LABEL
 from movescore.streaming.scoring import DeliveryScorer
 from movescore.streaming.sinks import SummaryByRecommendation, start
@@ -56,7 +56,8 @@ class Retrainer:
 
     def refit(self) -> str:
         """Fit on all that is known now and put the forests into service. Call it once before scoring starts."""
-        version = self._registry.add(fit_forests(self.examples(), self._settings))
+        with cached(self.examples().drop("rec_id")) as examples:
+            version = self._registry.add(fit_forests(examples, self._settings))
         self._registry.promote(version)
         log.info("Forests %s are in service", version)
         return version
