@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from movescore.functions.values import is_finite
-from movescore.models.fitted import load_models, save_models
+from movescore.models.fitted import FittedModels, load_models, save_models
 from movescore.models.learners import BoostedTrees
 from movescore.models.logistic import fit_logistic
 from movescore.models.registry import ModelRegistry
@@ -15,7 +15,7 @@ from movescore.plans import promotion, studies, training
 from movescore.plans.full_run import CONFIDENT_SETTINGS, train_and_publish
 from movescore.plans.seeded_replay import replay_seeded_run
 from movescore.queries.shared import fresh_output
-from movescore.runtime import log_report, scratch_folder
+from movescore.runtime import log_report, run_together, scratch_folder
 from movescore.schemas import DAILY, DELIVERY_KEY, FEATURES, TRAINING
 from movescore.sources.datasets import load, table_path
 from movescore.sources.inputs import Input
@@ -78,12 +78,16 @@ def fit_export_forests(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each network's model, load it again and score every daily delivery with both."""
     run, folder = training.train(load(spark, data_dir, "move_history")), scratch_folder(spark, "models")
-    save_models(spark, run.models, folder, run.settings.as_record())
-    fitted, loaded = run.models, load_models(spark, folder)
     daily = prepare(load(spark, data_dir, "move_daily")).where(is_finite(*FEATURES))
-    scored = daily.select(*DELIVERY_KEY, "network", *FEATURES)
-    for name, models in {"fitted_probability": fitted, "loaded_probability": loaded}.items():
-        scored = models.score(scored).withColumnRenamed("probability", name)
+    rows = daily.select(*DELIVERY_KEY, "network", *FEATURES)
+
+    def reloaded() -> FittedModels:
+        save_models(spark, run.models, folder, run.settings.as_record())
+        return load_models(spark, folder)
+
+    before, loaded = run_together(spark, lambda: run.models.score(rows), reloaded)
+    after = loaded.score(before.withColumnRenamed("probability", "fitted_probability"), like=rows)
+    scored = after.withColumnRenamed("probability", "loaded_probability")
     same_score = F.expr(f"""coalesce(abs(fitted_probability - loaded_probability) <= {SAME_SCORE_TOLERANCE},
         fitted_probability <=> loaded_probability)""")
     return scored.drop(*FEATURES).distinct().withColumn("same_score", same_score)
