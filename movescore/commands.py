@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from movescore.config import Config
 from movescore.errors import InputError
@@ -18,6 +19,7 @@ from movescore.schemas import DAILY, MOVE_OUTCOMES, SCORE_LOG, TRAINING
 from movescore.sources.datasets import watch
 from movescore.sources.inputs import Input, read_inputs, watch_deliveries
 from movescore.sources.network_tables import NetworkTables
+from movescore.sources.storage import Location
 from movescore.sources.tables import replace_table
 from movescore.streaming import cycle, monitors, tracking
 
@@ -79,12 +81,13 @@ def publish(
 
 def merge(spark: SparkSession, config: Config) -> DataFrame:
     """Merge the daily rows and the outcome reports into the training table, which starts from the history."""
+    (daily,) = read_inputs(spark, config.input(DAILY))
+    outcomes = _read(spark, config, "outcomes", MOVE_OUTCOMES) if "outcomes" in config.locations else None
     table = TrainingTable(spark, config.state("training_table"))
     if table.read().isEmpty():
         table.store(*read_inputs(spark, config.input(TRAINING)))
-    table.merge_deliveries(*read_inputs(spark, config.input(DAILY)))
-    if "outcomes" in config.locations:
-        outcomes = spark.read.schema(MOVE_OUTCOMES).parquet(config.location("outcomes"))
+    table.merge_deliveries(daily)
+    if outcomes is not None:
         table.merge_outcomes(outcomes)
         replace_table(table.unusable_reports(outcomes), config.state("unusable_reports"))
     return table.label_changes().groupBy("network", "label_change").count()
@@ -95,7 +98,7 @@ def backfill(spark: SparkSession, config: Config, first_month: date, last_month:
     table, forests = HistoryScores(spark, config.state("history_scores")), _in_service(spark, config)
     (history,) = read_inputs(spark, config.input(TRAINING))
     if table.read().isEmpty():
-        table.store_logged(history, spark.read.schema(SCORE_LOG).parquet(config.location("score_log")))
+        table.store_logged(history, _read(spark, config, "score_log", SCORE_LOG))
     table.rescore(history, forests, first_month, last_month)
     return table.read().groupBy("network", "origin").count()
 
@@ -129,6 +132,13 @@ def stream(spark: SparkSession, config: Config, name: str, every: str | None = N
     job.start(every).awaitTermination()
 
 
+def _read(spark: SparkSession, config: Config, name: str, schema: StructType) -> DataFrame:
+    path = config.location(name)
+    if not Location(spark, path).exists():
+        raise InputError(f"locations.{name} names {path}, which does not exist")
+    return spark.read.schema(schema).parquet(path)
+
+
 def _daily(spark: SparkSession, config: Config, day: date | None) -> Input:
     daily = config.input(DAILY) if day is None else config.input(DAILY).delivered_on(spark, day)
     if not daily.paths:

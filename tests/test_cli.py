@@ -105,6 +105,13 @@ def test_merging_twice_gives_one_row_per_recommendation(command, rows_in):
     assert rows_in("state/training_table") == 2 * (600 + DAILY_ROWS)
 
 
+def test_a_merge_with_a_missing_input_stops_before_it_writes(command, tmp_path, caplog):
+    config = tmp_path / "movescore.toml"
+    config.write_text(config.read_text().replace(f"{tmp_path}/outcomes", f"{tmp_path}/nowhere"))
+    assert command("merge") == 1
+    assert "locations.outcomes" in caplog.text and not (tmp_path / "state").exists()
+
+
 def test_every_stream_works_off_what_has_arrived(command, rows_in):
     for name in sorted(STREAMS):
         assert command(f"stream {name}") == 0

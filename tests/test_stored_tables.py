@@ -4,10 +4,13 @@ from datetime import date
 
 import pytest
 
+from movescore.operators.features import typed
 from movescore.plans.backfill import HistoryScores
 from movescore.plans.quarantine import separate_faulty_rows
 from movescore.plans.training_table import TrainingTable
+from movescore.schemas import TRAINING
 from movescore.sources.datasets import load
+from movescore.sources.inputs import Input, read_inputs
 from movescore.sources.storage import Location, folder_name, folder_text
 from movescore.sources.tables import FEWEST_BLOCKS
 from tests.builders import at, delivery, frame, move, outcome, score
@@ -58,6 +61,12 @@ def test_the_last_confirmed_report_wins_in_any_order_and_changes_only_the_label(
     assert {key: row["reason"] for key, row in set_aside.items()} == {4: "label", 5: "unknown_recommendation"}
 
 
+def test_the_merged_table_can_be_the_training_input(spark, table, tmp_path):
+    table.merge_outcomes(frame(spark, "move_outcomes", [outcome(1, 11, 1)]))
+    (history,) = read_inputs(spark, Input(TRAINING, str(tmp_path)))
+    assert_same_rows(records(typed(history)), records(table.read().select(history.columns)))
+
+
 def test_a_merge_whose_write_fails_changes_nothing(spark, table):
     before = records(table.read())
     with pytest.raises(Exception, match="broken"):
