@@ -1,14 +1,11 @@
 """A quick look at how values are distributed, to spread work evenly. It never bears on a result."""
 
-import math
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from movescore.functions.values import doubles
 from movescore.runtime import parallelism
 
-PROBED_SHARE = 0.01
+PROBED_ROWS_PER_PART = 32
 PARTS_PER_TASK = 4
 MOST_PARTS = 2**15
 
@@ -18,16 +15,18 @@ def part_count(rows: DataFrame) -> int:
     return min(PARTS_PER_TASK * parallelism(rows.sparkSession), MOST_PARTS)
 
 
+def probe(rows: DataFrame, value: Column, parts: int, row_count: int) -> np.ndarray:
+    """The sorted non-null values of some tens of random rows per part, however many rows there are."""
+    share = min(1.0, PROBED_ROWS_PER_PART * parts / row_count)
+    sample = rows.select(value.alias("value")).sample(share, seed=0).dropna()
+    return np.sort(sample.toArrow()["value"].to_numpy())
+
+
 def rough_quantiles(rows: DataFrame, value: Column, least_rows: int) -> list:
-    """Values that cut the rows into `part_count` similar parts, or into fewer so that each has about `least_rows`.
-
-    They come from a sketch of a sample, in one scan of the columns involved.
-    """
-    parts = part_count(rows)
-    shares = doubles(part / parts for part in range(1, parts))
-    values = rows.sample(PROBED_SHARE, seed=0).select(value.alias("value"))
-    count, quantiles = values.agg(F.count("value"), F.percentile_approx("value", shares, 4 * parts)).first()
-    if not count:
+    """Values that cut the rows into `part_count` similar parts, or into fewer so that each has about `least_rows`."""
+    row_count = rows.count()
+    parts = min(part_count(rows), row_count // least_rows)
+    if parts < 2:
         return []
-    step = math.ceil(parts * least_rows * PROBED_SHARE / count)
-    return quantiles[step - 1 :: step]
+    values = probe(rows, value, parts, row_count)
+    return values[np.arange(1, parts) * len(values) // parts].tolist() if len(values) else []

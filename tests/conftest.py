@@ -19,7 +19,6 @@ def spark(tmp_path_factory):
 @pytest.fixture(autouse=True)
 def spread_small_tables(monkeypatch):
     """Cut even the test tables into ranges and find their hot keys, as is done with large ones."""
-    monkeypatch.setattr("movescore.operators.probing.PROBED_SHARE", 0.5)
     monkeypatch.setattr("movescore.operators.ranking.LEAST_ROWS_PER_RANGE", 20)
     monkeypatch.setattr("movescore.operators.skew.LEAST_HOT_ROWS", 10)
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from movescore.operators import skew
+from movescore.operators.probing import PROBED_ROWS_PER_PART, probe
 from movescore.operators.ranking import ValueRanges, running_totals
 from tests.support import assert_same_rows, physical_plan, records
 
@@ -81,3 +82,8 @@ def test_running_totals_do_not_depend_on_the_ranges(spark, cuts):
 
     expected = [row | {"running_n": total(row, row["value"]), "total_n": total(row, 10)} for row in rows]
     assert_same_rows(records(totals), expected)
+
+
+def test_four_times_the_rows_do_not_enlarge_the_probe(spark):
+    sizes = [len(probe(spark.range(rows), F.col("id"), 32, rows)) for rows in (500_000, 2_000_000)]
+    assert sizes == pytest.approx([32 * PROBED_ROWS_PER_PART] * 2, rel=0.15)
