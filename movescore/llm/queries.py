@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from movescore.llm import bpe
-from movescore.llm.columns import byte_count
+from movescore.llm.class_model import fit_class_model, score_documents
+from movescore.llm.columns import byte_count, in_fold
 from movescore.llm.mixing import cycling_weights, plan_mix
+from movescore.llm.near_duplicates import duplicate_classes
 from movescore.llm.pretokens import tokenizer_path
 from movescore.llm.sharding import assign_shards
+from movescore.llm.site_templates import extract_main_text
 from movescore.llm.token_counts import count_tokens
+from movescore.llm.top_k import quantize, top_k_inner_products
+from movescore.llm.toxicity import TOXIC_FROM, ToxicityModel, fit_toxicity, score_toxicity
 from movescore.sources.datasets import table_path
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -23,6 +28,12 @@ RECORD_OVERHEAD_BYTES = 16
 SOURCE_WEIGHT_CYCLE = (3, 1, 2)
 MIX_TOTAL_SHARE = 1.5
 MIX_MOST_REPEATS = 2
+VECTOR_SCALE = 256
+QUERY_EVERY = 50
+NEIGHBOURS = 5
+HELD_OUT_FOLD = 2
+TOXICITY_FOLDS = 4
+LANGUAGE_MODEL_FOLDS = 7
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -77,3 +88,68 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     planned = plan_mix(docs, cycling_weights(docs, SOURCE_WEIGHT_CYCLE), MIX_TOTAL_SHARE, MIX_MOST_REPEATS)
     taken = F.col("size") * F.col("copies")
     return planned.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, linked by a similarity of 0.8 or more in five-word shingles."""
+    return duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+NEAREST_VECTORS_SQL = """
+    WITH vectors AS (
+        SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+        FROM embeddings
+        WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+    ), scores AS (
+        SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score
+        FROM vectors q JOIN vectors v ON q.vec_id % 50 = 0 AND q.vec_id <> v.vec_id
+    )
+    SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+    FROM scores
+    QUALIFY rank <= 5
+"""
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding whose id is divisible by 50, the five others with the highest quantised inner product."""
+    vectors = quantize(read_table(spark, data_dir, "embeddings"), VECTOR_SCALE)
+    return top_k_inner_products(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page without its site's template, and its length in code points."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def learn_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model from the folder's labels, leaving a quarter of them unseen so that it can be tested."""
+    return fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~in_fold(HELD_OUT_FOLD, TOXICITY_FOLDS)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, the decision at 0.3, and whether its label was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_toxicity(docs, learn_toxicity(spark, docs, data_dir)).select(
+        "doc_id",
+        in_fold(HELD_OUT_FOLD, TOXICITY_FOLDS).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability and perplexity under a class model learnt from six sevenths of them."""
+    held_out = in_fold(HELD_OUT_FOLD, LANGUAGE_MODEL_FOLDS)
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_class_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )

@@ -14,18 +14,20 @@ from pyspark.sql.types import StructType
 from movescore.llm.columns import restored, stowed
 
 SLICE_BYTES = 1 << 20
+# What a row counts for besides its text, which limits a slice of short rows to a few thousand.
+ROW_BYTES = 256
 CACHED_WORDS = 300_000
 LONGEST_CACHED_WORD = 64
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `SLICE_BYTES` of text. A longer row stays whole."""
+def slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `slice_bytes` of text. A longer row stays whole."""
     for batch in batches:
-        sizes = np.ones(batch.num_rows, np.int64)
+        sizes = np.full(batch.num_rows, ROW_BYTES)
         for column in batch.columns:
             if column.type in (pa.string(), pa.large_string()):
                 sizes += pc.binary_length(column).fill_null(0).to_numpy()
-        starts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES, prepend=-1))
+        starts = np.flatnonzero(np.diff(np.cumsum(sizes) // slice_bytes, prepend=-1))
         for start, stop in pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, stop - start)
 
@@ -36,6 +38,7 @@ def map_rows(
     compute: Callable[..., Sequence[pa.Array]],
     results: str,
     keep: Sequence[str],
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """The `keep` columns and the `results` that `compute` makes, row for row, from Arrow arrays of the inputs."""
     added, carried = StructType.fromDDL(results), len(keep)
@@ -44,7 +47,7 @@ def map_rows(
     names = schema.names
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, slice_bytes):
             yield pa.record_batch([*batch.columns[:carried], *compute(*batch.columns[carried:])], names)
 
     return source.mapInArrow(run, schema).select(*restored(keep, added.names))

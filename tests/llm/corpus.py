@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from movescore.runtime import local_table
 from movescore.sources.datasets import table_path
@@ -73,3 +74,12 @@ def assert_matches_sql(frame: DataFrame, statement: str, folder: str, table: str
     actual = frame.select(*expected.schema.names).toArrow()
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
+
+
+def with_clashing_columns(docs: DataFrame) -> DataFrame:
+    """Add columns with the names that operators use for their work and results, and with names that need quoting."""
+    names = (
+        "arc bucket cell class_id component copies count digest fingerprint hits id_hash lane n_tokens node position "
+        "rare row Score shard size slot target token_ids toxic weight windows word _stowed0 _input0 a.b a`b"
+    )
+    return docs.select("*", *(F.create_map(F.lit(1), F.lit(name)).alias(name) for name in names.split()))
