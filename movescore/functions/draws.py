@@ -4,13 +4,18 @@ They do not depend on row order or file layout, so reruns agree and a task that
 after an executor loss draws the same values again.
 """
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SEED = 42
 
 _MANTISSA_BITS = 53
-_EXACT_POISSON_UP_TO = 30
+_WALKED_POISSON_UP_TO = 30
+# Over two in three trials of a rejection sampler are accepted, so this many never all fail.
+_TRIALS = 64
 
 
 def random_bits(purpose: str, *keys: str | Column, seed: int = SEED) -> Column:
@@ -29,23 +34,31 @@ def uniform(purpose: str, *keys: str | Column, seed: int = SEED) -> Column:
 
 
 def heads(tosses: Column, bits: Column) -> Column:
-    """How many of one or more fair coins show heads: a coin per random bit, or the normal limit beyond 64."""
-    exact = F.bit_count(F.call_function("shiftrightunsigned", bits, (64 - tosses).cast("int")))
-    limit = F.floor(0.5 + (tosses + F.sqrt(tosses) * _normal_quantile(_as_chance(bits))) / 2)
-    return F.when(tosses <= 64, exact).otherwise(limit)
+    """How many fair coins show heads: a coin per random bit, or beyond 64 an exact draw by rejection."""
+    counted = F.bit_count(F.call_function("shiftrightunsigned", bits, (64 - tosses).cast("int")))
+
+    def log_weight(count: Column) -> Column:
+        return _log_poisson(count, tosses / 2) + _log_poisson(tosses - count, tosses / 2)
+
+    # The constants are those of Hörmann's BTRS, for a chance of one half.
+    deviation = F.sqrt(tosses) / 2
+    width = 1.15 + 2.53 * deviation
+    log_hat = log_weight(F.floor((tosses + 1) / 2)) + F.log((2.83 + 5.1 / width) * deviation)
+    drawn = _by_rejection(bits, tosses / 2 + 0.5, width, 0.0248 * width - 0.0823, lambda k: log_weight(k) - log_hat)
+    return F.when(tosses == 0, 0).when(tosses <= 64, counted).otherwise(drawn)
 
 
 def poisson(mean: Column, chance: Column) -> Column:
-    """The Poisson count at quantile `chance`: how often some rows come up when drawing with replacement.
+    """The Poisson count for a uniform `chance`: how often some rows come up when drawing with replacement.
 
-    Small means walk up the distribution, large ones use its normal limit.
+    Small means walk up the distribution and large ones are drawn by rejection. Both are exact.
     """
 
     def pass_count(left: Column, count: Column) -> Column:
         # `left` is the chance not yet used up, in units of this count's probability. The answer is kept negated.
         return F.when(left < 0, left).when(left < 1, -1.0 - count).otherwise((left - 1) * (count + 1) / mean)
 
-    small_mean = F.least(mean, F.lit(_EXACT_POISSON_UP_TO))
+    small_mean = F.least(mean, F.lit(_WALKED_POISSON_UP_TO))
     highest = F.ceil(small_mean + 6 * F.sqrt(small_mean) + 4)
     walked = F.aggregate(
         F.sequence(F.lit(0), highest),
@@ -53,14 +66,34 @@ def poisson(mean: Column, chance: Column) -> Column:
         pass_count,
         lambda left: F.when(left < 0, F.floor(-1 - left)).otherwise(highest),
     )
-    limit = F.floor(0.5 + mean + F.sqrt(mean) * _normal_quantile(chance))
-    return F.when(mean <= _EXACT_POISSON_UP_TO, walked).otherwise(limit)
+    # The constants are those of Hörmann's PTRS.
+    width = 0.931 + 2.53 * F.sqrt(mean)
+    log_hat = F.log(1.1239 + 1.1328 / (width - 3.4))
+    drawn = _by_rejection(chance, mean + 0.43, width, 0.02483 * width - 0.059, lambda k: _log_poisson(k, mean) - log_hat)
+    return F.when(mean <= _WALKED_POISSON_UP_TO, walked).otherwise(drawn)
 
 
 def _as_chance(bits: Column) -> Column:
     return F.shiftrightunsigned(bits, 64 - _MANTISSA_BITS) / float(2**_MANTISSA_BITS)
 
 
-def _normal_quantile(chance: Column) -> Column:
-    """Tukey's lambda approximation, which is symmetric and stays within five standard deviations."""
-    return 4.91 * (F.pow(chance, 0.14) - F.pow(1 - chance, 0.14))
+def _by_rejection(
+    randomness: Column, centre: Column, width: Column, tail: Column, log_height: Callable[[Column], Column]
+) -> Column:
+    """Transformed rejection (Hörmann, 1993): propose counts under a hat, until one falls under the distribution too."""
+
+    def first_accepted(found: Column, trial: Column) -> Column:
+        side, level = (_as_chance(F.xxhash64(randomness, trial, F.lit(part))) for part in range(2))
+        margin = F.least(side, 1 - side) + 2.0**-_MANTISSA_BITS
+        count = F.floor((2 * tail / margin + width) * (side - 0.5) + centre)
+        is_under = F.log((1 - level) / (tail / margin**2 + width)) <= log_height(count.cast("double"))
+        return F.coalesce(found, F.when(is_under, count))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_TRIALS)), F.lit(None).cast("long"), first_accepted)
+
+
+def _log_poisson(count: Column, mean: Column) -> Column:
+    """The log of a Poisson probability by Stirling's series, in a form that stays precise; null below zero."""
+    deviance = count * F.log1p((count - mean) / mean) - (count - mean)
+    series = F.log(math.tau * count) / 2 + 1 / (12 * count) - 1 / (360 * count**3)
+    return F.when(count > 0, -deviance - series).when(count == 0, -mean)

@@ -2,8 +2,7 @@
 
 Tree learners see each feature only through 32 bins, so the rows of one grid cell and label are
 interchangeable. Two scans, one for the bins and one for the counts, therefore stand in for the
-history. No row is shuffled or cached, and every row counts. Resampling, fitting, testing and
-reporting then all work on the counts.
+history, and every row counts. Resampling, fitting, testing and reporting then all work on the counts.
 """
 
 from __future__ import annotations
@@ -15,16 +14,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from movescore.functions.decision import is_executed, is_labelled, is_unexecuted
-from movescore.functions.draws import SEED, heads, random_bits
+from movescore.functions.draws import SEED
 from movescore.functions.values import each_of, named, sum_if
 from movescore.operators.binning import CELL, FeatureGrid
 from movescore.operators.features import is_usable
-from movescore.operators.sampling import DIVISOR, in_train_half, rebalance
-from movescore.runtime import log, materialize
+from movescore.operators.sampling import DIVISOR, rebalance
+from movescore.runtime import materialize
 from movescore.schemas import BY_NETWORK, LABEL
 
-# Halves that differ by more standard deviations than this were tipped by copies, not by chance.
-LOPSIDED = 5
+
+def with_uses(rows: DataFrame, in_train: Column, times: int = 1) -> DataFrame:
+    """Count each row so many times in `train` or in `test`, as `in_train` says."""
+    uses = {"train": in_train, "test": ~in_train}
+    return rows.withColumns({use: F.when(applies, times).otherwise(0) for use, applies in uses.items()})
 
 
 @dataclass(frozen=True)
@@ -40,40 +42,26 @@ class Examples:
 
     @classmethod
     def of(
+        cls, prepared: DataFrame, features: Sequence[str], in_train: Column, keys: Sequence[str] = BY_NETWORK
+    ) -> Examples:
+        """The rows for which `in_train` is true train, those for which it is false test, and null does neither."""
+        return cls.of_counts(with_uses(prepared, in_train), features, keys)
+
+    @classmethod
+    def of_counts(
         cls,
-        prepared: DataFrame,
+        counted: DataFrame,
         features: Sequence[str],
-        in_train: Column,
         keys: Sequence[str] = BY_NETWORK,
         grid: FeatureGrid | None = None,
     ) -> Examples:
-        """Count each group's rows on the given grid, or on one that only its training rows have shaped."""
+        """Sum each group's `train` and `test` on the given grid, or on one that only its training rows have shaped."""
         usable = is_usable(features)
-        grid = grid or FeatureGrid.of(prepared.where(in_train & usable), keys, features)
-        rows = prepared.withColumns({LABEL: F.when(usable, F.col(LABEL)), "in_train": in_train})
-        counts = {"train": F.count_if("in_train"), "test": F.count_if(~F.col("in_train"))}
-        cells = materialize(grid.condense(rows, *named(counts), by=[LABEL]))
+        grid = grid or FeatureGrid.of(counted.where(usable), keys, features, "train")
+        rows = counted.withColumn(LABEL, F.when(usable, F.col(LABEL)))
+        cells = materialize(grid.condense(rows, *named({use: F.sum(use) for use in ("train", "test")}), by=[LABEL]))
         return cls(grid, cells.withColumn("copies", F.col("train")))
 
-    @classmethod
-    def in_halves(
-        cls, prepared: DataFrame, features: Sequence[str], seed: int = SEED, grid: FeatureGrid | None = None
-    ) -> Examples:
-        """Each network's rows in a random train and test half.
-
-        The copies of a recommendation stay in one half, so that they cannot flatter the test. Only where
-        they are so many that the halves come out lopsided are a network's rows split one by one instead.
-        """
-        examples = cls.of(prepared, features, in_train_half(seed), grid=grid)
-        lopsided = examples.sizes().where(f"abs(train_rows - test_rows) > {LOPSIDED} * sqrt(usable_rows)")
-        if not (networks := [row.network for row in lopsided.select("network").collect()]):
-            return examples
-        log.warning("Copies tip the halves of the networks %s, so their rows are split one by one", networks)
-        rows = F.col("train") + F.col("test")
-        tossed = heads(rows, random_bits("toss", examples.grid.place_in_group(), LABEL, seed=seed))
-        train = F.when(F.col("network").isin(networks), tossed).otherwise(F.col("train"))
-        return cls(examples.grid, examples.cells.withColumns({"train": train, "test": rows - train, "copies": train}))
-
     def rebalanced(self, divisor: float | Column = DIVISOR, seed: int = SEED) -> Examples:
         """Resample each group's executed training rows. One draw per cell is the sum of one draw per row."""
         drawn = rebalance(self.cells, self.grid.place_in_group(), self.grid.keys, divisor, seed)

@@ -1,5 +1,6 @@
 """Turn fitted random forests into the node table that the scoring jobs read."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.ml import PipelineModel
@@ -13,10 +14,15 @@ from movescore.runtime import in_parallel, local_table, scratch_folder
 from movescore.schemas import FEATURES, FOREST_NODES, LEAF
 
 
+def require_node_features(features: Sequence[str]) -> None:
+    """Stop unless forests over these features can be stored as a node table."""
+    if tuple(features) != FEATURES:
+        raise ConfigError(f"A node table holds forests over {FEATURES}, not over {tuple(features)}")
+
+
 def node_table(spark: SparkSession, models: FittedModels) -> DataFrame:
     """One row per node of each network's forest, with split values on the features' own scale."""
-    if tuple(models.features) != FEATURES:
-        raise ConfigError(f"A node table holds forests over {FEATURES}, not over {tuple(models.features)}")
+    require_node_features(models.features)
     folder = scratch_folder(spark, "exported-trees")
 
     def export(numbered: tuple[int, tuple]) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -13,19 +13,24 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from movescore.errors import NetworkError, naming_networks
+from movescore.errors import InputError, NetworkError, naming_networks
 from movescore.functions.decision import DEFAULT_CUTOFF, is_labelled
 from movescore.functions.values import in_group, is_finite
 from movescore.models.examples import Examples
 from movescore.operators.binning import CELL, FeatureGrid, just_above
 from movescore.operators.evaluation import model_quality, with_class_counts
 from movescore.operators.features import assembler
-from movescore.operators.skew import join_lookup
+from movescore.operators.skew import join_salted
 from movescore.runtime import in_parallel, materialize
 from movescore.schemas import BY_NETWORK, FEATURES
-from movescore.sources.storage import Location, folder_name, folder_text
+from movescore.sources.storage import Location, folder_name
 
 CELLS_PER_SCORING_TASK = 200_000
+# A network's full grid of four features takes 16 MB.
+BYTES_PER_CELL_SCORE = 16
+MOST_BROADCAST_SCORE_BYTES = 256 << 20
+
+_SAVES = "_saves"
 
 
 def feature_stages(features: Sequence[str], edges: Sequence[Sequence[float]]) -> list[Transformer]:
@@ -51,6 +56,13 @@ def bin_edges(pipeline: PipelineModel) -> list[list[float]]:
     return [[math.nextafter(split, -math.inf) for split in splits[1:-1]] for splits in all_splits]
 
 
+def join_cell_scores(located: DataFrame, scores: DataFrame) -> DataFrame:
+    """Give each row the score of its cell. The rows are shuffled only if the scores are too large to broadcast."""
+    if scores.count() * BYTES_PER_CELL_SCORE <= MOST_BROADCAST_SCORE_BYTES:
+        return located.join(F.broadcast(scores), CELL, "left")
+    return join_salted(located, scores, [CELL])
+
+
 @dataclass(frozen=True)
 class FittedModels:
     """Pipelines of binning, assembly and classifier, by the values of the columns `keys`.
@@ -74,7 +86,7 @@ class FittedModels:
         """
         points = (rows if like is None else like).select(*self.keys, *self.features).where(is_finite(*self.features))
         scores = self._score_cells(materialize(self._grid.condense(points))).select(CELL, "probability")
-        return join_lookup(self._grid.locate(rows), scores, [CELL], 2 * scores.count()).drop(CELL)
+        return join_cell_scores(self._grid.locate(rows), scores).drop(CELL)
 
     def evaluate(self, examples: Examples, cutoff: float = DEFAULT_CUTOFF, by: Sequence[str] = ()) -> DataFrame:
         """ROC area, Brier score and confusion counts on the test rows of the examples that the models came from."""
@@ -97,28 +109,41 @@ def save_models(spark: SparkSession, models: FittedModels, folder: str, settings
     """Store each network's pipeline as `<folder>/<network>` in Spark ML's format.
 
     A pipeline holds its feature order and its classifier's parameters. `settings` are the others it was made with.
+    A record written last says which models belong to this training.
     """
     root = Location(spark, folder)
+    with root.staging() as staged:
 
-    def save(group: tuple) -> None:
-        (network,) = group
-        with naming_networks("save the model", network), root.staging() as staged:
-            models.pipelines[group].save(str(staged))
-            (staged / "settings.json").write_record(dict(settings))
-            root.swap_in({folder_name(network): staged})
+        def save(group: tuple) -> tuple[str, Location]:
+            name = folder_name(*group)
+            with naming_networks("save the model", *group):
+                models.pipelines[group].save(f"{staged}/{name}")
+                (staged / name / "settings.json").write_record(dict(settings))
+            return name, staged / name
 
-    in_parallel(spark, save, models.pipelines)
+        root.swap_in(dict(in_parallel(spark, save, models.pipelines)))
+    identities = {network: pipeline.stages[-1].uid for (network,), pipeline in models.pipelines.items()}
+    (root / _SAVES).next_in_sequence().write_record(identities)
 
 
-def load_models(spark: SparkSession, folder: str, networks: Iterable[str] | None = None) -> FittedModels:
-    """The saved models of the given networks, or of all. Features and their order come from storage."""
-    saved = {folder_text(name): place for name, place in Location(spark, folder).entries().items()}
+def load_models(spark: SparkSession, folder: str) -> FittedModels:
+    """The models of the latest training that saved here. Features and their order come from storage.
+
+    It is an error if one of them is missing or another lies in its place. Those left by earlier trainings are ignored.
+    """
+    saves = Location(spark, folder) / _SAVES
+    if not (records := saves.names()):
+        raise InputError(f"{folder} holds no saved model")
+    identities = (saves / records[-1]).read_record()
 
     def load(network: str) -> tuple[tuple, PipelineModel]:
         with naming_networks("read the saved model", network):
-            return (network,), PipelineModel.load(str(saved.get(network, f"{folder}/{folder_name(network)}")))
+            pipeline = PipelineModel.load(f"{folder}/{folder_name(network)}")
+        if pipeline.stages[-1].uid != identities[network]:
+            raise NetworkError("find the latest saved model", [network])
+        return (network,), pipeline
 
-    pipelines = dict(in_parallel(spark, load, saved if networks is None else networks))
+    pipelines = dict(in_parallel(spark, load, identities))
     feature_lists = {tuple(pipeline.stages[0].getInputCols()) for pipeline in pipelines.values()}
     if len(feature_lists) > 1:
         raise NetworkError("combine the differing features in the saved models", (name for (name,) in pipelines))

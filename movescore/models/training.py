@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from movescore.functions.decision import is_labelled
@@ -13,35 +13,33 @@ from movescore.models.examples import Examples
 from movescore.models.fitted import FittedModels, feature_stages
 from movescore.models.learners import Learner
 from movescore.operators.binning import BINS
+from movescore.operators.skew import expand_copies
 from movescore.runtime import in_parallel, log
 from movescore.schemas import LABEL
 
-# Bagging draws whole rows of the learner's input. Heavy cells are therefore cut into portions that
-# hold at most one in this many of the group's rows, and a smaller group is bagged row by row.
-PORTIONS = 10_000
-CELLS_PER_TASK = 16_000
-MOST_TASKS_PER_FIT = 64
+MOST_BAGGED_ROWS = 1_000_000
+ROWS_OF_A_ONE_TASK_FIT = 8_000
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def fit_models(examples: Examples, learner: Learner | Mapping[tuple, Learner]) -> FittedModels:
+def fit_models(examples: Examples, learner: Learner | Mapping[tuple, Learner], most_bagged_rows: int) -> FittedModels:
     """Fit all groups with one learner, or the listed groups each with its own. The fits run side by side.
 
     A group that lacks a class gets no model, where Spark ML would silently fit a useless one.
+    Bagging draws single rows, or in a group of more than `most_bagged_rows` (unless that is 0) about that many
+    portions of equal rows.
     """
     keys = examples.grid.keys
     weighted = examples.cells.where(is_labelled() & (F.col("copies") > 0))
-    sizes = weighted.groupBy(*keys).agg(
-        F.count("*").alias("cells"), F.sum("copies").alias("weight"), (F.min(LABEL) < F.max(LABEL)).alias("trainable")
-    )
-    groups: dict[tuple, Row] = {}
-    for size in sorted(sizes.collect(), key=lambda size: -size.cells):
+    sizes = weighted.groupBy(*keys).agg(F.sum("copies").alias("rows"), (F.min(LABEL) < F.max(LABEL)).alias("trainable"))
+    groups: dict[tuple, int] = {}
+    for size in sorted(sizes.collect(), key=lambda size: -size.rows):
         group = size[: len(keys)]
         if not size.trainable:
             log.warning("No model is fitted for %s: its training rows hold one class only", dict(zip(keys, group)))
         elif not isinstance(learner, Mapping) or group in learner:
-            groups[group] = size
+            groups[group] = size.rows
 
     def fit(group: tuple) -> PipelineModel:
         own_learner = learner[group] if isinstance(learner, Mapping) else learner
@@ -49,19 +47,24 @@ def fit_models(examples: Examples, learner: Learner | Mapping[tuple, Learner]) -
         classifier = own_learner.estimator(weightCol="weight", maxBins=BINS + 1)
         pipeline = Pipeline(stages=[*feature_stages(examples.grid.features, examples.grid.edges[group]), classifier])
         cells = weighted.where(in_group(keys, group)).withColumn("place", examples.grid.place_in_group())
-        return pipeline.fit(_learner_input(cells, groups[group].cells, groups[group].weight))
+        rows = groups[group]
+        return pipeline.fit(_learner_input(cells, rows, math.ceil(rows / (most_bagged_rows or rows))))
 
     fitted = in_parallel(weighted.sparkSession, fit, groups)
     return FittedModels(keys, examples.grid.features, dict(sorted(zip(groups, fitted))))
 
 
-def _learner_input(cells: DataFrame, cell_count: int, weight: int) -> DataFrame:
-    """One group's cells as weighted rows. Bagging follows partitions and row order, so the content fixes both."""
-    tasks, portion = min(math.ceil(cell_count / CELLS_PER_TASK), MOST_TASKS_PER_FIT), math.ceil(weight / PORTIONS)
+def _learner_input(cells: DataFrame, rows: int, portion: int) -> DataFrame:
+    """One group's cells as rows that each weigh up to `portion`.
+
+    Bagging follows partitions and row order, so the content fixes both. The tasks and the rows of each grow alike.
+    """
+    tasks = math.ceil(math.sqrt(rows / portion / ROWS_OF_A_ONE_TASK_FIT))
+    portions = cells.withColumns({"rows": F.col("copies"), "copies": F.expr(f"(copies - 1) div {portion} + 1")})
     return (
-        cells.repartition(tasks, "place", LABEL)
-        .sortWithinPartitions("place", LABEL)
-        .withColumn("dealt", F.expr(f"explode(sequence(0L, copies - 1, {portion}L))"))
-        .withColumn("weight", F.expr(f"least(copies - dealt, {portion}L)"))
+        expand_copies(portions)
+        .repartition(tasks, "place", LABEL, "copy_no")
+        .sortWithinPartitions("place", LABEL, "copy_no")
+        .withColumn("weight", F.expr(f"least(rows - (copy_no - 1) * {portion}, {portion}L)"))
         .withMetadata(LABEL, _TWO_CLASSES)
     )

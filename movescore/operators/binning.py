@@ -22,15 +22,15 @@ from movescore.functions.values import is_finite
 from movescore.operators.features import feature_values
 from movescore.operators.ranking import so_far
 from movescore.operators.skew import join_lookup
-from movescore.runtime import local_table
+from movescore.runtime import local_table, materialize
 
 CELL = "cell"
 NO_CELL = -1
 
 # Tree learners in Spark ML tell this many ranges of a feature apart.
 BINS = 32
-# Edges are chosen among values that differ by about 0.3% or more.
-STEPS_PER_DOUBLING = 256
+# Values are counted in this many steps per doubling, and a crowded step is cut into as many again.
+STEPS = 256
 
 
 def just_above(edge: float) -> float:
@@ -50,10 +50,12 @@ class FeatureGrid:
     edges: Mapping[tuple, Sequence[Sequence[float]]]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> FeatureGrid:
-        """Up to `BINS` equally filled bins per group and finite feature, from one scan of all rows."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], features: Sequence[str], weight: str) -> FeatureGrid:
+        """Up to `BINS` equally filled bins per group and finite feature. Each row counts `weight` times."""
+        weighted = rows.withColumn("weight", F.col(weight)).where("weight > 0")
+        values, axes = feature_values(weighted, features, [*keys, "weight"]), [*keys, "feature"]
         edges = defaultdict(lambda: {feature: set() for feature in features})
-        for *group, feature, edge in _bin_ends(feature_values(rows, features, keys), [*keys, "feature"]).collect():
+        for *group, feature, edge in _bin_ends(_fine_steps(values, axes), axes).collect():
             edges[tuple(group)][feature].add(edge)
         return cls(keys, features, {g: [sorted(own - {None}) for own in edges[g].values()] for g in sorted(edges)})
 
@@ -130,16 +132,33 @@ class FeatureGrid:
         return max(map(self.size, self.edges), default=1)
 
 
-def _bin_ends(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group and bin, the point halfway to the next bin; null for the last.
+def _fine_steps(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's values in steps from `low` to `high`, none with more `weight` than a bin unless it is one value.
 
-    Values are first counted on a logarithmic scale. Unlike a sample or a quantile sketch, these few
-    thousand counts are the same for any row order, and so are the edges and the models built on them.
+    Values are counted on a logarithmic scale, which usually suffices. Crowded steps are counted again more finely,
+    however narrow they are. Unlike a sample or a quantile sketch, these few thousand counts are the same for any row
+    order, and so are the edges and the models built on them.
     """
-    step = F.floor(F.log2(F.abs("value")) * STEPS_PER_DOUBLING)
-    steps = values.groupBy(*keys, F.col("value") < 0, step).agg(
-        F.count("*").alias("weight"), F.min("value").alias("low"), F.max("value").alias("high")
-    )
+
+    def counted(rows: DataFrame, *step: Column) -> DataFrame:
+        totals = F.sum("weight").alias("weight"), F.min("value").alias("low"), F.max("value").alias("high")
+        return rows.groupBy(*keys, *step).agg(*totals).select(*keys, "weight", "low", "high")
+
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    is_crowded = (low < high) & (BINS * F.col("weight") > F.sum("weight").over(Window.partitionBy(*keys)))
+    steps = counted(values, F.signum(value), F.floor(F.log2(F.abs(value)) * STEPS))
+    while True:
+        steps = materialize(steps.withColumn("crowded", is_crowded))
+        crowded = steps.where("crowded").select(*keys, "low", "high")
+        if not (crowded_count := crowded.count()):
+            return steps
+        inside = join_lookup(values, crowded, keys, crowded_count * len(crowded.columns)).where(value.between(low, high))
+        finer = counted(inside, low.alias("within"), F.floor((value - low) / (high - low) * STEPS))
+        steps = steps.where("NOT crowded").drop("crowded").union(finer)
+
+
+def _bin_ends(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group and bin, the point halfway to the next bin; null for the last."""
     all_steps = Window.partitionBy(*keys)
     ascending = all_steps.orderBy("low")
     weight_to_middle = F.sum("weight").over(so_far(keys, "low")) - F.col("weight") / 2

@@ -96,10 +96,18 @@ def _pooled(pools: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
 def _pool_adjacent_violators(pools: pd.DataFrame) -> pd.DataFrame:
     """Merge ascending neighbours until the rates rise strictly. A pool is its first row with the summed counts."""
     stack = []
-    for first, (rows, executed) in enumerate(zip(pools["row_count"].tolist(), pools["executed_rows"].tolist())):
+    for first, rows, executed in pool_falling_runs(pools["row_count"].to_numpy(), pools["executed_rows"].to_numpy()):
         while stack and stack[-1][2] * rows >= executed * stack[-1][1]:
             first, earlier_rows, earlier_executed = stack.pop()
             rows, executed = rows + earlier_rows, executed + earlier_executed
         stack.append((first, rows, executed))
     firsts, row_counts, executed_rows = np.array(stack).T
     return pools.iloc[firsts].assign(row_count=row_counts, executed_rows=executed_rows)
+
+
+def pool_falling_runs(rows: np.ndarray, executed: np.ndarray) -> list[list[int]]:
+    """Pool all runs of rates that do not rise at once, for as long as that pays. Returns first row and sums of each."""
+    firsts = np.arange(len(rows))
+    while len(starts := np.flatnonzero(np.diff(executed / rows, prepend=-1) > 0)) < 0.9 * len(rows):
+        firsts, rows, executed = firsts[starts], np.add.reduceat(rows, starts), np.add.reduceat(executed, starts)
+    return np.column_stack([firsts, rows, executed]).tolist()

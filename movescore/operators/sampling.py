@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from movescore.functions.decision import is_executed, is_labelled, is_unexecuted
-from movescore.functions.draws import SEED, poisson, random_index, uniform
+from movescore.functions.draws import SEED, heads, poisson, random_bits, random_index, uniform
 from movescore.functions.values import sum_if
 from movescore.operators.skew import join_summary
 from movescore.runtime import scratch_table
@@ -37,6 +37,17 @@ def halves(rows: DataFrame, seed: int = SEED) -> DataFrame:
     return rows.groupBy("rec_id", "network").agg(F.count("*").alias("copies")).withColumn("half", half(seed))
 
 
+def tossed_halves(rows: DataFrame, columns: Sequence[str], seed: int = SEED) -> DataFrame:
+    """Toss a coin for every row: one row per recommendation, with how many of its copies are in `train` and `test`.
+
+    The first copy goes where `in_train_half` says. Only the given columns are shuffled, and the result is stored.
+    """
+    counted = rows.groupBy("rec_id", *columns).agg(F.count("*").alias("copies"))
+    train = in_train_half(seed).cast("long") + heads(F.col("copies") - 1, random_bits("toss", "rec_id", seed=seed))
+    tossed = counted.withColumn("train", train).select(*columns, "train", F.expr("copies - train AS test"))
+    return scratch_table(tossed, "halves")
+
+
 def half_sizes(rows: DataFrame, seed: int = SEED) -> DataFrame:
     """The number of rows per network and half."""
     return rows.groupBy("network", half(seed).alias("half")).agg(F.count("*").alias("row_count"))
@@ -72,21 +83,13 @@ def rebalance(
 
     Each row of `counted` stands for `copies` input rows and is told apart in its group by `identity`.
     The draws replace `copies`, so nothing is multiplied, and the group's `sample_rate` is added.
-    A divisor of 0 leaves a group as it is. A group that has both classes keeps both: its luckiest
-    executed row is drawn at least once.
+    A divisor of 0 leaves a group as it is. In a tiny group it may happen that no executed row is drawn.
     """
-    drawable = is_executed() & (F.col("copies") > 0)
-    with_chance = counted.withColumn("chance", F.when(drawable, uniform("resample", identity, seed=seed)))
     ratio = F.try_divide(sum_if(is_unexecuted(), "copies"), sum_if(is_executed(), "copies"))
-    rates = with_chance.groupBy(*keys).agg(
-        F.try_divide(ratio, F.lit(divisor)).alias("sample_rate"), F.max("chance").alias("luckiest")
-    )
-    draws = F.greatest(
-        poisson(F.col("sample_rate") * F.col("copies"), F.col("chance")),
-        F.expr("IF(chance = luckiest AND sample_rate > 0, 1L, 0L)"),
-    )
-    copies = F.when(F.isnotnull("chance") & F.isnotnull("sample_rate"), draws).otherwise(F.col("copies"))
-    return join_summary(with_chance, rates, keys).withColumn("copies", copies).select(*counted.columns, "sample_rate")
+    rates = counted.groupBy(*keys).agg(F.try_divide(ratio, F.lit(divisor)).alias("sample_rate"))
+    draws = poisson(F.col("sample_rate") * F.col("copies"), uniform("resample", identity, seed=seed))
+    copies = F.when(is_executed() & F.isnotnull("sample_rate"), draws).otherwise(F.col("copies"))
+    return join_summary(counted, rates, keys).withColumn("copies", copies).select(*counted.columns, "sample_rate")
 
 
 def rebalance_recommendations(typed_rows: DataFrame, divisor: float = DIVISOR, seed: int = SEED) -> DataFrame:

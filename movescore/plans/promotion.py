@@ -9,7 +9,6 @@ from movescore.models.examples import Examples
 from movescore.models.export import node_table
 from movescore.models.forests import load_forests
 from movescore.models.registry import ModelRegistry
-from movescore.models.training import fit_models
 from movescore.operators.evaluation import squared_error
 from movescore.operators.features import is_usable, prepare
 from movescore.plans.training import TrainingSettings
@@ -19,20 +18,27 @@ from movescore.runtime import log_report, run_together
 def retrain(
     history: DataFrame, registry: ModelRegistry, test_from: date, settings: TrainingSettings = TrainingSettings()
 ) -> DataFrame:
-    """Fit candidates on the runs before `test_from` and compare them with the forests in service on later ones.
+    """Fit candidates on the runs before `test_from`, and promote those that do better on the later ones."""
+    usable, in_train = prepare(history).where(is_usable()), F.col("report_run_date") < test_from
+    examples = Examples.of(usable, settings.features, in_train)
+    return promote_if_better(examples, usable.where(~in_train), registry, settings)
+
+
+def promote_if_better(
+    examples: Examples, test_rows: DataFrame, registry: ModelRegistry, settings: TrainingSettings
+) -> DataFrame:
+    """Fit candidates, and compare them with the forests in service on the rows that the examples count as `test`.
 
     All candidates are stored with their results. Those with a lower Brier score, or without a
     rival, then go into service in one step. Returns a row per network with train and test rows.
     """
-    spark, usable = history.sparkSession, prepare(history).where(is_usable())
-    in_train = F.col("report_run_date") < test_from
-    examples = settings.rebalance(Examples.of(usable, settings.features, in_train))
-    models = fit_models(examples, settings.learner)
+    spark, examples = test_rows.sparkSession, settings.rebalance(examples)
+    models = settings.fit(examples)
     candidates, quality, in_service = run_together(
         spark,
         lambda: node_table(spark, models),
         lambda: models.evaluate(examples).selectExpr("network", "brier AS candidate_brier", "auc_roc AS candidate_auc"),
-        lambda: load_forests(registry.serving_nodes()).score_scorable(usable.where(~in_train)),
+        lambda: load_forests(registry.serving_nodes()).score_scorable(test_rows),
     )
     saved_quality = in_service.groupBy("network").agg(F.avg(squared_error()).alias("saved_brier"))
     results = (

@@ -12,9 +12,10 @@ from movescore.models.examples import Examples
 from movescore.models.export import node_table
 from movescore.models.fitted import FittedModels, save_models
 from movescore.models.learners import Learner, RandomForest
-from movescore.models.training import fit_models
+from movescore.models.training import MOST_BAGGED_ROWS, fit_models
+from movescore.operators.evaluation import CONFUSION_CELLS
 from movescore.operators.features import is_usable, prepare
-from movescore.operators.sampling import DIVISOR, half, in_train_half
+from movescore.operators.sampling import DIVISOR, half, in_train_half, tossed_halves
 from movescore.runtime import materialize, run_together
 from movescore.schemas import FEATURES, LABEL
 from movescore.sources.inputs import Input, read_inputs
@@ -22,25 +23,38 @@ from movescore.sources.inputs import Input, read_inputs
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """How models are made and judged. The defaults are those of the production run."""
+    """How models are made and judged. The defaults are those of the production run.
+
+    `most_bagged_rows` bounds the cost of a fit. A model with more training rows still learns from all of them, but
+    draws its trees' samples in about that many portions of equal rows. With 0 it always draws single rows.
+    """
 
     features: Sequence[str] = FEATURES
     learner: Learner = RandomForest()
     divisor: float = DIVISOR
     cutoff: float = DEFAULT_CUTOFF
     seed: int = SEED
+    most_bagged_rows: int = MOST_BAGGED_ROWS
 
     def as_record(self) -> dict:
         """What a saved model does not say about itself."""
-        return {"features": list(self.features), "divisor": self.divisor, "cutoff": self.cutoff, "seed": self.seed}
+        return {name: value for name, value in vars(self).items() if name != "learner"}
 
     def rebalance(self, examples: Examples) -> Examples:
         """Resample each group's executed training rows."""
         return examples.rebalanced(self.divisor, self.seed)
 
+    def halves(self, prepared: DataFrame) -> DataFrame:
+        """What a model needs of the rows, each of which falls into the train or the test half on its own."""
+        return tossed_halves(prepared, ["network", *self.features, LABEL], self.seed)
+
     def balanced_halves(self, prepared: DataFrame) -> Examples:
         """Each network's rows as a rebalanced train half and an untouched test half."""
-        return self.rebalance(Examples.in_halves(prepared, self.features, self.seed))
+        return self.rebalance(Examples.of_counts(self.halves(prepared), self.features))
+
+    def fit(self, examples: Examples) -> FittedModels:
+        """One model per group of the examples."""
+        return fit_models(examples, self.learner, self.most_bagged_rows)
 
 
 @dataclass(frozen=True)
@@ -54,18 +68,18 @@ class TrainingRun:
     def evaluate(self) -> DataFrame:
         """Per network of the history, its row counts and its model's results on the test half.
 
-        A network whose train half lacked a class has nulls for its rebalanced rows and its results.
+        A network whose rebalanced train half lacked a class has nulls for those rows and its results.
         """
-        trainable = F.expr("train_executed > 0 AND train_unexecuted > 0")
-        balanced = {name: F.when(trainable, F.col(name)) for name in ("balanced_rows", "balanced_executed")}
-        quality = self.models.evaluate(self.examples, self.settings.cutoff)
-        return materialize(self.examples.sizes().withColumns(balanced).join(quality, "network", "left"))
+        trainable = F.expr("balanced_executed > 0 AND train_unexecuted > 0")
+        counts = ("balanced_rows", "balanced_executed", *CONFUSION_CELLS)
+        report = self.examples.sizes().join(self.models.evaluate(self.examples, self.settings.cutoff), "network", "left")
+        return materialize(report.withColumns({name: F.when(trainable, F.zeroifnull(name)) for name in counts}))
 
 
 def train(history: DataFrame, settings: TrainingSettings = TrainingSettings()) -> TrainingRun:
     """Fit each network on the rebalanced train half of its usable rows."""
     examples = settings.balanced_halves(prepare(history))
-    return TrainingRun(fit_models(examples, settings.learner), examples, settings)
+    return TrainingRun(settings.fit(examples), examples, settings)
 
 
 def train_and_save(
@@ -83,7 +97,7 @@ def score_both_halves(history: DataFrame, settings: TrainingSettings = TrainingS
     """Fit on the recommendations of the train half, then score every usable one of both halves once."""
     usable = prepare(history).where(is_usable(settings.features))
     examples = settings.rebalance(Examples.of(usable, settings.features, in_train_half(settings.seed)))
-    scored = fit_models(examples, settings.learner).score(usable, like=examples.cells)
+    scored = settings.fit(examples).score(usable, like=examples.cells)
     return (
         scored.select("rec_id", "network", LABEL, "probability")
         .distinct()
@@ -95,4 +109,4 @@ def score_both_halves(history: DataFrame, settings: TrainingSettings = TrainingS
 def fit_forests(prepared: DataFrame, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
     """Fit each network's forest on all its usable rows, rebalanced, and return the trees as a node table."""
     examples = settings.rebalance(Examples.of(prepared, settings.features, F.lit(True)))
-    return node_table(prepared.sparkSession, fit_models(examples, settings.learner))
+    return node_table(prepared.sparkSession, settings.fit(examples))

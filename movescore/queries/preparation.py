@@ -134,4 +134,4 @@ def rebalance_minority(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled history after resampling, one row per kept or drawn copy; rates and counts go to the log."""
     balanced = sampling.rebalance_recommendations(typed(load(spark, data_dir, "move_history")))
     log_report("rebalancing", sampling.balanced_sizes(balanced))
-    return expand_copies(balanced).selectExpr("rec_id", "int(copy_no) AS copy_no", "network", LABEL)
+    return expand_copies(balanced).select("rec_id", "copy_no", "network", LABEL)

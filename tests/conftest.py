@@ -33,6 +33,11 @@ def medium_dir():
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return data_dir("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return odd_tables.write_all(tmp_path_factory.mktemp("odd"))

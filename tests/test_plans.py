@@ -3,13 +3,18 @@
 import re
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
 from movescore.errors import ConfigError
+from movescore.models.fitted import join_cell_scores
+from movescore.operators.binning import BINS
+from movescore.operators.calibration import pool_falling_runs
 from movescore.plans.scoring import prediction_rows
 from movescore.queries import evaluation, exploration, preparation, publishing
 from movescore.queries.shared import saved_forests
 from movescore.runtime import checkpoint_root, materialize
+from movescore.schemas import NETWORKS
 from movescore.sources.datasets import load
 from tests.support import physical_plan
 
@@ -19,6 +24,18 @@ def test_scoring_with_stored_forests_shuffles_nothing_and_needs_no_python(spark,
     assert not re.search(r"\bExchange|Python|Pandas", plan)
 
 
+def test_scoring_on_full_grids_of_four_features_shuffles_no_row(spark):
+    scores = spark.range(len(NETWORKS) * BINS**4).selectExpr("id AS cell", "0.5D AS probability")
+    plan = physical_plan(join_cell_scores(spark.range(10**9).toDF("cell"), scores))
+    assert "BroadcastHashJoin" in plan and not re.search(r"\bExchange", plan)
+
+
+def test_the_isotonic_loop_gets_few_pools_from_many_distinct_scores():
+    scores = np.linspace(0, 1, 200_000)
+    executed = (np.random.default_rng(0).random(len(scores)) < scores).astype(int)
+    assert len(pool_falling_runs(np.ones_like(executed), executed)) < 500
+
+
 @pytest.mark.parametrize(
     ("query", "columns"),
     [

@@ -26,7 +26,7 @@ def test_poisson_draws_have_their_mean_as_mean_and_variance(spark, mean):
     assert least >= 0
 
 
-@pytest.mark.parametrize("tosses", [1, 64, 65, 10**10])
+@pytest.mark.parametrize("tosses", [0, 1, 64, 65, 10**10])
 def test_coins_are_fair(spark, tosses):
     drawn = spark.range(DRAWS).select(heads(F.lit(tosses), random_bits("test", "id")).alias("n"))
     average, variance, least, most = drawn.agg(F.avg("n"), F.variance("n"), F.min("n"), F.max("n")).first()
@@ -35,6 +35,29 @@ def test_coins_are_fair(spark, tosses):
     assert 0 <= least and most <= tosses
 
 
+@pytest.mark.parametrize("kind", ["poisson", "coins"])
+def test_draws_by_rejection_follow_the_exact_distribution(spark, kind):
+    if kind == "poisson":
+        draw = poisson(F.lit(31.0), uniform("test", "id"))
+        chances = [31**count / math.factorial(count) * math.exp(-31) for count in range(100)]
+    else:
+        draw = heads(F.lit(65), random_bits("test", "id"))
+        chances = [math.comb(65, count) / 2**65 for count in range(66)]
+    seen = dict(spark.range(DRAWS).select(draw.alias("n")).groupBy("n").count().collect())
+    expected = {count: DRAWS * chance for count, chance in enumerate(chances) if DRAWS * chance >= 5}
+    chi_square = sum((seen.get(count, 0) - times) ** 2 / times for count, times in expected.items())
+    assert None not in seen and chi_square < len(expected) + 4 * math.sqrt(2 * len(expected))
+
+
+@pytest.mark.parametrize("copies", [200, 450])
+def test_copies_are_tossed_one_by_one_however_many_they_are(spark, copies):
+    history = frame(spark, "move_history", [*map(move, range(1, 3001)), *[move(0)] * copies])
+    tossed = by(sampling.tossed_halves(history.selectExpr("*", "rec_id AS own"), ["own"]), "own")
+    assert tossed[0]["train"] == copies - tossed[0]["test"] == pytest.approx(copies / 2, abs=2 * math.sqrt(copies))
+    singles = by(sampling.halves(history.where("rec_id > 0")), "rec_id")
+    assert all(tossed[rec_id]["train"] == (row["half"] == "train") for rec_id, row in singles.items())
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
 def test_every_recommendation_is_in_one_of_two_even_halves(spark, request, tables):
     folder = request.getfixturevalue(tables)
@@ -78,7 +101,7 @@ def test_the_divisor_decides_whether_the_executed_grow_or_shrink(spark, divisor,
     assert sizes.balanced_executed == pytest.approx(expected, abs=5 * math.sqrt(expected) if divisor else 0)
 
 
-def test_rebalancing_never_loses_a_class(spark):
-    pairs = (move(i, f"network {i // 2}", isexecuted=str(i % 2)) for i in range(60))
+def test_the_smallest_networks_are_drawn_at_their_rate_too(spark):
+    pairs = (move(i, f"network {i // 2}", isexecuted=str(i % 2)) for i in range(6000))
     sizes = sampling.balanced_sizes(sampling.rebalance_recommendations(typed(frame(spark, "move_history", pairs))))
-    assert sizes.where("balanced_executed > 0").count() == 30
+    assert sizes.agg(F.sum("balanced_executed")).first()[0] == pytest.approx(1000, abs=5 * math.sqrt(1000))

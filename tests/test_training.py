@@ -6,19 +6,25 @@ from dataclasses import replace
 
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from movescore.errors import NetworkError
 from movescore.models import training as fitting
 from movescore.models.export import node_table
 from movescore.models.fitted import load_models, save_models
+from movescore.models.learners import RandomForest
 from movescore.operators.features import is_usable, prepare
 from movescore.operators.sampling import in_train_half
 from movescore.plans import training
+from movescore.plans.full_run import publish_with_saved_models
 from movescore.queries import modelling
+from movescore.schemas import DAILY
 from movescore.sources.datasets import load
+from movescore.sources.inputs import Input
+from movescore.sources.network_tables import NetworkTables
 from tests import brute_force
 from tests.brute_force import grouped
-from tests.builders import frame, learnable_moves, move, write_data_folder
+from tests.builders import delivery, frame, learnable_moves, move, write_data_folder, write_file
 from tests.support import SMALL_FOREST, by, records
 
 
@@ -108,12 +114,40 @@ def test_labels_of_the_test_half_do_not_reach_the_models(spark, moves, history):
 
 
 def test_a_fit_on_weighted_portions_in_several_tasks_is_as_good_as_one_on_rows(history, run, monkeypatch):
-    monkeypatch.setattr(fitting, "PORTIONS", 50)
-    monkeypatch.setattr(fitting, "CELLS_PER_TASK", 400)
-    portioned = by(training.train(history, SMALL_FOREST).evaluate(), "network")
+    monkeypatch.setattr(fitting, "ROWS_OF_A_ONE_TASK_FIT", 5)
+    portioned = by(training.train(history, replace(SMALL_FOREST, most_bagged_rows=50)).evaluate(), "network")
     assert portioned["npw"]["auc_roc"] == pytest.approx(by(run.evaluate(), "network")["npw"]["auc_roc"], abs=0.02)
 
 
+def test_without_a_bound_the_trees_draw_single_rows(spark):
+    two_moves = frame(spark, "move_history", [move(0), move(1, distance=7.0, isexecuted="1")])
+    history = two_moves.withColumn("rec_id", F.expr("explode(sequence(rec_id, 199999, 2))"))
+    settings = training.TrainingSettings(learner=RandomForest(30, 1), divisor=0, most_bagged_rows=0)
+    roots = training.fit_forests(prepare(history), settings).where("is_root")
+    assert roots.agg(F.expr("stddev(weight_0 + weight_1)")).first()[0] == pytest.approx(math.sqrt(200_000), rel=0.4)
+
+
+def test_changing_the_test_rows_changes_no_bin(spark, moves, history):
+    held_out = {row.rec_id for row in history.where(~in_train_half()).select("rec_id").collect()}
+    changed = [row | {"distance": 123.0} if row["rec_id"] in held_out else row for row in moves]
+    before, after = (
+        SMALL_FOREST.balanced_halves(prepare(frame(spark, "move_history", rows + [move(9999)] * 450))).grid
+        for rows in (moves, changed)
+    )
+    assert before == after
+
+
+@pytest.mark.parametrize("spread", [2.0, 1e-7])
+def test_a_feature_with_a_narrow_spread_is_learnt(spark, spread):
+    moves = (move(i, distance=1024 + spread * i / 2000, isexecuted=str(int(i < 600))) for i in range(2000))
+    assert training.train(frame(spark, "move_history", moves), SMALL_FOREST).evaluate().first().auc_roc > 0.99
+
+
+def test_a_model_without_test_rows_has_a_confusion_matrix_of_zeros(history):
+    report = by(training.train(history.where(in_train_half()), SMALL_FOREST).evaluate(), "network")["npw"]
+    assert [report[name] for name in ("test_rows", "tn", "fp", "fn", "tp", "auc_roc")] == [0, 0, 0, 0, 0, None]
+
+
 def test_saved_models_keep_their_feature_order_settings_and_scores(spark, history, tmp_path):
     settings = replace(SMALL_FOREST, features=("time_duration_before_move", "daystosalvage"), divisor=2)
     models = training.train(history, settings).models
@@ -122,8 +156,27 @@ def test_saved_models_keep_their_feature_order_settings_and_scores(spark, histor
     assert tuple(loaded.features) == settings.features
     assert scores(loaded, history) == scores(models, history)
     assert json.loads((tmp_path / "npw" / "settings.json").read_text())["divisor"] == 2
-    with pytest.raises(NetworkError, match="chilled"):
-        load_models(spark, str(tmp_path), ["npw", "chilled"])
+
+
+@pytest.mark.parametrize("fault", ["missing", "stale"])
+def test_a_missing_or_stale_model_stops_scoring_before_a_table_is_replaced(spark, history, run, tmp_path, fault):
+    models = tmp_path / "models"
+    if fault == "stale":
+        save_models(spark, training.train(history.where("network = 'frozen'"), SMALL_FOREST).models, str(models), {})
+    save_models(spark, run.models, str(models), {})
+    (models / "frozen").rename(tmp_path / "mislaid")
+    for earlier in models.glob("_replaced/frozen/*"):
+        earlier.rename(models / "frozen")
+    daily = Input(DAILY, write_file(tmp_path / "daily.parquet", "move_daily", [delivery(1, network="frozen")]))
+    with pytest.raises(NetworkError) as stop:
+        publish_with_saved_models(spark, daily, str(models), NetworkTables(spark, f"{tmp_path}/out"))
+    assert stop.value.networks == ["frozen"] and not (tmp_path / "out").exists()
+
+
+def test_an_earlier_model_does_not_serve_a_network_that_the_latest_training_could_not_fit(spark, run, tmp_path):
+    save_models(spark, run.models, str(tmp_path), {})
+    save_models(spark, replace(run.models, pipelines={("npw",): run.models.pipelines["npw",]}), str(tmp_path), {})
+    assert load_models(spark, str(tmp_path)).pipelines.keys() == {("npw",)}
 
 
 def test_reloaded_models_score_every_delivery_alike(spark, odd_dir):
@@ -138,7 +191,7 @@ def test_exported_trees_score_like_the_models(spark, history, run):
         assert walker.probability(row) == pytest.approx(row["probability"], abs=1e-12)
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "two_rows_dir"])
+@pytest.mark.parametrize("tables", ["small_dir", "few_rows_dir"])
 def test_an_exported_node_table_is_well_formed(spark, request, tables):
     nodes = by(modelling.fit_export_forests(spark, request.getfixturevalue(tables)), "node_id")
 
@@ -158,5 +211,8 @@ def test_an_exported_node_table_is_well_formed(spark, request, tables):
 
 
 @pytest.fixture
-def two_rows_dir(tmp_path):
-    return write_data_folder(tmp_path, move_history=[move(1), move(2, distance=7.0, isexecuted="1")])
+def few_rows_dir(tmp_path):
+    """So few rows that bagging leaves trees empty. Resampling keeps an executed row in only some of the networks."""
+    executed = [move(10 * n, f"network {n}", distance=n + 0.5, isexecuted="1") for n in range(4)]
+    unexecuted = [move(10 * n + i, f"network {n}", distance=float(i)) for n in range(4) for i in (1, 2, 3)]
+    return write_data_folder(tmp_path, move_history=executed + unexecuted)
