@@ -4,63 +4,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from movescore.functions.decision import is_labelled
-from movescore.operators.attach import latest_deliveries, settled_outcomes
+from movescore.operators.attach import latest_deliveries, settled_outcomes, usable_reports
 from movescore.operators.features import typed
-from movescore.operators.skew import broadcast_if_small, first_per_key, join_hot_keys_apart
-from movescore.runtime import cached, local_table
+from movescore.operators.skew import first_per_key, join_hot_keys_apart
+from movescore.runtime import local_table
 from movescore.schemas import LABEL, MOVE_HISTORY
-from movescore.sources.tables import ID_BLOCK, IDS_PER_BLOCK, PartitionedTable, id_block
+from movescore.sources.id_ranges import MOST_ROWS_PER_RANGE, IdRangeTable
 
-# Where a row's label came from, if from a report: the label before any report, and the report that counts.
-_REPORT_COLUMNS = {"old_label": "int", "outcome_id": "bigint", "confirmed_at": "timestamp"}
+# The report that counts for a recommendation, if there is one.
+_REPORT_COLUMNS = {"reported_label": "int", "outcome_id": "bigint", "confirmed_at": "timestamp"}
 
 
 class TrainingTable:
     """A stored table with one typed row per recommendation.
 
-    Merges rewrite only the id blocks they touch. Rows remember the delivery and the report they come
-    from, so each kind of merge can be repeated, or applied in portions in any order, with the same result.
+    Merges rewrite only the id ranges in which a row changes. A row keeps the label it was delivered with and the one
+    that was reported apart, each with its time, and the reported one prevails. So merges of deliveries, and of reports
+    on stored rows, can be repeated or applied in portions in any order, with the same result.
     """
 
-    def __init__(self, spark: SparkSession, path: str, ids_per_block: int = IDS_PER_BLOCK):
+    def __init__(self, spark: SparkSession, path: str, rows_per_range: int = MOST_ROWS_PER_RANGE):
         schema = _from_history(local_table(spark, [], MOVE_HISTORY)).schema
-        self._table = PartitionedTable(spark, path, schema, ID_BLOCK, id_block(spark, path, ids_per_block))
+        self._table = IdRangeTable(spark, path, schema, rows_per_range)
 
     def read(self) -> DataFrame:
-        """All rows: the business columns, `delivered_at`, `merge_action` and the origin of the label."""
+        """All rows: the business columns, `delivered_at`, `merge_action` and the origins of the label."""
         return self._table.read()
 
     def store(self, history: DataFrame) -> None:
         """Start the table afresh from a history."""
-        self._table.replace(_from_history(first_per_key(history, ["rec_id"])), self._table.partitions_of(history))
+        self._table.replace(_from_history(first_per_key(history, ["rec_id"])), history)
 
     def merge_deliveries(self, daily: DataFrame) -> None:
         """Let each recommendation's latest delivery replace its row, unless a newer one is stored already."""
-        blocks = self._table.partitions_of(daily)
-        stored = self._table.read(blocks).selectExpr("rec_id", "delivered_at AS stored_at", "merge_action")
+        stored = self._table.rows_of(daily).withColumnRenamed("delivered_at", "stored_at")
         newer = (
             typed(latest_deliveries(daily))
-            .join(stored, "rec_id", "left")
+            .join(stored.select("rec_id", "stored_at", "merge_action", *_REPORT_COLUMNS), "rec_id", "left")
             .where("stored_at IS NULL OR delivered_at > stored_at")
             .withColumn("merge_action", F.expr("IF(merge_action IN ('kept', 'updated'), 'updated', 'inserted')"))
         )
-        with cached(_without_report(newer)) as rows:
-            self._table.upsert(rows, broadcast_if_small(rows.select("rec_id")), blocks)
+        self._table.upsert(_with_prevailing_label(newer.withColumn("delivered_label", F.col(LABEL))))
 
     def merge_outcomes(self, outcomes: DataFrame) -> None:
         """Give each stored recommendation the label of its last confirmed report; nothing else changes."""
-        blocks = self._table.partitions_of(outcomes.where("rec_id IS NOT NULL"))
-        reports = broadcast_if_small(settled_outcomes(outcomes)).select("rec_id", F.struct("*").alias("report"))
-        report_wins = F.expr("""report.outcome_id IS NOT NULL AND (outcome_id IS NULL
-            OR (report.confirmed_at, report.outcome_id) > (confirmed_at, outcome_id))""")
-        changes = {
-            name: F.when(report_wins, F.col(f"report.{name}")).otherwise(F.col(name))
-            for name in (LABEL, "outcome_id", "confirmed_at")
-        }
-        first_report = report_wins & F.isnull("outcome_id")
-        changes["old_label"] = F.when(first_report, F.col(LABEL)).otherwise(F.col("old_label"))
-        merged = self._table.read(blocks).join(reports, "rec_id", "left").withColumns(changes)
-        self._table.replace_partitions(merged, blocks)
+        reports = settled_outcomes(outcomes).withColumnRenamed(LABEL, "reported_label")
+        changed = (
+            self._table.rows_of(usable_reports(outcomes))
+            .join(reports.select("rec_id", F.struct(*_REPORT_COLUMNS).alias("report")), "rec_id")
+            .where("outcome_id IS NULL OR (report.confirmed_at, report.outcome_id) > (confirmed_at, outcome_id)")
+            .withColumns({name: F.col(f"report.{name}") for name in _REPORT_COLUMNS})
+        )
+        self._table.upsert(_with_prevailing_label(changed))
 
     def unusable_reports(self, outcomes: DataFrame) -> DataFrame:
         """The reports that can change no label, with the `reason`: 'label' or 'unknown_recommendation'."""
@@ -72,11 +67,10 @@ class TrainingTable:
 
     def label_changes(self) -> DataFrame:
         """Per recommendation, the label before and after the reports and what they did to it."""
-        before = f"IF(outcome_id IS NULL, {LABEL}, old_label)"
         labels = self.read().selectExpr(
             "rec_id",
             "network",
-            f"IF({before} IN (0, 1), {before}, NULL) AS old_label",
+            "IF(delivered_label IN (0, 1), delivered_label, NULL) AS old_label",
             f"IF({LABEL} IN (0, 1), {LABEL}, NULL) AS new_label",
             "outcome_id",
         )
@@ -87,8 +81,9 @@ class TrainingTable:
 
 def _from_history(history: DataFrame) -> DataFrame:
     undelivered = {"delivered_at": F.lit(None).cast("timestamp"), "merge_action": F.lit("kept")}
-    return _without_report(typed(history).withColumns(undelivered))
+    unreported = {name: F.lit(None).cast(data_type) for name, data_type in _REPORT_COLUMNS.items()}
+    return typed(history).withColumns({**undelivered, "delivered_label": F.col(LABEL), **unreported})
 
 
-def _without_report(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit(None).cast(data_type) for name, data_type in _REPORT_COLUMNS.items()})
+def _with_prevailing_label(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(LABEL, F.coalesce("reported_label", "delivered_label"))

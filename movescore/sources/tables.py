@@ -6,13 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from movescore.runtime import local_table, parallelism
+from movescore.runtime import local_table
 from movescore.sources.storage import Location
 
-ID_BLOCK = "id_block"
-IDS_PER_BLOCK = 2**24
-TASKS_PER_BLOCK = 8
-FEWEST_BLOCKS, MOST_BLOCKS = 16, 1024
 FEW_PARTITIONS = 4
 
 
@@ -30,20 +26,6 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
-def id_block(spark: SparkSession, folder: str, ids_per_block: int = IDS_PER_BLOCK) -> Column:
-    """The partition of a recommendation in a folder's tables: its run of consecutive ids, folded onto a few blocks.
-
-    A recommendation never changes partition, and the recent ones that corrections are about lie in few.
-    Choose `ids_per_block` near the ids issued per day. The number of blocks follows the size of the
-    session that first uses the folder. Both are recorded there, and hold from then on.
-    """
-    record = Location(spark, folder) / "_id_blocks"
-    if not record.exists():
-        blocks = min(max(parallelism(spark) // TASKS_PER_BLOCK, FEWEST_BLOCKS), MOST_BLOCKS)
-        record.write_record({"ids_per_block": ids_per_block, "blocks": blocks})
-    return F.expr("pmod(rec_id div {ids_per_block}, {blocks})".format_map(record.read_record()))
-
-
 class PartitionedTable:
     """A Parquet table that is changed a few partitions at a time.
 
@@ -74,16 +56,14 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame, partitions: Collection) -> None:
         """Make these rows, which belong in the given partitions, the whole table."""
-        self._swap_in(rows, self._folders_of(partitions).union(self._folder.entries()))
+        self._swap_in(rows, sorted({*self._folders_of(partitions), *self._folder.entries()}))
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection) -> None:
-        """Make these rows the content of the given partitions, emptying those that get no row."""
-        self._swap_in(rows, self._folders_of(partitions))
+    def replace_partitions(self, rows: DataFrame, partitions: Collection, grouped: bool = False) -> None:
+        """Make these rows the content of the given partitions, in that order, emptying those that get no row.
 
-    def upsert(self, rows: DataFrame, replaced_keys: DataFrame, partitions: Collection) -> None:
-        """Within the given partitions, put `rows` in the place of all stored rows with one of the keys."""
-        kept = self.read(partitions).join(replaced_keys, replaced_keys.columns, "left_anti")
-        self.replace_partitions(kept.unionByName(rows.select(kept.columns)), partitions)
+        Rows that are `grouped` by partition already are written by the tasks that hold them.
+        """
+        self._swap_in(rows, self._folders_of(partitions), grouped)
 
     def append(self, rows: DataFrame, partitions: Collection) -> None:
         """Add rows to the given partitions. Only complete files enter the table, and none of a failed write."""
@@ -102,19 +82,19 @@ class PartitionedTable:
             for file in source.names():
                 (source / file).move_to(target / file)
 
-    def _swap_in(self, rows: DataFrame, folders: set[str]) -> None:
+    def _swap_in(self, rows: DataFrame, folders: list[str], grouped: bool = False) -> None:
         with self._folder.staging() as staged:
-            self._write(rows, staged, len(folders))
+            self._write(rows, staged, 1 if grouped else len(folders))
             written = set(staged.names())
-            if strays := written - folders:
+            if strays := written.difference(folders):
                 raise ValueError(f"Rows for {sorted(strays)} lie outside the partitions to replace")
-            for name in folders - written:
+            for name in set(folders) - written:
                 (staged / name).make_folder()
-            self._folder.swap_in({name: staged / name for name in sorted(folders)})
+            self._folder.swap_in({name: staged / name for name in folders})
 
     def _write(self, rows: DataFrame, folder: Location, partition_count: int) -> None:
         stored = rows.select(*self.schema.names, self._value.alias(self._partition))
         in_few_files(stored, self._partition, partition_count).write.partitionBy(self._partition).parquet(str(folder))
 
-    def _folders_of(self, partitions: Iterable) -> set[str]:
-        return {f"{self._partition}={value}" for value in partitions}
+    def _folders_of(self, partitions: Iterable) -> list[str]:
+        return [f"{self._partition}={value}" for value in partitions]

@@ -1,32 +1,32 @@
 """The daily cycle as two streams that run side by side and meet only in the model registry.
 
-One learns from deliveries and outcome reports and promotes refitted forests. The other scores
+One learns from deliveries and outcome reports and promotes better forests. The other scores
 deliveries and picks up the forests in service before each batch, so it never waits for a fit.
 """
 
+import math
+import time
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from movescore.functions.decision import is_labelled
+from movescore.models.export import require_node_features
 from movescore.models.forests import load_forests
 from movescore.models.registry import ModelRegistry
-from movescore.operators.attach import usable_reports
-from movescore.operators.features import is_usable, prepare
-from movescore.plans.training import TrainingSettings, fit_forests
-from movescore.runtime import cached, local_table, log
-from movescore.schemas import DELIVERY_KEY, FEATURES, LABEL
+from movescore.plans.promotion import promote_if_better
+from movescore.plans.training import TrainingSettings
+from movescore.streaming.examples import ExampleStore, fact_rows
 from movescore.streaming.scoring import DeliveryScorer
-from movescore.streaming.sinks import SummaryByRecommendation, start
-
-_INPUTS = ("network", *FEATURES)
+from movescore.streaming.sinks import start
 
 
 class Retrainer:
-    """Adds arriving deliveries and outcomes to the training data and refits after every batch with a label.
+    """Merges arriving deliveries and outcomes into an `ExampleStore`, and refits from its counts on a schedule.
 
-    A recommendation counts once, with the features of its latest delivery or else those of the
-    history. Its label is that of its last confirmed report, or else the latest one known.
+    A batch with a label sets off a refit if the job has made none for `refit_every`. The new forests go into
+    service only where they beat the present ones on the held-out examples.
     """
 
     def __init__(
@@ -37,42 +37,30 @@ class Retrainer:
         registry: ModelRegistry,
         folder: str,
         settings: TrainingSettings = TrainingSettings(),
+        refit_every: timedelta = timedelta(days=1),
     ):
-        deliveries = prepare(daily).select(*DELIVERY_KEY, *_INPUTS, LABEL)
-        self._events = deliveries.unionByName(usable_reports(outcomes), allowMissingColumns=True)
-        schema = _latest_facts(local_table(history.sparkSession, [], self._events.schema)).schema
-        self._news = SummaryByRecommendation(self._events, _latest_facts, schema, folder)
-        self._history, self._registry, self._folder, self._settings = history, registry, folder, settings
+        require_node_features(settings.features)
+        self.store = ExampleStore(history.sparkSession, folder, settings.seed)
+        self.store.start_from(history)
+        self._facts = fact_rows(daily, outcomes)
+        self._registry, self._folder, self._settings = registry, folder, settings
+        self._refit_every, self._next_refit = refit_every, -math.inf
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Start or resume the job. `every` sets how often it refits, such as '24 hours'."""
-        return start(self._events, self.apply, self._folder, every)
+        """Start or resume the job."""
+        return start(self._facts, self.apply, self._folder, every)
 
     def apply(self, batch: DataFrame) -> None:
-        """Take in one batch of events, and refit if it brings a label."""
-        self._news.apply(batch)
-        if not batch.where(is_labelled()).isEmpty():
+        """Take in one batch of facts, and refit if that is due."""
+        self.store.merge(batch)
+        labels = batch.where("delivered IS NOT NULL OR reported IS NOT NULL")
+        if time.monotonic() >= self._next_refit and not labels.isEmpty():
+            self._next_refit = time.monotonic() + self._refit_every.total_seconds()
             self.refit()
 
-    def refit(self) -> str:
-        """Fit on all that is known now and put the forests into service. Call it once before scoring starts."""
-        with cached(self.examples().drop("rec_id")) as examples:
-            version = self._registry.add(fit_forests(examples, self._settings))
-        self._registry.promote(version)
-        log.info("Forests %s are in service", version)
-        return version
-
-    def examples(self) -> DataFrame:
-        """The training examples as they now stand."""
-        past = prepare(self._history).select("rec_id", *_INPUTS, LABEL).distinct()
-        both = past.select("rec_id", F.struct(*_INPUTS).alias("past_inputs"), F.col(LABEL).alias("past_label")).join(
-            self._news.read(), "rec_id", "full"
-        )
-        return (
-            both.withColumns({"inputs": F.coalesce("inputs", "past_inputs"), LABEL: F.coalesce(LABEL, "past_label")})
-            .select("rec_id", "inputs.*", LABEL)
-            .where(is_usable())
-        )
+    def refit(self) -> DataFrame:
+        """Fit on what is known now, promote the better forests and return the comparison."""
+        return promote_if_better(self.store.examples(), self.store.test_rows(), self._registry, self._settings)
 
 
 class SwitchingScorer(DeliveryScorer):
@@ -92,13 +80,3 @@ class SwitchingScorer(DeliveryScorer):
         for network, serving in self._versions.items():
             version = F.when(F.col("network") == network, serving).otherwise(version)
         return super().predictions(deliveries).withColumn("model_version", version)
-
-
-def _latest_facts(events: DataFrame) -> DataFrame:
-    """Per recommendation, the inputs of its latest delivery and its best known label."""
-    confirmation = F.when(F.isnotnull("outcome_id"), F.struct("confirmed_at", "outcome_id"))
-    labelled_delivery = F.when(is_labelled(), F.col("delivered_at"))
-    return events.groupBy("rec_id").agg(
-        F.max_by(F.struct(*_INPUTS), "delivered_at").alias("inputs"),
-        F.coalesce(F.max_by(LABEL, confirmation), F.max_by(LABEL, labelled_delivery)).alias(LABEL),
-    )

@@ -1,5 +1,6 @@
 """Live figures on the daily feed and on the quality of the scores."""
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,6 @@ from movescore.sources.tables import replace_table
 from movescore.streaming.sinks import start
 
 STATE_PARTITIONS = 4
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class Monitor:
@@ -32,13 +32,15 @@ class Monitor:
         self._counts, self._folder, self._report = counts, folder, report
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Start or resume the job. It keeps its little state in a few partitions, not in one per shuffle task."""
-        configured = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, STATE_PARTITIONS)
-        try:
-            return start(self._counts, self.apply, self._folder, every, output_mode="complete")
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+        """Start or resume the job in a session of its own, which keeps its little state in a few partitions."""
+        session, view = self.spark.newSession(), f"monitored_{uuid.uuid4().hex}"
+        for setting, value in {**self.spark.conf.getAll, "spark.sql.shuffle.partitions": STATE_PARTITIONS}.items():
+            if session.conf.isModifiable(setting):
+                session.conf.set(setting, value)
+        self._counts.createGlobalTempView(view)
+        counts = session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        self.spark.catalog.dropGlobalTempView(view)
+        return start(counts, self.apply, self._folder, every, output_mode="complete")
 
     def apply(self, counts: DataFrame) -> None:
         """Store the report on all counts so far."""

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from movescore.operators.skew import broadcast_if_small, join_salted
-from movescore.runtime import cached, run_together
-from movescore.sources.tables import ID_BLOCK, IDS_PER_BLOCK, PartitionedTable, id_block
+from movescore.runtime import cached, materialize, run_together
+from movescore.sources.id_ranges import MOST_ROWS_PER_RANGE, IdRangeTable
 
 
 def start(
@@ -31,9 +30,9 @@ def start(
 class SummaryByRecommendation:
     """A stored table whose rows about a recommendation are a function of all events about it.
 
-    A batch is added to `<folder>/events`. Its recommendations are then summarised anew from all
-    their events and upserted into `<folder>/table`. `summarise` must ignore repeated events; then
-    arrival order, batch boundaries and batches that come twice cannot change the result.
+    A batch is merged with what `<folder>/events` holds about its own recommendations, which are then
+    summarised anew and upserted into `<folder>/table`. Each event counts once, so arrival order, batch
+    boundaries and batches that come twice cannot change the result.
     """
 
     def __init__(
@@ -42,12 +41,11 @@ class SummaryByRecommendation:
         summarise: Callable[[DataFrame], DataFrame],
         schema: StructType,
         folder: str,
-        ids_per_block: int = IDS_PER_BLOCK,
+        rows_per_range: int = MOST_ROWS_PER_RANGE,
     ):
-        spark, block = events.sparkSession, id_block(events.sparkSession, folder, ids_per_block)
         self._events, self._summarise, self._folder = events, summarise, folder
-        self._log = PartitionedTable(spark, f"{folder}/events", events.schema, ID_BLOCK, block)
-        self._table = PartitionedTable(spark, f"{folder}/table", schema, ID_BLOCK, block)
+        self._known = IdRangeTable(events.sparkSession, f"{folder}/events", events.schema, rows_per_range)
+        self._table = IdRangeTable(events.sparkSession, f"{folder}/table", schema, rows_per_range)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume the job."""
@@ -55,16 +53,10 @@ class SummaryByRecommendation:
 
     def apply(self, batch: DataFrame) -> None:
         """Bring the table up to date with one batch of events."""
-        blocks = self._log.partitions_of(batch)
-        if not blocks:
-            return
-        touched, _ = run_together(
-            batch.sparkSession,
-            lambda: broadcast_if_small(batch.select("rec_id").distinct()),
-            lambda: self._log.append(batch.distinct(), blocks),
+        events = materialize(self._known.rows_of(batch).unionByName(batch).distinct())
+        run_together(
+            batch.sparkSession, lambda: self._known.upsert(events), lambda: self._table.upsert(self._summarise(events))
         )
-        marked = join_salted(self._log.read(blocks), touched.selectExpr("*", "true AS touched"), ["rec_id"])
-        self._table.upsert(self._summarise(marked.where("touched").drop("touched")), touched, blocks)
 
     def read(self) -> DataFrame:
         """The table as it now stands."""

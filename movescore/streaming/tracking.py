@@ -9,7 +9,7 @@ from movescore.operators.attach import usable_reports
 from movescore.operators.features import typed
 from movescore.operators.skew import join_salted
 from movescore.schemas import DELIVERY_KEY, LABEL
-from movescore.sources.tables import IDS_PER_BLOCK
+from movescore.sources.id_ranges import MOST_ROWS_PER_RANGE
 from movescore.streaming.sinks import SummaryByRecommendation
 
 MATCH_WITHIN_HOURS = 336
@@ -20,10 +20,12 @@ _MATCH_COLUMNS = """rec_id bigint, delivered_at timestamp, outcome_id bigint, ne
     confirmed_at timestamp"""
 
 
-def track_current_state(daily: DataFrame, folder: str, ids_per_block: int = IDS_PER_BLOCK) -> SummaryByRecommendation:
+def track_current_state(
+    daily: DataFrame, folder: str, rows_per_range: int = MOST_ROWS_PER_RANGE
+) -> SummaryByRecommendation:
     """The job that keeps one row per recommendation current from a stream of deliveries."""
     events = typed(daily).select(*DELIVERY_KEY, "network", "qtymovedinpum", "dispatchdate", LABEL)
-    return SummaryByRecommendation(events, current_state, StructType.fromDDL(_STATE_COLUMNS), folder, ids_per_block)
+    return SummaryByRecommendation(events, current_state, StructType.fromDDL(_STATE_COLUMNS), folder, rows_per_range)
 
 
 def current_state(deliveries: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ def current_state(deliveries: DataFrame) -> DataFrame:
 
 
 def track_outcome_matches(
-    daily: DataFrame, outcomes: DataFrame, folder: str, ids_per_block: int = IDS_PER_BLOCK
+    daily: DataFrame, outcomes: DataFrame, folder: str, rows_per_range: int = MOST_ROWS_PER_RANGE
 ) -> SummaryByRecommendation:
     """The job that pairs a stream of deliveries with a stream of outcome reports.
 
@@ -50,12 +52,12 @@ def track_outcome_matches(
 
     def summarise(events: DataFrame) -> DataFrame:
         return match_outcomes(
-            events.where("outcome_id IS NULL").select(deliveries.columns).distinct(),
-            events.where("outcome_id IS NOT NULL").select(reports.columns).distinct(),
+            events.where("outcome_id IS NULL").select(deliveries.columns),
+            events.where("outcome_id IS NOT NULL").select(reports.columns),
         )
 
     events = deliveries.unionByName(reports, allowMissingColumns=True)
-    return SummaryByRecommendation(events, summarise, StructType.fromDDL(_MATCH_COLUMNS), folder, ids_per_block)
+    return SummaryByRecommendation(events, summarise, StructType.fromDDL(_MATCH_COLUMNS), folder, rows_per_range)
 
 
 def match_outcomes(deliveries: DataFrame, reports: DataFrame, hours: int = MATCH_WITHIN_HOURS) -> DataFrame:

@@ -10,17 +10,17 @@ from movescore.plans.quarantine import separate_faulty_rows
 from movescore.plans.training_table import TrainingTable
 from movescore.schemas import TRAINING
 from movescore.sources.datasets import load
+from movescore.sources.id_ranges import LOWEST_ID, IdRangeTable
 from movescore.sources.inputs import Input, read_inputs
 from movescore.sources.storage import Location, folder_name, folder_text
-from movescore.sources.tables import FEWEST_BLOCKS
 from tests.builders import at, delivery, frame, move, outcome, score
 from tests.support import assert_same_rows, by, failing, files_in, records
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    """Three recommendations, each in an id block of its own."""
-    stored = TrainingTable(spark, str(tmp_path), ids_per_block=10)
+    """Three recommendations, each in an id range of its own."""
+    stored = TrainingTable(spark, str(tmp_path), rows_per_range=1)
     stored.store(frame(spark, "move_history", [move(1), move(1), move(11, isexecuted=None), move(21)]))
     return stored
 
@@ -32,19 +32,59 @@ def test_any_network_name_makes_one_visible_folder(text):
 
 
 def test_an_older_delivery_never_replaces_a_newer_one(spark, table, tmp_path):
-    untouched = files_in(tmp_path / "id_block=2")
+    untouched = files_in(tmp_path / "ids_from=11")
     for day in (2, 1, 2):
         table.merge_deliveries(frame(spark, "move_daily", [delivery(i, at(day), batch=f"day {day}") for i in (1, 35)]))
     rows = {rec_id: (row["batch"], row["merge_action"]) for rec_id, row in by(table.read(), "rec_id").items()}
     assert rows == {1: ("day 2", "updated"), 11: ("B1", "kept"), 21: ("B1", "kept"), 35: ("day 2", "inserted")}
-    assert files_in(tmp_path / "id_block=2") == untouched
+    assert untouched and files_in(tmp_path / "ids_from=11") == untouched
 
 
-def test_a_table_keeps_its_blocks_whoever_opens_it_and_however_the_ids_scatter(spark, table, tmp_path):
-    scattered = [21, *(7**power for power in range(1, 23))]
+def test_a_table_keeps_its_ranges_whoever_opens_it_and_however_the_ids_scatter(spark, table, tmp_path):
+    scattered, ranges = [21, LOWEST_ID, 2**63 - 1, *(7**power for power in range(1, 23))], set(tmp_path.glob("ids_*"))
     TrainingTable(spark, str(tmp_path)).merge_deliveries(frame(spark, "move_daily", map(delivery, scattered)))
     assert by(table.read(), "rec_id").keys() == {1, 11, *scattered}
-    assert len(list(tmp_path.glob("id_block=*"))) <= FEWEST_BLOCKS
+    assert set(tmp_path.glob("ids_*")) == ranges
+
+
+def test_ranges_split_as_they_grow(spark, tmp_path):
+    table = IdRangeTable(spark, str(tmp_path), spark.range(0).toDF("rec_id").schema, most_rows=400)
+    for first in range(0, 3000, 500):
+        table.upsert(spark.range(first, first + 500).toDF("rec_id"))
+    assert by(table.read(), "rec_id").keys() == set(range(3000))
+    assert max(rows for _, rows in spark.read.parquet(str(tmp_path)).groupBy("ids_from").count().collect()) <= 400
+
+
+def test_a_writer_that_died_during_a_split_doubles_no_row(spark, tmp_path):
+    ids, lowest = spark.range(40).toDF("rec_id"), f"ids_from={LOWEST_ID}"
+    table = IdRangeTable(spark, f"{tmp_path}/table", ids.schema, most_rows=30)
+    table.upsert(ids.where("rec_id < 30"))
+    table.upsert(ids.where("rec_id >= 30"))
+    (tmp_path / "table" / lowest).rename(tmp_path / "never swapped in")
+    assert by(table.read(), "rec_id").keys() == set(range(40))
+
+
+def test_a_day_of_deliveries_leaves_most_of_the_sample_history_untouched(spark, medium_dir, tmp_path):
+    table, daily = TrainingTable(spark, str(tmp_path)), load(spark, medium_dir, "move_daily")
+    table.store(load(spark, medium_dir, "move_history"))
+    before, one_day = files_in(tmp_path), daily.where(daily.delivered_at.between(at(), at(1)))
+    table.merge_deliveries(one_day)
+    merged = files_in(tmp_path)
+    assert 0.75 * len(before) <= len(before.items() & merged.items()) < len(before)
+    table.merge_deliveries(one_day)
+    assert files_in(tmp_path) == merged
+
+
+@pytest.mark.parametrize("order", [1, -1], ids=["report first", "delivery first"])
+def test_a_confirmed_outcome_survives_a_delivery(spark, table, order):
+    merges = [
+        lambda: table.merge_outcomes(frame(spark, "move_outcomes", [outcome(1, 1, 1, at(5))])),
+        lambda: table.merge_deliveries(frame(spark, "move_daily", [delivery(1, at(1), isexecuted=None, batch="new")])),
+    ]
+    for merge in merges[::order]:
+        merge()
+    row = by(table.read(), "rec_id")[1]
+    assert [row[name] for name in ("isexecuted", "delivered_label", "outcome_id", "batch")] == [1, None, 1, "new"]
 
 
 def test_the_last_confirmed_report_wins_in_any_order_and_changes_only_the_label(spark, table):
@@ -55,7 +95,7 @@ def test_the_last_confirmed_report_wins_in_any_order_and_changes_only_the_label(
         table.merge_outcomes(frame(spark, "move_outcomes", reports))
     changes = {rec_id: row["label_change"] for rec_id, row in by(table.label_changes(), "rec_id").items()}
     assert changes == {1: "corrected", 11: "filled", 21: "untouched"}
-    new_label = dict(isexecuted=1, old_label=0, outcome_id=1, confirmed_at=at(5))
+    new_label = dict(isexecuted=1, delivered_label=0, reported_label=1, outcome_id=1, confirmed_at=at(5))
     assert by(table.read(), "rec_id")[1] == before[1] | new_label
     set_aside = by(table.unusable_reports(frame(spark, "move_outcomes", early)), "outcome_id")
     assert {key: row["reason"] for key, row in set_aside.items()} == {4: "label", 5: "unknown_recommendation"}
@@ -77,12 +117,12 @@ def test_a_merge_whose_write_fails_changes_nothing(spark, table):
 def test_a_merge_that_fails_between_two_partitions_is_taken_back(spark, table, monkeypatch):
     before, move_to = records(table.read()), Location.move_to
 
-    def refuse_second_block(source: Location, target: Location) -> None:
-        if "_staging" in str(source) and source.name == "id_block=1":
+    def refuse_second_range(source: Location, target: Location) -> None:
+        if "_staging" in str(source) and source.name == "ids_from=1":
             raise OSError("broken")
         move_to(source, target)
 
-    monkeypatch.setattr(Location, "move_to", refuse_second_block)
+    monkeypatch.setattr(Location, "move_to", refuse_second_range)
     with pytest.raises(OSError, match="broken"):
         table.merge_deliveries(frame(spark, "move_daily", [delivery(1), delivery(11)]))
     assert_same_rows(records(table.read()), before)
@@ -90,8 +130,8 @@ def test_a_merge_that_fails_between_two_partitions_is_taken_back(spark, table, m
 
 def test_a_partition_survives_a_writer_that_died_between_its_two_renames(spark, table, tmp_path):
     before = records(table.read())
-    (tmp_path / "_replaced/id_block=1").mkdir(parents=True)
-    (tmp_path / "id_block=1").rename(tmp_path / "_replaced/id_block=1/20250101T000000000000")
+    (tmp_path / "_replaced/ids_from=11").mkdir(parents=True)
+    (tmp_path / "ids_from=11").rename(tmp_path / "_replaced/ids_from=11/20250101T000000000000")
     assert_same_rows(records(table.read()), before)
     table.merge_deliveries(frame(spark, "move_daily", [delivery(12)]))
     assert by(table.read(), "rec_id").keys() == {1, 11, 12, 21}

@@ -7,20 +7,26 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from movescore.models.examples import Examples, with_uses
+from movescore.models.learners import RandomForest
 from movescore.models.registry import ModelRegistry
 from movescore.operators.attach import usable_reports
 from movescore.operators.features import typed
 from movescore.operators.quality import feed_counts, unscorable_rows
+from movescore.operators.sampling import fold
 from movescore.plans.scoring import prediction_rows
+from movescore.plans.training import TrainingSettings
 from movescore.queries.shared import saved_forests
 from movescore.schemas import DAILY, DELIVERY_KEY
 from movescore.sources.datasets import load, watch
+from movescore.sources.id_ranges import IdRangeTable
 from movescore.sources.inputs import Input, watch_deliveries
 from movescore.streaming import monitors, tracking
 from movescore.streaming.cycle import Retrainer, SwitchingScorer
+from movescore.streaming.examples import HELD_OUT_ONE_IN, ExampleStore, fact_rows
 from movescore.streaming.scoring import DeliveryScorer
 from tests.builders import at, delivered, delivery, frame, learnable_moves, outcome, score, write_file
-from tests.support import SMALL_FOREST, assert_same_rows, by, files_in, records
+from tests.support import SMALL_FOREST, assert_same_rows, by, files_in, physical_plan, records
 
 
 def arriving(spark, folder: Path, table: str, rows: list[dict], batches: int = 3):
@@ -69,20 +75,25 @@ def test_each_delivery_is_scored_or_set_aside_exactly_once(spark, odd_dir, daily
 
 
 def test_the_current_state_is_that_of_all_deliveries(daily, deliveries, tmp_path):
-    tracker = run_with_a_crash(lambda: tracking.track_current_state(deliveries, f"{tmp_path}/out", ids_per_block=40))
+    tracker = run_with_a_crash(lambda: tracking.track_current_state(deliveries, f"{tmp_path}/out", rows_per_range=40))
     expected = tracking.current_state(typed(daily))
     assert_same_rows(records(tracker.read().select(expected.columns)), records(expected))
 
 
-def test_a_batch_leaves_the_id_blocks_of_other_recommendations_alone(spark, tmp_path):
-    write_file(tmp_path / "in/1.parquet", "move_daily", [delivery(1), delivery(11)])
-    tracker = tracking.track_current_state(watch(spark, f"{tmp_path}/in", "move_daily"), f"{tmp_path}/out", 10)
+def test_a_small_batch_touches_only_the_ranges_of_its_own_recommendations(spark, medium_dir, tmp_path):
+    sample = load(spark, medium_dir, "move_daily")
+    sample.write.parquet(f"{tmp_path}/in/1")
+    tracker = tracking.track_current_state(watch(spark, f"{tmp_path}/in", "move_daily"), f"{tmp_path}/out")
     tracker.start().awaitTermination()
-    before = files_in(tmp_path / "out/table/id_block=0")
-    write_file(tmp_path / "in/2.parquet", "move_daily", [delivery(11, at(400), isexecuted=None)])
+    before, rec_id = files_in(tmp_path / "out"), tracker.read().where("deliveries = 1 AND known_label = 0").first().rec_id
+    correction = [delivery(rec_id, at(400), isexecuted=None)]
+    events_read = tracker._known.rows_of(frame(spark, "move_daily", correction)).inputFiles()
+    assert len({Path(file).parent for file in events_read}) == 1
+    write_file(tmp_path / "in/2.parquet", "move_daily", correction)
     tracker.start().awaitTermination()
-    assert before and files_in(tmp_path / "out/table/id_block=0") == before
-    assert [by(tracker.read(), "rec_id")[11][name] for name in ("deliveries", "known_label")] == [2, 0]
+    rewritten = {Path(file).parent for file in before.keys() - files_in(tmp_path / "out").keys()}
+    assert len(rewritten) == 2 and len({Path(file).parent for file in before}) >= 8
+    assert [by(tracker.read(), "rec_id")[rec_id][name] for name in ("deliveries", "known_label")] == [2, 0]
 
 
 def test_deliveries_and_reports_are_matched_whichever_comes_first(spark, odd_dir, daily, deliveries, tmp_path):
@@ -99,6 +110,16 @@ def test_the_feed_monitor_counts_every_row_once(daily, deliveries, tmp_path):
     assert_same_rows(records(monitor.read()), records(feed_counts(daily)))
 
 
+def test_a_monitor_leaves_the_settings_of_its_callers_session_alone(spark, deliveries, tmp_path, monkeypatch):
+    def settings_at_start(counts, *_, **__):
+        names = ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone")
+        return [[session.conf.get(name) for name in names] for session in (spark, counts.sparkSession)]
+
+    monkeypatch.setattr(monitors, "start", settings_at_start)
+    callers, own = monitors.monitor_feed(deliveries, f"{tmp_path}/out").start()
+    assert callers[0] == "8" and own == ["4", callers[1]]
+
+
 def test_a_score_counts_in_the_seven_weeks_that_hold_it(spark, tmp_path):
     rows = [score(1, 0.9, 1), score(2, 0.8, 1, scored_at=at(7, microseconds=-1)), score(3, 0.9, 0, scored_at=at(7))]
     scores = arriving(spark, tmp_path, "score_log", [*rows, score(4, None, 1)])
@@ -122,7 +143,8 @@ def test_scoring_switches_to_forests_that_learnt_from_the_outcomes(spark, tmp_pa
     reports = arriving(spark, tmp_path, "move_outcomes", [outcome(i, i, 1) for i in range(1000, 1300)], batches=1)
     history, registry = frame(spark, "move_history", learnable_moves(1000)), ModelRegistry(spark, f"{tmp_path}/models")
     retrainer = Retrainer(history, deliveries, reports, registry, f"{tmp_path}/training", SMALL_FOREST)
-    first_version = retrainer.refit()
+    retrainer.refit()
+    first_version = registry.in_service()["npw"]
 
     scorer = SwitchingScorer(deliveries, registry, f"{tmp_path}/out")
     scoring = scorer.start("100 milliseconds")
@@ -136,6 +158,55 @@ def test_scoring_switches_to_forests_that_learnt_from_the_outcomes(spark, tmp_pa
         scoring.stop()
 
     rows = by(scorer.read(), "rec_id")
-    assert len(rows) == 301 and retrainer.examples().count() == 1300
+    assert len(rows) == 301 and retrainer.store.rows().count() == 1300
     assert rows[1000]["model_version"] == first_version < rows[2000]["model_version"]
     assert rows[1000]["probability"] < 0.3 and rows[2000]["probability"] > 0.7
+
+
+def test_a_refitted_forest_that_is_worse_is_not_promoted(spark, tmp_path):
+    deliveries = arriving(spark, tmp_path, "move_daily", delivered(learnable_moves(50, first_id=2000)), batches=1)
+    reports = arriving(spark, tmp_path, "move_outcomes", [outcome(i, i, 0) for i in range(2)], batches=2)
+    history, registry = frame(spark, "move_history", learnable_moves(2000)), ModelRegistry(spark, f"{tmp_path}/models")
+    job = (history, deliveries, reports, registry, f"{tmp_path}/training")
+    Retrainer(*job, SMALL_FOREST).refit()
+    Retrainer(*job, TrainingSettings(learner=RandomForest(1, 0))).start().awaitTermination()
+    (comparison,) = records(registry.test_results("00000002"))
+    assert comparison["candidate_brier"] > comparison["saved_brier"] and registry.in_service() == {"npw": "00000001"}
+    assert not (tmp_path / "models/versions/00000003").exists()
+
+
+def test_merged_counts_equal_a_recount_even_after_a_crash_and_a_repeat(spark, tmp_path, monkeypatch):
+    store = ExampleStore(spark, str(tmp_path), seed=1)
+    store.start_from(frame(spark, "move_history", learnable_moves(500) * 2))
+    corrections = [delivery(i, at(2), distance=float(i), isexecuted=None) for i in range(480, 520)]
+    late = [delivery(i, at(1), isexecuted="1") for i in range(490, 530)] + [delivery(7, at(1), distance=None)]
+    first, second = (
+        fact_rows(frame(spark, "move_daily", daily), frame(spark, "move_outcomes", reports))
+        for daily, reports in [(corrections, [outcome(2, 525, 0, at(9))]), (late, [outcome(1, 525, 1, at(8))])]
+    )
+    store.merge(first)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(IdRangeTable, "upsert", lambda *_: 1 / 0)
+        store.merge(second)
+    store.merge(second)
+
+    rows, examples = by(store.rows(), "rec_id"), store.examples()
+    assert rows.keys() == set(range(530)) - {7}
+    assert [(rows[i]["distance"], rows[i]["isexecuted"]) for i in (510, 525)] == [(510.0, 1), (100.0, 0)]
+    counted = with_uses(store.rows(), fold(HELD_OUT_ONE_IN, 1) > 0)
+    recounted, features = Examples.of_counts(counted, examples.grid.features, grid=examples.grid), examples.grid.features
+    assert_same_rows(records(examples.cells.drop(*features)), records(recounted.cells.drop(*features)))
+
+    new_network = frame(spark, "move_daily", delivered(learnable_moves(50, "frozen", 1000)))
+    store.merge(fact_rows(new_network, frame(spark, "move_outcomes", [])))
+    assert store.examples().grid.edges.keys() == {("npw",), ("frozen",)}
+
+
+def test_an_upsert_shuffles_no_stored_row(spark, tmp_path, monkeypatch):
+    ids, plans = spark.range(20_000).toDF("rec_id"), []
+    table = IdRangeTable(spark, str(tmp_path), ids.schema)
+    table.replace(ids, ids)
+    monkeypatch.setattr(table._ranges, "replace_partitions", lambda rows, *_, **__: plans.append(physical_plan(rows)))
+    table.upsert(ids.where("rec_id % 1000 = 0"))
+    for plan in (*plans, physical_plan(table.rows_of(ids.where("rec_id % 1000 = 0")))):
+        assert "Exchange" not in plan[: plan.index("Scan parquet")]
