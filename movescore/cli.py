@@ -64,7 +64,8 @@ def _parser() -> argparse.ArgumentParser:
     promote = add(commands.promote)
     promote.add_argument("version")
     promote.add_argument("--networks", nargs="+", help="default: all that the version has a forest for")
-    add(commands.merge)
+    for job in (commands.replay, commands.reconcile, commands.migrate, commands.merge):
+        add(job)
     backfill = add(commands.backfill)
     for month in ("first_month", "last_month"):
         backfill.add_argument(month, type=lambda text: date.fromisoformat(f"{text}-01"), help="year-month")

@@ -10,12 +10,12 @@ from movescore.errors import InputError
 from movescore.models.forests import Forests, load_forests
 from movescore.models.registry import ModelRegistry
 from movescore.operators.quality import input_quality
-from movescore.plans import full_run, promotion, scoring
+from movescore.plans import full_run, handover, promotion, scoring
 from movescore.plans.backfill import HistoryScores
 from movescore.plans.resumable import ResumableRun
 from movescore.plans.training import train_and_save
 from movescore.plans.training_table import TrainingTable
-from movescore.schemas import DAILY, MOVE_OUTCOMES, SCORE_LOG, TRAINING
+from movescore.schemas import DAILY, MOVE_OUTCOMES, PUBLISHED, SCORE_LOG, TRAINING
 from movescore.sources.datasets import watch
 from movescore.sources.inputs import Input, read_inputs, watch_deliveries
 from movescore.sources.network_tables import NetworkTables
@@ -72,6 +72,7 @@ def publish(
     (daily,) = read_inputs(spark, source)
     with source.naming_networks():
         if run_id:
+            scoring.set_unscorable_aside(daily, forests, output)
             ResumableRun(output, run_id).attempt(scoring.prediction_rows(daily, forests), forests.networks)
         elif match_features:
             scoring.publish_matched_by_features(daily, forests, output)
@@ -79,6 +80,24 @@ def publish(
             scoring.publish_predictions(daily, forests, output)
 
 
+def replay(spark: SparkSession, config: Config) -> DataFrame:
+    """Repeat a run that used Spark's seeded samplers, and hold it against the tables it published, if they are named."""
+    published = config.input(PUBLISHED) if PUBLISHED in config.locations else None
+    inputs, folder = (config.input(TRAINING), config.input(DAILY)), config.state("replay")
+    return handover.audit_seeded_run(spark, *inputs, folder, config.settings.seed, published).report
+
+
+def reconcile(spark: SparkSession, config: Config) -> DataFrame:
+    """List how tables that were published without ids differ from what the forests in service give now."""
+    inputs, forests = (config.input(PUBLISHED), config.input(DAILY)), _in_service(spark, config)
+    return handover.reconcile_tables(spark, *inputs, forests, config.state("reconciliation")).report
+
+
+def migrate(spark: SparkSession, config: Config) -> DataFrame:
+    """Carry tables that were published without ids over to the output folder, without rescoring."""
+    return handover.migrate_tables(spark, config.input(PUBLISHED), config.input(DAILY), _output(spark, config)).report
+
+
 def merge(spark: SparkSession, config: Config) -> DataFrame:
     """Merge the daily rows and the outcome reports into the training table, which starts from the history."""
     (daily,) = read_inputs(spark, config.input(DAILY))

@@ -10,12 +10,12 @@ from pathlib import Path
 from movescore.errors import ConfigError
 from movescore.models.learners import RandomForest
 from movescore.plans.training import TrainingSettings
-from movescore.schemas import DAILY, NETWORKS, TRAINING
+from movescore.schemas import DAILY, NETWORKS, PUBLISHED, TRAINING
 from movescore.sources.inputs import Input
 
-_LOCATIONS = (TRAINING, DAILY, "outcomes", "score_log", "output", "state")
+_LOCATIONS = (TRAINING, DAILY, PUBLISHED, "outcomes", "score_log", "output", "state")
 _FOREST_SETTINGS = ("num_trees", "max_depth", "seed")
-_TRAINING_SETTINGS = ("features", "divisor", "cutoff", "seed")
+_TRAINING_SETTINGS = ("features", "divisor", "cutoff", "seed", "most_bagged_rows")
 
 
 @dataclass(frozen=True)

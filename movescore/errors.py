@@ -21,6 +21,10 @@ class InputError(JobError):
     """One or more inputs are missing or lack the columns that a job needs."""
 
 
+class TableError(JobError):
+    """Reading or writing the named table failed."""
+
+
 class NetworkError(JobError):
     """Reading or writing the data of the named networks failed."""
 
@@ -37,3 +41,12 @@ def naming_networks(action: str, *networks: str) -> Iterator[None]:
         yield
     except STORAGE_FAILURES as failure:
         raise NetworkError(action, networks) from failure
+
+
+@contextmanager
+def naming_table(action: str, path: str) -> Iterator[None]:
+    """Turn a Spark or storage failure inside the block into a `TableError`."""
+    try:
+        yield
+    except STORAGE_FAILURES as failure:
+        raise TableError(f"Could not {action} the table {path}") from failure

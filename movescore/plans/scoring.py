@@ -1,11 +1,12 @@
 """The scoring jobs: apply the forests in service to daily rows and publish the result."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from movescore.errors import naming_networks
+from movescore.errors import naming_networks, naming_table
 from movescore.functions.decision import CONFIDENT_CUTOFF, DEFAULT_CUTOFF, confident, is_executed, is_flagged
 from movescore.functions.values import utc_day
 from movescore.models.forests import Forests, load_forests
@@ -27,26 +28,43 @@ def prediction_rows(daily: DataFrame, forests: Forests) -> DataFrame:
     return published_columns(forests.score_scorable(prepare(daily)), *added)
 
 
-def score_and_publish(spark: SparkSession, daily: Input, nodes_path: str, output: NetworkTables) -> DataFrame:
-    """Score the daily input with a stored node table, publish it and return the published tables."""
-    output.refuse_to_overwrite([*daily.paths.values(), nodes_path])
-    (deliveries,) = read_inputs(spark, daily)
-    with naming_networks("read the forests", *daily.networks):
-        forests = load_forests(spark.read.schema(FOREST_NODES).parquet(nodes_path))
-    with daily.naming_networks():
-        return publish_predictions(deliveries, forests, output)
-
-
 def publish_predictions(daily: DataFrame, forests: Forests, output: NetworkTables) -> DataFrame:
     """Overwrite the prediction tables with the scorable rows, and `set_aside` with the others and their reasons."""
     published, _ = run_together(
         daily.sparkSession,
         lambda: output.replace(prediction_rows(daily, forests), forests.networks),
-        lambda: replace_table(unscorable_rows(daily, forests.networks), output.beside(SET_ASIDE)),
+        lambda: set_unscorable_aside(daily, forests, output),
     )
     return published
 
 
+def set_unscorable_aside(daily: DataFrame, forests: Forests, output: NetworkTables) -> None:
+    """Overwrite `set_aside` with the rows that cannot be scored, and their reasons."""
+    with naming_table("write", output.beside(SET_ASIDE)):
+        replace_table(unscorable_rows(daily, forests.networks), output.beside(SET_ASIDE))
+
+
+def read_forests(spark: SparkSession, nodes_path: str, *networks: str) -> Forests:
+    """The forests of a stored node table, which the given networks depend on."""
+    with naming_networks(f"read the forests {nodes_path}", *networks):
+        return load_forests(spark.read.schema(FOREST_NODES).parquet(nodes_path))
+
+
+def score_and_publish(
+    spark: SparkSession,
+    daily: Input,
+    nodes_path: str,
+    output: NetworkTables,
+    publish: Callable[[DataFrame, Forests, NetworkTables], DataFrame] = publish_predictions,
+) -> DataFrame:
+    """Check the daily input, `publish` it with the forests of a stored node table and return the published tables."""
+    output.refuse_to_overwrite([*daily.paths.values(), nodes_path])
+    (deliveries,) = read_inputs(spark, daily)
+    forests = read_forests(spark, nodes_path, *daily.networks)
+    with daily.naming_networks():
+        return publish(deliveries, forests, output)
+
+
 def latest_delivery_day(daily: DataFrame) -> date | None:
     """The UTC day of the most recent delivery, or None without any."""
     return daily.agg(F.max(utc_day("delivered_at"))).first()[0]

@@ -46,6 +46,7 @@ class Replay:
 def replay_seeded_run(history: DataFrame, daily: DataFrame, seed: int = SEED) -> Replay:
     """Repeat the halves, the resampling, the forests and the match of predictions to rows by feature values.
 
+    If the history is a union of one folder per network, each network's rows come from its own folder's splits alone.
     Rows without finite features, which such a run could not process, are left out beforehand.
     A network whose train half lacks a class has no forest and publishes nothing.
     """

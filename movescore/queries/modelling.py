@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from movescore.functions.draws import SEED
 from movescore.functions.values import is_finite
 from movescore.models.fitted import FittedModels, load_models, save_models
 from movescore.models.learners import BoostedTrees
@@ -13,9 +14,9 @@ from movescore.models.registry import ModelRegistry
 from movescore.operators.features import prepare
 from movescore.plans import promotion, studies, training
 from movescore.plans.full_run import CONFIDENT_SETTINGS, train_and_publish
-from movescore.plans.seeded_replay import replay_seeded_run
+from movescore.plans.handover import audit_seeded_run
 from movescore.queries.shared import fresh_output
-from movescore.runtime import log_report, run_together, scratch_folder
+from movescore.runtime import run_together, scratch_folder
 from movescore.schemas import DAILY, DELIVERY_KEY, FEATURES, TRAINING
 from movescore.sources.datasets import load, table_path
 from movescore.sources.inputs import Input
@@ -47,10 +48,8 @@ def train_evaluate_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seeded_run_replica(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that a run with Spark's own seed-42 samplers publishes; its counts and test results are logged."""
-    replay = replay_seeded_run(load(spark, data_dir, "move_history"), load(spark, data_dir, "move_daily"))
-    log_report("seeded run", replay.report)
-    return replay.rows
+    """The rows that a run with Spark's own seed-42 samplers publishes; its counts and test results are stored."""
+    return audit_seeded_run(spark, *_inputs(data_dir), scratch_folder(spark, "replay"), SEED).rows
 
 
 def forest_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:

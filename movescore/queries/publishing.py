@@ -1,26 +1,42 @@
 """Scoring the daily recommendations with the saved forests, and publishing them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from movescore.functions.decision import confident, has_probability, prediction
 from movescore.functions.values import utc_day
+from movescore.models.forests import Forests
 from movescore.operators import moves
 from movescore.operators.attach import attach_scores, published_columns, reconcile
 from movescore.operators.features import prepare, typed
-from movescore.plans import scoring
+from movescore.plans import handover, scoring
 from movescore.queries import sql_parts as sql
 from movescore.queries.shared import fresh_output, saved_forests
 from movescore.runtime import scratch_folder
-from movescore.schemas import DAILY, FEATURES, LABEL
+from movescore.schemas import BUSINESS_COLUMNS, DAILY, FEATURES, LABEL, PUBLISHED
 from movescore.sources.datasets import load, table_path
 from movescore.sources.inputs import Input
+from movescore.sources.network_tables import NetworkTables
+
+
+def _daily(data_dir: str) -> Input:
+    return Input(DAILY, table_path(data_dir, "move_daily"))
+
+
+def _published(data_dir: str, location: str | None) -> Input:
+    return Input(PUBLISHED, location or table_path(data_dir, "published_predictions"))
+
+
+def _publish(spark: SparkSession, data_dir: str, publish: Callable) -> DataFrame:
+    nodes = table_path(data_dir, "forest_nodes")
+    return scoring.score_and_publish(spark, _daily(data_dir), nodes, fresh_output(spark), publish)
 
 
 def daily_score_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring job: one published row per scorable daily row; the others are set aside with a reason."""
-    daily = Input(DAILY, table_path(data_dir, "move_daily"))
-    return scoring.score_and_publish(spark, daily, table_path(data_dir, "forest_nodes"), fresh_output(spark))
+    return _publish(spark, data_dir, scoring.publish_predictions)
 
 
 DAILY_SCORE_PUBLISH_SQL = f"""
@@ -30,8 +46,7 @@ DAILY_SCORE_PUBLISH_SQL = f"""
 
 def publish_by_feature_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish with predictions matched back to the rows by feature values, as tables without row ids were."""
-    daily, forests = load(spark, data_dir, "move_daily"), saved_forests(spark, data_dir)
-    return scoring.publish_matched_by_features(daily, forests, fresh_output(spark))
+    return _publish(spark, data_dir, scoring.publish_matched_by_features)
 
 
 PUBLISH_BY_FEATURE_MATCH_SQL = f"""
@@ -41,14 +56,14 @@ PUBLISH_BY_FEATURE_MATCH_SQL = f"""
 
 
 def publication_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What changes for readers when tables matched by feature values give way to one row per daily row."""
+    """What changes for readers when the tables published without ids give way to one row per daily row."""
     daily, forests = load(spark, data_dir, "move_daily"), saved_forests(spark, data_dir)
-    return reconcile(scoring.prediction_rows(daily, forests), scoring.rows_matched_by_features(daily, forests))
+    return reconcile(scoring.prediction_rows(daily, forests), load(spark, data_dir, "published_predictions"))
 
 
 PUBLICATION_AUDIT_SQL = f"""
     WITH published AS MATERIALIZED (SELECT network, {sql.BUSINESS}, prediction FROM ({DAILY_SCORE_PUBLISH_SQL})),
-    earlier AS MATERIALIZED (SELECT network, {sql.BUSINESS}, prediction FROM ({PUBLISH_BY_FEATURE_MATCH_SQL}))
+    earlier AS MATERIALIZED (SELECT network, {sql.BUSINESS}, prediction FROM published_predictions)
     SELECT network, {sql.rows_where("side <> 'earlier'")} AS published_rows,
            {sql.rows_where("side <> 'published'")} AS earlier_rows, {sql.rows_where("side = 'both'")} AS shared_rows,
            {sql.rows_where("side = 'published'")} AS only_published,
@@ -59,12 +74,59 @@ PUBLICATION_AUDIT_SQL = f"""
     GROUP BY network"""
 
 
+def reconcile_published_tables(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
+    """Every row of the earlier tables that is missing, extra, doubled or not predicted as the saved forests would."""
+    forests = scoring.read_forests(spark, table_path(data_dir, "forest_nodes"))
+    inputs = _published(data_dir, published), _daily(data_dir)
+    return handover.reconcile_tables(spark, *inputs, forests, scratch_folder(spark, "reconciliation")).rows
+
+
+RECONCILE_PUBLISHED_TABLES_SQL = f"""
+    SELECT network, {sql.BUSINESS}, max(expected) AS expected_prediction, count(expected) AS expected_rows,
+           count(row_id) AS published_rows,
+           CASE WHEN expected_rows = 0 THEN 'only_published' WHEN published_rows = 0 THEN 'only_expected'
+                WHEN count(prediction) < published_rows OR min(prediction) <> expected_prediction
+                    OR max(prediction) <> expected_prediction THEN 'prediction'
+                WHEN expected_rows <> published_rows THEN 'copies' END AS difference
+    FROM (SELECT network, {sql.BUSINESS}, prediction AS expected FROM ({PUBLISH_BY_FEATURE_MATCH_SQL})
+          UNION ALL BY NAME FROM published_predictions)
+    GROUP BY network, {sql.BUSINESS}
+    HAVING difference IS NOT NULL"""
+
+
+def migrate_published_tables(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
+    """The earlier tables without rescoring: one row per published delivery, under its id and with its own label."""
+    return handover.migrate_tables(spark, _published(data_dir, published), _daily(data_dir), fresh_output(spark)).rows
+
+
+_CONTENT = [name for name in ("network", *BUSINESS_COLUMNS) if name != LABEL]
+MIGRATE_PUBLISHED_TABLES_SQL = f"""
+    WITH deliveries AS (
+        SELECT DISTINCT ON (rec_id, delivered_at)
+               *, count(DISTINCT rec_id) OVER (PARTITION BY {", ".join(_CONTENT)}) AS candidate_recs
+        FROM {sql.DAILY}
+    ), matches AS (
+        SELECT rec_id, delivered_at, count(*) AS matched_rows,
+               {sql.rows_where("own.isexecuted IS DISTINCT FROM earlier.isexecuted")} AS foreign_labels,
+               {sql.rows_where("prediction = 0")} > 0 AS has_0, {sql.rows_where("prediction = 1")} > 0 AS has_1
+        FROM deliveries own JOIN published_predictions earlier
+            ON {" AND ".join(f"own.{name} IS NOT DISTINCT FROM earlier.{name}" for name in _CONTENT)}
+        GROUP BY rec_id, delivered_at
+    )
+    SELECT {sql.BUSINESS}, if(has_0 <> has_1, has_1::DOUBLE, NULL) AS prediction, rec_id, network, delivered_at,
+           matched_rows, foreign_labels, candidate_recs
+    FROM deliveries JOIN matches USING (rec_id, delivered_at)"""
+
+
 def overwrite_daily_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the earlier deliveries, then those of the latest day over them, and return what remains."""
-    daily, forests, output = load(spark, data_dir, "move_daily"), saved_forests(spark, data_dir), fresh_output(spark)
-    is_today = utc_day("delivered_at") == F.lit(scoring.latest_delivery_day(daily))
-    scoring.publish_predictions(daily.where(~is_today), forests, output)
-    published = scoring.publish_predictions(daily.where(is_today), forests, output)
+
+    def publish_twice(daily: DataFrame, forests: Forests, output: NetworkTables) -> DataFrame:
+        is_today = utc_day("delivered_at") == F.lit(scoring.latest_delivery_day(daily))
+        scoring.publish_predictions(daily.where(~is_today), forests, output)
+        return scoring.publish_predictions(daily.where(is_today), forests, output)
+
+    published = _publish(spark, data_dir, publish_twice)
     return published.select("rec_id", "network", "delivered_at", "probability", "prediction")
 
 

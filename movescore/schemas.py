@@ -21,8 +21,8 @@ def _schema(**columns: DataType) -> StructType:
 # The supply networks that deliver recommendations.
 NETWORKS = ("npw", "frozen", "ambient", "chilled")
 
-# The two kinds of input: labelled past recommendations, and the deliveries that are to be scored.
-TRAINING, DAILY = "training", "daily"
+# The kinds of input: labelled past recommendations, the deliveries that are to be scored, and earlier predictions.
+TRAINING, DAILY, PUBLISHED = "training", "daily", "published"
 
 # The business columns of a recommendation as delivered, in the order of the published tables.
 _BUSINESS = {
@@ -66,6 +66,14 @@ MOVE_HISTORY = _schema(rec_id=LongType(), network=StringType(), **_BUSINESS)
 
 MOVE_DAILY = _schema(rec_id=LongType(), network=StringType(), **_BUSINESS, delivered_at=TimestampType())
 
+# Prediction tables without recommendation ids. `row_id` is the number that an export may give a row.
+PUBLISHED_PREDICTIONS = _schema(
+    row_id=LongType(),
+    network=StringType(),
+    **_BUSINESS | {"report_run_date": DateType(), "dispatchdate": DateType(), LABEL: IntegerType()},
+    prediction=DoubleType(),
+)
+
 MOVE_OUTCOMES = _schema(
     outcome_id=LongType(),
     rec_id=LongType(),

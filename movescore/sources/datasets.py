@@ -10,6 +10,7 @@ TABLE_SCHEMAS = {
     "move_outcomes": schemas.MOVE_OUTCOMES,
     "score_log": schemas.SCORE_LOG,
     "forest_nodes": schemas.FOREST_NODES,
+    "published_predictions": schemas.PUBLISHED_PREDICTIONS,
 }
 
 
@@ -19,7 +20,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of the five input tables."""
+    """One of the input tables."""
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 

@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, StructType
 
-from movescore.errors import STORAGE_FAILURES, InputError, NetworkError
+from movescore import schemas
+from movescore.errors import STORAGE_FAILURES, InputError, NetworkError, TableError
 from movescore.runtime import in_parallel, local_table, log
-from movescore.schemas import BUSINESS_COLUMNS, DAILY, DELIVERY_KEY, LABEL, MOVE_DAILY, MOVE_HISTORY, TRAINING
+from movescore.schemas import BUSINESS_COLUMNS, DAILY, DELIVERY_KEY, LABEL, PUBLISHED, TRAINING
 from movescore.sources.datasets import watch
 from movescore.sources.network_tables import TRANSACTIONAL_FORMATS
 from movescore.sources.storage import Location
@@ -26,13 +27,14 @@ _NUMERIC_COLUMNS = ("qtymovedinpum", "movedvalue", "daystosalvage", "distance")
 _REQUIRED_COLUMNS = {
     TRAINING: ("report_run_date", "dispatchdate", LABEL, *_NUMERIC_COLUMNS),
     DAILY: BUSINESS_COLUMNS,
+    PUBLISHED: (*BUSINESS_COLUMNS, "prediction"),
 }
-_DECLARED = {TRAINING: MOVE_HISTORY, DAILY: MOVE_DAILY}
+_DECLARED = {TRAINING: schemas.MOVE_HISTORY, DAILY: schemas.MOVE_DAILY, PUBLISHED: schemas.PUBLISHED_PREDICTIONS}
 
 
 @dataclass(frozen=True)
 class Input:
-    """Recommendations of one kind, `TRAINING` or `DAILY`, in a format that stores its schema.
+    """Recommendations of one kind, `TRAINING`, `DAILY` or `PUBLISHED`, in a format that stores its schema.
 
     `location` is either one table with a `network` column or a folder per network.
     """
@@ -56,12 +58,13 @@ class Input:
         """Name the network if a job inside the block fails on a file of its folder."""
         try:
             yield
-        except (NetworkError, *STORAGE_FAILURES) as failure:
+        except (NetworkError, TableError, *STORAGE_FAILURES) as failure:
             told = unquote(f"{failure} {failure.__cause__}")
-            affected = [network for network, path in self.paths.items() if _mentions(told, path)]
+            affected = {network: path for network, path in self.paths.items() if _mentions(told, path)}
             if not affected:
                 raise
-            raise NetworkError(f"read the {self.kind} input", set(affected) - {None}) from failure
+            action = f"read the {self.kind} input {', '.join(affected.values())}"
+            raise NetworkError(action, affected.keys() - {None}) from failure
 
     def delivered_on(self, spark: SparkSession, day: date, day_folder: str = "{day}") -> Input:
         """Only the dated subfolders of one day. A network without one has delivered nothing."""

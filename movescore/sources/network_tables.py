@@ -1,14 +1,14 @@
 """The published output: one table `<network>_prediction` per network under one folder."""
 
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from movescore.errors import ConfigError, naming_networks
+from movescore.errors import STORAGE_FAILURES, ConfigError, NetworkError, naming_networks
 from movescore.operators.features import networks_of
 from movescore.runtime import cached, in_parallel, local_table
 from movescore.sources.storage import Location, folder_name, folder_text
@@ -93,8 +93,10 @@ class NetworkTables:
         """Write all networks in one pass, and give the block each one's finished folder to move into place."""
         routed = rows.withColumn(_ROUTE, F.concat(F.lit("x"), F.hex("network")))
         with self.root.staging() as folder:
-            with naming_networks("write the prediction tables", *expected):
+            try:
                 routed.write.format(self.fmt).partitionBy(_ROUTE, *partition_by).save(str(folder))
+            except STORAGE_FAILURES as failure:
+                raise NetworkError("write the prediction table", _networks_at_fault(rows, expected)) from failure
             yield {bytes.fromhex(name.removeprefix(f"{_ROUTE}=x")).decode(): folder / name for name in folder.names()}
 
     def _read_one(self, network: str, schema: StructType) -> DataFrame:
@@ -112,3 +114,15 @@ class NetworkTables:
     @staticmethod
     def _networks_among(names: Iterable[str]) -> list[str]:
         return [folder_text(name.removesuffix(_SUFFIX)) for name in names if name.endswith(_SUFFIX)]
+
+
+def _networks_at_fault(rows: DataFrame, expected: Iterable[str]) -> set[str]:
+    """After a failed write, the networks whose rows fail on their own. If none do, the storage has failed them all."""
+    networks, sound = set(expected), set()
+    with suppress(*STORAGE_FAILURES):
+        networks.update(networks_of(rows))
+    for network in networks:
+        with suppress(*STORAGE_FAILURES):
+            rows.where(F.col("network") == network).write.format("noop").mode("append").save()
+            sound.add(network)
+    return networks - sound or networks

@@ -1,4 +1,4 @@
-"""Five small tables full of awkward rows. The corrupted texts and numbers are made up for the tests."""
+"""Small tables full of awkward rows. The corrupted texts and numbers are made up for the tests."""
 
 import math
 import random
@@ -107,13 +107,34 @@ def score_log(rng: random.Random) -> list[dict]:
     return _with_repeats(rng, rows)
 
 
+def published(rng: random.Random, deliveries: list[dict]) -> list[dict]:
+    """Rows like most deliveries, some with another label, an odd prediction or a value changed by hand."""
+    rows = []
+    for row in deliveries:
+        for _ in range(rng.choice([0, 1, 1, 1, 2])):
+            days = {name: _day(row[name]) for name in ("report_run_date", "dispatchdate")}
+            label = rng.choice([{"0": 0, "1": 1}.get(row["isexecuted"])] * 4 + [0, 1, None])
+            prediction = rng.choice([0.0, 1.0] * 6 + [None, 0.5, math.nan, -0.0])
+            by_hand = rng.choice([{}] * 12 + [{"batch": "b1"}, {"movedweight": 0.0}, {"network": "only published"}])
+            rows.append(row | days | {"row_id": len(rows), "isexecuted": label, "prediction": prediction} | by_hand)
+    return _with_repeats(rng, rows)
+
+
+def _day(text: str | None) -> date | None:
+    try:
+        return date.fromisoformat((text or "").strip()[:10])
+    except ValueError:
+        return None
+
+
 def write_all(folder: Path) -> str:
     rng = random.Random(7)
     return write_data_folder(
         folder,
         move_history=history(rng),
-        move_daily=daily(rng),
+        move_daily=(deliveries := daily(rng)),
         move_outcomes=outcomes(rng),
         score_log=score_log(rng),
         forest_nodes=forest_nodes(FORESTS),
+        published_predictions=published(rng, deliveries),
     )

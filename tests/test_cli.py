@@ -12,7 +12,7 @@ from movescore.config import Config
 from movescore.errors import ConfigError
 from movescore.plans.training import TrainingSettings
 from movescore.schemas import BUSINESS_COLUMNS, NETWORKS, TRAINING
-from tests.builders import delivered, learnable_moves, outcome, score, write_file
+from tests.builders import delivered, delivery, learnable_moves, outcome, score, write_file
 
 DAILY_ROWS = 40
 
@@ -85,6 +85,12 @@ def test_forests_in_service_publish_and_backfill(command, rows_in):
     assert command("backfill 2024-01 2024-02") == 0 and rows_in("state/history_scores") == 1200
 
 
+def test_a_resumable_publication_sets_unscorable_rows_aside(command, rows_in, tmp_path):
+    write_file(tmp_path / "daily/npw/b.parquet", "move_daily", [delivery(9, distance=None)], ["network"])
+    assert command("retrain 2024-07-01") == command("publish --run-id monday") == 0
+    assert (rows_in("out/npw_prediction"), rows_in("out/set_aside")) == (DAILY_ROWS, 1)
+
+
 def test_exports_without_ids_and_with_their_own_spellings_and_types_are_published(spark, command, rows_in, tmp_path):
     for file in [*tmp_path.glob("training_data_*/a.parquet"), *tmp_path.glob("daily/*/a.parquet")]:
         rows = pq.read_table(file, columns=list(BUSINESS_COLUMNS))

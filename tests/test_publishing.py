@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ from movescore.errors import ConfigError, NetworkError
 from movescore.plans.full_run import CONFIDENT_SETTINGS, train_and_publish
 from movescore.plans.resumable import ResumableRun
 from movescore.plans.scoring import prediction_rows, publish_predictions
-from movescore.queries import modelling
+from movescore.queries import modelling, publishing
 from movescore.queries import sql_parts as sql
 from movescore.schemas import BUSINESS_COLUMNS, DAILY, TRAINING
 from movescore.sources import network_tables
@@ -85,6 +86,35 @@ def test_a_failed_write_names_the_network_and_leaves_the_earlier_tables(spark, d
     assert files_in(tmp_path / "npw_prediction") == before
 
 
+def test_a_fault_in_one_networks_rows_names_only_that_network(spark, daily, tmp_path):
+    rows = daily.repartition(1)
+    breaks_in_frozen = rows.where("network != 'frozen'").union(failing(rows.where("network = 'frozen'"), "batch"))
+    with pytest.raises(NetworkError) as stop:
+        NetworkTables(spark, str(tmp_path)).replace(breaks_in_frozen, ["chilled", "npw"])
+    assert stop.value.networks == ["frozen"]
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        (publishing.publish_by_feature_match, "move_daily"),
+        (publishing.overwrite_daily_tables, "move_daily"),
+        (publishing.reconcile_published_tables, "published_predictions"),
+        (publishing.migrate_published_tables, "published_predictions"),
+    ],
+)
+def test_a_damaged_file_stops_a_job_with_an_error_that_names_it(spark, small_dir, tmp_path, query, table):
+    for name in ("move_daily", "forest_nodes", "published_predictions"):
+        content = bytearray(Path(small_dir, f"{name}.parquet").read_bytes())
+        if name == table:
+            # The damage is made up for the test: the data pages are wiped, and the footer is left readable.
+            data_end = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+            content[4:data_end] = bytes(data_end - 4)
+        (tmp_path / f"{name}.parquet").write_bytes(content)
+    with pytest.raises(NetworkError, match=f"{table}.parquet of all networks"):
+        query(spark, str(tmp_path))
+
+
 def test_an_input_inside_the_output_folder_is_refused(spark, tmp_path):
     output = NetworkTables(spark, f"{tmp_path}/out")
     output.refuse_to_overwrite([f"{tmp_path}/outcomes"])
