@@ -51,7 +51,8 @@ def split_words(texts: pa.Array, ascii_only: bool) -> tuple[pa.Array, np.ndarray
     if ascii_only:
         lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     else:
-        lists = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+        # After white space at the end of a text, Arrow's splitter decodes whatever follows it in memory.
+        lists = pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(pc.utf8_lower(texts)))
     words = lists.flatten()
     is_word = pc.binary_length(words).to_numpy() > 0
     return words.filter(is_word).cast(pa.string()), run_sums(is_word, lists.value_lengths().to_numpy())
