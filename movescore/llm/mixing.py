@@ -34,6 +34,7 @@ def source_targets(sizes: DataFrame, weights: DataFrame, total_share: float, mos
 
     The sources share `total_share` of all sizes by weight. A target stops at `most_repeats` times the source's size,
     and the excess is shared among the others in the same way. A source without a positive weight gets nothing.
+    One task works this out, on those few rows alone.
     """
     summed = weights.groupBy(F.col("source").alias("weighted")).agg(F.sum("weight").cast("double").alias("weight"))
     sources = sizes.join(summed.where("weight > 0"), F.expr("source <=> weighted"), "left").withColumn(

@@ -146,14 +146,13 @@ def _is_furniture(element: Element, page: Page, in_article: bool) -> bool:
 
 
 def _declared_articles(prose: dict[Element, int]) -> set[Element]:
-    """The elements that the markup gives as the article, leaving out teasers. Those with the title are preferred."""
+    """The elements that the markup gives as the article, with its title even if that stands apart, but no teasers."""
     declared, least = list(filter(_declares_article, prose)), LEAST_ARTICLE_SHARE * max(prose.values())
     titled = [element for element in declared if element.has_title]
     sizeable = [element for element in declared if prose[element] > least]
-    for candidates in (titled, sizeable):
-        if candidates:
-            return {element for element in candidates if element.tag == "article"} or set(candidates)
-    return set()
+    candidates = titled or sizeable
+    articles = {element for element in candidates if element.tag == "article"} or set(candidates)
+    return articles if titled or not articles else articles | {element for element in prose if element.tag == "h1"}
 
 
 def _is_frame(element: Element, recurring: Container[int]) -> bool:

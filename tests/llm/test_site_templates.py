@@ -37,14 +37,15 @@ def test_the_sample_pages_give_exactly_their_articles(spark, medium_dir):
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
         lines = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
         text = "\n".join(filter(None, lines))
-        assert texts.pop(page["page_id"]) == {"page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)}
+        expected = {"page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)}
+        assert texts.pop(page["page_id"]) == expected
     assert not texts
 
 
 @pytest.mark.parametrize("broadcast_values", [4_000_000, 0])
 def test_recurring_subtrees_go_on_their_own_host_only(spark, monkeypatch, broadcast_values):
     monkeypatch.setattr("movescore.operators.skew.BROADCAST_VALUES", broadcast_values)
-    articles = [[prose(number, 30), "A much quoted line" if number % 2 else prose(-number - 1, 9)] for number in range(20)]
+    articles = [[prose(n, 30), "A much quoted line" if n % 2 else prose(-n - 1, 9)] for n in range(20)]
     urls = ["https://News.example:8080/a", "http://user@news.example/b?x=1"] * 10
     pages = [(url, unmarked_page(number, articles[number])) for number, url in enumerate(urls)]
     *own, elsewhere, hostless = extracted(spark, [*pages, ("http://other.example/", pages[0][1]), (None, pages[0][1])])
@@ -64,7 +65,8 @@ def test_null_empty_repeated_and_very_long_pages_get_a_text_each(spark):
     rows = [(None, None, None), (2, "no url", ""), long, long]
     pages = local_table(spark, rows, PAGES).selectExpr("*", "1 AS text", "2 AS host", "3 AS recurring")
     found = records(extract_main_text(pages, keep=["page_id", "host", "text"]))
-    assert [(row["page_id"], row["host"], len(row["text"])) for row in found] == [(None, 2, 0), (2, 2, 0)] + [(3, 2, 329_999)] * 2
+    sizes = [(row["page_id"], row["host"], len(row["text"])) for row in found]
+    assert sizes == [(None, 2, 0), (2, 2, 0), (3, 2, 329_999), (3, 2, 329_999)]
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
@@ -74,15 +76,17 @@ def test_null_empty_repeated_and_very_long_pages_get_a_text_each(spark):
         ("<p>caf&eacute; &#x41;&#66; &amp;lt; a&nbsp;b\n\t c </p><p> </p>tail", "café AB &lt; a b c\ntail"),
         ("<p>un<b>bro</b>ken<br>line<!-- no --> <a href=x>link</a> here", "unbroken line link here"),
         ("<title>t</title><style>p{}</style><script>a='</p>'</script><p hidden>no<p>yes<button>no</button>", "yes"),
-        ("<ul><li>one<ul><li>two</ul>rest<li>three</ul><table><tr><td>a<td>b<tr><td>c", "one\ntwo\nrest\nthree\na\nb\nc"),
-        ("<header><h1>Site</h1></header><article><header><h1>Title</h1></header><p>Body<footer>f</footer>", "Title\nBody"),
+        ("<ul><li>one<ul><li>two</ul>rest<li>three</ul>", "one\ntwo\nrest\nthree"),
+        ("<table><tr><td class=menu>a<td>b<tr><td>c", "b\nc"),
+        ("<div>stray</div><h1>Title</h1><article><p>The body</p></article>", "Title\nThe body"),
+        ("<header><h1>Site</h1></header><article><header><h1>T</h1></header><p>Body<footer>f</footer>", "T\nBody"),
         ("<div>stray</div><main><h1>Title</h1><article><p>The body</p></article></main>", "Title\nThe body"),
         ("<article><h1>T</h1><p>B<div class='inline-ad'>x</div><aside>y</aside><form>z</form>E</article>", "T\nB\nE"),
         ("<div class=post><p>Body</div><div id=userComments><article><p>A long reader comment</article></div>", "Body"),
         ("<article><p>The whole long story</article><article><p>More</article>", "The whole long story"),
-        ("<form><div class=has-sidebar><h1>T</h1><p>The long body<div class=sidebar>s</div></div></form>", "T\nThe long body"),
+        ("<form><div class=has-sidebar><h1>T</h1><p>Body<div class=sidebar>s</div></div></form>", "T\nBody"),
         ("<div><a href=1>Home</a> | <a href=2>About</a></div><div><h2><a href=3>Title</a></h2><p>Body", "Title\nBody"),
-        ("<article><pre><span class=comment># note</span> x = 1</pre><p><a href=1>only a link</a>", "# note x = 1\nonly a link"),
+        ("<article><pre><span class=comment># note</span> x = 1</pre><p><a href=1>link</a>", "# note x = 1\nlink"),
         ("<nav><b>menu</nav><b><p>one</b> two</p></i></div>", "one two"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("&#" + "9" * 5_000 + ";", "\N{REPLACEMENT CHARACTER}"),
@@ -94,7 +98,7 @@ def test_a_single_page(page, text):
 
 
 TAGS = "p div li td tr a b article main h1 nav script svg br".split()
-FRAGMENTS = [*(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")), "<", "<![", "<!--", "<?", "&#", "&#xd800;", " x "]
+FRAGMENTS = [*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), "<", "<![", "<!--", "<?", "&#", "&#xd800;", " x "]
 
 
 @settings(max_examples=500, deadline=None, database=None)

@@ -22,13 +22,15 @@ def assert_exact(spark, vectors: dict, asked: list, k: int, **settings):
         scores = sorted((-sum(x * y for x, y in zip(vectors[query_id], vector)), key) for key, vector in others)
         expected += [(query_id, rank, key, -score) for rank, (score, key) in enumerate(scores[:k], 1)]
     items = vector_table(spark, vectors)
-    assert sorted(top_k_inner_products(items.where(items.vec_id.isin(asked)), items, k, **settings).collect()) == expected
+    found = top_k_inner_products(items.where(items.vec_id.isin(asked)), items, k, **settings)
+    assert sorted(found.collect()) == expected
 
 
 def clusters(count: int) -> dict:
     draw = np.random.default_rng(0)
     centres = 1_000 * np.vstack([np.eye(6), -np.eye(6)])
-    return dict(enumerate((centres[draw.integers(12, size=count)] + draw.normal(0, 5, (count, 6))).astype(int).tolist()))
+    vectors = centres[draw.integers(12, size=count)] + draw.normal(0, 5, (count, 6))
+    return dict(enumerate(vectors.astype(int).tolist()))
 
 
 def test_the_sample_embeddings_match_the_sql(spark, medium_dir):

@@ -31,7 +31,8 @@ def labelled_rows(count: int = 400) -> tuple[list[tuple], list[tuple]]:
 def model(spark):
     rows, labels = labelled_rows()
     odd_labels = [(0, 0), (1, None), (2, 7), (None, 1), (9_999, 1), (500, 0)]
-    return fit_toxicity(documents(spark, [*rows, rows[0], (500, None)]), local_table(spark, labels + odd_labels, LABELS))
+    docs = documents(spark, [*rows, rows[0], (500, None)])
+    return fit_toxicity(docs, local_table(spark, labels + odd_labels, LABELS))
 
 
 def test_held_out_sample_documents_are_classified_well(spark):
