@@ -1,7 +1,7 @@
 """From raw documents to token ids: drop toxic ones and near duplicates, mix the sources, and encode.
 
-Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder. All but the last return rows of
-`docs` with their columns unchanged. Nulls, empty texts and repeated rows are treated as each operator describes.
+Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder. All but the last return rows
+of `docs` unchanged. Nulls, empty texts and repeated rows are treated as each operator describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
