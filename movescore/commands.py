@@ -81,7 +81,7 @@ def publish(
 
 
 def replay(spark: SparkSession, config: Config) -> DataFrame:
-    """Repeat a run that used Spark's seeded samplers, and hold it against the tables it published, if they are named."""
+    """Repeat a run that used Spark's seeded samplers, and hold it against the tables it published, if named."""
     published = config.input(PUBLISHED) if PUBLISHED in config.locations else None
     inputs, folder = (config.input(TRAINING), config.input(DAILY)), config.state("replay")
     return handover.audit_seeded_run(spark, *inputs, folder, config.settings.seed, published).report

@@ -69,7 +69,8 @@ def poisson(mean: Column, chance: Column) -> Column:
     # The constants are those of Hörmann's PTRS.
     width = 0.931 + 2.53 * F.sqrt(mean)
     log_hat = F.log(1.1239 + 1.1328 / (width - 3.4))
-    drawn = _by_rejection(chance, mean + 0.43, width, 0.02483 * width - 0.059, lambda k: _log_poisson(k, mean) - log_hat)
+    tail = 0.02483 * width - 0.059
+    drawn = _by_rejection(chance, mean + 0.43, width, tail, lambda k: _log_poisson(k, mean) - log_hat)
     return F.when(mean <= _WALKED_POISSON_UP_TO, walked).otherwise(drawn)
 
 
@@ -80,7 +81,7 @@ def _as_chance(bits: Column) -> Column:
 def _by_rejection(
     randomness: Column, centre: Column, width: Column, tail: Column, log_height: Callable[[Column], Column]
 ) -> Column:
-    """Transformed rejection (Hörmann, 1993): propose counts under a hat, until one falls under the distribution too."""
+    """Transformed rejection (Hörmann, 1993): propose counts under a hat, until one is under the distribution too."""
 
     def first_accepted(found: Column, trial: Column) -> Column:
         side, level = (_as_chance(F.xxhash64(randomness, trial, F.lit(part))) for part in range(2))

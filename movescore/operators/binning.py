@@ -152,7 +152,8 @@ def _fine_steps(values: DataFrame, keys: Sequence[str]) -> DataFrame:
         crowded = steps.where("crowded").select(*keys, "low", "high")
         if not (crowded_count := crowded.count()):
             return steps
-        inside = join_lookup(values, crowded, keys, crowded_count * len(crowded.columns)).where(value.between(low, high))
+        joined = join_lookup(values, crowded, keys, crowded_count * len(crowded.columns))
+        inside = joined.where(value.between(low, high))
         finer = counted(inside, low.alias("within"), F.floor((value - low) / (high - low) * STEPS))
         steps = steps.where("NOT crowded").drop("crowded").union(finer)
 

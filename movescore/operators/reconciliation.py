@@ -30,7 +30,8 @@ def compare_groups(expected: DataFrame, published: DataFrame) -> DataFrame:
         F.count_if(F.col("published_prediction") == 0).alias("published_0"),
         F.count_if(F.col("published_prediction") == 1).alias("published_1"),
     )
-    difference = F.expr("""CASE WHEN expected_rows = 0 THEN 'only_published' WHEN published_rows = 0 THEN 'only_expected'
+    difference = F.expr("""CASE WHEN expected_rows = 0 THEN 'only_published'
+        WHEN published_rows = 0 THEN 'only_expected'
         WHEN IF(expected_prediction = 1, published_1, published_0) < published_rows THEN 'prediction'
         WHEN expected_rows <> published_rows THEN 'copies' END""")
     return groups.withColumn("difference", difference).drop("published_0", "published_1")

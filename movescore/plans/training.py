@@ -72,7 +72,8 @@ class TrainingRun:
         """
         trainable = F.expr("balanced_executed > 0 AND train_unexecuted > 0")
         counts = ("balanced_rows", "balanced_executed", *CONFUSION_CELLS)
-        report = self.examples.sizes().join(self.models.evaluate(self.examples, self.settings.cutoff), "network", "left")
+        quality = self.models.evaluate(self.examples, self.settings.cutoff)
+        report = self.examples.sizes().join(quality, "network", "left")
         return materialize(report.withColumns({name: F.when(trainable, F.zeroifnull(name)) for name in counts}))
 
 

@@ -76,14 +76,14 @@ class IdRangeTable:
     def _rewrite(
         self, new: DataFrame, kept: DataFrame, ids_like: DataFrame, touched: Sequence[int], starts: Sequence[int]
     ) -> None:
-        """Kept rows come from their range's files and need no shuffle. A split range is swapped after its new pieces."""
+        """Kept rows come from their range's files and need no shuffle. A split range is swapped in last."""
         cuts = self._cuts(ids_like.select("rec_id"), starts)
         starts, written = sorted({*starts, *cuts}), sorted({*touched, *cuts}, reverse=True)
         rows = _located(kept, starts).union(in_few_files(_located(new, starts), _START, len(written)))
         self._ranges.replace_partitions(rows, written, grouped=True)
 
     def _cuts(self, ids: DataFrame, starts: Sequence[int]) -> list[int]:
-        """The ids at which ranges above the limit fall into pieces of half that size, from some tens of ids per piece."""
+        """The ids at which ranges above the limit fall into pieces of half that size, from a few ids per piece."""
         rows = ids.count()
         limit = min(self._most_rows, max(ROWS_PER_SIBLING * len(starts), math.isqrt(2 * ROWS_PER_SIBLING * rows)))
         if rows <= limit:

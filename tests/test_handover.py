@@ -30,10 +30,12 @@ def earlier(spark, tmp_path_factory) -> tuple[Path, dict]:
         for part in range(3):
             past = learnable_moves(150 + 40 * part, network, first_id + 300 * part)
             write_file(root / f"training/{network}/{part}.parquet", "move_history", past, ["network", "rec_id"])
-        today = [row | {"batch": f"batch {row['rec_id']}"} for row in learnable_moves(DAILY_ROWS, network, first_id + 1000)]
+        today = learnable_moves(DAILY_ROWS, network, first_id + 1000)
+        today = [row | {"batch": f"batch {row['rec_id']}"} for row in today]
         write_file(root / f"daily/{network}/a.parquet", "move_daily", delivered(today), ["network"])
 
-        past, today = (assemble(prepare(spark.read.parquet(f"{root}/{kind}/{network}"))) for kind in ("training", "daily"))
+        stored = (spark.read.parquet(f"{root}/{kind}/{network}") for kind in ("training", "daily"))
+        past, today = (assemble(prepare(rows)) for rows in stored)
         halves = past.select("features", "isexecuted").randomSplit([1.0, 1.0], 42)
         kept, rare = (halves[0].where(f"isexecuted = {label}") for label in (0, 1))
         balanced = kept.union(rare.sample(True, kept.count() / rare.count() / 3, 42))

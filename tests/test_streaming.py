@@ -85,7 +85,8 @@ def test_a_small_batch_touches_only_the_ranges_of_its_own_recommendations(spark,
     sample.write.parquet(f"{tmp_path}/in/1")
     tracker = tracking.track_current_state(watch(spark, f"{tmp_path}/in", "move_daily"), f"{tmp_path}/out")
     tracker.start().awaitTermination()
-    before, rec_id = files_in(tmp_path / "out"), tracker.read().where("deliveries = 1 AND known_label = 0").first().rec_id
+    before = files_in(tmp_path / "out")
+    rec_id = tracker.read().where("deliveries = 1 AND known_label = 0").first().rec_id
     correction = [delivery(rec_id, at(400), isexecuted=None)]
     events_read = tracker._known.rows_of(frame(spark, "move_daily", correction)).inputFiles()
     assert len({Path(file).parent for file in events_read}) == 1
@@ -193,8 +194,8 @@ def test_merged_counts_equal_a_recount_even_after_a_crash_and_a_repeat(spark, tm
     rows, examples = by(store.rows(), "rec_id"), store.examples()
     assert rows.keys() == set(range(530)) - {7}
     assert [(rows[i]["distance"], rows[i]["isexecuted"]) for i in (510, 525)] == [(510.0, 1), (100.0, 0)]
-    counted = with_uses(store.rows(), fold(HELD_OUT_ONE_IN, 1) > 0)
-    recounted, features = Examples.of_counts(counted, examples.grid.features, grid=examples.grid), examples.grid.features
+    counted, features = with_uses(store.rows(), fold(HELD_OUT_ONE_IN, 1) > 0), examples.grid.features
+    recounted = Examples.of_counts(counted, features, grid=examples.grid)
     assert_same_rows(records(examples.cells.drop(*features)), records(recounted.cells.drop(*features)))
 
     new_network = frame(spark, "move_daily", delivered(learnable_moves(50, "frozen", 1000)))
