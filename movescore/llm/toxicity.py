@@ -116,7 +116,8 @@ def windows_of(text: str) -> list[str]:
 
 
 def _framed(window: str) -> bytes:
-    return f" {window} ".encode()
+    """A match costs about three bytes. The frame makes that of a whole short word save clearly more than a part's."""
+    return f"<[({window})]>".encode()
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
