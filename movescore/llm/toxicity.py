@@ -9,6 +9,7 @@ turns hits and length into a probability, are calibrated on all labelled documen
 
 import math
 import random
+import statistics
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -210,7 +211,9 @@ def _calibrate(measured: DataFrame) -> tuple[int, float, float, float]:
     for index, saving in enumerate(SAVINGS):
         own = place == index
         fits[saving] = _fit_logistic(features[own], toxic[own], count[own])
-    best = min(fits, key=lambda saving: fits[saving][0])
+    # Of thresholds that do about equally well, the middle one leaves the widest margin for unfamiliar text.
+    lowest_loss = min(loss for loss, _ in fits.values())
+    best = statistics.median_high(saving for saving, (loss, _) in fits.items() if loss <= lowest_loss + 1)
     return best, *fits[best][1].tolist()
 
 
