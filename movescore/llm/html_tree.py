@@ -17,11 +17,11 @@ INVISIBLE = set(
 )
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | set("blockquote caption dd dt figcaption li p pre summary td th tr".split())
-CONTAINERS = set(
+BOXES = set(
     "address article aside body center details dialog div dl fieldset figure footer form header hgroup hr html main "
     "menu nav ol section table tbody tfoot thead ul".split()
 )
-BLOCKS = PROSE | CONTAINERS
+BLOCKS = PROSE | BOXES
 
 # The open elements that a start tag ends, where end tags may be left out. Any block also ends an open paragraph.
 IMPLIED_ENDS = {
@@ -48,7 +48,8 @@ class Element:
     visible: bool = True
     characters: int = 0
     linked_characters: int = 0
-    has_title: bool = False
+    title_characters: int = 0
+    has_blocks: bool = False
     digest: int = 0
     content: list[str] = field(default_factory=list, repr=False)
 
@@ -75,9 +76,10 @@ class Page(HTMLParser):
         while len(self._open) > 1:
             self._end_innermost()
 
-    def subtrees(self) -> set[int]:
-        """The digests of all blocks that show text."""
-        return {element.digest for element in self.elements if element.characters and element.tag in BLOCKS}
+    def subtrees(self) -> set[tuple[int, bool]]:
+        """The digest of each block that shows text, and whether it is a box rather than running text."""
+        blocks = (element for element in self.elements if element.characters and element.tag in BLOCKS)
+        return {(block.digest, block.tag in BOXES) for block in blocks}
 
     def text(self, kept: Container[Element]) -> str:
         """The text directly inside the kept elements, one line per block, with single spaces."""
@@ -138,12 +140,14 @@ class Page(HTMLParser):
             self._open_blocks.pop()
         if element.characters:
             element.digest = digest_of("\0".join([element.tag, *element.content]))
-            element.has_title |= element.tag == "h1"
+            if element.tag == "h1":
+                element.title_characters = element.characters
             parent = element.parent
             parent.content.append(str(element.digest))
             parent.characters += element.characters
             parent.linked_characters += element.linked_characters
-            parent.has_title |= element.has_title
+            parent.title_characters += element.title_characters
+            parent.has_blocks |= element.has_blocks or element.tag in BLOCKS
         element.content.clear()
         return element
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from movescore.llm.columns import restored, stowed, text_of
-from movescore.llm.html_tree import BLOCKS, HEADINGS, PROSE, Element, Page, digest_of
+from movescore.llm.html_tree import BLOCKS, BOXES, HEADINGS, Element, Page, digest_of
 from movescore.llm.tasks import map_rows
 from movescore.operators.skew import first_per_key, join_lookup, join_summary
 from movescore.runtime import scratch_table
@@ -33,17 +33,19 @@ ARTICLE_NAMES = set("article entry post story".split())
 MENU_LINK_SHARE = 2 / 3
 LEAST_ARTICLE_SHARE = 1 / 4
 
+_SUBTREE = pa.struct({"subtree": pa.int64(), "is_box": pa.bool_()})
+
 
 @dataclass(frozen=True)
 class Recurrence:
     """When a subtree belongs to its host's template.
 
-    It must occur on `least_pages` different pages and on `least_share` of the host's. Articles also repeat each
-    other, so running text and anything inside a declared article must occur on `sitewide_share` of them.
+    A box must occur on `least_pages` different pages and on `least_share` of the host's, which is low since sites
+    rotate their menus and adverts. Articles repeat each other too, so running text needs `sitewide_share`.
     """
 
     least_pages: int = 3
-    least_share: float = 0.05
+    least_share: float = 0.005
     sitewide_share: float = 0.8
 
     def __post_init__(self) -> None:
@@ -77,7 +79,7 @@ def extract_main_text(
 
 
 def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
-    """Per `host`, the digests of its `recurring` subtrees, and of the `sitewide` ones among them.
+    """Per `host`, the digests of its `recurring` boxes and of its `sitewide` subtrees.
 
     Pages with the same article count once, so that copies do not turn an article into a template. A host's list is
     at most its mean number of subtrees per page over `least_share`, however many pages it has.
@@ -86,44 +88,60 @@ def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> D
     def outline(htmls: pa.Array) -> list[pa.Array]:
         outlines = [(digest_of(main_text(page)), list(page.subtrees())) for page in map(Page, htmls.to_pylist())]
         articles, subtrees = zip(*outlines)
-        return [pa.array(articles, pa.int64()), pa.array(subtrees, pa.list_(pa.int64()))]
+        return [pa.array(articles, pa.int64()), pa.array(subtrees, pa.list_(_SUBTREE))]
 
     hosted = pages.select(_host().alias("host"), "html").where("host <> ''")
-    outlines = map_rows(hosted, [text_of("html")], outline, "article long, subtrees array<long>", ["host"])
+    results = "article long, subtrees array<struct<subtree long, is_box boolean>>"
+    outlines = map_rows(hosted, [text_of("html")], outline, results, ["host"])
     distinct = scratch_table(first_per_key(outlines, ["host", "article"], F.xxhash64("subtrees")), "outlines")
-    counts = distinct.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
+    counts = distinct.select("host", F.inline("subtrees")).groupBy("host", "subtree", "is_box").count()
     host_pages = distinct.groupBy("host").agg(F.count("*").alias("pages"))
     frequent = join_summary(counts.where(F.col("count") >= recurrence.least_pages), host_pages, ["host"])
     share = F.col("count") / F.col("pages")
     return frequent.where(share >= recurrence.least_share).groupBy("host").agg(
-        F.collect_list("subtree").alias("recurring"),
+        F.collect_list(F.when(F.col("is_box"), F.col("subtree"))).alias("recurring"),
         F.collect_list(F.when(share >= recurrence.sitewide_share, F.col("subtree"))).alias("sitewide"),
     )
 
 
 def main_text(page: Page, recurring: Container[int] = (), sitewide: Container[int] = ()) -> str:
-    """What is left of a page without its host's template and its declared furniture."""
-    standing, in_article = {None: True}, {None: False}
+    """The article in what is left of a page without its host's template and its declared furniture."""
+    template, standing, in_article = _template_of(page, recurring, sitewide), {None: True}, {None: False}
     for element in page.elements:
         in_article[element] = in_article[element.parent] or _declares_article(element)
-        standing[element] = (
-            standing[element.parent]
-            and element.digest not in sitewide
-            and not _is_furniture(element, page, in_article[element])
+        standing[element] = standing[element.parent] and not (
+            element in template or _is_furniture(element, page, in_article[element])
         )
-    prose = {element: element.prose for element in page.elements}
-    for element in reversed(page.elements[1:]):
-        prose[element.parent] -= element.prose - (prose[element] if standing[element] else 0)
-    prose = {element: characters for element, characters in prose.items() if standing[element]}
-
-    root, articles = page.elements[0], _declared_articles(prose)
-    kept = articles.copy() or {root}
-    for element, characters in prose.items():
-        if element.parent in kept and (articles or 2 * characters > prose[root] or not _is_frame(element, recurring)):
+    prose = {element: element.prose for element in page.elements if standing[element]}
+    for element in reversed(page.elements):
+        if element.parent in prose:
+            prose[element.parent] -= element.prose - prose.get(element, 0)
+
+    kept = _declared_articles(prose) or {_around_title(prose)}
+    for element in prose:
+        if element.parent in kept:
             kept.add(element)
     return page.text(kept)
 
 
+def _template_of(page: Page, recurring: Container[int], sitewide: Container[int]) -> set[Element]:
+    """The sitewide elements, and the recurring boxes that neither hold the article nor look like its paragraphs."""
+    root = page.elements[0]
+    boxes = [element for element in page.elements if element.tag in BOXES and not element.title_characters]
+    paragraphs = {_look(box) for box in boxes if box.prose and not box.has_blocks and box.digest not in recurring}
+    return {element for element in page.elements if element.digest in sitewide} | {
+        box
+        for box in boxes
+        if box.digest in recurring
+        and _look(box) not in paragraphs
+        and (root.title_characters or 2 * box.prose <= root.prose)
+    }
+
+
+def _look(element: Element) -> tuple:
+    return element.parent, element.tag, element.names, element.has_blocks
+
+
 def _host() -> Column:
     return F.regexp_extract(F.lower(text_of("url")), HOST_IN_URL, 1)
 
@@ -136,28 +154,32 @@ def _is_furniture(element: Element, page: Page, in_article: bool) -> bool:
     tag, names = element.tag, element.names
     if tag in ("", "html", "body", "main") or tag in HEADINGS or element.parent.tag in ("pre", "code"):
         return False
+    holds_most = 2 * element.prose > page.elements[0].prose
+    if holds_most and element.title_characters and tag != "header":
+        return False
     if tag == "article":
-        declared = names & COMMENT_NAMES
-    else:
-        site_header = (tag == "header" or "header" in names) and not in_article and not names & ARTICLE_NAMES
-        declared = site_header or tag in FURNITURE_TAGS or names & FURNITURE_NAMES
-    wraps_the_page = element.has_title and 2 * element.prose > page.elements[0].prose and tag != "header"
-    return bool(declared) and not wraps_the_page
+        return bool(names & COMMENT_NAMES)
+    if tag in FURNITURE_TAGS or names & FURNITURE_NAMES:
+        return True
+    is_header = (tag == "header" or "header" in names) and not names & ARTICLE_NAMES
+    is_menu = tag in BLOCKS and element.linked_characters > MENU_LINK_SHARE * element.characters
+    return not in_article and (is_header or is_menu and not (holds_most or element.title_characters))
 
 
 def _declared_articles(prose: dict[Element, int]) -> set[Element]:
     """The elements that the markup gives as the article, with its title even if that stands apart, but no teasers."""
     declared, least = list(filter(_declares_article, prose)), LEAST_ARTICLE_SHARE * max(prose.values())
-    titled = [element for element in declared if element.has_title]
-    sizeable = [element for element in declared if prose[element] > least]
-    candidates = titled or sizeable
+    titled = [element for element in declared if element.title_characters]
+    candidates = titled or [element for element in declared if prose[element] > least]
     articles = {element for element in candidates if element.tag == "article"} or set(candidates)
     return articles if titled or not articles else articles | {element for element in prose if element.tag == "h1"}
 
 
-def _is_frame(element: Element, recurring: Container[int]) -> bool:
-    """Whether, on a page that declares no article, a block is a recurring box or a menu."""
-    if element.tag not in BLOCKS or element.tag in HEADINGS:
-        return False
-    is_menu = element.linked_characters > MENU_LINK_SHARE * element.characters
-    return is_menu or element.tag not in PROSE and element.digest in recurring
+def _around_title(prose: dict[Element, int]) -> Element:
+    """The innermost element with the title and most of the other text that is left; the whole page without a title."""
+    innermost = root = next(iter(prose))
+    half = max(prose[root] - root.title_characters, 0) / 2
+    for element, characters in prose.items():
+        if element.title_characters and characters - element.title_characters > half:
+            innermost = element
+    return innermost

@@ -2,6 +2,9 @@
 
 import html
 import re
+from collections import Counter
+from statistics import mode
+from urllib.parse import urlsplit
 
 import pytest
 from hypothesis import given, settings
@@ -31,17 +34,41 @@ def unmarked_page(number: int, blocks: list[str]) -> str:
     )
 
 
+def article_of(sample_html: str) -> str:
+    blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", sample_html, re.DOTALL)[1])
+    return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)))
+
+
 def test_the_sample_pages_give_exactly_their_articles(spark, medium_dir):
     texts = by(queries.page_texts(spark, medium_dir), "page_id")
     for page in read_rows(medium_dir, "pages"):
-        blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
-        lines = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
-        text = "\n".join(filter(None, lines))
+        text = article_of(page["html"])
         expected = {"page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)}
         assert texts.pop(page["page_id"]) == expected
     assert not texts
 
 
+def test_recurrence_alone_finds_the_articles_of_the_largest_sample_site(spark, large_dir):
+    pages = read_rows(large_dir, "pages")
+    largest = mode(urlsplit(page["url"]).hostname for page in pages)
+    pages = [page for page in pages if urlsplit(page["url"]).hostname == largest]
+    telling_tags = re.compile(r"<(/?)(?:nav|div|article|footer|a)\b[^>]*>")
+    unmarked = [(page["url"], telling_tags.sub(r"<\1div>", page["html"]).replace("h1>", "h2>")) for page in pages]
+    texts = extracted(spark, unmarked)
+    furniture = [re.findall(r"<(nav|div|footer)(.*?)</\1>", page["html"], re.DOTALL) for page in pages]
+    times = Counter(box for boxes in furniture for box in boxes)
+    recurs = [min(map(times.get, boxes)) >= 3 for boxes in furniture]
+    assert [text == article_of(page["html"]) for text, page in zip(texts, pages)] == recurs
+    assert sum(recurs) > 0.8 * len(pages)
+
+
+def test_inside_an_article_a_recurring_box_goes_but_a_recurring_paragraph_stays(spark):
+    articles = [[f"Title {n}", prose(n, 30), "A much quoted line" if n % 2 else prose(-n - 1, 9)] for n in range(12)]
+    layout = "<article><h1>{}</h1><div>{}</div><div class=x>Offer {offer}</div><div>{}</div></article>"
+    pages = [("http://a.example/", layout.format(*blocks, offer=n % 3)) for n, blocks in enumerate(articles)]
+    assert extracted(spark, pages) == ["\n".join(blocks) for blocks in articles]
+
+
 @pytest.mark.parametrize("broadcast_values", [4_000_000, 0])
 def test_recurring_subtrees_go_on_their_own_host_only(spark, monkeypatch, broadcast_values):
     monkeypatch.setattr("movescore.operators.skew.BROADCAST_VALUES", broadcast_values)
@@ -83,6 +110,7 @@ def test_null_empty_repeated_and_very_long_pages_get_a_text_each(spark):
         ("<div>stray</div><main><h1>Title</h1><article><p>The body</p></article></main>", "Title\nThe body"),
         ("<article><h1>T</h1><p>B<div class='inline-ad'>x</div><aside>y</aside><form>z</form>E</article>", "T\nB\nE"),
         ("<div class=post><p>Body</div><div id=userComments><article><p>A long reader comment</article></div>", "Body"),
+        ("<div>May</div><div><div><h1>T</h1></div><p>The long body</div><div>Nice!</div>", "T\nThe long body"),
         ("<article><p>The whole long story</article><article><p>More</article>", "The whole long story"),
         ("<form><div class=has-sidebar><h1>T</h1><p>Body<div class=sidebar>s</div></div></form>", "T\nBody"),
         ("<div><a href=1>Home</a> | <a href=2>About</a></div><div><h2><a href=3>Title</a></h2><p>Body", "Title\nBody"),
