@@ -6,8 +6,8 @@ connected component of those links. The members of a bucket are never paired all
 1. Equal texts become one node, and nodes that share a band of their signatures share a bucket.
 2. Each node is verified against a single leader, the most central node of most of its buckets. That settles groups
    of copies of any size in linear time.
-3. A bucket that still spans several components may hide a link. The nodes of all such buckets go through an exact
-   prefix-filtered join, which passages shared by otherwise different documents do not get through.
+3. A bucket that still spans several components may hide a link. The nodes of all such buckets go through the
+   exact join of `overlap_join`, whose filter stops documents that merely share a passage.
 """
 
 import math
@@ -22,6 +22,7 @@ from movescore.llm.arrays import lists_of
 from movescore.llm.bag_minhash import Bags, band_keys
 from movescore.llm.columns import restored, stowed, text_of
 from movescore.llm.components import connected_components, follow, point_to_roots
+from movescore.llm.overlap_join import links_between_components
 from movescore.llm.tasks import map_rows
 from movescore.operators.skew import broadcast_if_small, first_per_key, join_salted
 from movescore.runtime import scratch_table
@@ -83,10 +84,13 @@ def _find_components(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame
     members = scratch_table(_shared_buckets(nodes), "buckets")
     texts = scratch_table(_texts_of(nodes.join(members, "node", "left_semi"), docs), "candidates")
 
-    trees = point_to_roots(_verified(_leaders(members), texts, similarity).withColumnRenamed("other", "parent"))
-    unsettled = texts.join(_unsettled(_with_component(members, trees), members), "node")
-    bridges = _verified(_possible_bridges(unsettled, similarity), texts, similarity)
-    merged = connected_components(bridges.selectExpr("component AS node", "other_component AS other"))
+    leaders = scratch_table(_leaders(members), "leaders")
+    trees = point_to_roots(_verified(leaders, texts, similarity).withColumnRenamed("other", "parent"))
+    # A node that failed against its leader is kept apart from those that passed, in the leader's outer circle.
+    circle = F.when(F.col("component") != F.col("node"), F.col("component")).otherwise(-1 - F.coalesce("other", "node"))
+    unsettled = _unsettled(members, trees).join(leaders, "node", "left").withColumn("circle", circle)
+    links = links_between_components(texts.join(unsettled, "node"), similarity.threshold, similarity.shingle_words)
+    merged = connected_components(links)
 
     in_trees = scratch_table(_with_component(nodes.drop("buckets"), trees), "nodes")
     return sketches.select("doc_id", "digest"), scratch_table(follow(in_trees, "component", merged), "nodes")
@@ -132,7 +136,6 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         common = np.array([len(np.intersect1d(sets[i], sets[j], assume_unique=True)) for i, j in zip(ones, others)])
         return [pa.array(common / (sizes[ones] + sizes[others] - common))]
 
-    pairs = scratch_table(pairs, "pairs")
     partners = texts.selectExpr("node AS other", "text AS other_text")
     loaded = join_salted(join_salted(pairs, texts, ["node"]), partners, ["other"], keys_like=pairs)
     measured = map_rows(loaded, [F.col("text"), F.col("other_text")], likeness, "likeness double", pairs.columns)
@@ -143,56 +146,9 @@ def _with_component(rows: DataFrame, trees: DataFrame) -> DataFrame:
     return rows.join(trees, "node", "left").withColumn("component", F.coalesce("parent", "node")).drop("parent")
 
 
-def _unsettled(members: DataFrame, keys_like: DataFrame) -> DataFrame:
+def _unsettled(members: DataFrame, trees: DataFrame) -> DataFrame:
     """The `node` and `component` of all that share a bucket with another component."""
-    buckets = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
-    marked = join_salted(members, buckets.where("mixed"), ["bucket"], keys_like=keys_like)
+    placed = _with_component(members, trees)
+    buckets = placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
+    marked = join_salted(placed, buckets.where("mixed"), ["bucket"], keys_like=members)
     return marked.where("mixed").select("node", "component").distinct()
-
-
-def _shared_passages(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """What each node has in common with other components, as rows with a `passage`, its `weight` and its `holders`.
-
-    A passage is all the shingles that occur in exactly the same nodes.
-    """
-
-    def sets(texts: pa.Array) -> list[pa.Array]:
-        elements, sizes = Bags.of(texts, similarity.shingle_words).as_sets()
-        return [lists_of(elements, sizes), pa.array(sizes)]
-
-    bags = map_rows(texts, [F.col("text")], sets, "elements array<long>, size long", ["node", "component"])
-    held = scratch_table(bags, "bags").select("node", "component", "size", F.explode("elements").alias("element"))
-    spread = held.groupBy("element").agg(
-        (F.min("component") < F.max("component")).alias("shared"),
-        F.count("*").alias("holders"),
-        F.bit_xor(F.xxhash64("node")).alias("passage"),
-    )
-    shared = join_salted(held, spread.where("shared"), ["element"]).where("shared")
-    return shared.groupBy("node", "component", "size", "passage", "holders").agg(F.count("*").alias("weight"))
-
-
-def _possible_bridges(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of nodes from different components, among which are all that reach the threshold.
-
-    Two nodes overlap by at most what each has from their rarest common passage on. That limits the size of a partner
-    met at that passage, its `reach`, and most passages can reach no partner at all.
-    """
-    threshold = similarity.threshold
-    from_here_on = F.sum("weight").over(Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("passage")))
-    reach = F.ceil(from_here_on * (1 + threshold) / threshold) - F.col("size")
-    reaching = _shared_passages(texts, similarity).withColumn("reach", reach)
-    prefixes = scratch_table(reaching.where(F.col("reach") >= F.floor(F.col("size") * threshold)), "prefixes")
-
-    # Whole components meet first, so that the members of one never meet each other. The smaller node of a pair
-    # reaches at least its own size, so only such entries need to be on the other side.
-    in_reach = F.expr("size <= other_reach AND other_size <= reach")
-    parties = prefixes.groupBy("passage", "component").agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
-    as_other = {"component": "other_component", "size": "other_size", "reach": "other_reach", "node": "other"}
-    others = parties.where("reach >= size").withColumnsRenamed(as_other)
-    met = join_salted(prefixes, others, ["passage"], in_reach & F.expr("component <> other_component"))
-    met = scratch_table(met.where("other_component IS NOT NULL").drop("other_size", "other_reach"), "meetings")
-
-    partners = prefixes.where("reach >= size").select("passage", *as_other).withColumnsRenamed(as_other)
-    is_smaller = F.expr("other_size < size OR other_size = size AND other < node")
-    pairs = join_salted(met, partners, ["passage", "other_component"], in_reach & is_smaller)
-    return pairs.where("other IS NOT NULL").select("node", "component", "other", "other_component").distinct()

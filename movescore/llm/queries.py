@@ -92,7 +92,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, linked by a similarity of 0.8 or more in five-word shingles."""
-    return duplicate_classes(read_table(spark, data_dir, "documents"))
+    return duplicate_classes(read_table(spark, data_dir, "documents")).select("doc_id", "class_id")
 
 
 NEAREST_VECTORS_SQL = """

@@ -6,9 +6,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from movescore.llm import near_duplicates, queries
+from movescore.llm import overlap_join, queries
+from movescore.llm.arrays import split_words
 from movescore.llm.bag_minhash import Bags, signatures
 from movescore.llm.components import connected_components
 from movescore.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
@@ -96,6 +98,14 @@ def test_a_signature_does_not_depend_on_the_other_texts_of_its_batch():
     assert (together == np.vstack([signatures(Bags.of(pa.array([text]), 5), 175) for text in texts])).all()
 
 
+def test_white_space_at_the_end_of_a_batch_is_no_part_of_a_word():
+    for length in range(1, 300):
+        # Freed memory that holds no valid UTF-8, for the next buffers to be made from.
+        pc.binary_repeat(pa.array([b"\xff"]), length + 8)
+        words, _ = split_words(pa.array(["x" * length + " "]), ascii_only=False)
+        assert words.to_pylist() == ["x" * length]
+
+
 def test_components_of_a_long_path_a_star_and_repeated_links(spark):
     path = random.Random(0).sample(range(60), 60)
     links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(100, 200)), (700, 701), (701, 700), (800, 800)]
@@ -106,27 +116,41 @@ def test_components_of_a_long_path_a_star_and_repeated_links(spark):
 
 def test_the_sample_corpus_gets_the_classes_of_comparing_all_pairs(spark, medium_dir):
     expected = all_pairs_classes([(doc["doc_id"], doc["text"]) for doc in read_rows(medium_dir, "documents")])
-    assert_same_rows(records(queries.near_duplicate_classes(spark, medium_dir)), expected)
+    found = queries.near_duplicate_classes(spark, medium_dir).collect()
+    assert sorted(found) == sorted((row["doc_id"], row["class_id"]) for row in expected)
 
 
-def test_chains_loose_groups_shared_passages_and_awkward_rows_lose_no_link(spark):
+@pytest.mark.parametrize("nodes_per_block", [2_000, 8])
+def test_chains_loose_groups_shared_passages_and_awkward_rows_lose_no_link(spark, monkeypatch, nodes_per_block):
+    monkeypatch.setattr(overlap_join, "PASSAGES_PER_BLOCK", nodes_per_block * overlap_join.PASSAGES_PER_NODE)
     rows = [*enumerate(hard_texts(), 100), *awkward_rows()]
     assert_same_rows(records(duplicate_classes(documents(spark, rows))), all_pairs_classes(rows))
 
 
-def test_a_large_group_and_a_common_passage_take_about_one_comparison_per_document(spark, monkeypatch):
-    base, passage, compared = prose("base", 300), prose("passage", 150), []
+def test_a_large_group_and_a_common_passage_take_one_comparison_per_document(spark, monkeypatch):
+    base, passage, meetings = prose("base", 300), prose("passage", 150), []
     texts = [*(edited(base, 1, seed) for seed in range(400)), *(f"{prose(n, 50)} {passage}" for n in range(400))]
     rows = [*enumerate(texts), (0, texts[0]), (None, texts[500]), (None, "no id"), (900, None), (901, " ")]
 
-    def counting(pairs, *others, verified=near_duplicates._verified):
-        compared.append(pairs.count())
-        return verified(pairs, *others)
+    def recorded(blocked, plan=overlap_join._meetings):
+        meetings.append(plan(blocked))
+        return meetings[-1]
 
-    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    monkeypatch.setattr(overlap_join, "_meetings", recorded)
     staying = [(0, texts[0]), *rows[400:800], (None, "no id"), (900, None)]
     assert_same_rows(records(drop_near_duplicates(documents(spark, rows))), records(documents(spark, staying)))
-    assert sum(compared) <= len(texts)
+    assert meetings[0].isEmpty()
+
+
+def test_a_block_emits_only_a_spanning_set_of_its_links():
+    linked = np.random.default_rng(0).random((60, 50)) < 0.03
+    linked[:20, :20] = True
+    spanning, everything = (
+        [(row, -1 - column) for row, column in pairs]
+        for pairs in (overlap_join.spanning_pairs(linked), np.argwhere(linked))
+    )
+    groups = components_of(range(-50, 60), everything)
+    assert components_of(range(-50, 60), spanning) == groups and len(spanning) == 110 - len(groups)
 
 
 def test_bands_follow_the_threshold():
