@@ -61,9 +61,10 @@ class BytePairCodec:
             raise ValueError(f"Unsupported decoder: {decoder}")
         self.restores_bytes = decoder is not None
         self.word_end = model["end_of_word_suffix"] or ""
-        self.ids = ids = model["vocab"]
+        ids = model["vocab"]
+        self.letter_ids = {string: ids[string] for string in ids if len(string.removesuffix(self.word_end)) == 1}
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self.merges = {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)}
+        self.merges = np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs], np.int32)
         strings = {token_id: string for string, token_id in ids.items()}
         for string, token_id in self.pretokenizer.special_ids.items():
             strings[token_id] = spell_bytes(string) if self.restores_bytes else string
@@ -88,14 +89,17 @@ class BytePairCodec:
 
     @cached_property
     def _packed_ids(self) -> WordCache:
-        return WordCache(lambda pretoken: array("i", self._encode_pretoken(pretoken)).tobytes())
-
-    def _encode_pretoken(self, pretoken: str) -> list[int]:
-        if pretoken in self.pretokenizer.special_ids:
-            return [self.pretokenizer.special_ids[pretoken]]
-        letters = list(spell_bytes(pretoken))
-        letters[-1] += self.word_end
-        return apply_merges([self.ids[letter] for letter in letters if letter in self.ids], self.merges)
+        special_ids, letter_ids, word_end = self.pretokenizer.special_ids, self.letter_ids, self.word_end
+        merges = {(left, right): (rank, merged) for rank, (left, right, merged) in enumerate(self.merges.tolist())}
+
+        def encode_pretoken(pretoken: str) -> list[int]:
+            if pretoken in special_ids:
+                return [special_ids[pretoken]]
+            letters = list(spell_bytes(pretoken))
+            letters[-1] += word_end
+            return apply_merges([letter_ids[letter] for letter in letters if letter in letter_ids], merges)
+
+        return WordCache(lambda pretoken: array("i", encode_pretoken(pretoken)).tobytes())
 
 
 def encode(docs: DataFrame, tokenizer_file: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from movescore.llm.arrays import lists_of, offsets_of, run_sums, split_words
 from movescore.llm.columns import restored, stowed, text_of
-from movescore.llm.tasks import map_rows, share, slices
+from movescore.llm.tasks import map_rows, map_slices, share
 from movescore.llm.word_classes import BOUNDARY, class_bigrams, exchange_classes
 from movescore.operators.skew import join_salted
 from movescore.runtime import scratch_table
@@ -32,7 +32,8 @@ from movescore.runtime import scratch_table
 # No word holds white space, so none can be taken for the end token.
 END = "\n"
 ENDING_LETTERS = 2
-SLICE_BYTES = 4 << 20
+# Work per distinct word is repeated for every slice, so these are larger than elsewhere.
+SLICE_BYTES = 6 << 20
 COUNT_STEPS_PER_DOUBLING = 16
 BIGRAM_ROWS = "unit long, followers binary"
 SCORES = ["n_tokens", "n_known", "base_score", "score", "perplexity"]
@@ -87,7 +88,7 @@ class ClassModel:
 def fit_class_model(docs: DataFrame, size: ModelSize = ModelSize()) -> ClassModel:
     """Learn from all whole texts, repeats included. A null text is an end token alone. No texts give a flat model."""
     texts = docs.select(text_of().alias("text"))
-    counted = texts.mapInArrow(_count_words, "word string, count long")
+    counted = map_slices(texts, _count_words, "word string, count long", SLICE_BYTES)
     vocabulary = scratch_table(counted.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
 
     most_frequent = _most_frequent(vocabulary, size.broadcast_words)
@@ -148,7 +149,7 @@ def _previous(values: np.ndarray) -> np.ndarray:
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, SLICE_BYTES):
+    for batch in batches:
         distinct, places, _ = _tokens(batch["text"])
         yield pa.record_batch({"word": distinct, "count": np.bincount(places)})
 
@@ -182,7 +183,7 @@ def _count_bigrams(texts: DataFrame, units: Units) -> np.ndarray:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros((size, size), np.int64)
-        for batch in slices(batches, SLICE_BYTES):
+        for batch in batches:
             distinct, places, _ = _tokens(batch["text"])
             sequence = units.of(distinct)[places]
             np.add.at(table.ravel(), _previous(sequence) * size + sequence, 1)
@@ -191,7 +192,7 @@ def _count_bigrams(texts: DataFrame, units: Units) -> np.ndarray:
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows_of(summed(batches))
 
-    totals = texts.mapInArrow(count, BIGRAM_ROWS).repartition("unit").mapInArrow(add_up, BIGRAM_ROWS)
+    totals = map_slices(texts, count, BIGRAM_ROWS, SLICE_BYTES).repartition("unit").mapInArrow(add_up, BIGRAM_ROWS)
     return summed(totals.toArrow().to_batches()).astype(float)
 
 

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from movescore.llm.columns import restored, stowed
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 SLICE_BYTES = 1 << 20
 # What a row counts for besides its text, which limits a slice of short rows to a few thousand.
 ROW_BYTES = 256
@@ -20,8 +22,23 @@ CACHED_WORDS = 300_000
 LONGEST_CACHED_WORD = 64
 
 
-def slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `slice_bytes` of text. A longer row stays whole."""
+def map_slices(
+    rows: DataFrame,
+    work: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+    slice_bytes: int = SLICE_BYTES,
+) -> DataFrame:
+    """`mapInArrow` over batches of about `slice_bytes` of text. A longer row stays whole.
+
+    Spark's own batches would hold tens of megabytes outside the heap, several times per task. So unless the session
+    has chosen a size for them, it is given a small one.
+    """
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return rows.mapInArrow(lambda batches: work(_slices(batches, slice_bytes)), schema)
+
+
+def _slices(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = np.full(batch.num_rows, ROW_BYTES)
         for column in batch.columns:
@@ -47,10 +64,10 @@ def map_rows(
     names = schema.names
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, slice_bytes):
+        for batch in batches:
             yield pa.record_batch([*batch.columns[:carried], *compute(*batch.columns[carried:])], names)
 
-    return source.mapInArrow(run, schema).select(*restored(keep, added.names))
+    return map_slices(source, run, schema, slice_bytes).select(*restored(keep, added.names))
 
 
 class _WithCode:
@@ -69,7 +86,10 @@ def share(spark: SparkSession, value: object) -> Broadcast:
 
 
 class WordCache(dict):
-    """Remembers what a function gives for short strings. It starts afresh when full, so a hit needs no bookkeeping."""
+    """Remembers what a function gives for short strings. It starts afresh when full, so a hit needs no bookkeeping.
+
+    The function must not refer to the cache's owner: in such a cycle the cache would outlive its broadcast.
+    """
 
     def __init__(self, compute: Callable[[str], object], capacity: int = CACHED_WORDS):
         super().__init__()

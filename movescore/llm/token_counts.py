@@ -6,7 +6,7 @@ table of the corpus's frequent pre-tokens, then a cache that its worker fills by
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import chain
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from movescore.llm.arrays import run_sums, scramble
 from movescore.llm.columns import text_of
 from movescore.llm.pretokens import PreTokenizer, spell_bytes
-from movescore.llm.tasks import WordCache, map_rows, share, slices
+from movescore.llm.tasks import WordCache, map_rows, map_slices, share
 
 KEY_BYTES = 16
 TABLE_ENTRIES = 1 << 17
@@ -79,7 +79,7 @@ class TokenCounter:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(lambda pretoken: _encoded_length(self.pretokenizer, pretoken))
+        return WordCache(partial(_encoded_length, self.pretokenizer))
 
 
 def _encoded_length(pretokenizer: PreTokenizer, pretoken: str) -> int:
@@ -98,7 +98,7 @@ def frequent_lengths(docs: DataFrame, pretokenizer: PreTokenizer, entries: int =
 
     def nominate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, allowance = Counter(), 0
-        for batch in slices(batches):
+        for batch in batches:
             seen.update(chain.from_iterable(map(shared.value.split, batch[0].to_pylist())))
             allowance += NOMINEES_PER_DOCUMENT * batch.num_rows
         if nominees := seen.most_common(min(allowance, entries)):
@@ -107,7 +107,7 @@ def frequent_lengths(docs: DataFrame, pretokenizer: PreTokenizer, entries: int =
             yield pa.record_batch({"pretoken": pretokens, "length": lengths, "times": times})
 
     probed = docs.sample(min(1.0, PROBED_DOCUMENTS / max(docs.count(), 1)), seed=0).select(text_of().alias("text"))
-    nominees = probed.mapInArrow(nominate, "pretoken string, length long, times long").toArrow()
+    nominees = map_slices(probed, nominate, "pretoken string, length long, times long").toArrow()
     totals = nominees.group_by(["pretoken", "length"], use_threads=False).aggregate([("times", "sum")])
     best = totals.sort_by([("times_sum", "descending")]).slice(0, entries)
     return LengthTable(best["pretoken"].combine_chunks(), best["length"].to_numpy())

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import weakref
 from pathlib import Path
 
 import numpy as np
@@ -13,8 +14,8 @@ from tokenizers import Tokenizer
 
 from movescore.llm import bpe, queries
 from movescore.llm.pretokens import PreTokenizer, tokenizer_path
-from movescore.llm.tasks import WordCache
-from movescore.llm.token_counts import LengthTable, count_tokens, frequent_lengths
+from movescore.llm.tasks import BATCH_SETTING, WordCache
+from movescore.llm.token_counts import LengthTable, TokenCounter, count_tokens, frequent_lengths
 from movescore.runtime import local_table
 from tests.llm.corpus import AWKWARD_TEXTS, documents, read_rows
 from tests.support import assert_same_rows, by, physical_plan, records
@@ -120,6 +121,22 @@ def test_a_worker_cache_stays_within_its_bounds():
     assert len(cache) <= 10 and max(map(len, cache)) <= 64
 
 
+def test_a_cache_is_freed_at_once_with_the_object_that_holds_it():
+    codec, no_words = bpe.BytePairCodec(BYTE_LEVEL), pa.array([], pa.string())
+    counter = TokenCounter(codec.pretokenizer, LengthTable(no_words, np.array([])))
+    assert len(codec.encode(pa.array(["some words"]))[0]) == counter.count(pa.array(["some words"]))[0]
+    held = [weakref.ref(codec), weakref.ref(counter)]
+    del codec, counter
+    assert [owner() for owner in held] == [None, None]
+
+
+def test_a_sessions_own_batch_size_is_respected(spark):
+    session = spark.newSession()
+    session.conf.set(BATCH_SETTING, "1k")
+    bpe.encode(documents(session, []), BYTE_LEVEL)
+    assert session.conf.get(BATCH_SETTING) == "1k"
+
+
 @pytest.mark.parametrize("query", [queries.token_counts, queries.token_digests])
 def test_nothing_is_shuffled(spark, small_dir, query):
     assert "Exchange" not in physical_plan(query(spark, small_dir))
