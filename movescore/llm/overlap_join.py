@@ -21,9 +21,11 @@ from movescore.llm.tasks import map_rows
 from movescore.operators.skew import join_salted
 from movescore.runtime import scratch_table
 
-# A block holds about this many passages, and a node counts for at least so many of them.
+# A block holds at most about this many passages, and a node counts for at least so many of them.
 PASSAGES_PER_BLOCK = 1_000_000
 PASSAGES_PER_NODE = 500
+# Below that limit, a circle of n blocks has n times this many nodes in each, so that it keeps many tasks busy.
+NODES_PER_SIBLING = 8
 PASSAGES_AT_ONCE = 2_048
 NODE = ["node", "component", "circle", "size"]
 
@@ -36,7 +38,8 @@ def links_between_components(texts: DataFrame, threshold: float, shingle_words:
     """
     profiles = scratch_table(_profiles(_shared_passages(texts, shingle_words), threshold), "profiles")
     load = F.sum(F.greatest("passage_count", F.lit(PASSAGES_PER_NODE)))
-    circles = profiles.groupBy("circle").agg(F.ceil(load / PASSAGES_PER_BLOCK).alias("blocks"))
+    blocks = F.greatest(load / PASSAGES_PER_BLOCK, F.sqrt(F.count("*") / NODES_PER_SIBLING))
+    circles = profiles.groupBy("circle").agg(F.ceil(blocks).alias("blocks"))
     block = F.xxhash64("circle", F.pmod(F.hash("node"), "blocks"))
     blocked = join_salted(profiles, circles, ["circle"]).withColumn("block", block)
 
