@@ -23,7 +23,7 @@ CHANGED_BATCH, LOST_BATCH = "batch 1007", "batch 5003"
 def earlier(spark, tmp_path_factory) -> tuple[Path, dict]:
     """Several files per network, the tables that plain Spark ML makes of them, and the row counts that it saw.
 
-    Afterwards one prediction of `npw` was turned round by hand, and one row of `frozen` was given another weight.
+    Afterwards one prediction of `npw` was reversed by hand, and one row of `frozen` was given another weight.
     """
     root, counts = tmp_path_factory.mktemp("earlier"), {}
     for network, first_id in (("npw", 0), ("frozen", 4000)):
