@@ -86,8 +86,9 @@ def share(spark: SparkSession, value: object) -> Broadcast:
 
 
 class WordCache(dict):
-    """Remembers what a function gives for short strings. It starts afresh when full, so a hit needs no bookkeeping.
+    """Remembers what a function gives for short strings.
 
+    Frequent words turn up early, so a full cache forgets its newest quarter, and a hit needs no bookkeeping.
     The function must not refer to the cache's owner: in such a cycle the cache would outlive its broadcast.
     """
 
@@ -99,6 +100,7 @@ class WordCache(dict):
         value = self.compute(word)
         if len(word) <= LONGEST_CACHED_WORD:
             if len(self) >= self.capacity:
-                self.clear()
+                for _ in range(0, self.capacity, 4):
+                    self.popitem()
             self[word] = value
         return value

@@ -118,7 +118,7 @@ def test_counts_do_not_depend_on_the_size_of_the_table(spark, small_dir):
 def test_a_worker_cache_stays_within_its_bounds():
     cache = WordCache(len, capacity=10)
     assert [cache["x" * size] for size in range(200)] == list(range(200))
-    assert len(cache) <= 10 and max(map(len, cache)) <= 64
+    assert len(cache) <= 10 and max(map(len, cache)) <= 64 and "x" in cache
 
 
 def test_a_cache_is_freed_at_once_with_the_object_that_holds_it():
