@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Container
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 import xxhash
 
@@ -32,13 +32,25 @@ IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"tr", "td", "th"},
 }
+# Markup that is never closed runs to the end of the page, as in a browser. That also keeps the time linear.
+MARKUP = re.compile(
+    r"""<(?: (?P<code>script|style) (?=[\s/>]) (?![^>]*/>) .*? (?:</(?P=code)(?=[\s/>])[^>]*|\Z)
+           | (?P<slash>/?) (?P<tag>[a-z][^\s/>]*+) (?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)
+           | !(?=--) .*? (?:--!?(?=>)|\Z)
+           | [!?/][^>]*+
+        ) (?:>|\Z)""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
+NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+TELLING_ATTRIBUTE = re.compile("|".join([*NAMING_ATTRIBUTES, "hidden", "style"]), re.IGNORECASE)
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Python refuses to convert a number of thousands of digits.
 OVERLONG_CHARACTER_NUMBER = re.compile(r"&#\d{100,};?")
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Element:
     """An element and what its subtree holds. `names` are the words of its class, id, role and itemprop."""
 
@@ -59,20 +71,18 @@ class Element:
         return self.characters - self.linked_characters
 
 
-class Page(HTMLParser):
+class Page:
     """A parsed page. `elements` are in page order, so parents come first. Broken markup is read as far as it goes.
 
     A subtree's digest covers its tags and its visible text, but neither attributes nor the amount of white space.
     """
 
     def __init__(self, html: str):
-        super().__init__()
         root = Element("", None)
         self.elements = [root]
         self._runs: list[tuple[Element, str | None]] = []
-        self._open, self._open_blocks, self._open_tags = [root], [root], Counter()
-        self.feed(OVERLONG_CHARACTER_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html))
-        self.close()
+        self._open, self._open_blocks, self._open_tags = [root], [root], defaultdict(int)
+        self._read(OVERLONG_CHARACTER_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html))
         while len(self._open) > 1:
             self._end_innermost()
 
@@ -89,21 +99,35 @@ class Page(HTMLParser):
                 blocks.append([])
             elif element in kept:
                 blocks[-1].append(run)
-        return "\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        return "\n".join(filter(None, (_squeeze("".join(block)) for block in blocks if block)))
+
+    def _read(self, html: str) -> None:
+        read_to = 0
+        for markup in MARKUP.finditer(html):
+            if text := html[read_to : markup.start()]:
+                self._add_text(text)
+            read_to = markup.end()
+            _, slash, tag, attributes = markup.groups()
+            if tag and not slash:
+                self._start(tag.lower(), attributes)
+            if slash or attributes and _closes_itself(attributes):
+                self._end(tag.lower())
+        self._add_text(html[read_to:])
+
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
             while (ended := self._open_blocks[-1].tag) == "p" or ended in IMPLIED_ENDS.get(tag, ()):
-                self.handle_endtag(ended)
+                self._end(ended)
             self._runs.append((self._open[-1], None))
         if tag == "br":
-            self.handle_data(" ")
+            self._add_text(" ")
         if tag in VOID:
             return
-        parent, given = self._open[-1], {name: value or "" for name, value in attrs}
+        parent = self._open[-1]
         element = Element(tag, parent, visible=parent.visible and tag not in INVISIBLE)
-        if given:
-            naming = " ".join(given.get(name, "") for name in ("class", "id", "role", "itemprop"))
+        if attributes and TELLING_ATTRIBUTE.search(attributes):
+            given = {name.lower(): unescape(value) for name, value in ATTRIBUTE.findall(attributes)}
+            naming = " ".join(given.get(name, "") for name in NAMING_ATTRIBUTES)
             element.names = frozenset(map(str.lower, NAME_WORD.findall(naming)))
             if "hidden" in given or HIDING_STYLE.search(given.get("style", "")):
                 element.visible = False
@@ -113,26 +137,23 @@ class Page(HTMLParser):
         if tag in BLOCKS or tag in INVISIBLE:
             self._open_blocks.append(element)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag in BLOCKS:
             self._runs.append((self._open[-1], None))
         if self._open_tags[tag] and (tag in BLOCKS or tag in INVISIBLE or self._open[-1] is not self._open_blocks[-1]):
             while self._end_innermost().tag != tag:
                 pass
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, escaped: str) -> None:
         element = self._open[-1]
         if element.visible:
-            self._runs.append((element, data))
-            if squeezed := " ".join(data.split()):
+            text = unescape(escaped)
+            self._runs.append((element, text))
+            if squeezed := _squeeze(text):
                 element.content.append(squeezed)
                 element.characters += len(squeezed)
                 element.linked_characters += len(squeezed) if self._open_tags["a"] else 0
 
-    def parse_marked_section(self, start: int, report: bool = True) -> int:
-        """Read `<![` as the start of a comment, as browsers do. The base class raises on most of what can follow."""
-        return self.parse_bogus_comment(start, report)
-
     def _end_innermost(self) -> Element:
         element = self._open.pop()
         self._open_tags[element.tag] -= 1
@@ -155,3 +176,13 @@ class Page(HTMLParser):
 def digest_of(text: str) -> int:
     """A hash that fits into a signed 64-bit column."""
     return xxhash.xxh3_64_intdigest(text.encode()) >> 1
+
+
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash that is no part of an unquoted value."""
+    return attributes.endswith("/") and ATTRIBUTE.sub(" ", attributes).endswith("/")
+
+
+def _squeeze(text: str) -> str:
+    """Trimmed, with single spaces. The space is the only printable white space, so most texts need no splitting."""
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())

@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 from collections import Counter
 from statistics import mode
 from urllib.parse import urlsplit
@@ -116,6 +117,9 @@ def test_null_empty_repeated_and_very_long_pages_get_a_text_each(spark):
         ("<div><a href=1>Home</a> | <a href=2>About</a></div><div><h2><a href=3>Title</a></h2><p>Body", "Title\nBody"),
         ("<article><pre><span class=comment># note</span> x = 1</pre><p><a href=1>link</a>", "# note x = 1\nlink"),
         ("<nav><b>menu</nav><b><p>one</b> two</p></i></div>", "one two"),
+        ("<P TITLE='a > b'>1 < 2 <!-- <p>no --> <!-->yes</P><DIV CLASS = \"x AD\">no</DIV>", "1 < 2 yes"),
+        ("<script src='a'/><p>one<svg/> two<SCRIPT>'</scripts>'</script ><div class=ad id=a/>no</div>", "one two"),
+        ("<p title='class=ad hidden'>shown<p>cut off<a href='x", "shown\ncut off"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("&#" + "9" * 5_000 + ";", "\N{REPLACEMENT CHARACTER}"),
     ],
@@ -125,6 +129,13 @@ def test_a_single_page(page, text):
     assert main_text(Page(page)) == text
 
 
+@pytest.mark.parametrize("unclosed", ["<a ", "<a b='", "</", "<!--", "<![", "<?", "<script ", "<style></style "])
+def test_a_page_full_of_unclosed_markup_does_not_stall_its_task(unclosed):
+    started = time.process_time()
+    assert main_text(Page("<p>The article</p>" + unclosed * 200_000)) == "The article"
+    assert time.process_time() - started < 5
+
+
 TAGS = "p div li td tr a b article main h1 nav script svg br".split()
 FRAGMENTS = [*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), "<", "<![", "<!--", "<?", "&#", "&#xd800;", " x "]
 
