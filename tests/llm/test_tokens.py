@@ -60,6 +60,11 @@ def test_merges_go_by_rank_then_from_the_left_and_skip_stale_pairs():
     assert bpe.apply_merges([], merges) == []
 
 
+def test_words_are_coded_alike_whatever_parts_them(both):
+    gaps = [*" \t\n\v\f\r\x1c\x85\xa0\u2003", "  ", " \N{COMBINING ACUTE ACCENT}", "<|endoftext|>", " <|endoftext|> "]
+    assert_codes_alike(both, ["", " ", *(gap.join(["", "the", "The", "it's", "ΟΔΟΣ", "the", ""]) for gap in gaps), ""])
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_digests_and_counts_equal_those_of_the_library(spark, request, tables):
     folder, digests, counts = request.getfixturevalue(tables), [], []
