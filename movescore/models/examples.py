@@ -23,7 +23,7 @@ from movescore.runtime import materialize
 from movescore.schemas import BY_NETWORK, LABEL
 
 
-def with_uses(rows: DataFrame, in_train: Column, times: int = 1) -> DataFrame:
+def with_uses(rows: DataFrame, in_train: Column, times: int | Column = 1) -> DataFrame:
     """Count each row so many times in `train` or in `test`, as `in_train` says."""
     uses = {"train": in_train, "test": ~in_train}
     return rows.withColumns({use: F.when(applies, times).otherwise(0) for use, applies in uses.items()})
@@ -41,11 +41,22 @@ class Examples:
     cells: DataFrame
 
     @classmethod
-    def of(
-        cls, prepared: DataFrame, features: Sequence[str], in_train: Column, keys: Sequence[str] = BY_NETWORK
-    ) -> Examples:
+    def of(cls, prepared: DataFrame, features: Sequence[str], in_train: Column) -> Examples:
         """The rows for which `in_train` is true train, those for which it is false test, and null does neither."""
-        return cls.of_counts(with_uses(prepared, in_train), features, keys)
+        return cls.of_counts(with_uses(prepared, in_train), features)
+
+    @classmethod
+    def of_trials(
+        cls, usable: DataFrame, features: Sequence[str], key: str, trials: Collection, in_train: Column
+    ) -> Examples:
+        """Usable rows for several trials per network, where `in_train` compares a row's `part` with the trial in `key`.
+
+        Both scans count each row once, under its part. Only those counts are repeated for the trials.
+        """
+        grid = FeatureGrid.of_trials(usable, [*BY_NETWORK, key], features, trials, in_train)
+        by_part = grid.overlaid().condense(usable, F.count("*").alias("rows"), by=["part", LABEL]).drop(CELL)
+        counted = with_uses(by_part.withColumn(key, each_of(trials)), in_train, F.col("rows"))
+        return cls.of_counts(counted, features, grid.keys, grid)
 
     @classmethod
     def of_counts(

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from movescore.functions.values import is_finite
+from movescore.functions.values import each_of, is_finite
 from movescore.operators.features import feature_values
 from movescore.operators.ranking import so_far
 from movescore.operators.skew import join_lookup
@@ -53,9 +53,24 @@ class FeatureGrid:
     def of(cls, rows: DataFrame, keys: Sequence[str], features: Sequence[str], weight: str) -> FeatureGrid:
         """Up to `BINS` equally filled bins per group and finite feature. Each row counts `weight` times."""
         weighted = rows.withColumn("weight", F.col(weight)).where("weight > 0")
-        values, axes = feature_values(weighted, features, [*keys, "weight"]), [*keys, "feature"]
+        values = feature_values(weighted, features, [*keys, "weight"])
+        return cls._of_steps(_fine_steps(_as_steps(values), values, [*keys, "feature"], F.lit(True)), keys, features)
+
+    @classmethod
+    def of_trials(
+        cls, rows: DataFrame, keys: Sequence[str], features: Sequence[str], trials: Iterable, in_trial: Column
+    ) -> FeatureGrid:
+        """Bins for each of the `trials`, which are values of the last key, from the rows whose `part` is `in_trial`."""
+        *own_keys, trial = keys
+        values = feature_values(rows, features, [*own_keys, "part"]).withColumn("weight", F.lit(1))
+        by_part = _merge_steps(_as_steps(values), [*own_keys, "part", "feature"], *_log_step())
+        steps = by_part.withColumn(trial, each_of(trials)).where(in_trial)
+        return cls._of_steps(_fine_steps(steps, values, [*keys, "feature"], in_trial), keys, features)
+
+    @classmethod
+    def _of_steps(cls, steps: DataFrame, keys: Sequence[str], features: Sequence[str]) -> FeatureGrid:
         edges = defaultdict(lambda: {feature: set() for feature in features})
-        for *group, feature, edge in _bin_ends(_fine_steps(values, axes), axes).collect():
+        for *group, feature, edge in _bin_ends(steps, [*keys, "feature"]).collect():
             edges[tuple(group)][feature].add(edge)
         return cls(keys, features, {g: [sorted(own - {None}) for own in edges[g].values()] for g in sorted(edges)})
 
@@ -64,6 +79,14 @@ class FeatureGrid:
         edges = {(*group, value): own for value in values for group, own in self.edges.items()}
         return FeatureGrid([*self.keys, key], self.features, edges)
 
+    def overlaid(self) -> FeatureGrid:
+        """The grid without the last key, with the edges of all its values. Each cell lies within one of theirs."""
+        alike = defaultdict(list)
+        for group, own in self.edges.items():
+            alike[group[:-1]].append(own)
+        edges = {group: [sorted(set().union(*axis)) for axis in zip(*owns)] for group, owns in alike.items()}
+        return FeatureGrid(self.keys[:-1], self.features, edges)
+
     def over(self, features: Sequence[str]) -> FeatureGrid:
         """The grid of some of the features."""
         axes = [self.features.index(feature) for feature in features]
@@ -132,29 +155,40 @@ class FeatureGrid:
         return max(map(self.size, self.edges), default=1)
 
 
-def _fine_steps(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _log_step() -> tuple[Column, Column]:
+    return F.signum("low"), F.floor(F.log2(F.abs("low")) * STEPS)
+
+
+def _as_steps(values: DataFrame) -> DataFrame:
+    return values.withColumns({"low": F.col("value"), "high": F.col("value")})
+
+
+def _merge_steps(steps: DataFrame, keys: Sequence[str], *step: Column | str) -> DataFrame:
+    totals = F.sum("weight").alias("weight"), F.min("low").alias("low"), F.max("high").alias("high")
+    return steps.groupBy(*keys, *step).agg(*totals).select(*keys, "weight", "low", "high")
+
+
+def _fine_steps(steps: DataFrame, values: DataFrame, keys: Sequence[str], belongs: Column) -> DataFrame:
     """Each group's values in steps from `low` to `high`, none with more `weight` than a bin unless it is one value.
 
     Values are counted on a logarithmic scale, which usually suffices. Crowded steps are counted again more finely,
     however narrow they are. Unlike a sample or a quantile sketch, these few thousand counts are the same for any row
     order, and so are the edges and the models built on them.
-    """
-
-    def counted(rows: DataFrame, *step: Column) -> DataFrame:
-        totals = F.sum("weight").alias("weight"), F.min("value").alias("low"), F.max("value").alias("high")
-        return rows.groupBy(*keys, *step).agg(*totals).select(*keys, "weight", "low", "high")
 
+    `steps` hold the `values` singly or partly counted. A value that lacks a key counts wherever it `belongs`.
+    """
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     is_crowded = (low < high) & (BINS * F.col("weight") > F.sum("weight").over(Window.partitionBy(*keys)))
-    steps = counted(values, F.signum(value), F.floor(F.log2(F.abs(value)) * STEPS))
+    finer_step = {"within": low, "place": F.floor((value - low) / (high - low) * STEPS)}
+    steps, own_keys = _merge_steps(steps, keys, *_log_step()), [key for key in keys if key in values.columns]
     while True:
         steps = materialize(steps.withColumn("crowded", is_crowded))
         crowded = steps.where("crowded").select(*keys, "low", "high")
         if not (crowded_count := crowded.count()):
             return steps
-        joined = join_lookup(values, crowded, keys, crowded_count * len(crowded.columns))
-        inside = joined.where(value.between(low, high))
-        finer = counted(inside, low.alias("within"), F.floor((value - low) / (high - low) * STEPS))
+        joined = join_lookup(values, crowded, own_keys, crowded_count * len(crowded.columns))
+        inside = joined.where(value.between(low, high) & belongs).withColumns(finer_step)
+        finer = _merge_steps(_as_steps(inside), keys, *finer_step)
         steps = steps.where("NOT crowded").drop("crowded").union(finer)
 
 

@@ -4,11 +4,16 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from movescore.functions.values import each_of
+from movescore.models.examples import Examples, with_uses
 from movescore.models.learners import RandomForest
+from movescore.operators.features import is_usable, prepare
 from movescore.plans import studies
+from movescore.schemas import FEATURES
 from tests.builders import frame, learnable_moves, move
-from tests.support import SMALL_FOREST, by
+from tests.support import SMALL_FOREST, assert_same_rows, by, records
 
 
 @pytest.fixture(scope="module")
@@ -24,6 +29,18 @@ def history(spark, moves):
     return frame(spark, "move_history", moves)
 
 
+def test_counting_each_part_once_equals_repeating_the_rows_for_each_trial(history):
+    # The distances of one part crowd into a single step, and the first trial has nothing to train on.
+    narrow = F.expr("IF(rec_id % 3 = 1, 1024 + rec_id / 1e4, distance)")
+    rows = prepare(history).where(is_usable(FEATURES)).withColumns({"part": F.col("rec_id") % 3, "distance": narrow})
+    trials, in_train = range(3), F.expr("CASE WHEN part <= trial THEN part < trial END")
+    once = Examples.of_trials(rows, FEATURES, "trial", trials, in_train)
+    repeated_rows = with_uses(rows.withColumn("trial", each_of(trials)), in_train)
+    repeated = Examples.of_counts(repeated_rows, FEATURES, ["network", "trial"])
+    assert once.grid == repeated.grid and once.grid.edges["npw", 1] != once.grid.edges["npw", 2]
+    assert_same_rows(records(once.cells), records(repeated.cells))
+
+
 def test_tuning_picks_and_refits_the_setting_with_the_best_mean_area(history):
     tuning = studies.tune_forests(history, [RandomForest(1, 1), RandomForest(8, 5)])
     results = by(tuning.results, "network", "num_trees", "max_depth")
