@@ -3,31 +3,32 @@
     P(word | previous word) = P(its class | the previous word's class) * P(word | its class)
 
 Tokens are the words between ASCII white space, with A to Z lowered, and one end token per text. Every token of the
-training texts is counted, and every word keeps its own count. Classes come from exchange clustering, in which a
-frequent word moves alone, and the rarer ones, whose own contexts say little, move with all that have the same ending.
-So any word's class is known without a join, an unseen word's too. Transitions are smoothed by Witten-Bell, and
+training texts is counted, and every word keeps its own count. Classes come from exchange clustering over the whole
+vocabulary, in which every word that occurs more than once moves by its own contexts. Words seen once move with all
+such words of the same ending, and so teach the class of unseen ones. Transitions are smoothed by Witten-Bell, and
 emissions by adding one, with one unseen word per ending.
 
-The vocabulary stays a Spark table. Its most frequent words are broadcast, and only the others are joined.
+Vocabulary, bigrams and classes stay Spark tables. The most frequent words are broadcast, and the others are joined.
 """
 
+import json
 import math
-import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from movescore.llm.arrays import lists_of, offsets_of, run_sums, split_words
 from movescore.llm.columns import restored, stowed, text_of
 from movescore.llm.tasks import map_rows, map_slices, share
-from movescore.llm.word_classes import BOUNDARY, class_bigrams, exchange_classes
+from movescore.llm.word_classes import BOUNDARY, exchange_classes
+from movescore.llm.word_exchange import BLOCK_ROWS, TOKENS_PER_BLOCK, BigramTable, pack_bigrams
 from movescore.operators.skew import join_salted
-from movescore.runtime import scratch_table
+from movescore.runtime import local_table, scratch_table
 
 # No word holds white space, so none can be taken for the end token.
 END = "\n"
@@ -35,52 +36,41 @@ ENDING_LETTERS = 2
 # Work per distinct word is repeated for every slice, so these are larger than elsewhere.
 SLICE_BYTES = 6 << 20
 COUNT_STEPS_PER_DOUBLING = 16
-BIGRAM_ROWS = "unit long, followers binary"
+# Stands for the unit or class of a word that is not in the broadcast.
+MISSING = -1
+RARE_TOKEN = "word string, previous string, before long, after long"
 SCORES = ["n_tokens", "n_known", "base_score", "score", "perplexity"]
 
 
 @dataclass(frozen=True)
 class ModelSize:
-    """How many classes there are, how many words and groups of endings move between them, and the broadcast's bound."""
+    """How many classes and groups of endings there are, and the broadcast's bound.
+
+    The `seed_words` commonest words are clustered first, which only gives the exchange of all words its start.
+    """
 
     classes: int = 64
-    single_words: int = 1_536
+    seed_words: int = 1_536
     ending_groups: int = 512
     broadcast_words: int = 500_000
 
     def __post_init__(self) -> None:
-        if self.classes < 2 or self.ending_groups < 1 or min(self.single_words, self.broadcast_words) < 0:
+        if self.classes < 2 or self.ending_groups < 1 or min(self.seed_words, self.broadcast_words) < 0:
             raise ValueError(f"A model needs two classes and one group of endings: {self}")
 
 
-@dataclass(frozen=True)
-class Units:
-    """What moves between classes: the end token, each of the most frequent words, then the groups of endings."""
-
-    singles: pa.Array
-    ending_groups: int
-
-    def __len__(self) -> int:
-        return len(self.singles) + self.ending_groups
-
-    def of(self, words: pa.Array) -> np.ndarray:
-        """The number of each word's unit."""
-        endings = pc.utf8_slice_codeunits(words, -ENDING_LETTERS).dictionary_encode()
-        groups = np.array([zlib.crc32(ending.encode()) for ending in endings.dictionary.to_pylist()])
-        single = pc.index_in(words, self.singles).fill_null(-1).to_numpy()
-        return np.where(single >= 0, single, len(self.singles) + groups[endings.indices] % self.ending_groups)
-
-
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model. `vocabulary` has each `word` and its `count`; `class_mass` is what emissions are divided by."""
+    """A fitted model. `vocabulary` has each `word`, its `count` and its `word_class`.
+
+    `ending_classes` are those of unseen words, and `class_mass` is what emissions are divided by.
+    """
 
     vocabulary: DataFrame
     tokens: int
     distinct_tokens: int
     frequent: pa.Table
-    units: Units
-    class_of: np.ndarray
+    ending_classes: np.ndarray
     transitions: np.ndarray
     class_mass: np.ndarray
 
@@ -89,26 +79,32 @@ def fit_class_model(docs: DataFrame, size: ModelSize = ModelSize()) -> ClassMode
     """Learn from all whole texts, repeats included. A null text is an end token alone. No texts give a flat model."""
     texts = docs.select(text_of().alias("text"))
     counted = map_slices(texts, _count_words, "word string, count long", SLICE_BYTES)
-    vocabulary = scratch_table(counted.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
-
-    most_frequent = _most_frequent(vocabulary, size.broadcast_words)
-    words = most_frequent.filter(pc.field("word") != END)["word"][: size.single_words].to_pylist()
-    units = Units(pa.array([END, *words]), size.ending_groups)
-    bigrams = _count_bigrams(texts, units)
-    class_of = exchange_classes(bigrams, size.classes)
-
-    # One word for each single unit. A group of endings has its own words, and one for all that are unseen.
-    unit_words = np.ones(len(units))
-    group = F.crc32(F.substring("word", -ENDING_LETTERS, ENDING_LETTERS)) % size.ending_groups
-    for ending_group, count in vocabulary.where(~F.col("word").isin(END, *words)).groupBy(group).count().collect():
-        unit_words[len(units.singles) + ending_group] += count
-    pairs = class_bigrams(bigrams, class_of, size.classes)
-    class_mass = pairs.sum(axis=1) + np.bincount(class_of, unit_words, size.classes)
+    counts = scratch_table(counted.groupBy("word").agg(F.sum("count").alias("count")), "counts")
+    tokens, distinct_tokens = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+
+    blocks = tokens // TOKENS_PER_BLOCK + 1
+    words = scratch_table(_with_units(counts, size.ending_groups, blocks), "units")
+    frequent = _most_frequent(words, size.broadcast_words)
+    bigrams = _count_bigrams(texts, words, frequent, blocks)
+    class_of, pairs = bigrams.exchange(_first_classes(words, frequent, bigrams, size), size.classes)
+
+    # An ending that no word of the training texts vouches for still needs a class.
+    ending_classes = 1 + np.arange(size.ending_groups) % (size.classes - 1)
+    is_ending = F.col("unit").between(1, size.ending_groups)
+    for unit, word_class in class_of.where(is_ending).collect():
+        ending_classes[unit - 1] = word_class
+    by_ending = words.where(is_ending).withColumn("word_class", _by_ending("word", ending_classes))
+    alone = words.where(~is_ending).join(class_of, "unit")
+    vocabulary = scratch_table(alone.unionByName(by_ending).drop("unit"), "vocabulary")
+
+    # Each word counts once more than it was seen, and so do the end token and the unseen word of each ending.
+    class_mass = pairs.sum(axis=1) + np.bincount([BOUNDARY, *ending_classes], minlength=size.classes)
+    for word_class, count in vocabulary.where(F.col("word") != END).groupBy("word_class").count().collect():
+        class_mass[word_class] += count
     novelty = np.maximum((pairs > 0).sum(axis=1, keepdims=True), 1)
     transitions = (pairs + novelty * class_mass / class_mass.sum()) / (pairs.sum(axis=1, keepdims=True) + novelty)
-    return ClassModel(
-        vocabulary, int(pairs.sum()), vocabulary.count(), most_frequent, units, class_of, transitions, class_mass
-    )
+    frequent = _most_frequent(vocabulary, size.broadcast_words)
+    return ClassModel(vocabulary, tokens, distinct_tokens, frequent, ending_classes, transitions, class_mass)
 
 
 def score_documents(docs: DataFrame, model: ClassModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -121,15 +117,22 @@ def score_documents(docs: DataFrame, model: ClassModel, keep: Sequence[str] = ("
     rows = docs.select(*stowed(keep), "text")
     partial = _score_frequent(rows, model, rows.columns[:-1]).withColumn("row", F.monotonically_increasing_id())
     partial = scratch_table(partial, "scores")
-    looked_up = join_salted(partial.select("row", F.explode("rare").alias("word")), model.vocabulary, ["word"])
-    rare = looked_up.where("count > 0").groupBy("row").agg(
-        F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts")
+    tokens = partial.select("row", F.inline("rare"))
+    looked_up = _look_up(tokens, model.vocabulary.withColumnRenamed("word_class", "own"))
+    steps, classes = _constants(_log_steps(model).ravel()), len(model.class_mass)
+    own = F.coalesce("own", _by_ending("word", model.ending_classes))
+    before = F.coalesce("before", _by_ending("previous", model.ending_classes))
+    step_out = F.when(F.col("after") != MISSING, F.get(steps, (own * classes + F.col("after")).cast("int")))
+    rare = looked_up.groupBy("row").agg(
+        F.count("count").alias("rare_known"),
+        F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"),
+        F.sum(F.get(steps, (before * classes + own).cast("int")) + F.zeroifnull(step_out)).alias("rare_log_classes"),
     )
     log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts")
     scored = partial.drop("rare").join(rare, "row", "left").withColumns({
         "n_known": F.col("known") + F.zeroifnull("rare_known"),
         "base_score": log_counts - F.col("n_tokens") * math.log10(model.tokens + model.distinct_tokens + 1),
-        "score": log_counts + F.col("log_classes"),
+        "score": log_counts + F.col("log_classes") + F.zeroifnull("rare_log_classes"),
     })
     perplexity = F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))
     return scored.withColumn("perplexity", perplexity).select(*restored(keep, SCORES))
@@ -155,65 +158,120 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _most_frequent(vocabulary: DataFrame, most: int) -> pa.Table:
-    """At most so many words, the commonest first. A histogram of the counts tells where to cut."""
+    """The end token and at most so many words, the commonest first. A histogram of the counts tells where to cut."""
     stepped = vocabulary.withColumn("step", F.floor(F.log2("count") * COUNT_STEPS_PER_DOUBLING))
     lowest, words = math.inf, 0
     for step, count in sorted(stepped.groupBy("step").count().collect(), reverse=True):
         words += count
         if words <= most:
             lowest = step
-    frequent = stepped.where(F.col("step") >= lowest).drop("step").toArrow()
+    frequent = stepped.where((F.col("step") >= lowest) | (F.col("word") == END)).drop("step").toArrow()
     return frequent.sort_by([("count", "descending"), ("word", "ascending")])
 
 
-def _count_bigrams(texts: DataFrame, units: Units) -> np.ndarray:
-    """How often each unit follows each unit. Every task sums into a table of its own, whose rows are then added up."""
-    size = len(units)
+def _constants(values: np.ndarray) -> Column:
+    kind = "double" if values.dtype.kind == "f" else "long"
+    return F.from_json(F.lit(json.dumps(values.tolist())), f"array<{kind}>")
 
-    def rows_of(table: np.ndarray) -> pa.RecordBatch:
-        used = np.flatnonzero(table.any(axis=1))
-        return pa.record_batch({"unit": used, "followers": pa.array(map(np.ndarray.tobytes, table[used]), pa.binary())})
 
-    def summed(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        table = np.zeros((size, size), np.int64)
-        for batch in batches:
-            for unit, followers in zip(batch["unit"].to_pylist(), batch["followers"]):
-                table[unit] += np.frombuffer(followers.as_buffer(), np.int64)
-        return table
+def _ending_group(word: str, groups: int) -> Column:
+    return F.crc32(F.substring(word, -ENDING_LETTERS, ENDING_LETTERS)) % groups
+
+
+def _by_ending(word: str, ending_classes: np.ndarray) -> Column:
+    return F.get(_constants(ending_classes), _ending_group(word, len(ending_classes)).cast("int"))
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((size, size), np.int64)
+
+def _with_units(counts: DataFrame, groups: int, blocks: int) -> DataFrame:
+    """Number what moves between classes: the end token, the groups of endings, then each word seen more than once."""
+    is_end = F.col("word") == END
+    is_alone = ~is_end & (F.col("count") > 1)
+    block = F.pmod(F.xxhash64("word"), F.lit(blocks))
+    place = F.row_number().over(Window.partitionBy(block).orderBy(F.desc("count"), "word")).cast("long")
+    alone = counts.where(is_alone).withColumn("unit", (groups // blocks + place) * blocks + block)
+    shared = F.when(is_end, BOUNDARY).otherwise(1 + _ending_group("word", groups))
+    return alone.union(counts.where(~is_alone).withColumn("unit", shared))
+
+
+def _first_classes(words: DataFrame, frequent: pa.Table, bigrams: BigramTable, size: ModelSize) -> DataFrame:
+    """Where the exchange starts: seed words and endings are clustered among themselves, and the rest go by ending."""
+    commonest = frequent.filter(pc.field("unit") > size.ending_groups)["unit"][: size.seed_words]
+    seeds = np.union1d(np.arange(1 + size.ending_groups), commonest.to_numpy())
+    classes = exchange_classes(bigrams.among(seeds), size.classes)
+    seeded = local_table(words.sparkSession, zip(seeds.tolist(), classes.tolist()), "unit long, word_class long")
+    others = words.where(F.col("unit") > size.ending_groups).join(F.broadcast(seeded), "unit", "anti")
+    return seeded.union(others.select("unit", _by_ending("word", classes[1 : 1 + size.ending_groups])))
+
+
+def _rare_tokens(distinct: pa.Array, places: np.ndarray, values: np.ndarray) -> pa.StructArray:
+    """The tokens whose unit or class is missing, with the values around them, and the previous word if it lacks one."""
+    at = np.flatnonzero(values == MISSING)
+    before = _previous(values)[at]
+    previous = distinct.take(pa.array(places[at - 1], mask=before != MISSING))
+    fields = {"word": distinct.take(places[at]), "previous": previous, "before": before, "after": values[at + 1]}
+    return pa.record_batch(fields).to_struct_array()
+
+
+def _look_up(tokens: DataFrame, words: DataFrame) -> DataFrame:
+    """Join `_rare_tokens` to a table with each word's `own` value, and fill in `before`. Unseen words get nulls."""
+    earlier = words.select(F.col("word").alias("previous"), F.col("own").alias("before"))
+    chained = join_salted(tokens.where(F.col("before") == MISSING).drop("before"), earlier, ["previous"])
+    filled = tokens.where(F.col("before") != MISSING).unionByName(chained)
+    return join_salted(filled, words, ["word"], keys_like=tokens)
+
+
+def _known(values: pa.ChunkedArray, found: pa.Array) -> np.ndarray:
+    """The unit or class of each distinct token, as far as the broadcast has it. The last one is the end token."""
+    return np.append(values.take(found[:-1]).fill_null(MISSING).to_numpy(), BOUNDARY)
+
+
+def _count_bigrams(texts: DataFrame, words: DataFrame, frequent: pa.Table, blocks: int) -> BigramTable:
+    """How often each unit follows each unit. Pairs of broadcast words are counted at once, the others after a join."""
+    shared = share(texts.sparkSession, frequent.select(["word", "unit"]))
+
+    def count_frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             distinct, places, _ = _tokens(batch["text"])
-            sequence = units.of(distinct)[places]
-            np.add.at(table.ravel(), _previous(sequence) * size + sequence, 1)
-        yield rows_of(table)
+            units = _known(shared.value["unit"], pc.index_in(distinct, shared.value["word"]))[places]
+            bigrams, rare = np.stack([_previous(units), units]), _rare_tokens(distinct, places, units)
+            for packed in pack_bigrams([bigrams[:, (bigrams != MISSING).all(axis=0)]], blocks):
+                yield packed.append_column("rare", pa.nulls(len(packed), rare.type))
+            blank = {"block": pa.nulls(len(rare), pa.int64()), "links": pa.nulls(len(rare), pa.binary())}
+            yield pa.record_batch(blank | {"rare": rare})
+
+    def count_rare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        triples = (np.stack([column.to_numpy() for column in batch.columns]) for batch in batches)
+        return pack_bigrams((np.hstack([units[:2], units[1:, units[2] != MISSING]]) for units in triples), blocks)
+
+    counted = map_slices(texts, count_frequent, f"{BLOCK_ROWS}, rare struct<{RARE_TOKEN}>", SLICE_BYTES)
+    counted = scratch_table(counted, "pairs")
+    rare = _look_up(counted.where("block IS NULL").select("rare.*"), words.select("word", F.col("unit").alias("own")))
+    packed = map_slices(rare.select("before", "own", "after"), count_rare, BLOCK_ROWS)
+    return BigramTable(counted.where("block IS NOT NULL").drop("rare").union(packed), blocks)
 
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield rows_of(summed(batches))
 
-    totals = map_slices(texts, count, BIGRAM_ROWS, SLICE_BYTES).repartition("unit").mapInArrow(add_up, BIGRAM_ROWS)
-    return summed(totals.toArrow().to_batches()).astype(float)
+def _log_steps(model: ClassModel) -> np.ndarray:
+    return np.log10(np.where(model.class_mass > 0, model.transitions / np.maximum(model.class_mass, 1), 1))
 
 
 def _score_frequent(rows: DataFrame, model: ClassModel, keep: Sequence[str]) -> DataFrame:
-    """All that the broadcast can tell of each text's score, and the `rare` tokens whose counts are still missing."""
-    log_steps = np.log10(np.where(model.class_mass > 0, model.transitions / np.maximum(model.class_mass, 1), 1))
-    shared = share(rows.sparkSession, (model.frequent, model.units, model.class_of, log_steps))
+    """All that the broadcast can tell of each text's score, and the `rare` tokens whose counts and classes it lacks."""
+    shared = share(rows.sparkSession, (model.frequent, _log_steps(model)))
 
     def score(texts: pa.Array) -> list[pa.Array]:
-        frequent, units, class_of, steps = shared.value
+        frequent, steps = shared.value
         distinct, places, lengths = _tokens(texts)
-        counts = frequent["count"].take(pc.index_in(distinct, frequent["word"])).fill_null(0).to_numpy()
-        classes, is_rare, starts = class_of[units.of(distinct)][places], (counts == 0)[places], offsets_of(lengths)[:-1]
-        rare = run_sums(is_rare, lengths)
+        found, starts = pc.index_in(distinct, frequent["word"]), offsets_of(lengths)[:-1]
+        counts = frequent["count"].take(found).fill_null(0).to_numpy()
+        classes = _known(frequent["word_class"], found)[places]
+        before, is_rare = _previous(classes), classes == MISSING
         return [
             pa.array(lengths),
-            pa.array(lengths - rare),
+            pa.array(run_sums((counts > 0)[places], lengths)),
             pa.array(np.add.reduceat(np.log10(counts + 1)[places], starts)),
-            pa.array(np.add.reduceat(steps[_previous(classes), classes], starts)),
-            lists_of(distinct.take(places[is_rare]), rare),
+            pa.array(np.add.reduceat(np.where(is_rare | (before == MISSING), 0, steps[before, classes]), starts)),
+            lists_of(_rare_tokens(distinct, places, classes), run_sums(is_rare, lengths)),
         ]
 
-    results = "n_tokens long, known long, log_counts double, log_classes double, rare array<string>"
+    results = f"n_tokens long, known long, log_counts double, log_classes double, rare array<struct<{RARE_TOKEN}>>"
     return map_rows(rows, [text_of()], score, results, keep, SLICE_BYTES)

@@ -1,4 +1,4 @@
-"""Exchange clustering (Kneser and Ney, 1993) on a table of bigram counts of bounded size."""
+"""Exchange clustering (Kneser and Ney, 1993) in memory: on a small dense table, and for many units at once."""
 
 import numpy as np
 
@@ -46,6 +46,51 @@ def exchange_classes(bigrams: np.ndarray, classes: int, most_sweeps: int = MOST_
     return class_of
 
 
+def log_likelihood(pairs: np.ndarray) -> float:
+    """The part of the training texts' log likelihood that depends on the classes."""
+    return _x_log_x(pairs).sum() - 2 * _x_log_x(pairs.sum(axis=1)).sum()
+
+
+def best_classes(pairs: np.ndarray, old: np.ndarray, contexts: np.ndarray, doubled: np.ndarray) -> np.ndarray:
+    """For each unit, the class other than 0 that gives the highest likelihood if no other unit moves.
+
+    A row of `contexts` counts the classes after a unit and then those before it, leaving out the `doubled` times that
+    it follows itself.
+    """
+    classes, everyone, totals = len(pairs), np.arange(len(old)), pairs.sum(axis=1)
+    after, before = contexts[:, :classes], contexts[:, classes:]
+    counts = after.sum(axis=1) + doubled
+    gains = -2 * _growths(totals, counts)
+    for cells, added in zip([*pairs.T, *pairs], np.ascontiguousarray(contexts.T)):
+        units = np.flatnonzero(added)
+        gains[units] += _growths(cells, added[units])
+
+    # The new class's own cell grows from both sides, and its two cells with the old class first lose the unit's share.
+    units, new = np.nonzero(after + before + doubled[:, None])
+    own, leads, follows = old[units], after[units, new], before[units, new]
+    inner, both = pairs[new, new], leads + follows + doubled[units]
+    amends = _growth(inner, both) - _growth(inner, leads) - _growth(inner, follows)
+    for cells, lost, added in ((pairs[new, own], follows, after), (pairs[own, new], leads, before)):
+        amends += _growth(cells - lost, added[units, own]) - _growth(cells, added[units, own])
+    gains[units, new] += amends
+
+    outer = _growth(pairs[own, new], -leads) + _growth(pairs[new, own], -follows)
+    leaving = np.bincount(units, np.where(new == own, _growth(inner, -both), outer), len(old))
+    gains[everyone, old] = staying = 2 * _growth(totals[old], -counts) - leaving
+    best = 1 + gains[:, 1:].argmax(axis=1)
+    return np.where(gains[everyone, best] > staying, best, old)
+
+
+def _growth(cells: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(cells + added) - _x_log_x(cells)
+
+
+def _growths(cells: np.ndarray, added: np.ndarray) -> np.ndarray:
+    """The growth of all cells for each added count. Most counts are small and repeat."""
+    distinct, places = np.unique(added, return_inverse=True)
+    return _growth(cells, distinct[:, None])[places]
+
+
 def _shift(pairs: np.ndarray, target: int, after: np.ndarray, before: np.ndarray, doubled: float) -> None:
     pairs[target] += after
     pairs[:, target] += before

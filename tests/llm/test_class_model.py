@@ -11,11 +11,11 @@ import pytest
 
 from movescore.llm import queries
 from movescore.llm.class_model import END, ModelSize, fit_class_model, score_documents
-from movescore.llm.word_classes import class_bigrams, exchange_classes
+from movescore.llm.word_classes import best_classes, class_bigrams, exchange_classes
 from tests.llm.corpus import awkward_rows, documents, prose, read_rows
 from tests.support import assert_same_rows, records
 
-SMALL = ModelSize(classes=6, single_words=20, ending_groups=7, broadcast_words=40)
+SMALL = ModelSize(classes=6, seed_words=20, ending_groups=7, broadcast_words=40)
 
 
 def tokens(text: str | None) -> list[str]:
@@ -62,15 +62,14 @@ def test_counts_and_the_unigram_score_equal_plain_counting(spark, request, table
 def test_the_score_is_the_product_of_smoothed_transitions_and_emissions(spark):
     training = [*((n, prose(n, 40, 300)) for n in range(100, 160)), *awkward_rows()]
     model = fit_class_model(documents(spark, training), SMALL)
-    singles, class_of = model.units.singles.to_pylist(), model.class_of.tolist()
+    class_of, endings = dict(model.vocabulary.select("word", "word_class").collect()), model.ending_classes.tolist()
 
     def word_class(word: str) -> int:
-        ending = len(singles) + zlib.crc32(word[-2:].encode()) % SMALL.ending_groups
-        return class_of[singles.index(word) if word in singles else ending]
+        return class_of[word] if counts[word] > 1 else endings[zlib.crc32(word[-2:].encode()) % SMALL.ending_groups]
 
     counts = Counter(token for row in training for token in tokens(row[1]))
     pairs = Counter(pair for row in training for pair in pairwise(map(word_class, [END, *tokens(row[1])])))
-    mass = Counter(class_of[len(singles) :])
+    mass = Counter(endings)
     for word, count in counts.items():
         mass[word_class(word)] += count + 1
 
@@ -105,6 +104,37 @@ def test_after_the_exchange_no_single_move_raises_the_likelihood():
             assert log_likelihood(bigrams, moved, 4) <= log_likelihood(bigrams, class_of, 4) + 1e-9
 
 
+def test_words_with_one_ending_part_by_their_contexts(spark):
+    training = [(n, f"the noun{n % 30}xx will verb{n % 31}xx") for n in range(300)]
+    model = fit_class_model(documents(spark, training), ModelSize(8, 2, 7, 10))
+    rows = [(0, "the noun1xx will verb1xx"), (1, "the verb1xx will noun1xx")]
+    right, swapped = (row.score for row in sorted(score_documents(documents(spark, rows), model).collect()))
+    assert right > swapped + 3
+
+
+def test_joined_words_and_classes_give_the_same_model_as_broadcast_ones(spark, monkeypatch):
+    monkeypatch.setattr("movescore.llm.class_model.TOKENS_PER_BLOCK", 300)
+    monkeypatch.setattr("movescore.llm.word_exchange.MOST_SWEEPS", 2)
+    docs = documents(spark, [(n, prose(n, 40, 300)) for n in range(30)])
+    broadcast = fit_class_model(docs, ModelSize(6, 0, 7))
+    monkeypatch.setattr("movescore.operators.skew.BROADCAST_VALUES", 0)
+    joined = fit_class_model(docs, ModelSize(6, 0, 7, broadcast_words=0))
+    assert_same_rows(records(joined.vocabulary), records(broadcast.vocabulary))
+    assert_same_rows(records(score_documents(docs, joined)), records(score_documents(docs, broadcast)))
+
+
+def test_each_unit_picks_the_class_with_the_highest_likelihood():
+    bigrams = bigrams_of(random.Random(2).choices(range(40), k=700))
+    class_of = np.array([0, *(1 + unit % 4 for unit in range(39))])
+    doubled, members = bigrams.diagonal(), np.eye(5)[class_of]
+    others = bigrams - np.diag(doubled)
+    contexts = np.hstack([others @ members, others.T @ members])
+    best = best_classes(class_bigrams(bigrams, class_of, 5), class_of, contexts, doubled)
+    for unit in range(1, 40):
+        moved = {to: log_likelihood(bigrams, np.where(np.arange(40) == unit, to, class_of), 5) for to in range(1, 5)}
+        assert moved[best[unit]] == pytest.approx(max(moved.values()), abs=1e-9)
+
+
 def test_a_model_without_training_texts_still_scores(spark):
     scored = score_documents(documents(spark, [(1, "two words")]), fit_class_model(documents(spark, []), SMALL)).first()
     assert (scored.n_tokens, scored.n_known, scored.base_score) == (3, 0, 0.0)
