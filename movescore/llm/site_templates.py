@@ -40,17 +40,16 @@ _SUBTREE = pa.struct({"subtree": pa.int64(), "is_box": pa.bool_()})
 class Recurrence:
     """When a subtree belongs to its host's template.
 
-    A box must occur on `least_pages` different pages and on `least_share` of the host's, which is low since sites
-    rotate their menus and adverts. Articles repeat each other too, so running text needs `sitewide_share`.
+    A box must occur on `least_pages` different pages, however many its host has, since sites rotate their menus and
+    adverts. Articles repeat each other too, so running text also needs `sitewide_share` of the host's pages.
     """
 
     least_pages: int = 3
-    least_share: float = 0.005
     sitewide_share: float = 0.8
 
     def __post_init__(self) -> None:
-        if not (self.least_pages >= 2 and 0 < self.least_share <= self.sitewide_share):
-            raise ValueError(f"A template needs two pages and shares above zero, in rising order: {self}")
+        if not (self.least_pages >= 2 and self.sitewide_share > 0):
+            raise ValueError(f"A template needs two pages and a share above zero: {self}")
 
 
 def extract_main_text(
@@ -61,28 +60,25 @@ def extract_main_text(
     Character references are decoded and white space is squeezed. The text is empty if the html is null or has no
     article. A page whose `url` is null or names no host has no template. Repeats of a page each get their text.
     """
-    templates = scratch_table(site_templates(pages, recurrence), "templates")
-    values = templates.agg(F.sum(F.size("recurring") + F.size("sitewide") + 1)).first()[0] or 0
-    rows = pages.select(*stowed(keep), _host().alias("host"), "html")
-
-    def extract(htmls: pa.Array, hosts: pa.Array, recurring: pa.ListArray, sitewide: pa.ListArray) -> list[pa.Array]:
-        known, texts = {}, []
-        for row, (html, host) in enumerate(zip(htmls.to_pylist(), hosts.to_pylist())):
-            if host not in known:
-                known[host] = [set(digests[row].as_py() or ()) for digests in (recurring, sitewide)]
-            texts.append(main_text(Page(html), *known[host]))
+    templates = scratch_table(page_templates(pages, recurrence), "templates")
+    values = templates.agg(F.sum(F.size("recurring") + F.size("sitewide") + 2)).first()[0] or 0
+    rows = pages.select(*stowed(keep), *_page_key(), "html")
+
+    def extract(htmls: pa.Array, recurring: pa.ListArray, sitewide: pa.ListArray) -> list[pa.Array]:
+        given = zip(htmls.to_pylist(), recurring.to_pylist(), sitewide.to_pylist())
+        texts = [main_text(Page(html), set(boxes or ()), set(subtrees or ())) for html, boxes, subtrees in given]
         return [pa.array(texts, pa.string())]
 
-    inputs = [text_of("html"), F.col("host"), F.col("recurring"), F.col("sitewide")]
-    joined = join_lookup(rows, templates, ["host"], values)
+    inputs = [text_of("html"), F.col("recurring"), F.col("sitewide")]
+    joined = join_lookup(rows, templates, ["host", "page"], values)
     return map_rows(joined, inputs, extract, "text string", rows.columns[: len(keep)]).select(*restored(keep, ["text"]))
 
 
-def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
-    """Per `host`, the digests of its `recurring` boxes and of its `sitewide` subtrees.
+def page_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
+    """Per `host` and hash of a `page`, the digests of that page's `recurring` boxes and `sitewide` subtrees.
 
-    Pages with the same article count once, so that copies do not turn an article into a template. A host's list is
-    at most its mean number of subtrees per page over `least_share`, however many pages it has.
+    Pages with the same article count once, so that copies do not turn an article into a template. A host's template
+    stays a table with a row per subtree, so no list is longer than its own page has subtrees.
     """
 
     def outline(htmls: pa.Array) -> list[pa.Array]:
@@ -90,17 +86,19 @@ def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> D
         articles, subtrees = zip(*outlines)
         return [pa.array(articles, pa.int64()), pa.array(subtrees, pa.list_(_SUBTREE))]
 
-    hosted = pages.select(_host().alias("host"), "html").where("host <> ''")
+    hosted = pages.select(*_page_key(), "html").where("host <> ''")
     results = "article long, subtrees array<struct<subtree long, is_box boolean>>"
-    outlines = map_rows(hosted, [text_of("html")], outline, results, ["host"])
-    distinct = scratch_table(first_per_key(outlines, ["host", "article"], F.xxhash64("subtrees")), "outlines")
+    outlines = scratch_table(map_rows(hosted, [text_of("html")], outline, results, ["host", "page"]), "outlines")
+    distinct = scratch_table(first_per_key(outlines, ["host", "article"], F.xxhash64("subtrees")), "articles")
     counts = distinct.select("host", F.inline("subtrees")).groupBy("host", "subtree", "is_box").count()
     host_pages = distinct.groupBy("host").agg(F.count("*").alias("pages"))
     frequent = join_summary(counts.where(F.col("count") >= recurrence.least_pages), host_pages, ["host"])
-    share = F.col("count") / F.col("pages")
-    return frequent.where(share >= recurrence.least_share).groupBy("host").agg(
-        F.collect_list(F.when(F.col("is_box"), F.col("subtree"))).alias("recurring"),
-        F.collect_list(F.when(share >= recurrence.sitewide_share, F.col("subtree"))).alias("sitewide"),
+    is_sitewide = F.col("count") / F.col("pages") >= recurrence.sitewide_share
+    template = frequent.where(F.col("is_box") | is_sitewide).select("host", "subtree", is_sitewide.alias("is_sitewide"))
+    marked = join_summary(outlines.select("host", "page", F.inline("subtrees")), template, ["host", "subtree"])
+    return marked.where("is_sitewide IS NOT NULL").groupBy("host", "page").agg(
+        F.collect_set(F.when(F.col("is_box"), F.col("subtree"))).alias("recurring"),
+        F.collect_set(F.when(F.col("is_sitewide"), F.col("subtree"))).alias("sitewide"),
     )
 
 
@@ -142,8 +140,9 @@ def _look(element: Element) -> tuple:
     return element.parent, element.tag, element.names, element.has_blocks
 
 
-def _host() -> Column:
-    return F.regexp_extract(F.lower(text_of("url")), HOST_IN_URL, 1)
+def _page_key() -> list[Column]:
+    host = F.regexp_extract(F.lower(text_of("url")), HOST_IN_URL, 1)
+    return [host.alias("host"), F.xxhash64(text_of("html")).alias("page")]
 
 
 def _declares_article(element: Element) -> bool:

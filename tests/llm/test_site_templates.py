@@ -70,6 +70,14 @@ def test_inside_an_article_a_recurring_box_goes_but_a_recurring_paragraph_stays(
     assert extracted(spark, pages) == ["\n".join(blocks) for blocks in articles]
 
 
+def test_a_box_on_three_pages_goes_however_large_its_host(spark):
+    boxes = ["Section offer"] * 3 + ["Only twice"] * 2 + [""] * 995
+    layout = "<article><h1>Title {}</h1><p>{}</p><div class=x>{}</div></article>"
+    pages = [("http://a.example/", layout.format(n, prose(n, 9), box)) for n, box in enumerate(boxes)]
+    kept = [f"Title {n}\n{prose(n, 9)}" + "\nOnly twice" * (box == "Only twice") for n, box in enumerate(boxes)]
+    assert extracted(spark, pages) == kept
+
+
 @pytest.mark.parametrize("broadcast_values", [4_000_000, 0])
 def test_recurring_subtrees_go_on_their_own_host_only(spark, monkeypatch, broadcast_values):
     monkeypatch.setattr("movescore.operators.skew.BROADCAST_VALUES", broadcast_values)
