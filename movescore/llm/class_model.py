@@ -220,6 +220,14 @@ def _look_up(tokens: DataFrame, words: DataFrame) -> DataFrame:
     return join_salted(filled, words, ["word"], keys_like=tokens)
 
 
+def _found(distinct: pa.Array, words: pa.ChunkedArray) -> pa.Array:
+    """Each distinct token's place among the words, or null. The tokens are far fewer, so it is they that are hashed."""
+    met = pc.index_in(words, distinct).fill_null(len(distinct)).to_numpy()
+    places = np.full(len(distinct) + 1, MISSING)
+    places[met] = np.arange(len(words))
+    return pa.array(places[:-1], mask=places[:-1] == MISSING)
+
+
 def _known(values: pa.ChunkedArray, found: pa.Array) -> np.ndarray:
     """The unit or class of each distinct token, as far as the broadcast has it. The last one is the end token."""
     return np.append(values.take(found[:-1]).fill_null(MISSING).to_numpy(), BOUNDARY)
@@ -232,12 +240,12 @@ def _count_bigrams(texts: DataFrame, words: DataFrame, frequent: pa.Table, block
     def count_frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             distinct, places, _ = _tokens(batch["text"])
-            units = _known(shared.value["unit"], pc.index_in(distinct, shared.value["word"]))[places]
+            units = _known(shared.value["unit"], _found(distinct, shared.value["word"]))[places]
             bigrams, rare = np.stack([_previous(units), units]), _rare_tokens(distinct, places, units)
             for packed in pack_bigrams([bigrams[:, (bigrams != MISSING).all(axis=0)]], blocks):
                 yield packed.append_column("rare", pa.nulls(len(packed), rare.type))
-            blank = {"block": pa.nulls(len(rare), pa.int64()), "links": pa.nulls(len(rare), pa.binary())}
-            yield pa.record_batch(blank | {"rare": rare})
+            blank = pa.nulls(len(rare), pa.binary())
+            yield pa.record_batch({"block": blank.cast(pa.int64()), "keys": blank, "counts": blank, "rare": rare})
 
     def count_rare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         triples = (np.stack([column.to_numpy() for column in batch.columns]) for batch in batches)
@@ -261,7 +269,7 @@ def _score_frequent(rows: DataFrame, model: ClassModel, keep: Sequence[str]) ->
     def score(texts: pa.Array) -> list[pa.Array]:
         frequent, steps = shared.value
         distinct, places, lengths = _tokens(texts)
-        found, starts = pc.index_in(distinct, frequent["word"]), offsets_of(lengths)[:-1]
+        found, starts = _found(distinct, frequent["word"]), offsets_of(lengths)[:-1]
         counts = frequent["count"].take(found).fill_null(0).to_numpy()
         classes = _known(frequent["word_class"], found)[places]
         before, is_rare = _previous(classes), classes == MISSING

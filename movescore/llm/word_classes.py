@@ -2,6 +2,8 @@
 
 import numpy as np
 
+from movescore.llm.arrays import offsets_of
+
 BOUNDARY = 0
 MOST_SWEEPS = 8
 
@@ -60,22 +62,26 @@ def best_classes(pairs: np.ndarray, old: np.ndarray, contexts: np.ndarray, doubl
     classes, everyone, totals = len(pairs), np.arange(len(old)), pairs.sum(axis=1)
     after, before = contexts[:, :classes], contexts[:, classes:]
     counts = after.sum(axis=1) + doubled
-    gains = -2 * _growths(totals, counts)
-    for cells, added in zip([*pairs.T, *pairs], np.ascontiguousarray(contexts.T)):
-        units = np.flatnonzero(added)
-        gains[units] += _growths(cells, added[units])
+    gains = _with_context_growths(-2 * _growths(totals, counts), np.vstack([pairs.T, pairs]), contexts)
 
     # The new class's own cell grows from both sides, and its two cells with the old class first lose the unit's share.
-    units, new = np.nonzero(after + before + doubled[:, None])
+    units, new = np.divmod(np.flatnonzero((after > 0) | (before > 0) | (doubled > 0)[:, None]), classes)
     own, leads, follows = old[units], after[units, new], before[units, new]
     inner, both = pairs[new, new], leads + follows + doubled[units]
-    amends = _growth(inner, both) - _growth(inner, leads) - _growth(inner, follows)
-    for cells, lost, added in ((pairs[new, own], follows, after), (pairs[own, new], leads, before)):
-        amends += _growth(cells - lost, added[units, own]) - _growth(cells, added[units, own])
+    amends, at = np.zeros(len(units)), np.flatnonzero(both > np.maximum(leads, follows))
+    amends[at] = _growth(inner[at], both[at]) - _growth(inner[at], leads[at]) - _growth(inner[at], follows[at])
+    outer = np.zeros(len(units))
+    for cells, lost, side in ((pairs[new, own], follows, after), (pairs[own, new], leads, before)):
+        added = side[everyone, old][units]
+        at = np.flatnonzero(lost > 0)
+        outer[at] += _growth(cells[at], -lost[at])
+        at = at[added[at] > 0]
+        amends[at] += _growth(cells[at] - lost[at], added[at]) - _growth(cells[at], added[at])
     gains[units, new] += amends
 
-    outer = _growth(pairs[own, new], -leads) + _growth(pairs[new, own], -follows)
-    leaving = np.bincount(units, np.where(new == own, _growth(inner, -both), outer), len(old))
+    at = np.flatnonzero(new == own)
+    outer[at] = _growth(inner[at], -both[at])
+    leaving = np.bincount(units, outer, len(old))
     gains[everyone, old] = staying = 2 * _growth(totals[old], -counts) - leaving
     best = 1 + gains[:, 1:].argmax(axis=1)
     return np.where(gains[everyone, best] > staying, best, old)
@@ -91,6 +97,23 @@ def _growths(cells: np.ndarray, added: np.ndarray) -> np.ndarray:
     return _growth(cells, distinct[:, None])[places]
 
 
+def _with_context_growths(gains: np.ndarray, cells: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """Add to each unit's gains the growth of row c of `cells` by its count in column c of `contexts`, for all c.
+
+    Most units have few contexts. Those with most come first, so that each turn adds to one stretch of the gains.
+    """
+    units, columns = np.divmod(np.flatnonzero(contexts > 0), len(cells))
+    distinct, places = np.unique(contexts[units, columns].astype(np.int64) * len(cells) + columns, return_inverse=True)
+    added, rows = np.divmod(distinct, len(cells))
+    growths = _x_log_x(cells[rows] + added[:, None]) - _x_log_x(cells)[rows]
+    lengths = np.bincount(units, minlength=len(gains))
+    order = np.argsort(-lengths)
+    starts, ordered = offsets_of(lengths)[order], gains[order]
+    for turn, reached in enumerate(len(gains) - np.cumsum(np.bincount(lengths))[:-1]):
+        ordered[:reached] += growths.take(places[starts[:reached] + turn], axis=0)
+    return ordered[np.argsort(order)]
+
+
 def _shift(pairs: np.ndarray, target: int, after: np.ndarray, before: np.ndarray, doubled: float) -> None:
     pairs[target] += after
     pairs[:, target] += before

@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from movescore.llm.arrays import owners_of
+from movescore.llm.arrays import offsets_of
 from movescore.llm.tasks import map_slices, share
 from movescore.llm.word_classes import BOUNDARY, MOST_SWEEPS, best_classes, log_likelihood
 from movescore.operators import skew
@@ -28,17 +28,30 @@ UNITS_AT_ONCE = 4_096
 BATCH_GROWTH = 4
 # A packed key holds a unit's place in its block, a bit for the side, and the neighbour in these low bits.
 NEIGHBOUR_BITS = 40
-BLOCK_ROWS = "block long, links binary"
+BLOCK_ROWS = "block long, keys binary, counts binary"
+# A class takes one byte in an array, where a value of a broadcast join takes about this many.
+CLASSES_PER_BROADCAST_VALUE = 32
+
+_LINK_ROWS = "block long, units binary, lengths binary, neighbours binary, counts binary"
 
 
 class Links(NamedTuple):
-    """How often each neighbour stands after (side 0) or before (side 1) each unit of a block, sorted by unit."""
+    """The `units` of a block in ascending order, and how often each of their `neighbours` stands beside them.
+
+    A unit has two runs of neighbours, with the given `lengths`: first those after it, then those before it.
+    """
 
     units: np.ndarray
-    sides: np.ndarray
+    lengths: np.ndarray
     neighbours: np.ndarray
     counts: np.ndarray
 
+    def after(self, is_wanted: np.ndarray | bool = True) -> np.ndarray:
+        """Which of the neighbours stand after a wanted unit."""
+        runs = np.zeros(len(self.lengths), bool)
+        runs[::2] = is_wanted
+        return np.repeat(runs, self.lengths)
+
 
 def pack_bigrams(bigrams: Iterable[np.ndarray], blocks: int) -> Iterator[pa.RecordBatch]:
     """Count arrays of two rows, first and second units, into `BLOCK_ROWS` for `BigramTable` to add up."""
@@ -48,8 +61,12 @@ def pack_bigrams(bigrams: Iterable[np.ndarray], blocks: int) -> Iterator[pa.Reco
         order = np.argsort(owners.astype(np.min_scalar_type(blocks)), kind="stable")
         owners = owners[order]
         starts = _run_starts(owners)
-        packed = [_pack(*np.unique(own, return_counts=True)) for own in np.split(keys[order], starts[1:])]
-        yield pa.record_batch({"block": owners[starts], "links": pa.array(packed, pa.binary())})
+        counted = [np.unique(own, return_counts=True) for own in np.split(keys[order], starts[1:])]
+        yield pa.record_batch({
+            "block": owners[starts],
+            "keys": [_pack_steps(own) for own, _ in counted],
+            "counts": [_pack(counts) for _, counts in counted],
+        })
 
 
 class BigramTable:
@@ -58,25 +75,30 @@ class BigramTable:
     def __init__(self, packed: DataFrame, blocks: int):
         def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("block")):
-                total = np.empty((2, 0), np.int64)
-                for part in _gathered(_unpack(row["links"]) for row in rows):
-                    keys, counts = np.concatenate([total, part], axis=1)
-                    order = np.argsort(keys, kind="stable")
-                    starts = _run_starts(keys[order])
-                    total = np.stack([keys[order[starts]], np.add.reduceat(counts[order], starts)])
-                yield pa.record_batch({"block": [block], "links": [_pack(*total)]})
+                parts = (np.stack([_unpack_steps(row["keys"]), _unpack(row["counts"])]) for row in rows)
+                links = _links(*_summed(parts), block, blocks)
+                yield pa.record_batch({
+                    "block": [block],
+                    "units": [_pack_steps(links.units)],
+                    "lengths": [_pack(links.lengths)],
+                    "neighbours": [_pack_steps(links.neighbours)],
+                    "counts": [_pack(links.counts)],
+                })
 
         self._blocks = blocks
         by_block = packed.repartition("block").sortWithinPartitions("block")
-        self._rows = scratch_table(map_slices(by_block, add_up, BLOCK_ROWS), "bigrams")
+        self._rows = scratch_table(map_slices(by_block, add_up, _LINK_ROWS), "bigrams")
 
     def among(self, units: np.ndarray) -> np.ndarray:
         """The dense table of the bigrams within a few units, which are given in ascending order."""
 
         def select(_: int, links: Links) -> dict:
-            kept = (links.sides == 0) & np.isin(links.units, units) & np.isin(links.neighbours, units)
-            firsts, seconds = (np.searchsorted(units, side[kept]) for side in (links.units, links.neighbours))
-            return {"cell": firsts * len(units) + seconds, "count": links.counts[kept]}
+            is_wanted = np.isin(links.units, units)
+            after = links.after(is_wanted)
+            firsts = np.repeat(np.searchsorted(units, links.units), links.lengths[::2] * is_wanted)
+            kept = np.isin(links.neighbours[after], units)
+            seconds = np.searchsorted(units, links.neighbours[after][kept])
+            return {"cell": firsts[kept] * len(units) + seconds, "count": links.counts[after][kept]}
 
         return _dense(self._map(self._rows, select, "cell long, count long"), len(units))
 
@@ -87,7 +109,7 @@ class BigramTable:
         harm together. They are then thinned out until the likelihood rises, and the others wait for the next sweep.
         """
         size = class_of.agg(F.max("unit")).first()[0] + 1
-        with_classes = self._with_classes(class_of, size)
+        with_classes = self._with_classes(class_of, size, classes)
         pairs = _class_pairs(with_classes, classes)
         for sweep in range(MOST_SWEEPS):
             pick = partial(_sweep_block, pairs=pairs, blocks=self._blocks)
@@ -99,33 +121,32 @@ class BigramTable:
                 is_moved = F.xxhash64("unit", F.lit(sweep)) % 2**halvings == 0
                 new_class = F.when(is_moved, F.col("best")).otherwise(F.col("word_class"))
                 tried = picked.select("unit", new_class.alias("word_class"))
-                with_tried = self._with_classes(tried, size)
+                with_tried = self._with_classes(tried, size, classes)
                 tried_pairs = _class_pairs(with_tried, classes)
                 if log_likelihood(tried_pairs) > log_likelihood(pairs):
                     class_of, with_classes, pairs = tried, with_tried, tried_pairs
                     break
         return class_of, pairs
 
-    def _with_classes(self, class_of: DataFrame, size: int) -> Callable[[Callable, str], DataFrame]:
+    def _with_classes(self, class_of: DataFrame, size: int, classes: int) -> Callable[[Callable, str], DataFrame]:
         """A way to run `work(links, their units' classes, their neighbours' classes)` on every block.
 
-        The classes of the `size` units are broadcast if few. Otherwise each block is joined to those that it needs.
+        The classes of the `size` units are broadcast as one array of bytes while that is small enough. Otherwise each
+        block is joined to those that it needs, which shuffles a row per block and neighbour in every sweep.
         """
-        if size <= skew.BROADCAST_VALUES:
-            units, values = (column.to_numpy() for column in class_of.select("unit", "word_class").toArrow().columns)
-            table = np.zeros(size, np.min_scalar_type(values.max()))
-            table[units] = values
-            rows, shared = self._rows, share(class_of.sparkSession, table)
+        if size <= CLASSES_PER_BROADCAST_VALUE * skew.BROADCAST_VALUES:
+            rows, shared = self._rows, share(class_of.sparkSession, _class_array(class_of, size, classes))
         else:
             in_order = F.sort_array(F.collect_list(F.struct("unit", "word_class")))["word_class"]
             needed = self._needs.join(class_of, "unit").groupBy("block").agg(in_order.alias("classes"))
             rows, shared = self._rows.join(needed.hint("merge"), "block"), None
 
-        def look_up(links: Links, joined: pa.ListScalar | None = None) -> np.ndarray:
-            wanted = np.stack([links.units, links.neighbours])
+        def look_up(links: Links, joined: pa.ListScalar | None = None) -> list[np.ndarray]:
+            wanted = [links.units, links.neighbours]
             if joined is None:
-                return shared.value[wanted].astype(np.int64)
-            return joined.values.to_numpy().astype(np.int64)[np.unique(wanted, return_inverse=True)[1]]
+                return [shared.value.take(units) for units in wanted]
+            places = np.unique(np.concatenate(wanted), return_inverse=True)[1]
+            return np.split(joined.values.to_numpy()[places], [len(links.units)])
 
         def run(work: Callable, schema: str) -> DataFrame:
             return self._map(rows, lambda _, links, *joined: work(links, *look_up(links, *joined)), schema)
@@ -143,22 +164,60 @@ class BigramTable:
         return scratch_table(self._map(self._rows, needs, "block long, unit long"), "needs")
 
     def _map(self, rows: DataFrame, work: Callable[..., dict], schema: str) -> DataFrame:
-        blocks = self._blocks
-
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for block, packed, *others in zip(batch["block"].to_pylist(), *batch.columns[1:]):
-                    keys, counts = _unpack(packed.as_py())
-                    owners, neighbours = keys >> NEIGHBOUR_BITS, keys & (1 << NEIGHBOUR_BITS) - 1
-                    links = Links((owners >> 1) * blocks + block, owners & 1, neighbours, counts)
-                    yield pa.record_batch(work(block, links, *others))
+                for block, *columns in zip(batch["block"].to_pylist(), *batch.columns[1:]):
+                    units, lengths, neighbours, counts = (packed.as_py() for packed in columns[:4])
+                    links = Links(_unpack_steps(units), _unpack(lengths), _unpack_steps(neighbours), _unpack(counts))
+                    yield pa.record_batch(work(block, links, *columns[4:]))
 
         return map_slices(rows, run, schema)
 
 
+def _summed(parts: Iterable[np.ndarray]) -> np.ndarray:
+    """Add up arrays of keys and counts. Parts wait until they outweigh the total, so that the work stays linear."""
+
+    def merged(arrays: list[np.ndarray]) -> np.ndarray:
+        keys, counts = np.concatenate(arrays, axis=1)
+        order = np.argsort(keys, kind="stable")
+        starts = _run_starts(keys[order])
+        return np.stack([keys[order[starts]], np.add.reduceat(counts[order], starts)])
+
+    held, waiting = [np.empty((2, 0), np.int64)], 0
+    for part in parts:
+        held.append(part)
+        waiting += part.shape[1]
+        if waiting >= max(BIGRAMS_AT_ONCE, held[0].shape[1]):
+            held, waiting = [merged(held)], 0
+    return merged(held)
+
+
+def _links(keys: np.ndarray, counts: np.ndarray, block: int, blocks: int) -> Links:
+    runs = keys >> NEIGHBOUR_BITS
+    lengths = np.bincount(runs, minlength=(runs[-1] | 1) + 1).reshape(-1, 2)
+    places = np.flatnonzero(lengths.any(axis=1))
+    return Links(places * blocks + block, lengths[places].ravel(), keys & (1 << NEIGHBOUR_BITS) - 1, counts)
+
+
+def _class_array(class_of: DataFrame, size: int, classes: int) -> np.ndarray:
+    """The class of each of the `size` units. Tasks pack them, so the driver receives about a byte for each."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for units, values in _gathered(np.stack([column.to_numpy() for column in batch.columns]) for batch in batches):
+            yield pa.record_batch({"units": [_pack_steps(units)], "classes": [_pack(values)]})
+
+    packed = map_slices(class_of.select("unit", "word_class"), pack, "units binary, classes binary")
+    table = np.zeros(size, np.min_scalar_type(classes - 1))
+    for units, values in packed.collect():
+        table[_unpack_steps(units)] = _unpack(values)
+    return table
+
+
 def _class_pairs(with_classes: Callable, classes: int) -> np.ndarray:
     def count(links: Links, own: np.ndarray, theirs: np.ndarray) -> dict:
-        counts = np.bincount(own * classes + theirs, links.counts * (links.sides == 0)).astype(np.int64)
+        after = links.after()
+        cells = np.repeat(own.astype(np.int64) * classes, links.lengths[::2]) + theirs[after]
+        counts = np.bincount(cells, links.counts[after]).astype(np.int64)
         return {"cell": np.flatnonzero(counts), "count": counts[counts > 0]}
 
     cells = with_classes(count, "cell long, count long")
@@ -171,32 +230,38 @@ def _sweep_block(links: Links, own: np.ndarray, theirs: np.ndarray, pairs: np.nd
     Units move in batches that see the moves before them. The commonest come first and weigh most, so batches start
     small. Otherwise all would crowd into a class that happens to be empty.
     """
-    classes, pairs, starts = len(pairs), pairs.copy(), _run_starts(links.units)
-    units, present, bounds, width = links.units[starts], own[starts], np.append(starts, len(own)), 2 * classes + 1
+    classes, pairs, theirs, offsets = len(pairs), pairs.copy(), theirs.copy(), offsets_of(links.lengths)
+    units, present, members = links.units, own.astype(np.int64), np.eye(len(pairs))
+    # Only the neighbours that lie in this block can move meanwhile.
+    near = np.flatnonzero(links.neighbours % blocks == units[0] % blocks)
     first = 0
     while first < len(units):
         last = min(BATCH_GROWTH * first + 1, first + UNITS_AT_ONCE, len(units))
-        part = slice(bounds[first], bounds[last])
-        owners, sides, neighbours, counts = (column[part] for column in links)
-        rows, other = owners_of(np.diff(bounds[first : last + 1])), theirs[part].copy()
-        is_near = neighbours % blocks == units[0] % blocks
-        near = np.searchsorted(units, neighbours[is_near])
-        other[is_near] = present[near]
-
-        cells = rows * width + np.where(owners == neighbours, width - 1, sides * classes + other)
-        table, old = np.bincount(cells, counts, (last - first) * width).reshape(-1, width), present[first:last].copy()
-        best = best_classes(pairs, old, table[:, :-1], table[:, -1] / 2)
+        part, old = slice(offsets[2 * first], offsets[2 * last]), present[first:last].copy()
+        at = near[np.searchsorted(near, part.start) : np.searchsorted(near, part.stop)]
+        rows, sides = np.divmod(np.searchsorted(offsets, at, "right") - 1 - 2 * first, 2)
+        others, counts = np.searchsorted(units, links.neighbours[at]), links.counts[at]
+        theirs[at] = old_other = present[others]
+        is_doubled = others == first + rows
+
+        cells = np.repeat(np.arange(2 * len(old)) * classes, links.lengths[2 * first : 2 * last]) + theirs[part]
+        contexts = np.bincount(cells, links.counts[part], 2 * classes * len(old)).reshape(-1, 2, classes)
+        doubled = np.bincount(rows[is_doubled], counts[is_doubled], len(old)) / 2
+        contexts[np.arange(len(old)), :, old] -= doubled[:, None]
+        best = best_classes(pairs, old, contexts.reshape(len(old), -1), doubled)
         present[first:last] = new = np.where(units[first:last] == BOUNDARY, old, best)
 
-        # A bigram whose units both move is met from both sides.
-        new_other, moved = other.copy(), np.flatnonzero((new != old)[rows])
-        new_other[is_near] = present[near]
-        weights = counts[moved] / np.where(new_other[moved] != other[moved], 2, 1)
-        for sign, mine, beside in ((-1, old[rows[moved]], other[moved]), (1, new[rows[moved]], new_other[moved])):
-            cells = np.where(sides[moved] == 0, mine * classes + beside, beside * classes + mine)
-            pairs += sign * np.bincount(cells, weights, pairs.size).reshape(pairs.shape)
+        moved = np.flatnonzero(new != old)
+        shifts = members[new[moved]] - members[old[moved]]
+        pairs += shifts.T @ contexts[moved, 0] + contexts[moved, 1].T @ shifts + np.diag(doubled[moved] @ shifts)
+        # Where both units of a bigram move, each has shifted it as if the other stayed.
+        new_other = present[others]
+        both = np.flatnonzero((sides == 0) & ~is_doubled & (new_other != old_other))
+        for mine, weights in ((new, counts[both]), (old, -counts[both])):
+            np.add.at(pairs, (mine[rows[both]], new_other[both]), weights)
+            np.subtract.at(pairs, (mine[rows[both]], old_other[both]), weights)
         first = last
-    return {"unit": units, "word_class": own[starts], "best": present}
+    return {"unit": units, "word_class": own.astype(np.int64), "best": present}
 
 
 def _dense(cells: DataFrame, size: int) -> np.ndarray:
@@ -223,14 +288,30 @@ def _run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(values, prepend=-1))
 
 
-def _pack(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """Steps between sorted keys and counts are small, so they compress well once their bytes are grouped by rank."""
-    numbers = np.concatenate([np.diff(keys, prepend=0), counts])
-    return zstandard.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T), 1)
+def _pack(values: np.ndarray) -> bytes:
+    return _compress(values.astype(np.min_scalar_type(values.max())))
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    ranks = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    numbers = np.stack(ranks, axis=1).view(np.int64).reshape(2, -1)
-    numbers[0] = np.cumsum(numbers[0])
-    return numbers
+    return _decompress(packed).astype(np.int64)
+
+
+def _pack_steps(values: np.ndarray) -> bytes:
+    """For values that mostly rise a little. A step down wraps around, and so does the sum that undoes it."""
+    return _compress(np.diff(values, prepend=0).astype(np.min_scalar_type(values.max())))
+
+
+def _unpack_steps(packed: bytes) -> np.ndarray:
+    steps = _decompress(packed)
+    return np.cumsum(steps, dtype=steps.dtype).astype(np.int64)
+
+
+def _compress(numbers: np.ndarray) -> bytes:
+    """Small unsigned numbers compress well once their bytes are grouped by rank. Their width comes first."""
+    ranks = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T)
+    return bytes([numbers.itemsize]) + zstandard.compress(ranks, 1)
+
+
+def _decompress(packed: bytes) -> np.ndarray:
+    ranks = np.frombuffer(zstandard.decompress(memoryview(packed)[1:]), np.uint8).reshape(packed[0], -1)
+    return np.stack(ranks, axis=1).view(f"u{len(ranks)}").ravel()

@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from movescore.llm import queries
+from movescore.llm import queries, word_exchange
 from movescore.llm.class_model import END, ModelSize, fit_class_model, score_documents
 from movescore.llm.word_classes import best_classes, class_bigrams, exchange_classes
 from tests.llm.corpus import awkward_rows, documents, prose, read_rows
@@ -123,6 +123,35 @@ def test_joined_words_and_classes_give_the_same_model_as_broadcast_ones(spark, m
     assert_same_rows(records(score_documents(docs, joined)), records(score_documents(docs, broadcast)))
 
 
+def test_more_classes_than_a_broadcast_join_holds_are_still_sent_as_bytes(spark, monkeypatch):
+    monkeypatch.setattr("movescore.operators.skew.BROADCAST_VALUES", 20)
+    monkeypatch.setattr(word_exchange, "MOST_SWEEPS", 1)
+    monkeypatch.setattr(word_exchange.BigramTable, "_needs", property(lambda _: pytest.fail("classes were joined")))
+    model = fit_class_model(documents(spark, [(n, prose(n, 40, 300)) for n in range(30)]), ModelSize(6, 0, 7))
+    assert model.vocabulary.where("count > 1").count() > 20
+
+
+@pytest.mark.parametrize("blocks", [1, 3])
+def test_each_batch_of_a_sweep_sees_exact_counts_of_the_moves_before_it(monkeypatch, blocks):
+    monkeypatch.setattr(word_exchange, "BIGRAMS_AT_ONCE", 500)
+    sequence = random.Random(3).choices(range(300), k=9000)
+    bigrams, class_of = bigrams_of(sequence), np.array([0, *(1 + unit % 4 for unit in range(299))])
+    batches = word_exchange.pack_bigrams(np.split(np.stack([sequence, np.roll(sequence, -1)]), 9, axis=1), blocks)
+    rows = (row for batch in batches for row in batch.to_pylist() if row["block"] == 0)
+    parts = (np.stack([word_exchange._unpack_steps(row["keys"]), word_exchange._unpack(row["counts"])]) for row in rows)
+    links = word_exchange._links(*word_exchange._summed(parts), 0, blocks)
+    pairs = class_bigrams(bigrams, class_of, 5)
+    swept = word_exchange._sweep_block(links, class_of[links.units], class_of[links.neighbours], pairs, blocks)
+
+    doubled = bigrams.diagonal()
+    others = bigrams - np.diag(doubled)
+    for batch in np.split(np.arange(0, 300, blocks), [1, 5, 21, 85])[1:]:
+        members, pairs = np.eye(5)[class_of], class_bigrams(bigrams, class_of, 5)
+        contexts = np.hstack([others @ members, others.T @ members])
+        class_of[batch] = best_classes(pairs, class_of[batch], contexts[batch], doubled[batch])
+    assert swept["best"].tolist() == class_of[::blocks].tolist() != swept["word_class"].tolist()
+
+
 def test_each_unit_picks_the_class_with_the_highest_likelihood():
     bigrams = bigrams_of(random.Random(2).choices(range(40), k=700))
     class_of = np.array([0, *(1 + unit % 4 for unit in range(39))])
