@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from movescore.errors import InputError
-from movescore.operators.skew import join_lookup
+from movescore.operators import skew
 from movescore.runtime import cached
 from movescore.sources.storage import Location
 from movescore.sources.tables import PartitionedTable, in_few_files
@@ -43,10 +43,11 @@ class IdRangeTable:
         return self._read(starts, starts)
 
     def rows_of(self, batch: DataFrame) -> DataFrame:
-        """The stored rows of the ids in a batch. They are not shuffled unless the batch is very large."""
+        """The stored rows of the ids in a batch. Few others are shuffled, and none unless the batch is very large."""
         starts, ids = self._starts(), batch.select("rec_id")
         sizes = _sizes(ids, starts)
-        return _marked(self._read(list(sizes), starts), ids, sizes).where("marked").drop("marked")
+        matching, _, _ = _divided(self._read(list(sizes), starts), ids, sizes)
+        return matching
 
     def upsert(self, rows: DataFrame) -> None:
         """Put these rows in the place of all stored rows with their ids."""
@@ -54,8 +55,8 @@ class IdRangeTable:
         with cached(rows.select(self.schema.names)) as rows:
             if sizes := _sizes(rows, starts):
                 stored = self._read(list(sizes), starts)
-                kept = _marked(stored, rows, sizes).where("marked IS NULL").select(self.schema.names)
-                self._rewrite(rows, kept, stored.union(rows), list(sizes), starts)
+                _, kept, shuffled = _divided(stored, rows, sizes)
+                self._rewrite(rows.union(shuffled), kept, stored.union(rows), list(sizes), starts)
 
     def replace(self, rows: DataFrame, ids_like: DataFrame) -> None:
         """Make these rows the whole table. `ids_like` has about the same ids, and is cheaper to scan."""
@@ -107,6 +108,17 @@ def _sizes(rows: DataFrame, starts: Sequence[int]) -> dict[int, int]:
     return dict(_located(rows.select("rec_id"), starts).groupBy(_START).count().collect())
 
 
-def _marked(stored: DataFrame, batch: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
+def _divided(stored: DataFrame, batch: DataFrame, sizes: Mapping[int, int]) -> list[DataFrame]:
+    """The stored rows with an id of the batch, the others that stay in their tasks, and the others that were shuffled.
+
+    Ids that are too many to broadcast first screen the rows, and only the likely matches are joined to them.
+    """
     ids = batch.select("rec_id").distinct().withColumn("marked", F.lit(True))
-    return join_lookup(stored, ids, ["rec_id"], sum(sizes.values()))
+    if sum(sizes.values()) <= skew.BROADCAST_VALUES:
+        marked = stored.join(F.broadcast(ids), "rec_id", "left")
+        others = marked.where("marked IS NULL"), stored.where(F.lit(False))
+    else:
+        unmatched, likely = skew.screen(stored, batch, "rec_id")
+        marked = skew.join_salted(likely, ids, ["rec_id"], keys_like=stored)
+        others = unmatched, marked.where("marked IS NULL")
+    return [rows.select(stored.columns) for rows in (marked.where("marked"), *others)]

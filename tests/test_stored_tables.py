@@ -55,6 +55,22 @@ def test_ranges_split_as_they_grow(spark, tmp_path):
     assert max(rows for _, rows in spark.read.parquet(str(tmp_path)).groupBy("ids_from").count().collect()) <= 400
 
 
+def test_a_batch_too_large_to_broadcast_leaves_each_range_in_few_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("movescore.operators.skew.BROADCAST_VALUES", 40)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    old = session.range(3000).selectExpr("'old' AS state", "id AS rec_id")
+    new = session.range(0, 3100, 10).selectExpr("'new' AS state", "id AS rec_id")
+    table = IdRangeTable(session, str(tmp_path), old.schema, most_rows=1000)
+    table.replace(old, old)
+    assert by(table.rows_of(new), "rec_id").keys() == set(range(0, 3000, 10))
+    table.upsert(new)
+    states = {rec_id: row["state"] for rec_id, row in by(table.read(), "rec_id").items()}
+    assert states == dict.fromkeys(range(3000), "old") | dict.fromkeys(range(0, 3100, 10), "new")
+    assert max(len(list(folder.glob("*.parquet"))) for folder in tmp_path.glob("ids_*")) <= 2
+
+
 def test_a_writer_that_died_during_a_split_doubles_no_row(spark, tmp_path):
     ids, lowest = spark.range(40).toDF("rec_id"), f"ids_from={LOWEST_ID}"
     table = IdRangeTable(spark, f"{tmp_path}/table", ids.schema, most_rows=30)
