@@ -92,7 +92,10 @@ def _fit(train: DataFrame, seed: int) -> tuple[dict, RandomForestClassificationM
             return {"train_rows": rows}, None
         balanced = seeded_rebalance(train, unexecuted / executed / DIVISOR, seed)
         balanced_rows = balanced.count()
-        forest = RandomForest(seed=seed).estimator().fit(balanced) if balanced_rows > unexecuted else None
+        # These partitions cannot be cut smaller. Remembering each row's node in every tree would more than double what
+        # a task stores and reads at each level, so the rows find their nodes anew. The trees are the same.
+        estimator = RandomForest(seed=seed).estimator().setCacheNodeIds(False)
+        forest = estimator.fit(balanced) if balanced_rows > unexecuted else None
     return {"train_rows": rows, "balanced_rows": balanced_rows}, forest
 
 

@@ -5,10 +5,10 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 
 from movescore.operators.features import assemble, prepare
-from movescore.plans.seeded_replay import replay_seeded_run
+from movescore.plans.seeded_replay import _fit, replay_seeded_run
 from movescore.sources.datasets import load
 from tests import brute_force
-from tests.builders import delivered, learnable_moves, move, write_data_folder
+from tests.builders import delivered, frame, learnable_moves, move, write_data_folder
 from tests.support import by, records
 
 
@@ -36,3 +36,9 @@ def test_a_replay_has_the_same_halves_draws_and_scores(spark, tmp_path):
     assert report["one class"]["balanced_rows"] is None
     expected = {row["rec_id"]: row for row in scored(assemble(prepare(daily.where("network = 'npw'"))), "rec_id")}
     assert by(replay.rows.select("rec_id", "probability"), "rec_id") == expected
+
+
+def test_a_replayed_fit_stores_no_node_per_row_and_tree(spark):
+    vectors = assemble(prepare(frame(spark, "move_history", learnable_moves(100)))).select("features", "isexecuted")
+    _, forest = _fit(vectors.coalesce(1), 42)
+    assert (forest.getNumTrees, forest.getMaxDepth(), forest.getCacheNodeIds()) == (70, 10, False)
