@@ -1,5 +1,6 @@
 """The experiments count the right rows, keep test rows out of their fits and find effects that were put in."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 
@@ -53,6 +54,21 @@ def test_tuning_picks_and_refits_the_setting_with_the_best_mean_area(history):
     assert refitted == {("npw",): 5, ("frozen",): 5}
 
 
+def test_settings_that_differ_only_in_depth_share_their_fits_and_keep_their_areas(history, monkeypatch):
+    npw, shallow, deep = history.where("network = 'npw'"), RandomForest(6, 2), RandomForest(6, 5)
+    other_seed, alone = RandomForest(6, 1, seed=7), by(studies.tune_forests(npw, [shallow]).results, "max_depth")
+    fits, estimator = [], RandomForest.estimator
+
+    def recorded(forest, **params):
+        fits.append(forest)
+        return estimator(forest, **params)
+
+    monkeypatch.setattr(RandomForest, "estimator", recorded)
+    together = by(studies.tune_forests(npw, [shallow, deep, other_seed]).results, "max_depth")
+    assert together[2] == alone[2] | {"is_best": False}
+    assert Counter(fits) == {deep: 3 + 1, other_seed: 3}
+
+
 def test_the_lead_time_helps_where_it_bears_on_execution(history):
     settings = replace(SMALL_FOREST, learner=RandomForest(20, 6))
     results = by(studies.compare_feature_sets(history, settings=settings), "network", "feature_set")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from movescore.errors import NetworkError
 from movescore.models import training as fitting
+from movescore.models.cutting import cut_to_depth
 from movescore.models.export import node_table
 from movescore.models.fitted import load_models, save_models
 from movescore.models.learners import RandomForest
@@ -127,6 +128,21 @@ def test_without_a_bound_the_trees_draw_single_rows(spark):
     assert roots.agg(F.expr("stddev(weight_0 + weight_1)")).first()[0] == pytest.approx(math.sqrt(200_000), rel=0.4)
 
 
+@pytest.mark.parametrize(("num_trees", "most_bagged_rows"), [(70, 0), (20, 50)])
+def test_a_deep_forest_cut_short_is_the_forest_fitted_to_that_depth(spark, history, run, num_trees, most_bagged_rows):
+    shallow, deep = (
+        fitting.fit_models(run.examples, RandomForest(num_trees, depth), most_bagged_rows) for depth in (5, 10)
+    )
+    cut = replace(deep, pipelines={group: cut_to_depth(spark, own, 5) for group, own in deep.pipelines.items()})
+
+    def trees(models) -> list:
+        forests = [pipeline.stages[-1] for pipeline in models.pipelines.values()]
+        return [(forest.getMaxDepth(), forest.toDebugString.replace(forest.uid, "")) for forest in forests]
+
+    assert trees(cut) == trees(shallow) != trees(deep)
+    assert scores(cut, history) == scores(shallow, history)
+
+
 def test_changing_the_test_rows_changes_no_bin(spark, moves, history):
     held_out = {row.rec_id for row in history.where(~in_train_half()).select("rec_id").collect()}
     changed = [row | {"distance": 123.0} if row["rec_id"] in held_out else row for row in moves]
